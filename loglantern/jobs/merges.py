@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import DAY_COLUMN, utc_date, with_day
 from loglantern.operators.duplicates import missing_logs
-from loglantern.schemas import METRIC
+from loglantern.schemas import METRIC, TEXT
 from loglantern.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def _with_action(metrics: DataFrame, action: str) -> DataFrame:
 
 
 def seed_logs(target: VersionedTable, stored: DataFrame) -> None:
-    """Start a new target from stored logs, with all their rows and numeric ids."""
+    """Start a new target from stored logs, with all their rows and ids."""
     if target.current() is None:
         target.replace(with_day(stored, "event_time"))
 
@@ -62,18 +62,26 @@ def add_missing_logs(target: VersionedTable, logs: DataFrame) -> DataFrame:
 
     Returns the rows stored before and the rows added, per day and service.
     """
+    before, stored = target.current(), target.read()
     days = logs.agg(F.collect_set(utc_date("event_time"))).first()[0]
-    last_id = target.read().agg(F.max("id")).first()[0] or 0
-    new_id = F.monotonically_increasing_id() + (last_id + 1)
-    missing = missing_logs(logs, target.read(only=days)).select(new_id.alias("id"), "*")
+    missing = missing_logs(logs, target.read(only=days)).select(_unused_id(stored).alias("id"), "*")
     added = target.append(with_day(missing, "event_time"))
     log.info("added %d logs to %s", added, target.path)
     return (
-        target.read()
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(target.read_since(before).withColumn("is_new", F.lit(True)))
         .groupBy(F.col(DAY_COLUMN).alias("log_date"), "service")
         .agg(
-            F.count_if(F.col("id") <= last_id).alias("stored_rows"),
-            F.count_if(F.col("id") > last_id).alias("added_rows"),
+            F.count_if(~F.col("is_new")).alias("stored_rows"),
+            F.count_if("is_new").alias("added_rows"),
             F.count("*").alias("total_rows"),
         )
     )
+
+
+def _unused_id(stored: DataFrame) -> Column:
+    """A random id beside random ones; otherwise a number above all those in use."""
+    if stored.schema["id"].dataType == TEXT:
+        return F.expr("uuid()")
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    return F.monotonically_increasing_id() + (last_id + 1)

@@ -90,10 +90,10 @@ def _with_features(logs: DataFrame, learning: Column, window: timedelta) -> Data
 
 def _labelled(windows: DataFrame, incidents: DataFrame, window: timedelta) -> DataFrame:
     """Add ``labelled``: whether an incident of the service covers the window's midpoint."""
-    midpoint = shifted(F.col("window_start").outer(), window / 2)
-    covering = incidents.withColumnRenamed("service", "reported_service").where(
-        (F.col("reported_service") == F.col("service").outer())
+    midpoint = shifted(F.col("scored.window_start").outer(), window / 2)
+    covering = incidents.where(
+        (F.col("service") == F.col("scored.service").outer())
         & (F.col("started_at") <= midpoint)
         & (F.col("ended_at").isNull() | (F.col("ended_at") > midpoint))
     )
-    return windows.withColumn("labelled", covering.exists())
+    return windows.alias("scored").withColumn("labelled", covering.exists())

@@ -65,12 +65,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = schema or StructType.fromJson(version.schema)
         folders = version.folders if version else []
-        if only is not None:
-            folders = _of_partitions(folders, only)
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+        return self._scan(folders if only is None else _of_partitions(folders, only), schema)
+
+    def read_since(self, earlier: Version) -> DataFrame:
+        """The current rows that were written after an earlier version."""
+        known = set(earlier.folders)
+        added = [folder for folder in self._folders() if folder not in known]
+        return self._scan(added, StructType.fromJson(earlier.schema))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make ``rows`` the whole table. Returns how many there are."""
@@ -107,6 +108,12 @@ class VersionedTable:
         version = self.current()
         return version.folders if version else []
 
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+
     def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> int:
         before = self.current()
         number = before.number + 1 if before else 1

@@ -1,8 +1,11 @@
-"""The stored tables of a data folder, each kept as ``<name>.parquet``."""
+"""The stored tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern import schemas
+from loglantern.sinks.files import FileStore
+from loglantern.sinks.tables import METRICS, RAW_LOGS
+from loglantern.storage import Folder
 
 ROW_ID = schemas.struct(id=schemas.BIGINT)
 
@@ -16,6 +19,8 @@ SCHEMAS = {
     "incident_labels": schemas.INCIDENT,
 }
 
+SERVING_TABLES = {table.name: table for table in (RAW_LOGS, METRICS)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -23,5 +28,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read ``<name>.parquet`` with its declared schema.
+
+    The output folder of the live job or the backfill is a data folder too: there, the stored logs
+    and metrics are the serving tables of those names.
+    """
+    if name in SERVING_TABLES:
+        folder = Folder(spark, str(data_dir))
+        if folder.has(name) and not folder.has(f"{name}.parquet"):
+            return FileStore(spark, folder.path).read(SERVING_TABLES[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

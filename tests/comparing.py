@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB results or with rows that a test computes itself."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,7 +16,8 @@ from loglantern.sources.tables import SCHEMAS, table_path
 
 def records(frame: DataFrame) -> list[dict]:
     """A result's rows, with times as naive UTC whatever the zone of the session or machine."""
-    return [{key: _plain(value) for key, value in row.items()} for row in frame.toArrow().to_pylist()]
+    found = frame.toArrow().to_pylist()
+    return [{key: _plain(value) for key, value in row.items()} for row in found]
 
 
 def rows(frame: DataFrame) -> list[tuple]:
@@ -46,14 +49,23 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """The same column names, column types and rows as a self-contained statement gives."""
+def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> int:
+    """The same column names, types and rows as a self-contained statement. Returns how many."""
     spark_types = {"VARCHAR": "string", "INTEGER": "int"}
     with database(data_dir) as connection:
         result = connection.sql(statement)
         types = [spark_types.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types, strict=True)), frame.dtypes
-        assert_same_rows(frame, result.fetchall())
+        expected = result.fetchall()
+    assert_same_rows(frame, expected)
+    return len(expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def _plain(value):
