@@ -25,7 +25,7 @@ from loglantern.sources.live import KafkaTopic, PayloadFolder
 from loglantern.streaming.control import Streams, supervise
 
 MONGODB_URI_VARIABLE = "LOGLANTERN_MONGODB_URI"
-DATABASE_VARIABLES = {"user": "LOGLANTERN_DB_USER", "password": "LOGLANTERN_DB_PASSWORD"}
+LOGIN_VARIABLES = {"user": "LOGLANTERN_DB_USER", "password": "LOGLANTERN_DB_PASSWORD"}
 
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -95,6 +95,7 @@ def _live_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--start", default=KafkaTopic.start, help="Kafka's starting offsets")
     parser.add_argument("--batch-cap", type=int, help="most Kafka records, or files, per batch")
     parser.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
+    parser.add_argument("--max-clock-lead", type=duration, help="ignore later dates in metrics")
     parser.add_argument("--checkpoints", help="restart state; OUTPUT/checkpoints by default")
 
 
@@ -208,7 +209,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     files = FileStore(spark, args.output)
     if not args.jdbc_url:
         return files
-    login = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     return DatabaseStore(spark, Database(args.jdbc_url, login), side_output=files)
 
 
@@ -217,4 +218,9 @@ def _streams(args: argparse.Namespace) -> Streams:
 
 
 def _monitoring(args: argparse.Namespace) -> Monitoring:
-    return Monitoring(args.window, grace=args.grace, latency_threshold_ms=args.latency_threshold_ms)
+    return Monitoring(
+        window=args.window,
+        grace=args.grace,
+        latency_threshold_ms=args.latency_threshold_ms,
+        max_clock_lead=getattr(args, "max_clock_lead", None),
+    )

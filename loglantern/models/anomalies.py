@@ -1,6 +1,6 @@
 """How unusual each minute is for its service and time of day, learned without labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.models.daily_pattern import curve_at, fit_daily_curves
@@ -45,10 +45,7 @@ def score_minutes(metrics: DataFrame, anomaly_score: float = ANOMALY_SCORE) -> D
         *(variance.alias(f"{name}_noise") for name, variance in noise_variance.items()),
     )
     spreads = distances.groupBy("service").agg(
-        *(
-            F.percentile_approx(F.abs(f"{name}_distance"), 0.5, MEDIAN_ACCURACY).alias(f"{name}_mad")
-            for name in signals
-        )
+        *(_median_size(f"{name}_distance").alias(f"{name}_mad") for name in signals)
     )
     z_scores = {
         f"{name}_z": F.col(f"{name}_distance")
@@ -69,3 +66,7 @@ def score_minutes(metrics: DataFrame, anomaly_score: float = ANOMALY_SCORE) -> D
             (worst["size"] > anomaly_score).alias("anomalous"),
         )
     )
+
+
+def _median_size(column: str) -> Column:
+    return F.percentile_approx(F.abs(column), 0.5, MEDIAN_ACCURACY)

@@ -29,7 +29,7 @@ def traffic_forecast(metrics: DataFrame, catalog: DataFrame, day: date) -> DataF
     hour_start = F.unix_micros(instant(midnight)) + F.col("hour") * micros(HOUR)
     return (
         curves.join(baselines, "service")
-        .select("service", "baseline_events", F.posexplode("traffic_curve").alias("hour", "typical"))
+        .select("*", F.posexplode("traffic_curve").alias("hour", "typical"))
         .join(actuals, ["service", "hour"], "left")
         .select(
             "service",

@@ -56,7 +56,7 @@ def _fit_probability(windows: DataFrame) -> Column:
     )
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
     weights = enumerate(model.coefficients.toArray().tolist())
-    log_odds = sum((F.col("features")[place] * weight for place, weight in weights), model.intercept)
+    log_odds = model.intercept + sum(F.col("features")[place] * weight for place, weight in weights)
     return 1 / (1 + F.exp(-log_odds))
 
 

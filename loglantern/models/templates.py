@@ -25,6 +25,8 @@ def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataF
     Blank lines are left out of a template and a run of equal lines appears once. A log without a
     message has the empty template.
     """
+    if min_variants < 2:
+        raise ValueError("a slot needs at least two variants")
     shaped = logs.withColumn("shape", mask_ids(F.coalesce("msg", F.lit("")), SLOT))
     distinct = shaped.select("shape").distinct()
     shapes = stage(distinct.withColumn("shape_id", F.monotonically_increasing_id()))
@@ -70,12 +72,9 @@ def _mine_lines(lines: DataFrame, min_variants: int) -> Staged:
     while True:
         words = _words_in_context(mined.rows)
         is_slot = F.col("word") == SLOT
-        variants = F.count_distinct("word")
-        contexts = stage(
-            words.groupBy("context")
-            .agg((variants >= F.when(F.bool_or(is_slot), 2).otherwise(min_variants)).alias("varies"))
-            .where("varies")
-        )
+        # Where other lines already have a slot, a single word is enough to join them.
+        varies = F.count_distinct("word") >= F.when(F.bool_or(is_slot), 2).otherwise(min_variants)
+        contexts = stage(words.groupBy("context").agg(varies.alias("varies")).where("varies"))
         if not contexts.count:
             return mined
         slots = (

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.conditions import has_error_level
 from loglantern.functions.times import TimeRange, utc_hour
-from loglantern.operators.metrics import merge_sums, metrics_from_sums, window_sums
+from loglantern.operators.metrics import METRIC_FIELDS, merge_sums, metrics_from_sums, window_sums
 from loglantern.plans.ordering import numbered
 from loglantern.plans.staging import stage
 
+# The fields of a log, besides its time, from which the panels are made.
+PANEL_FIELDS = ("level", *METRIC_FIELDS)
+
 
 def level_distribution(logs: DataFrame, time_range: TimeRange) -> DataFrame:
     """Logs per level, largest first. Levels are free text and compare exactly."""

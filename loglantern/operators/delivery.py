@@ -28,7 +28,7 @@ def partition_health(payloads: DataFrame, max_delay: timedelta = GRACE) -> DataF
     """
     sized = payloads.withColumn("bytes", F.zeroifnull(F.octet_length("value")))
     kept = [*RECORD_POSITION, "broker_time", "bytes"]
-    records = with_event_time(decode_payloads(sized, kept)).select(
+    records = with_event_time(decode_payloads(sized, kept, fields=())).select(
         *RECORD_POSITION,
         "bytes",
         F.shiftright("record_offset", OFFSET_BLOCK_BITS).alias("block"),

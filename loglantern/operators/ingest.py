@@ -4,10 +4,11 @@ A *record* has the twelve wire fields, typed and in snake_case, with its time st
 A *log* is a record whose time is valid, with ``event_time`` in place of that text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglantern.functions.text import snake_case
 from loglantern.functions.times import iso_text
@@ -20,19 +21,29 @@ from loglantern.functions.wire import (
 )
 from loglantern.schemas import LOG, TEXT, WIRE_RECORD
 
+# A log's columns besides its time. Spark cannot prune JSON fields by itself, so jobs that need
+# only some of them say so, which saves about a quarter of the decoding.
+ALL_FIELDS = tuple(LOG.names[1:])
 
-def decode_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One record per JSON ``value``, after the columns ``keep``.
 
-    A payload that is no well-formed object gives twelve nulls. A number of the wrong form or size
+def decode_payloads(
+    payloads: DataFrame, keep: Sequence[str] = (), fields: Collection[str] = ALL_FIELDS
+) -> DataFrame:
+    """One record per JSON ``value``: the columns ``keep``, then ``timestamp`` and ``fields``.
+
+    A payload that is no well-formed object gives only nulls. A number of the wrong form or size
     makes only its own field null.
     """
-    text = F.col("value").cast("string")
-    parsed = _computed_once(payloads, "_parsed", parse_object(text, WIRE_RECORD))
-    sound = F.col("_parsed")[FLAWED].isNull() | is_json_object(text)
-    checked = parsed.select(*keep, F.when(sound, F.col("_parsed")).alias("_record"))
-    fields = (F.col("_record")[name].alias(snake_case(name)) for name in WIRE_RECORD.names)
-    return checked.select(*keep, *fields)
+    wanted = StructType([f for f in WIRE_RECORD if snake_case(f.name) in ("timestamp", *fields)])
+    text, parsed = F.col("value").cast("string"), F.col("_parsed")
+    sound = parsed[FLAWED].isNull() | is_json_object(text)
+    return (
+        _computed_once(payloads, "_parsed", parse_object(text, wanted))
+        .withColumn("_record", F.when(sound, parsed))
+        .select(*keep, "_record.*")
+        .drop(FLAWED)
+        .toDF(*keep, *map(snake_case, wanted.names))
+    )
 
 
 def clean_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,9 +51,8 @@ def clean_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     fields = []
     for field in WIRE_RECORD:
         text = F.col(field.name).cast("string")
-        typed = text if field.dataType == TEXT else parse_integer(text, field.dataType)
-        fields.append(typed.alias(snake_case(field.name)))
-    return documents.select(*keep, *fields)
+        fields.append(text if field.dataType == TEXT else parse_integer(text, field.dataType))
+    return documents.select(*keep, *fields).toDF(*keep, *map(snake_case, WIRE_RECORD.names))
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
@@ -52,13 +62,16 @@ def with_event_time(records: DataFrame) -> DataFrame:
 
 def normalize(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The logs among the records. A missing or invalid time is the only reason to drop one."""
+    fields = [name for name in ALL_FIELDS if name in records.columns]
     timed = with_event_time(records).where(F.col("event_time").isNotNull())
-    return timed.select(*keep, *LOG.names)
+    return timed.select(*keep, "event_time", *fields)
 
 
-def logs_from_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def logs_from_payloads(
+    payloads: DataFrame, keep: Sequence[str] = (), fields: Collection[str] = ALL_FIELDS
+) -> DataFrame:
     """Decode and normalize live payloads."""
-    return normalize(decode_payloads(payloads, keep), keep)
+    return normalize(decode_payloads(payloads, keep, fields), keep)
 
 
 def logs_from_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,9 +80,9 @@ def logs_from_documents(documents: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 
 def pool(live: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of both sources, with a ``source`` column that says which is which."""
-    return live.select(F.lit("live").alias("source"), "*").unionByName(
-        history.select(F.lit("history").alias("source"), "*")
+    """The rows of both sources in the columns of ``live``, after one that names the ``source``."""
+    return live.select(F.lit("live").alias("source"), "*").union(
+        history.select(F.lit("history"), *live.columns)
     )
 
 

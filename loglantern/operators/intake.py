@@ -7,6 +7,7 @@ from loglantern.functions.conditions import is_alert
 from loglantern.functions.times import MINUTE, floor_to, iso_text
 from loglantern.functions.wire import is_json_object, object_field_names
 from loglantern.operators import ingest
+from loglantern.operators.metrics import METRIC_FIELDS
 from loglantern.schemas import RECORD_POSITION, WIRE_RECORD
 
 SOURCES = ("live", "history")
@@ -33,7 +34,7 @@ def rejected_records(payloads: DataFrame, documents: DataFrame) -> DataFrame:
         .otherwise(time_problem)
     )
 
-    def described(rows: DataFrame, reason: Column, evidence: str, *whole: Column | str) -> DataFrame:
+    def reported(rows: DataFrame, reason: Column, evidence: str, *whole: Column | str) -> DataFrame:
         return rows.select(
             "record_key",
             reason.alias("reason"),
@@ -41,19 +42,20 @@ def rejected_records(payloads: DataFrame, documents: DataFrame) -> DataFrame:
             F.to_json(F.struct(*whole)).alias("record"),
         )
 
-    decoded = ingest.decode_payloads(payloads, keep=payloads.columns)
+    decoded = ingest.decode_payloads(payloads, keep=payloads.columns, fields=())
     live = keyed_payloads(ingest.with_event_time(decoded).where(no_log))
     history = keyed_documents(ingest.with_event_time(documents).where(no_log))
     arrival = iso_text("broker_time").alias("broker_time")
     return ingest.pool(
-        described(live, payload_problem, "value", *RECORD_POSITION, arrival, "value"),
-        described(history, time_problem, "timestamp", *documents.columns),
+        reported(live, payload_problem, "value", *RECORD_POSITION, arrival, "value"),
+        reported(history, time_problem, "timestamp", *documents.columns),
     )
 
 
 def row_accounting(payloads: DataFrame, documents: DataFrame) -> DataFrame:
     """Per source: records delivered, records rejected, and rows due in each serving table."""
-    pooled = ingest.pool(ingest.decode_payloads(payloads), ingest.clean_documents(documents))
+    live = ingest.decode_payloads(payloads, fields=METRIC_FIELDS)
+    pooled = ingest.pool(live, ingest.clean_documents(documents))
     minutes = (
         ingest.with_event_time(pooled)
         .groupBy("source", floor_to("event_time", MINUTE).alias("minute"), "service")

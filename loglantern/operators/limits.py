@@ -1,5 +1,6 @@
 """The limits of the relational serving tables, checked on Spark before anything is written."""
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,15 +21,17 @@ TEXT_WIDTHS = {
 MIN_LATENCY_MS = -(2**31)
 MAX_LATENCY_MS = 2**31 - 1
 
+LIMITED_FIELDS = (*TEXT_WIDTHS, "latency_ms")
 
-def _checks() -> list[tuple[str, Column, int, Column]]:
+
+def _checks() -> Iterator[tuple[str, Column, int, Column]]:
     """Each limit's column, what is measured of it, what is allowed, and whether that is broken."""
+    for name, width in TEXT_WIDTHS.items():
+        length = F.length(name)
+        yield name, length, width, length > width
     latency = F.col("latency_ms")
-    return [
-        *((name, F.length(name), most, F.length(name) > most) for name, most in TEXT_WIDTHS.items()),
-        ("latency_ms", latency, MAX_LATENCY_MS, latency > MAX_LATENCY_MS),
-        ("latency_ms", latency, MIN_LATENCY_MS, latency < MIN_LATENCY_MS),
-    ]
+    yield "latency_ms", latency, MAX_LATENCY_MS, latency > MAX_LATENCY_MS
+    yield "latency_ms", latency, MIN_LATENCY_MS, latency < MIN_LATENCY_MS
 
 
 def fits_limits() -> Column:
@@ -36,7 +39,7 @@ def fits_limits() -> Column:
     return ~F.coalesce(reduce(or_, (broken for *_, broken in _checks())), F.lit(False))
 
 
-def limit_violations(logs: DataFrame, keep: list[str]) -> DataFrame:
+def limit_violations(logs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per log and broken limit, after the columns ``keep``."""
     outcomes = [
         F.struct(

@@ -25,6 +25,9 @@ from loglantern.functions.times import (
 # How long a stream keeps a window open for logs that arrive out of order.
 GRACE = timedelta(minutes=5)
 
+# The fields of a log, besides its time, from which metrics are made.
+METRIC_FIELDS = ("service", "status", "latency_ms")
+
 ROLLUP_GRAINS = {"hour": HOUR, "day": DAY}
 
 

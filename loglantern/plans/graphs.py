@@ -1,13 +1,15 @@
-"""Graph algorithms as repeated joins. Each step is checkpointed, so lineage stays short."""
+"""Graph algorithms as repeated joins. Checkpoints keep their lineage short."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.plans.skew import join_on, lookup
+from loglantern.plans.skew import hot_keys, join_on, lookup, salted_join
 from loglantern.plans.staging import Staged, stage
 
+STEPS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> Staged:
     """Label every ``node`` of the undirected edges ``(source, target)`` with its ``component``.
@@ -67,18 +69,16 @@ def _choose_moves(edges: DataFrame, seed: int) -> Staged:
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """``(origin, node, hops)`` for every node that edges ``(source, target)`` lead to from an origin.
+    """``(origin, node, hops)`` for each node that edges ``(source, target)`` reach from an origin.
 
     A breadth-first search from all origins at once, until no new node is found.
     """
-    links = stage(edges.select(F.col("source").alias("node"), "target")).for_join()
+    follow = _edge_joiner(stage(edges.select(F.col("source").alias("node"), "target")), "node")
     reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     depth = 0
     while True:
-        further = (
-            reached.where(F.col("hops") == depth)
-            .join(links, "node")
-            .select("origin", F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"))
+        further = follow(reached.where(F.col("hops") == depth)).select(
+            "origin", F.col("target").alias("node"), (F.col("hops") + 1).alias("hops")
         )
         known = stage(
             reached.unionByName(further).groupBy("origin", "node").agg(F.min("hops").alias("hops")),
@@ -91,39 +91,56 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """``(node, weight_in, score)`` after a fixed number of steps along ``(source, target, weight)``.
+    """``(node, weight_in, score)`` after so many steps along edges ``(source, target, weight)``.
 
-    Nodes without outgoing edges spread their score evenly, so the scores add up to 1.
+    What a node does not pass along edges is spread evenly, so the scores add up to 1. That even
+    part is parked in one extra node, the null one, so each step is just a join and a sum.
     """
     graph = stage(edges)
-    weight, nothing = F.col("weight"), F.lit(0)
     nodes = stage(
-        graph.rows.select("source", weight, nothing)
-        .union(graph.rows.select("target", nothing, weight))
+        graph.rows.select("source", "weight", F.lit(0))
+        .union(graph.rows.select("target", F.lit(0), "weight"))
         .toDF("source", "weight_out", "weight_in")
         .groupBy("source")
         .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
     )
-    # A loop that passes nothing keeps a node in the result even if no edge leads to it.
-    shares = stage(
-        lookup(graph.rows, nodes, ["source"], spread_by=["target"], at_most=graph.count)
-        .select("source", "target", (weight / F.col("weight_out")).alias("share"))
-        .union(nodes.rows.select("source", F.col("source").alias("target"), F.lit(0.0)))
+    shares = _shares(graph, nodes, damping)
+    pass_on = _edge_joiner(shares, "source")
+    scores = shares.rows.where("source IS NULL AND target IS NULL").select(
+        "source", F.lit(1.0).alias("score")
     )
-    even = 1.0 / max(nodes.count, 1)
-    scores = nodes.rows.select("source", F.lit(even).alias("score"))
-    for _ in range(iterations):
-        passed = stage(
-            scores.join(shares.for_join(), "source")
-            .groupBy("target")
-            .agg(F.sum(F.col("score") * F.col("share") * damping).alias("received")),
-            total=F.sum("received"),
-        )
-        rest = (1.0 - (passed.measures["total"] or 0.0)) * even
-        scores = passed.rows.select("target", F.col("received") + rest).toDF("source", "score")
-    return scores.join(nodes.for_join(), "source").select(
-        F.col("source").alias("node"), "weight_in", "score"
+    for step in range(1, iterations + 1):
+        received = pass_on(scores).groupBy("target").agg(F.sum(F.col("score") * F.col("share")))
+        scores = received.toDF("source", "score")
+        if step % STEPS_PER_CHECKPOINT == 0 and step < iterations:
+            scores = stage(scores).rows
+
+    final = stage(scores, parked=F.sum(F.when(F.col("source").isNull(), F.col("score"))))
+    even_part = final.measures["parked"] / nodes.count if nodes.count else 0.0
+    return nodes.rows.join(final.for_join(), "source", "left").select(
+        F.col("source").alias("node"),
+        "weight_in",
+        (F.zeroifnull("score") + even_part).alias("score"),
+    )
+
+
+def _shares(graph: Staged, nodes: Staged, damping: float) -> Staged:
+    """The share of its score that each source gives each target. Null acts as the average node."""
+    along_edges = lookup(graph.rows, nodes, ["source"], ["target"], at_most=graph.count).select(
+        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
+    rest = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    own = along_edges.union(nodes.rows.select("source", F.lit(None), rest))
+    average = own.groupBy("target").agg(F.sum("share") / nodes.count)
+    return stage(own.union(average.select(F.lit(None), "*")))
+
+
+def _edge_joiner(edges: Staged, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Joins per-node rows to the edges that leave them. How is decided once, for all steps."""
+    if edges.fits_broadcast():
+        return lambda nodes: join_on(nodes, edges.for_join(), [key])
+    hubs = hot_keys(edges.rows, [key], edges.count)
+    return lambda nodes: salted_join(edges.rows, nodes, [key], ["target"], hubs)
 
 
 def follow_chains(links: DataFrame, starts: DataFrame, keys: Sequence[str]) -> Staged:

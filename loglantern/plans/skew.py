@@ -52,7 +52,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -
     return key_hash.isin(hot) if hot else None
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join on equal keys in which null matches null. Keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -69,14 +71,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with few rows per key.
 
-    A staged table that is measured to be small is broadcast. Otherwise the rows of hot keys are
-    salted by the columns ``spread_by``, and only those keys' table rows are replicated.
+    A staged table that is measured to be small is broadcast. Any other gets a ``salted_join``.
     """
     if isinstance(table, Staged):
         if table.fits_broadcast():
             return join_on(rows, table.for_join(), keys, how)
         table = table.rows
-    hot = hot_keys(rows, keys, at_most)
+    return salted_join(rows, table, keys, spread_by, hot_keys(rows, keys, at_most), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    hot: Column | None,
+    how: str = "inner",
+) -> DataFrame:
+    """Salt the rows of ``hot`` keys by the columns ``spread_by``, and replicate their partners."""
     if hot is None:
         return join_on(rows, table, keys, how)
     # Salts hash to tasks at random, so several per task are needed for an even spread.

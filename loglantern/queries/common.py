@@ -1,5 +1,6 @@
 """What the ready-to-run jobs share."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +54,9 @@ class Workspace:
         return paced_replay(records, self.path("replay"), max_records_per_batch)
 
 
-def pooled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs of the topic and of the history collection, marked with their ``source``."""
+def pooled_logs(spark: SparkSession, data_dir: str, fields: Collection[str]) -> DataFrame:
+    """Some ``fields`` of the logs of both topic and history, marked with their ``source``."""
     return ingest.pool(
-        ingest.logs_from_payloads(read_table(spark, data_dir, "log_topic")),
+        ingest.logs_from_payloads(read_table(spark, data_dir, "log_topic"), fields=fields),
         ingest.logs_from_documents(read_table(spark, data_dir, "log_documents")),
     )

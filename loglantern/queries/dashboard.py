@@ -65,7 +65,7 @@ def dashboard_refresh(
     time_range: TimeRange = REFRESH_RANGE,
 ) -> DataFrame:
     """Go from both raw sources to the data of all six panels, replacing the previous refresh."""
-    panels = dashboard.all_panels(pooled_logs(spark, data_dir), time_range)
+    panels = dashboard.all_panels(pooled_logs(spark, data_dir, dashboard.PANEL_FIELDS), time_range)
     return Workspace(spark, output, "dashboard_refresh").save(panels, "panels", "panel")
 
 

@@ -40,11 +40,12 @@ def quarantine_rejected_records(
 def serving_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the log values that the relational tables' column limits would refuse."""
     payloads, documents = _raw_sources(spark, data_dir)
+    key = ["record_key"]
     logs = ingest.pool(
-        ingest.logs_from_payloads(intake.keyed_payloads(payloads), keep=["record_key"]),
-        ingest.logs_from_documents(intake.keyed_documents(documents), keep=["record_key"]),
+        ingest.logs_from_payloads(intake.keyed_payloads(payloads), key, limits.LIMITED_FIELDS),
+        ingest.logs_from_documents(intake.keyed_documents(documents), key),
     )
-    return limits.limit_violations(logs, keep=["source", "record_key"])
+    return limits.limit_violations(logs, keep=["source", *key])
 
 
 def publish_logs(
@@ -88,7 +89,8 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many logs the live metrics could lose under each of several grace periods."""
     payloads = read_table(spark, data_dir, "log_topic")
-    return delivery.late_record_audit(ingest.logs_from_payloads(payloads, keep=["broker_time"]))
+    logs = ingest.logs_from_payloads(payloads, keep=["broker_time"], fields=["service", "status"])
+    return delivery.late_record_audit(logs)
 
 
 def _raw_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

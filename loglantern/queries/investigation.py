@@ -63,7 +63,9 @@ def failure_source_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.failure_source_rank(_logs(spark, data_dir))
 
 
-def user_visits(spark: SparkSession, data_dir: str, gap: timedelta = clients.VISIT_GAP) -> DataFrame:
+def user_visits(
+    spark: SparkSession, data_dir: str, gap: timedelta = clients.VISIT_GAP
+) -> DataFrame:
     """Each user's visits, and whether they met errors or ended on one."""
     return clients.user_visits(_logs(spark, data_dir), gap)
 

@@ -37,7 +37,8 @@ def expected_latency_model(
     timed = read_table(spark, data_dir, "raw_logs").where(F.col("latency_ms") >= 0)
     learning = F.col("event_time") < instant(learn_before)
     model = LatencyModel.fit(timed.where(learning))
-    return model.predict(timed.where(~learning)).select("id", "service", "latency_ms", "expected_ms")
+    predicted = model.predict(timed.where(~learning))
+    return predicted.select("id", "service", "latency_ms", "expected_ms")
 
 
 def host_behaviour_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

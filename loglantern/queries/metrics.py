@@ -30,7 +30,7 @@ def sliding_service_metrics(
 
 def combined_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One metric row per minute and service, over live and historical logs together."""
-    return metrics.combined_metrics(pooled_logs(spark, data_dir))
+    return metrics.combined_metrics(pooled_logs(spark, data_dir, metrics.METRIC_FIELDS))
 
 
 def service_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,6 @@ WITH hosts AS (
     FROM hosts
     WINDOW peers AS (PARTITION BY service)
 )
-SELECT *, (logs >= 20 AND errors * 20 > logs AND error_rate > 2 * peer_error_rate) IS TRUE AS outlier
+SELECT *,
+       (logs >= 20 AND errors * 20 > logs AND error_rate > 2 * peer_error_rate) IS TRUE AS outlier
 FROM rated

@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT service, level, (level = 'ERROR') IS TRUE AS by_level, (status >= 500) IS TRUE AS by_status
+    SELECT service, level,
+           (level = 'ERROR') IS TRUE AS by_level, (status >= 500) IS TRUE AS by_status
     FROM raw_logs
 )
 SELECT service, count(*) AS logs,

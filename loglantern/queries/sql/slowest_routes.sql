@@ -1,7 +1,8 @@
 WITH routes AS (
     SELECT service,
            array_to_string([if(regexp_full_match(segment, '[0-9]+'), ':id', segment)
-                            FOR segment IN string_split(split_part(path, '?', 1), '/')], '/') AS route,
+                            FOR segment IN string_split(split_part(path, '?', 1), '/')], '/')
+               AS route,
            count(*) AS logs, count(*) FILTER (status >= 500) AS errors,
            sum(latency_ms) / count(*) AS mean_latency_ms
     FROM raw_logs

@@ -8,7 +8,8 @@ WITH marked AS (
     FROM marked
 )
 SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS logs,
-       count(DISTINCT nullif(request_id, '')) AS requests, count(*) FILTER (status >= 500) AS errors,
+       count(DISTINCT nullif(request_id, '')) AS requests,
+       count(*) FILTER (status >= 500) AS errors,
        last((status >= 500) IS TRUE ORDER BY event_time, id) AS ended_on_error
 FROM numbered
 GROUP BY user_id, visit

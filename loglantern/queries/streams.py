@@ -116,7 +116,9 @@ def stream_silent_hosts(
     return silences.read()
 
 
-def _in_batches(work: Workspace, data_dir: str, cap: int | None, at_least: int = 3) -> CapturedTopic:
+def _in_batches(
+    work: Workspace, data_dir: str, cap: int | None, at_least: int = 3
+) -> CapturedTopic:
     """The topic in batches of ``cap`` records, or else in at least so many batches."""
     records = read_table(work.spark, data_dir, "log_topic")
     return work.topic(data_dir, cap or batch_cap(records, at_least))

@@ -14,7 +14,7 @@ from loglantern.sources.tables import read_table
 def metrics_upsert_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert the history's metrics into a copy of the stored ones, one row per minute and service."""
+    """Upsert the history's metrics into a copy of the stored ones, by minute and service."""
     target = Workspace(spark, output, "metrics_upsert_history").table("metrics", DAY_COLUMN)
     merges.seed_metrics(target, read_table(spark, data_dir, "aggregated_logs"))
     merges.upsert_metrics(target, service_metrics(_history_logs(spark, data_dir)))
@@ -34,8 +34,9 @@ def raw_logs_remove_replays(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the stored logs anew, without the copies that replays and repeated backfills left."""
-    kept = with_day(duplicates.remove_replays(read_table(spark, data_dir, "raw_logs")), "event_time")
-    saved = Workspace(spark, output, "raw_logs_remove_replays").save(kept, "logs", DAY_COLUMN)
+    kept = duplicates.remove_replays(read_table(spark, data_dir, "raw_logs"))
+    work = Workspace(spark, output, "raw_logs_remove_replays")
+    saved = work.save(with_day(kept, "event_time"), "logs", DAY_COLUMN)
     return saved.select("id", "event_time", "service", "request_id", "copies")
 
 

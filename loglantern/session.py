@@ -1,7 +1,8 @@
 """Spark sessions for the command line and for tests. The library runs in any session."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +10,12 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression would double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,14 +30,12 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block. A stream started inside it keeps them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    with _changing_settings, ExitStack() as restore:
         for key, value in settings.items():
+            before = spark.conf.get(key, None)
+            if before is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

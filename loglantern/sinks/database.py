@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField
 
 from loglantern import schemas
-from loglantern.operators.limits import TEXT_WIDTHS, fits_limits
+from loglantern.operators.limits import LIMITED_FIELDS, TEXT_WIDTHS, fits_limits
 from loglantern.plans.staging import is_local, stage
 from loglantern.sinks.files import FileStore
 from loglantern.sinks.tables import ALERTS, METRICS, RAW_LOGS, REFUSED_LOGS, Loaded, OutputTable
@@ -97,6 +97,8 @@ class DatabaseStore:
     removes the rows of its own earlier attempts, so replays and reruns double nothing.
     """
 
+    screened_fields = LIMITED_FIELDS
+
     def __init__(self, spark: SparkSession, database: Database, side_output: FileStore):
         self.spark = spark
         self.database = database

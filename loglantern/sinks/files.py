@@ -25,6 +25,8 @@ class FileStore:
     spark: SparkSession
     root: str
 
+    screened_fields = ()
+
     def screen(self, logs: DataFrame) -> tuple[DataFrame, None]:
         """Files have no column limits, so every log is accepted."""
         return logs, None

@@ -47,6 +47,9 @@ class Loaded(NamedTuple):
 class Store(Protocol):
     """A place for the serving tables. Each table is its live rows plus its history rows."""
 
+    # The fields of a log that ``screen`` looks at.
+    screened_fields: tuple[str, ...]
+
     def screen(self, logs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The logs that the store can hold and, if it has limits, those that it cannot."""
 

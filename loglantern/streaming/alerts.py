@@ -9,6 +9,7 @@ from loglantern.functions.conditions import SLOW_REQUEST_MS
 from loglantern.functions.times import MINUTE
 from loglantern.operators import alerts
 from loglantern.operators.ingest import logs_from_payloads
+from loglantern.operators.metrics import METRIC_FIELDS
 from loglantern.schemas import BIGINT, DOUBLE, INSTANT, RECORD_POSITION, TEXT, struct
 from loglantern.sinks.tables import OutputTable, Store
 from loglantern.streaming.control import Streams
@@ -51,7 +52,8 @@ def start_error_rate_alerts(
     slide: timedelta = MINUTE,
 ) -> StreamingQuery:
     """Append an alert whenever a sliding window closes with too high an error rate."""
-    raised = alerts.error_rate_alerts(logs_from_payloads(payloads), window, threshold, slide)
+    logs = logs_from_payloads(payloads, fields=METRIC_FIELDS)
+    raised = alerts.error_rate_alerts(logs, window, threshold, slide)
     return streams.append(raised, store, ERROR_RATE_ALERTS)
 
 
@@ -62,7 +64,7 @@ def start_critical_latency_alerts(
     streams: Streams,
     latency_threshold_ms: int = SLOW_REQUEST_MS,
 ) -> StreamingQuery:
-    """Append an alert, addressed to the owning team, for each slow request of a critical service."""
-    logs = logs_from_payloads(payloads, RECORD_POSITION)
+    """Append an alert for the owning team about each slow request of a critical service."""
+    logs = logs_from_payloads(payloads, RECORD_POSITION, CRITICAL_LATENCY_ALERTS.schema.names)
     raised = alerts.critical_latency_alerts(logs, catalog, latency_threshold_ms, RECORD_POSITION)
     return streams.append(raised, store, CRITICAL_LATENCY_ALERTS)

@@ -46,11 +46,8 @@ class AlertContext:
 
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the table from the live topic."""
-        traced = (
-            logs_from_payloads(payloads, RECORD_POSITION)
-            .where(is_filled("request_id") & F.col("service").isNotNull())
-            .select(*RECORD_POSITION, "event_time", "request_id", "service", "status")
-        )
+        logs = logs_from_payloads(payloads, RECORD_POSITION, ["request_id", "service", "status"])
+        traced = logs.where(is_filled("request_id") & F.col("service").isNotNull())
         return streams.for_each_batch(traced, "alert_context", self.add_batch)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:
@@ -64,10 +61,12 @@ class AlertContext:
         in_reach = F.concat(F.collect_set(period(-self.reach)), F.collect_set(period(self.reach)))
         batch = stage(logs.withColumn("period", period(timedelta(0))), periods=in_reach)
         if not self.pairs.has_batch(batch_id):
-            earlier = self.seen.read(batch.rows.schema, only=batch.measures["periods"])
-            nearby = batch.rows.withColumn("is_new", F.lit(True)).unionByName(
-                earlier.withColumn("is_new", F.lit(False))
-            )
+            nearby = batch.rows.withColumn("is_new", F.lit(True))
+            if self.seen.current():
+                earlier = self.seen.read(only=batch.measures["periods"])
+                requests = batch.rows.select("request_id", F.lit(False).alias("is_new")).distinct()
+                related = lookup(earlier, requests, ["request_id"], spread_by=RECORD_POSITION)
+                nearby = nearby.unionByName(stage(related).rows)
             self.pairs.append(new_pairs(nearby, self.reach), batch_id)
         self.seen.append(batch.rows, batch_id)
 
@@ -91,8 +90,8 @@ def new_pairs(logs: DataFrame, reach: timedelta) -> DataFrame:
         *(F.col(name).alias(f"context_{name}") for name in ("service", "status", "slot", "is_new")),
         F.col("event_time").alias("context_time"),
     )
-    cell = ["request_id", "service", "slot"]
-    other_cell = ["request_id", "context_service", "context_slot"]
+    cell = ["request_id", "service", "slot", "is_new"]
+    other_cell = ["request_id", "context_service", "context_slot", "context_is_new"]
     neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     meetings = (
         failures.select(*cell)
@@ -100,11 +99,12 @@ def new_pairs(logs: DataFrame, reach: timedelta) -> DataFrame:
         .withColumn("context_slot", neighbours)
         .join(others.select(*other_cell).distinct(), ["request_id", "context_slot"])
         .where(F.col("service") != F.col("context_service"))
+        .where(F.col("is_new") | F.col("context_is_new"))
     )
     seeking = lookup(failures, meetings, cell, spread_by=RECORD_POSITION)
     close = F.abs(micros_between("event_time", "context_time")) <= micros(reach)
     return (
         lookup(others, seeking, other_cell, spread_by=["context_partition", "context_offset"])
-        .where(close & (F.col("is_new") | F.col("context_is_new")))
+        .where(close)
         .select(*PAIR.names)
     )

@@ -11,14 +11,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from loglantern.functions.times import interval_text
+from loglantern.plans.skew import shuffle_width
+from loglantern.session import session_settings
 from loglantern.sinks.tables import OutputTable, Store
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.5
 
+# A cluster that is still starting up reports fewer cores than it will have.
+MIN_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -26,17 +32,25 @@ class Streams:
 
     With ``catch_up``, a stream works through what is waiting and then ends. Otherwise it starts a
     batch every ``trigger_interval`` until it is stopped.
+
+    A stream's first run fixes its number of ``state_partitions``. Every batch commits each of
+    them, so the default is the cluster's cores, not the much wider shuffle of a large batch job.
     """
 
     checkpoint_root: str
     trigger_interval: timedelta = timedelta(seconds=30)
     catch_up: bool = False
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, store: Store, table: OutputTable) -> StreamingQuery:
         """Start adding a stream's rows to a table."""
         counted = rows.observe("written", F.count("*").alias("rows"))
         writer = store.live_writer(table, counted, self._checkpoint(table.name))
-        return self._start(writer, table.name)
+        spark = rows.sparkSession
+        cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        partitions = self.state_partitions or min(cores, shuffle_width(spark))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return self._start(writer, table.name)
 
     def for_each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]
@@ -73,8 +87,13 @@ class BatchReport:
 
 def batch_reports(query: StreamingQuery) -> list[BatchReport]:
     """A stream's recent batches, from figures that Spark gathers without another pass."""
+    return _reports(query.recentProgress)
+
+
+def _reports(entries: Iterable[StreamingQueryProgress]) -> list[BatchReport]:
+    """Spark also reports progress while it is idle; only entries that ran a batch count."""
     reports = []
-    for progress in (json.loads(entry.json) for entry in query.recentProgress):
+    for progress in (json.loads(entry.json) for entry in entries):
         if "addBatch" in progress["durationMs"]:
             written = progress.get("observedMetrics", {}).get("written", {}).get("rows")
             late = sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"])
@@ -112,9 +131,11 @@ def supervise(*queries: StreamingQuery, check: Callable[[], object] = lambda: No
 
 def _log_new_batches(query: StreamingQuery, last_logged: int) -> int:
     latest = query.lastProgress
-    if latest is not None and latest.batchId > last_logged:
-        for report in batch_reports(query):
-            if report.batch_id > last_logged:
-                log.log(logging.WARNING if report.late_groups else logging.INFO, "%s", report)
-                last_logged = report.batch_id
-    return last_logged
+    if latest is None:
+        return last_logged
+    missed_some = latest.batchId > last_logged + 1
+    for report in batch_reports(query) if missed_some else _reports([latest]):
+        if report.batch_id > last_logged:
+            log.log(logging.WARNING if report.late_groups else logging.INFO, "%s", report)
+            last_logged = report.batch_id
+    return max(last_logged, latest.batchId - 1)

@@ -21,8 +21,15 @@ SESSION_GAP = timedelta(minutes=30)
 # follows a clock that shows the same date 2,000 years later.
 CLOCK_LEAD = timedelta(days=730_485)
 
-# Each task merges its own part of a session first, so a hot session is small when it is shuffled.
-MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+STATE_SETTINGS = {
+    # Each task merges its part of a session first, so a hot session is small when it is shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Open sessions grow with the traffic, so they are kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SESSION_SUMMARIES = OutputTable(
     "session_summaries",
@@ -45,9 +52,9 @@ def start_session_summaries(
     gap: timedelta = SESSION_GAP,
     grace: timedelta = GRACE,
 ) -> StreamingQuery:
-    """Append a row for each stretch of a session once the stream is ``gap + grace`` past its end."""
+    """Append a row for each stretch of a session once the stream is ``gap + grace`` past it."""
     summaries = (
-        logs_from_payloads(payloads)
+        logs_from_payloads(payloads, fields=["session_id", "status", "latency_ms"])
         .where(is_filled("session_id"))
         .withColumn("clock", shifted("event_time", CLOCK_LEAD))
         .withWatermark("clock", interval_text(grace))
@@ -60,5 +67,5 @@ def start_session_summaries(
             F.max("latency_ms").alias("max_latency_ms"),
         )
     )
-    with session_settings(payloads.sparkSession, MERGE_BEFORE_SHUFFLE):
+    with session_settings(payloads.sparkSession, STATE_SETTINGS):
         return streams.append(summaries, store, SESSION_SUMMARIES)

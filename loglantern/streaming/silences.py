@@ -33,7 +33,7 @@ class HostSilences:
 
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the table from the live topic."""
-        logs = logs_from_payloads(payloads).where(is_filled("host")).select("host", "event_time")
+        logs = logs_from_payloads(payloads, fields=["host"]).where(is_filled("host"))
         return streams.for_each_batch(logs, "host_silences", self.add_batch)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.times import HOUR, MINUTE, period_number
 from loglantern.operators.ingest import logs_from_payloads
-from loglantern.operators.metrics import merge_sums, metrics_from_sums, window_sums
+from loglantern.operators.metrics import METRIC_FIELDS, merge_sums, metrics_from_sums, window_sums
 from loglantern.schemas import METRIC
 from loglantern.sinks.versioned import VersionedTable
 from loglantern.streaming.control import Streams
@@ -26,7 +26,7 @@ class CurrentMetrics:
 
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the table from the live topic."""
-        logs = logs_from_payloads(payloads).select("event_time", "service", "status", "latency_ms")
+        logs = logs_from_payloads(payloads, fields=METRIC_FIELDS)
         return streams.for_each_batch(logs, "current_metrics", self.add_batch)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:

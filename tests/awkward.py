@@ -116,9 +116,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _step(draw: random.Random) -> timedelta:
+    return timedelta(minutes=draw.choice(STEPS_MINUTES))
+
+
 def _time(draw: random.Random) -> datetime:
-    step = timedelta(minutes=draw.choice(STEPS_MINUTES), microseconds=draw.choice(NUDGES_MICROS))
-    return draw.choice(ANCHORS) + step
+    offset = _step(draw) + timedelta(microseconds=draw.choice(NUDGES_MICROS))
+    return draw.choice(ANCHORS) + offset
 
 
 def _log(draw: random.Random) -> dict:
@@ -148,10 +152,7 @@ def _topic(draw: random.Random, logs: list[dict]) -> list[dict]:
         draw.shuffle(fields)
         return json.dumps(dict(fields), ensure_ascii=draw.random() < 0.5)
 
-    arrivals = [
-        (log["event_time"] + timedelta(minutes=draw.choice(STEPS_MINUTES)), encoded(_wire(draw, log)))
-        for log in logs
-    ]
+    arrivals = [(log["event_time"] + _step(draw), encoded(_wire(draw, log))) for log in logs]
     odd = [encoded(record) for record in _odd_records(draw)] + ODD_PAYLOADS * 2
     arrivals += [(_time(draw), value) for value in odd]
     offsets = draw.sample([*range(700), *range(16_300, 16_500), 2**40], len(arrivals))
@@ -195,8 +196,8 @@ def _catalog(draw: random.Random) -> list[dict]:
     critical = [True, True, False, None, True, False, True]
     budgets = [0.01, 0.0, -1.0, None, float("nan"), 2.0, 0.5]
     return [
-        {"service": name, "team": draw.choice(["a", None]), "critical": flag, "error_budget": budget}
-        for name, flag, budget in zip(names, critical, budgets, strict=True)
+        {"service": name, "team": draw.choice(["a", None]), "critical": flag, "error_budget": share}
+        for name, flag, share in zip(names, critical, budgets, strict=True)
     ]
 
 
@@ -215,7 +216,7 @@ def _rule(draw: random.Random, number: int) -> dict:
 
 def _incident(draw: random.Random, number: int) -> dict:
     start = _time(draw)
-    end = start + timedelta(minutes=draw.choice(STEPS_MINUTES))
+    end = start + _step(draw)
     return {
         "incident_id": number,
         "service": draw.choice(SERVICES),

@@ -160,7 +160,7 @@ def test_smoothing_matches_the_recurrence_across_many_blocks(spark, any_size, we
     for number, latency in enumerate(latencies, start=1):
         smoothed = weight * latency + (1 - weight) * smoothed
         expected.append((number, smoothed))
-    series = [{"window_start": at(n // 7), "latency_ms": value} for n, value in enumerate(latencies)]
+    series = [{"window_start": at(n // 7), "latency_ms": ms} for n, ms in enumerate(latencies)]
     found = smoothed_latency(table(spark, "aggregated_logs", series), weight)
     assert_same_rows(found.select("id", "smoothed_ms"), expected)
 

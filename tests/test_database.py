@@ -48,7 +48,7 @@ def test_both_paths_load_once_and_set_aside_what_does_not_fit(
     assert rows(service_errors(tables.read(METRICS), TimeRange(at(0), at(1)))) == [("web", 2, 1)]
 
 
-def test_a_new_stream_does_not_remove_the_batches_of_an_earlier_one(spark, database, topic, tmp_path):
+def test_a_new_stream_keeps_the_batches_of_an_earlier_one(spark, database, topic, tmp_path):
     topic.deliver(payload(at(0)))
     for home in (tmp_path / "first", tmp_path / "second"):
         tables = DatabaseStore(spark, database, side_output=FileStore(spark, str(home)))

@@ -131,7 +131,8 @@ def test_published_files_hold_every_stored_log(spark, awkward_dir, tmp_path):
 
 def test_the_quarantine_keeps_records_whole(spark, awkward_dir, tmp_path):
     quarantine_rejected_records(spark, awkward_dir, output=str(tmp_path))
-    originals = {row["_id"]: row for row in records(read_table(spark, awkward_dir, "log_documents"))}
+    documents = records(read_table(spark, awkward_dir, "log_documents"))
+    originals = {row["_id"]: row for row in documents}
     for row in records(read_table(spark, awkward_dir, "log_topic")):
         arrival = row["broker_time"].isoformat(timespec="microseconds") + "Z"
         key = f"{row['topic_partition']}:{row['record_offset']}"

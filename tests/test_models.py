@@ -164,7 +164,7 @@ def test_host_clusters_explain_most_of_the_variance(spark, request, folder):
     ("statuses", "clusters"), [([200, 200, 200], [0, 0, 0]), ([500, 200, 500], [1, 0, 1])]
 )
 def test_equal_hosts_share_a_cluster_and_the_healthiest_is_first(spark, statuses, clusters):
-    logs = [{"host": f"h{n}", "status": status, "latency_ms": 9} for n, status in enumerate(statuses)]
+    logs = [{"host": f"h{n}", "status": code, "latency_ms": 9} for n, code in enumerate(statuses)]
     found = sorted(rows(cluster_hosts(table(spark, "raw_logs", logs * 10))))
     assert [row[-1] for row in found] == clusters
 
@@ -202,22 +202,22 @@ def test_every_minute_gets_a_finite_score(spark, request, folder):
 
 def test_templates_are_recovered_from_the_messages_made_with_them(spark, any_size):
     draw = random.Random(10)
-    words = ["notes", "quotes", "slots", "drafts", "größe", "offers"]
+
+    def word() -> str:
+        return draw.choice(["notes", "quotes", "slots", "drafts", "größe", "offers"])
 
     def trace() -> str:
-        frames = [f"\r\n\tat shop.{draw.choice(words)}.run({draw.randrange(99)})" for _ in range(40)]
-        return "crashed" + "".join(frames[: draw.randrange(1, 40)])
+        depth = draw.randrange(1, 40)
+        return "crashed" + "".join(f"\r\n\tat shop.{word()}.run({line})" for line in range(depth))
 
     makers = {
-        "moved <*> from queue <*> in <*> ms": lambda: (
-            f"moved {draw.choice(words)} from queue {draw.choice(words)} in {draw.randrange(999)} ms"
-        ),
+        "moved <*> to <*> in <*> ms": lambda: f"moved {word()} to {word()} in 12 ms",
         "cache hit for <*>": lambda: f"cache hit for {draw.choice(['7aaf83ff', 'deadbeef'])}\n",
         "cache miss for <*>": lambda: f"cache miss for {draw.randrange(10**6)}",
         "crashed\n\tat shop.<*>.run(<*>)": trace,
         "crashed\n\tat shop.<*>.run(<*>)\ncaused by disk": lambda: trace() + "\ncaused by disk",
         "": lambda: draw.choice([None, "", "\n"]),
-        **{word: lambda word=word: word for word in ("done", "ok", "ready", "stopped", "idle")},
+        **{text: lambda text=text: text for text in ("done", "ok", "ready", "stopped", "idle")},
     }
     truth = list(makers) * 100
     logs = table(spark, "raw_logs", [{"msg": makers[template]()} for template in truth])

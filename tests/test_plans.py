@@ -18,6 +18,7 @@ from tests.building import at, frame
 from tests.comparing import assert_same_rows, records, rows
 
 SCHEMA = "id bigint, key string, event_time timestamp, amount int"
+ORDER = ["event_time", "id"]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_previous_values_follow_each_key_in_order(spark, any_size, skewed):
     for row in skewed:
         expected.append((row["id"], last.get(row["key"])))
         last[row["key"]] = row["amount"]
-    found = with_previous(frame(spark, skewed, SCHEMA), ["key"], ["event_time", "id"], "amount", "x")
+    found = with_previous(frame(spark, skewed, SCHEMA), ["key"], ORDER, "amount", "x")
     assert_same_rows(found.select("id", "x"), expected)
 
 
@@ -56,7 +57,7 @@ def test_running_totals_follow_each_key_in_order(spark, any_size, skewed):
         totals[row["key"]] += row["amount"] or 0
         expected.append((row["id"], totals[row["key"]]))
     found = with_running_total(
-        frame(spark, skewed, SCHEMA), ["key"], ["event_time", "id"], F.zeroifnull("amount"), "x"
+        frame(spark, skewed, SCHEMA), ["key"], ORDER, F.zeroifnull("amount"), "x"
     )
     assert_same_rows(found.select("id", "x"), expected)
 
@@ -85,7 +86,8 @@ def test_a_lookup_matches_each_row_once_and_null_to_null(spark, any_size, skewed
     named = stage(frame(spark, entries, "key string, name string"))
     found = lookup(frame(spark, skewed, SCHEMA), named, ["key"], spread_by=["id"], how=how)
     expected = [(row["id"], names.get(row["key"])) for row in skewed]
-    assert_same_rows(found.select("id", "name"), [row for row in expected if row[1] or how == "left"])
+    matched = [row for row in expected if row[1]]
+    assert_same_rows(found.select("id", "name"), expected if how == "left" else matched)
 
 
 def test_no_task_gets_all_of_a_hot_key(spark, as_if_huge):
@@ -96,8 +98,8 @@ def test_no_task_gets_all_of_a_hot_key(spark, as_if_huge):
         assert rows(logs.where(hot_keys(logs, ["key"])).select("key").distinct()) == [(-1,)]
         for result in (
             lookup(logs, keys.withColumn("x", F.col("key")), ["key"], spread_by=["id"]),
-            with_previous(logs, ["key"], ["event_time", "id"], "id", "x"),
-            with_running_total(logs, ["key"], ["event_time", "id"], F.lit(1), "x"),
+            with_previous(logs, ["key"], ORDER, "id", "x"),
+            with_running_total(logs, ["key"], ORDER, F.lit(1), "x"),
             with_session(logs, ["key"], timedelta(minutes=1), "x"),
         ):
             placed = records(result.withColumn("task", F.spark_partition_id()))

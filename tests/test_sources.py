@@ -100,7 +100,8 @@ def test_a_paced_replay_is_whole_ordered_capped_and_resumable(spark, large_dir,
     cap = batch_cap(topic, 4)
 
     def replay() -> list[list[dict]]:
-        return batches_of(paced_replay(topic, str(tmp_path / "replay"), cap).stream(spark), tmp_path)
+        source = paced_replay(topic, str(tmp_path / "replay"), cap)
+        return batches_of(source.stream(spark), tmp_path)
 
     batches = replay()
     assert len(batches) >= 4
@@ -121,7 +122,8 @@ def test_synthetic_logs_have_the_stated_mix_and_repeat_by_seed(spark):
     assert all(log["host"].startswith(log["service"]) for log in logs)
     assert {log["latency_ms"] for log in logs} == set(range(5, 1505))
     assert len({uuid.UUID(log["request_id"]) for log in logs}) == len(logs)
-    assert [len({log[name] for log in logs}) for name in ("user_id", "host", "ip")] == [200, 15, 254]
+    for name, distinct in (("user_id", 200), ("host", 15), ("ip", 254)):
+        assert len({log[name] for log in logs}) == distinct
     assert records(synthetic_logs(spark, 50, START)) == logs[:50]
     assert records(synthetic_logs(spark, 50, START, seed=1)) != logs[:50]
 

@@ -75,7 +75,8 @@ def test_pairs_are_not_doubled_by_a_crash_between_the_two_writes(
     def crash(*_):
         raise OSError("made to fail")
 
-    topic.deliver(payload(at(0), requestId="r", status=500), payload(at(1), requestId="r", service="db"))
+    failure = payload(at(0), requestId="r", status=500)
+    topic.deliver(failure, payload(at(1), requestId="r", service="db"))
     context = AlertContext(spark, str(tmp_path / "table"))
     with monkeypatch.context() as patched, pytest.raises(Exception, match="made to fail"):
         patched.setattr(context.seen, "append", crash)
@@ -94,7 +95,7 @@ def test_an_open_session_is_continued_after_a_restart(spark, topic, store, strea
     assert after(payload(at(0), sessionId="s", status=500)) == []
     assert after(payload(at(30), sessionId="s", latencyMs=7), payload(at(64), sessionId="t")) == []
     assert after(payload(at(65), sessionId="t")) == [("s", at(0), at(30), 2, 1, 7)]
-    assert all(spark.conf.get(key, None) is None for key in sessions.MERGE_BEFORE_SHUFFLE)
+    assert all(spark.conf.get(key, None) is None for key in sessions.STATE_SETTINGS)
 
 
 def test_open_error_rate_windows_are_continued_after_a_restart(spark, topic, store, streams):
