@@ -22,17 +22,19 @@ MIN_VARIANTS = 4
 def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Add each log's ``template`` and a ``template_id`` that depends on its text alone.
 
-    Blank lines are left out of a template and a run of equal lines appears once. A log without a
-    message has the empty template.
+    Blank lines and spaces around lines are left out of a template, and a run of equal lines
+    appears once. A log without a message has the empty template.
     """
     if min_variants < 2:
         raise ValueError("a slot needs at least two variants")
     shaped = logs.withColumn("shape", mask_ids(F.coalesce("msg", F.lit("")), SLOT))
     distinct = shaped.select("shape").distinct()
     shapes = stage(distinct.withColumn("shape_id", F.monotonically_increasing_id()))
-    lines = shapes.rows.select(
-        "shape_id", F.posexplode(F.split("shape", r"[\r\n]+")).alias("place", "line")
-    ).where(F.col("line") != "")
+    lines = (
+        shapes.rows.select("shape_id", F.posexplode(F.split("shape", r"[\r\n]+")))
+        .select("shape_id", F.col("pos").alias("place"), F.trim("col").alias("line"))
+        .where(F.col("line") != "")
+    )
 
     line_templates = _mine_lines(lines, min_variants)
     in_order = F.sort_array(F.collect_list(F.struct("place", "template")))["template"]

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.conditions import is_error
-from loglantern.functions.times import MINUTE, micros, micros_between, period_number
+from loglantern.functions.conditions import is_error, is_filled
+from loglantern.functions.times import MINUTE, period_number, seconds_between
 from loglantern.operators.ingest import decode_payloads, with_event_time
 from loglantern.operators.metrics import GRACE
 from loglantern.plans.skew import lookup
@@ -15,6 +15,7 @@ from loglantern.plans.staging import stage
 from loglantern.schemas import RECORD_POSITION
 
 GRACE_CHOICES_MINUTES = (0, 2, 5, 10, 30)
+CLOCK_TOLERANCE = timedelta(seconds=30)
 
 # Offsets are unique within a partition, so a block of them holds at most 2**14 records.
 OFFSET_BLOCK_BITS = 14
@@ -32,7 +33,7 @@ def partition_health(payloads: DataFrame, max_delay: timedelta = GRACE) -> DataF
         *RECORD_POSITION,
         "bytes",
         F.shiftright("record_offset", OFFSET_BLOCK_BITS).alias("block"),
-        (micros_between("event_time", "broker_time") > micros(max_delay)).alias("delayed"),
+        (seconds_between("event_time", "broker_time") > max_delay.total_seconds()).alias("delayed"),
     )
 
     def hole_before(first: str, last: str, *within: str) -> Column:
@@ -66,6 +67,37 @@ def partition_health(payloads: DataFrame, max_delay: timedelta = GRACE) -> DataF
     )
 
 
+def host_clock_skew(
+    logs: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE, min_logs: int = 5
+) -> DataFrame:
+    """Per host, how its logs' times compare with their ``broker_time``, and a verdict on its clock.
+
+    Slow delivery makes some logs look old, but a wrong clock moves most of them. So a host with
+    at least ``min_logs`` is ``ahead`` or ``behind`` if over half are off by ``tolerance`` or more.
+    """
+    lead = seconds_between("broker_time", "event_time")
+    total = F.count("*")
+    ahead = F.count_if(lead >= tolerance.total_seconds())
+    behind = F.count_if(-lead >= tolerance.total_seconds())
+    verdict = (
+        F.when(total < min_logs, "unknown")
+        .when(2 * ahead > total, "ahead")
+        .when(2 * behind > total, "behind")
+        .otherwise("in_step")
+    )
+    return (
+        logs.where(is_filled("host"))
+        .groupBy("host")
+        .agg(
+            total.alias("logs"),
+            ahead.alias("logs_ahead"),
+            behind.alias("logs_behind"),
+            F.max(lead).alias("max_lead_seconds"),
+            verdict.alias("clock"),
+        )
+    )
+
+
 def late_record_audit(
     logs: DataFrame, graces_minutes: Sequence[int] = GRACE_CHOICES_MINUTES
 ) -> DataFrame:

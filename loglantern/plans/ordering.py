@@ -71,10 +71,10 @@ def _scan(
         return windowed(rows, keys, F.lit(None))
 
     # Range bounds are sampled, so the pieces are staged to give both readers the same ones.
-    piece = [*keys, "_piece"]
+    piece, tasks = [*keys, "_piece"], shuffle_width(rows.sparkSession)
     pieces = stage(
         rows.where(hot)
-        .repartitionByRange(2 * shuffle_width(rows.sparkSession), *keys, *order)
+        .repartitionByRange(2 * tasks, *keys, *order)
         .withColumn("_piece", F.spark_partition_id())
     ).rows
     earlier = Window.partitionBy(*keys).orderBy("_piece")
@@ -84,7 +84,9 @@ def _scan(
         .select(*piece, carry(F.col("_summary"), earlier).alias("_carried"))
     )
     # There is at most one carry per range and per hot key, however many rows there are.
-    stitched = windowed(join_on(pieces, F.broadcast(carries), piece), piece, F.col("_carried"))
+    carrying = join_on(pieces, F.broadcast(carries), piece)
+    # Copies compress so well that Spark would merge their pieces again, unless given the count.
+    stitched = windowed(carrying.repartition(tasks, *piece), piece, F.col("_carried"))
     return windowed(rows.where(~hot), keys, F.lit(None)).unionByName(stitched)
 
 

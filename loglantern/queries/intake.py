@@ -93,5 +93,12 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_record_audit(logs)
 
 
+def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hosts whose clocks run ahead of the broker's or behind it."""
+    payloads = read_table(spark, data_dir, "log_topic")
+    logs = ingest.logs_from_payloads(payloads, keep=["broker_time"], fields=["host"])
+    return delivery.host_clock_skew(logs)
+
+
 def _raw_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "log_topic"), read_table(spark, data_dir, "log_documents")

@@ -57,6 +57,12 @@ def message_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("id", "service", "event_time", "template_id", "template")
 
 
+def message_template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the learned templates with their use, so that a new kind of message stands out."""
+    assigned = templates.assign_templates(read_table(spark, data_dir, "raw_logs"))
+    return templates.template_catalog(assigned)
+
+
 def metric_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each service's normal day, and score every minute by how unusual it is."""
     return anomalies.score_minutes(read_table(spark, data_dir, "aggregated_logs"))

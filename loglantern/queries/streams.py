@@ -1,8 +1,12 @@
 """Further live jobs. Each works through the captured topic and returns the table it wrote."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.jobs.serving import Monitoring, start_live
+from loglantern.operators.cooldown import COOLDOWN
 from loglantern.queries.common import Workspace
 from loglantern.sinks.tables import METRICS
 from loglantern.sources.live import CapturedTopic
@@ -11,10 +15,15 @@ from loglantern.sources.tables import read_table
 from loglantern.streaming import alerts, sessions
 from loglantern.streaming.context import AlertContext
 from loglantern.streaming.control import supervise
+from loglantern.streaming.notifications import Notifications
 from loglantern.streaming.redeliveries import DistinctLogs
 from loglantern.streaming.silences import HostSilences
 from loglantern.streaming.upsert import CurrentMetrics
 
+# The fewest batches in which a topic is read when the caller sets no cap.
+BACKLOG_BATCHES = 4
+SEVERAL_BATCHES = 3
+
 
 def stream_rate_limited_metrics(
     spark: SparkSession,
@@ -24,7 +33,8 @@ def stream_rate_limited_metrics(
 ) -> DataFrame:
     """Catch up on a backlog in capped batches, leaving out logs whose minute has closed."""
     work = Workspace(spark, output, "stream_rate_limited_metrics")
-    source = _in_batches(work, data_dir, max_records_per_batch, at_least=4)
+    backlog = read_table(spark, data_dir, "log_topic")
+    source = work.topic(data_dir, max_records_per_batch or batch_cap(backlog, BACKLOG_BATCHES))
     supervise(*start_live(spark, source, work.store, work.streams, Monitoring(tables=(METRICS,))))
     return work.read(METRICS)
 
@@ -68,7 +78,7 @@ def stream_metrics_upsert(
 ) -> DataFrame:
     """Keep a metric table current batch by batch, with open minutes and late logs included."""
     work = Workspace(spark, output, "stream_metrics_upsert")
-    payloads = _in_batches(work, data_dir, max_records_per_batch).stream(spark)
+    payloads = _in_any_order(work, data_dir, max_records_per_batch).stream(spark)
     current = CurrentMetrics(spark, work.path("current_metrics"))
     supervise(current.start(payloads, work.streams))
     return current.read()
@@ -82,7 +92,7 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Store each live log once, although producers deliver some of them again."""
     work = Workspace(spark, output, "stream_drop_redeliveries")
-    payloads = _in_batches(work, data_dir, max_records_per_batch).stream(spark)
+    payloads = _in_any_order(work, data_dir, max_records_per_batch).stream(spark)
     distinct = DistinctLogs(spark, work.path("distinct_logs"))
     supervise(distinct.start(payloads, work.streams))
     return distinct.read()
@@ -116,9 +126,25 @@ def stream_silent_hosts(
     return silences.read()
 
 
-def _in_batches(
-    work: Workspace, data_dir: str, cap: int | None, at_least: int = 3
-) -> CapturedTopic:
-    """The topic in batches of ``cap`` records, or else in at least so many batches."""
+def stream_alert_notifications(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_records_per_batch: int | None = None,
+    wait: timedelta = COOLDOWN,
+) -> DataFrame:
+    """Fill an outbox for a notifier with at most one live alert per service in any ten minutes."""
+    work = Workspace(spark, output, "stream_alert_notifications")
+    payloads = work.topic(data_dir, max_records_per_batch).stream(spark)
+    outbox = Notifications(spark, work.path("notifications"), wait)
+    supervise(outbox.start(payloads, work.streams))
+    return outbox.read()
+
+
+def _in_any_order(work: Workspace, data_dir: str, cap: int | None) -> CapturedTopic:
+    """The topic in batches of ``cap`` records, or else in several. Enough files need no copy."""
     records = read_table(work.spark, data_dir, "log_topic")
-    return work.topic(data_dir, cap or batch_cap(records, at_least))
+    files_per_batch = len(records.inputFiles()) // SEVERAL_BATCHES
+    if cap is None and files_per_batch:
+        return replace(work.topic(data_dir), max_files_per_batch=files_per_batch)
+    return work.topic(data_dir, cap or batch_cap(records, SEVERAL_BATCHES))

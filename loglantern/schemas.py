@@ -30,8 +30,7 @@ def struct(*parts: StructType, **fields: DataType) -> StructType:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the given columns and no rows."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 # The fields of a log record, named and typed as producers send them.

@@ -118,7 +118,11 @@ class DatabaseStore:
 
     def screen(self, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The logs that fit the tables' column limits, and those that do not."""
-        return logs.where(fits_limits()), logs.where(~fits_limits())
+        if not logs.isStreaming:
+            # Both parts must come from one reading of a source that may change.
+            logs = stage(logs).rows
+        fits = fits_limits()
+        return logs.where(fits), logs.where(~fits)
 
     def replace_history(self, table: OutputTable, rows: DataFrame) -> Loaded:
         """Make ``rows`` the table's history rows, leaving its live rows alone."""

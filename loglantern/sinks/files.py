@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DateType, StructType
 
 from loglantern.functions.times import DAY_COLUMN, with_day
-from loglantern.schemas import empty_table
+from loglantern.schemas import INSTANT, TEXT, struct
 from loglantern.sinks.tables import Loaded, OutputTable
 from loglantern.sinks.versioned import VersionedTable
 from loglantern.storage import Folder
@@ -53,7 +54,7 @@ class FileStore:
 
     def read(self, table: OutputTable) -> DataFrame:
         """The table's live and history rows together."""
-        schema = _as_stored(table, empty_table(self.spark, table.schema)).schema
+        schema = _stored_schema(table)
         history = self.history(table).read(schema)
         path = self._live_path(table)
         if not Folder(self.spark, path).has(SINK_LOG):
@@ -65,4 +66,12 @@ class FileStore:
 
 
 def _as_stored(table: OutputTable, rows: DataFrame) -> DataFrame:
-    return with_day(table.with_load_columns(rows), table.time_column)
+    """Ids are random, because that needs no coordination between tasks, batches or jobs."""
+    load_time = ["current_timestamp() AS created_at"] if table.dated else []
+    stored = table.own_columns(rows).selectExpr("uuid() AS id", "*", *load_time)
+    return with_day(stored, table.time_column)
+
+
+def _stored_schema(table: OutputTable) -> StructType:
+    load_time = {"created_at": INSTANT} if table.dated else {}
+    return struct(struct(id=TEXT), table.schema, **load_time, **{DAY_COLUMN: DateType()})

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -25,11 +24,6 @@ class OutputTable:
         """Just this table's columns, which may come named in camelCase."""
         return snake_case_columns(rows).select(*self.schema.names)
 
-    def with_load_columns(self, rows: DataFrame) -> DataFrame:
-        """This table's columns with a random ``id``, which needs no coordination between tasks."""
-        loaded = self.own_columns(rows).select(F.expr("uuid()").alias("id"), "*")
-        return loaded.withColumn("created_at", F.current_timestamp()) if self.dated else loaded
-
 
 RAW_LOGS = OutputTable("raw_logs", schemas.LOG, "event_time", dated=False)
 METRICS = OutputTable("aggregated_logs", schemas.METRIC, "window_start")

@@ -12,6 +12,9 @@ from loglantern.plans.staging import stage
 from loglantern.schemas import empty_table
 from loglantern.storage import Folder, unique_name
 
+# Loads are named like partitions, so that Spark reads the folders of several as one table.
+LOAD = "table_load="
+
 
 @dataclass(frozen=True)
 class Version:
@@ -101,7 +104,7 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Loads of which nothing is current, for a retention job to remove while no one writes."""
         used = {folder.partition("/")[0] for folder in self._folders()}
-        loads = (name for name in Folder(self.spark, self.path).names() if name.startswith("_load"))
+        loads = (name for name in Folder(self.spark, self.path).names() if name.startswith(LOAD))
         return [f"{self.path}/{name}" for name in loads if name not in used]
 
     def _folders(self) -> list[str]:
@@ -117,7 +120,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> int:
         before = self.current()
         number = before.number + 1 if before else 1
-        load = unique_name(f"_load=v{number}")
+        load = unique_name(f"{LOAD}v{number}")
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)

@@ -1,9 +1,7 @@
 """Comparing Spark results with DuckDB results or with rows that a test computes itself."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -63,9 +61,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> int:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def _plain(value):

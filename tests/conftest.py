@@ -5,22 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from loglantern.plans.skew import HOT_KEY_ROWS_SETTING
-from loglantern.plans.staging import BROADCAST_BYTES_SETTING
 from loglantern.session import build_session, session_settings
 from loglantern.sinks.files import FileStore
 from loglantern.sources.tables import SCHEMAS
 from loglantern.streaming.control import Streams
 from tests import awkward
-from tests.building import Topic, write_tables
-
-# Sends even a few rows down the paths for hot keys and for tables too large to broadcast.
-AS_IF_HUGE = {
-    HOT_KEY_ROWS_SETTING: "2",
-    BROADCAST_BYTES_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.building import AS_IF_HUGE, Topic, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -229,4 +229,7 @@ def test_every_log_gets_one_of_a_few_templates(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assigned = rows(learning.message_template_mining(spark, data_dir).select("id", "template"))
     assert_same_but_last(assigned, ask(data_dir, "SELECT id FROM raw_logs"))
-    assert 5 < len(Counter(template for _, template in assigned)) < 80
+    uses = Counter(template for _, template in assigned)
+    assert 5 < len(uses) < 80
+    catalog = learning.message_template_catalog(spark, data_dir)
+    assert_same_rows(catalog.select("template", "logs"), uses.items())

@@ -1,32 +1,49 @@
 """Every query whose result SQL can state gives exactly what DuckDB computes."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from loglantern.queries import sql
 from loglantern.queries.catalog import all_queries
+from tests.building import AS_IF_HUGE
 from tests.comparing import assert_matches_sql, plan_of, rows
 
 QUERIES = all_queries()
 WITHOUT_SQL = sorted(QUERIES.keys() - {*sql.names(), "profile_history_export"})
 
+# Each data folder, and the settings under which it is queried.
+FOLDERS = {"sample_dir": {}, "awkward_dir": AS_IF_HUGE, "empty_dir": {}}
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_logs(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, sql.statement(name)) > 0
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons several at a time, since one alone leaves most cores idle."""
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_rows_with_the_plans_for_huge_data(spark, awkward_dir, as_if_huge, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
-    assert assert_matches_sql(result, awkward_dir, sql.statement(name)) > 0
+    def compare(name: str, data_dir: str, settings: dict[str, str]) -> tuple[int, str]:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, data_dir)
+        return assert_matches_sql(result, data_dir, sql.statement(name)), plan_of(result)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder), FOLDERS[folder])
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sql.names())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql.statement(name))
+def test_query_matches_sql(comparisons, name, folder):
+    matching_rows, plan = comparisons[name, folder].result()
+    assert matching_rows > 0 or folder == "empty_dir"
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -6,16 +6,17 @@ from datetime import timedelta
 import pytest
 
 from loglantern.queries import sql
-from loglantern.queries.streams import stream_rate_limited_metrics
-from loglantern.sources.live import CapturedTopic
-from loglantern.sources.tables import read_table
+from loglantern.queries.streams import stream_metrics_upsert, stream_rate_limited_metrics
+from loglantern.sources.live import CapturedTopic, PayloadFolder
+from loglantern.sources.tables import read_table, table_path
 from loglantern.streaming import alerts, sessions
 from loglantern.streaming.context import AlertContext
 from loglantern.streaming.control import supervise
+from loglantern.streaming.notifications import Notifications
 from loglantern.streaming.redeliveries import DistinctLogs
 from loglantern.streaming.silences import HostSilences
 from loglantern.streaming.upsert import CurrentMetrics
-from tests.building import at, forget_last_commits, payload, table
+from tests.building import at, forget_last_commits, payload, table, write_lines
 from tests.comparing import ask, assert_matches_sql, assert_same_rows, records, rows
 
 
@@ -69,6 +70,15 @@ def test_a_silence_opens_ends_and_is_withdrawn_by_a_late_log(spark, topic, strea
     assert after(a=10) == []
 
 
+def test_the_wait_between_notifications_outlasts_restarts_and_replays(spark, streams, tmp_path):
+    outbox = Notifications(spark, str(tmp_path / "table"))
+    for minutes in ([0, 0, 4], [9, -30], [10, 19, 25]):
+        inbox = write_lines(tmp_path / "inbox", [payload(at(m), status=500) for m in minutes])
+        supervise(outbox.start(PayloadFolder(inbox).stream(spark), streams))
+        forget_last_commits(streams.checkpoint_root)
+    assert_same_rows(outbox.read().select("event_time"), [(at(0),), (at(10),), (at(25),)])
+
+
 def test_pairs_are_not_doubled_by_a_crash_between_the_two_writes(
     spark, topic, streams, tmp_path, monkeypatch
 ):
@@ -117,6 +127,15 @@ def test_critical_alerts_are_not_doubled_by_a_replay(spark, topic, store, stream
     assert_same_rows(raised, [("a", 2001), ("a", 2002)])
 
 
+def test_a_topic_of_many_files_is_read_in_batches_without_a_copy(spark, awkward_dir, tmp_path):
+    records_path = table_path(str(tmp_path), "log_topic")
+    read_table(spark, awkward_dir, "log_topic").repartition(6).write.parquet(records_path)
+    result = stream_metrics_upsert(spark, str(tmp_path), output=str(tmp_path))
+    assert_matches_sql(result, awkward_dir, sql.statement("stream_metrics_upsert"))
+    assert CurrentMetrics(spark, str(tmp_path / "current_metrics")).table.has_batch(2)
+    assert not (tmp_path / "replay").exists()
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_capped_batches_count_every_log_that_was_not_late(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
