@@ -99,6 +99,10 @@ class TimeRange:
     start: datetime
     end: datetime
 
+    def __post_init__(self) -> None:
+        if as_utc(self.end) < as_utc(self.start):
+            raise ValueError(f"the range ends at {self.end}, before its start at {self.start}")
+
     def holds(self, time_column: str) -> Column:
         """Whether a time lies in the range."""
         return F.col(time_column).between(instant(self.start), instant(self.end))

@@ -58,5 +58,5 @@ def is_json_object(text: Column) -> Column:
 def object_field_names(text: Column) -> Column:
     """The distinct top-level names of a well-formed JSON object; null for any other text."""
     # json_object_keys lets raw control characters through, so such payloads get a second look.
-    plausible = ~text.rlike(r"[\x00-\x1f]") | is_json_object(text)
+    plausible = text.rlike(r"\A[^\x00-\x1f]*\z") | is_json_object(text)
     return F.when(plausible, F.array_distinct(F.json_object_keys(text)))

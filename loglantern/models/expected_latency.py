@@ -35,16 +35,16 @@ class LatencyModel:
     @classmethod
     def fit(cls, logs: DataFrame) -> "LatencyModel":
         """Learn from the logs whose latency is 0 or more, in one scan of them."""
-        cells = stage(
-            _with_factors(logs.where(F.col("latency_ms") >= 0))
-            .groupBy(*(factor for factor, _ in FACTORS))
+        sums = (
+            _with_hour_and_route(logs.where(F.col("latency_ms") >= 0))
+            .groupBy("service", "host", "hour", "route")
             .agg(
                 F.min("id").alias("id"),
                 F.count("*").alias("logs"),
                 F.sum(F.log1p("latency_ms")).alias("total"),
-            ),
-            mean=F.sum("total") / F.sum("logs"),
+            )
         )
+        cells = stage(_with_path_shape(sums), mean=F.sum("total") / F.sum("logs"))
         model = cls(cells.measures["mean"] or 0.0, {})
         for factor, prior in FACTORS:
             unexplained = F.sum(F.col("total") - F.col("logs") * F.col("explained"))
@@ -56,7 +56,8 @@ class LatencyModel:
     def predict(self, logs: DataFrame) -> DataFrame:
         """Add ``expected_ms``, from each log's service, host, path and time alone."""
         expected = F.greatest(F.expm1("explained"), F.lit(0.0)).alias("expected_ms")
-        return self._explain(_with_factors(logs)).select(*logs.columns, expected)
+        described = _with_path_shape(_with_hour_and_route(logs))
+        return self._explain(described).select(*logs.columns, expected)
 
     def _explain(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("explained", F.lit(self.mean))
@@ -69,15 +70,14 @@ class LatencyModel:
         return rows
 
 
-def _with_factors(logs: DataFrame) -> DataFrame:
-    """A path's shape keeps only its layout, such as ``/w/w/0?``, which new routes share."""
+def _with_hour_and_route(logs: DataFrame) -> DataFrame:
+    """A route is a path with its ids masked and its query string reduced to the question mark."""
     path = F.col("path")
-    bare = F.substring_index(path, "?", 1)
-    layout = F.regexp_replace(F.regexp_replace(bare, r"[^/0-9][^/]*", "w"), r"[0-9]+", "0")
-    return logs.withColumns(
-        {
-            "path_shape": F.concat(layout, F.when(path.contains("?"), "?").otherwise("")),
-            "route": mask_ids(bare, "#"),
-            "hour": utc_hour("event_time"),
-        }
-    )
+    query_mark = F.when(path.contains("?"), "?").otherwise("")
+    route = F.concat(mask_ids(F.substring_index(path, "?", 1), "#"), query_mark)
+    return logs.withColumns({"hour": utc_hour("event_time"), "route": route})
+
+
+def _with_path_shape(rows: DataFrame) -> DataFrame:
+    """A shape keeps only a route's layout, such as ``/w/w/#?``, which unseen routes share."""
+    return rows.withColumn("path_shape", F.regexp_replace("route", "[^/#?]+", "w"))

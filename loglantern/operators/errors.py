@@ -79,7 +79,7 @@ def error_budget_burn(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
     budget = F.col("error_budget")
 
     def burn(errors: Column, events: Column) -> Column:
-        return F.when((budget > 0) & ~F.isnan(budget), F.try_divide(errors, events * budget))
+        return F.when((budget > 0) & ~F.isnan(budget) & (events != 0), errors / (events * budget))
 
     running = burn(F.sum("errors").over(so_far), F.sum("events").over(so_far))
     return (

@@ -85,17 +85,23 @@ def row_accounting(payloads: DataFrame, documents: DataFrame) -> DataFrame:
 
 def field_drift(payloads: DataFrame) -> DataFrame:
     """Each top-level field that producers send, whether it is declared, and when it was seen."""
-    # With a plain explode, Spark would parse each payload again just to skip empty arrays.
-    names = F.explode_outer(object_field_names(F.col("value").cast("string")))
+    # Producers use few layouts, so payloads are counted per layout before it is split into fields.
+    layout = object_field_names(F.col("value").cast("string"))
+    layouts = payloads.groupBy(layout.alias("names")).agg(
+        F.count("*").alias("records"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
+    )
+    # A plain explode would have Spark parse each payload again just to skip empty layouts.
     return (
-        payloads.select("broker_time", names.alias("field"))
+        layouts.withColumn("field", F.explode_outer("names"))
         .where(F.col("field").isNotNull())
         .groupBy("field")
         .agg(
             F.col("field").isin(WIRE_RECORD.names).alias("declared"),
-            F.count("*").alias("records"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.schemas import LOG, TEXT
+
 # The most characters that each text column of the serving tables holds.
 TEXT_WIDTHS = {
     "level": 20,
@@ -39,6 +41,12 @@ def fits_limits() -> Column:
     return ~F.coalesce(reduce(or_, (broken for *_, broken in _checks())), F.lit(False))
 
 
+def holds_nul() -> Column:
+    """Whether any text of a log has the NUL character, which some databases cannot store."""
+    texts = (field.name for field in LOG if field.dataType == TEXT)
+    return F.concat_ws("", *texts).contains("\0")
+
+
 def limit_violations(logs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per log and broken limit, after the columns ``keep``."""
     outcomes = [

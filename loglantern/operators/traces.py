@@ -6,26 +6,24 @@ from pyspark.sql import functions as F
 from loglantern.functions.conditions import is_error, is_filled
 from loglantern.plans.graphs import page_rank, shortest_hops
 from loglantern.plans.ordering import with_previous
+from loglantern.plans.skew import aggregate_by_key
 
 
 def request_traces(logs: DataFrame) -> DataFrame:
-    """One summary per request, with the services it passed in order of first appearance.
+    """One summary per request, with the services it passed in order of first appearance."""
+    return aggregate_by_key(logs.where(is_filled("request_id")), ["request_id"], _summarize)
 
-    Logs are reduced per request and service first, so a request gathers one entry per service,
-    not per log.
-    """
+
+def _summarize(logs: DataFrame) -> DataFrame:
+    """Reduces per service first, so that a request gathers an entry per service, not per log."""
     place = F.struct("event_time", "id", "service")
-    stops = (
-        logs.where(is_filled("request_id"))
-        .groupBy("request_id", "service")
-        .agg(
-            F.count("*").alias("logs"),
-            F.count_if(is_error()).alias("errors"),
-            F.min(place).alias("first"),
-            F.max("event_time").alias("ended_at"),
-            F.max(F.when(is_error(), place)).alias("last_failure"),
-            F.max("latency_ms").alias("max_latency_ms"),
-        )
+    stops = logs.groupBy("request_id", "service").agg(
+        F.count("*").alias("logs"),
+        F.count_if(is_error()).alias("errors"),
+        F.min(place).alias("first"),
+        F.max("event_time").alias("ended_at"),
+        F.max(F.when(is_error(), place)).alias("last_failure"),
+        F.max("latency_ms").alias("max_latency_ms"),
     )
     return stops.groupBy("request_id").agg(
         F.sum("logs").alias("logs"),

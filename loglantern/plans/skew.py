@@ -1,10 +1,10 @@
-"""Finding the keys that are too large for one task, and joining on them anyway.
+"""Finding the keys that are too large for one task, and joining or grouping on them anyway.
 
 A sample only decides how work is divided. Every row is processed, and results are the same
 whichever keys count as hot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -
     return key_hash.isin(hot) if hot else None
 
 
+def aggregate_by_key(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a chain of aggregations that all group by at least ``keys``.
+
+    Ordinary keys are shuffled once for the whole chain. Hot keys are left to Spark, which shuffles
+    for each aggregation but reduces the rows first.
+    """
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return aggregate(rows.repartition(*keys))
+    return aggregate(rows.where(~hot).repartition(*keys)).unionByName(aggregate(rows.where(hot)))
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,13 +7,13 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField
 
 from loglantern import schemas
-from loglantern.operators.limits import LIMITED_FIELDS, TEXT_WIDTHS, fits_limits
+from loglantern.operators.limits import TEXT_WIDTHS, fits_limits, holds_nul
 from loglantern.plans.staging import is_local, stage
 from loglantern.sinks.files import FileStore
 from loglantern.sinks.tables import ALERTS, METRICS, RAW_LOGS, REFUSED_LOGS, Loaded, OutputTable
@@ -37,6 +37,11 @@ class Dialect:
     jdbc_class: str
     text_type: str
     sized_text: bool
+    stores_nul: bool
+
+    def accepts(self) -> Column:
+        """Whether the tables can hold a log. One that they cannot would block its stream."""
+        return fits_limits() if self.stores_nul else fits_limits() & ~holds_nul()
 
     def column_type(self, table: OutputTable, column: StructField) -> str:
         """The SQL type of one of a table's own columns."""
@@ -57,9 +62,11 @@ class Dialect:
 
 
 DIALECTS = {
-    "postgresql": Dialect("org.postgresql.Driver", "TEXT", sized_text=True),
+    "postgresql": Dialect("org.postgresql.Driver", "TEXT", sized_text=True, stores_nul=False),
     # Spark sends null text to Derby typed as CLOB, which a VARCHAR column refuses.
-    "derby": Dialect("org.apache.derby.jdbc.EmbeddedDriver", "CLOB", sized_text=False),
+    "derby": Dialect(
+        "org.apache.derby.jdbc.EmbeddedDriver", "CLOB", sized_text=False, stores_nul=True
+    ),
 }
 
 
@@ -97,7 +104,7 @@ class DatabaseStore:
     removes the rows of its own earlier attempts, so replays and reruns double nothing.
     """
 
-    screened_fields = LIMITED_FIELDS
+    screened_fields = tuple(schemas.LOG.names)
 
     def __init__(self, spark: SparkSession, database: Database, side_output: FileStore):
         self.spark = spark
@@ -121,7 +128,7 @@ class DatabaseStore:
         if not logs.isStreaming:
             # Both parts must come from one reading of a source that may change.
             logs = stage(logs).rows
-        fits = fits_limits()
+        fits = self.database.dialect.accepts()
         return logs.where(fits), logs.where(~fits)
 
     def replace_history(self, table: OutputTable, rows: DataFrame) -> Loaded:

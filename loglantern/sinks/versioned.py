@@ -33,6 +33,7 @@ class VersionedTable:
     can simply be run again. Nothing is overwritten or deleted. A table has one writer at a time.
 
     ``partition_by`` names a column that is never null and holds dates, integers or plain words.
+    A table that has grown many small loads is compacted by ``replace(read())``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -44,10 +45,10 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The newest version; None before the first write."""
-        if self._known is None or self._notes.has(_note_name(self._known.number + 1)):
-            notes = [name for name in self._notes.names() if name.endswith(".json")]
-            if notes:
-                self._known = Version(**json.loads(self._notes.read_note(notes[-1])))
+        number = self._known.number if self._known else 0
+        if self._notes.has(_note_name(number + 1)) or not self._notes.has(_note_name(number)):
+            notes = self._note_names()
+            self._known = Version(**json.loads(self._notes.read_note(notes[-1]))) if notes else None
         return self._known
 
     def has_batch(self, batch_id: int) -> bool:
@@ -101,11 +102,15 @@ class VersionedTable:
         kept = [folder for folder in self._folders() if folder not in replaced]
         return self._write(combine(stored, staged.rows), kept, batch_id)
 
-    def unused_folders(self) -> list[str]:
-        """Loads of which nothing is current, for a retention job to remove while no one writes."""
+    def unused_paths(self) -> list[str]:
+        """Superseded loads and notes, for a retention job to remove while no one writes."""
         used = {folder.partition("/")[0] for folder in self._folders()}
         loads = (name for name in Folder(self.spark, self.path).names() if name.startswith(LOAD))
-        return [f"{self.path}/{name}" for name in loads if name not in used]
+        old_notes = [f"{self._notes.path}/{name}" for name in self._note_names()[:-1]]
+        return [f"{self.path}/{name}" for name in loads if name not in used] + old_notes
+
+    def _note_names(self) -> list[str]:
+        return [name for name in self._notes.names() if name.endswith(".json")]
 
     def _folders(self) -> list[str]:
         version = self.current()

@@ -54,7 +54,7 @@ def start_error_rate_alerts(
     """Append an alert whenever a sliding window closes with too high an error rate."""
     logs = logs_from_payloads(payloads, fields=METRIC_FIELDS)
     raised = alerts.error_rate_alerts(logs, window, threshold, slide)
-    return streams.append(raised, store, ERROR_RATE_ALERTS)
+    return streams.append(raised, store, ERROR_RATE_ALERTS, window=window, slide=slide)
 
 
 def start_critical_latency_alerts(

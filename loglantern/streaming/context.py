@@ -48,7 +48,7 @@ class AlertContext:
         """Start feeding the table from the live topic."""
         logs = logs_from_payloads(payloads, RECORD_POSITION, ["request_id", "service", "status"])
         traced = logs.where(is_filled("request_id") & F.col("service").isNotNull())
-        return streams.for_each_batch(traced, "alert_context", self.add_batch)
+        return streams.for_each_batch(traced, "alert_context", self.add_batch, reach=self.reach)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:
         """Store the pairs that the batch completes, and then remember its logs."""

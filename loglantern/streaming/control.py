@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -17,6 +17,7 @@ from loglantern.functions.times import interval_text
 from loglantern.plans.skew import shuffle_width
 from loglantern.session import session_settings
 from loglantern.sinks.tables import OutputTable, Store
+from loglantern.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ class Streams:
 
     A stream's first run fixes its number of ``state_partitions``. Every batch commits each of
     them, so the default is the cluster's cores, not the much wider shuffle of a large batch job.
+    The first run also fixes the ``pinned`` settings: those that give the saved state its meaning.
     """
 
     checkpoint_root: str
@@ -42,22 +44,41 @@ class Streams:
     catch_up: bool = False
     state_partitions: int | None = None
 
-    def append(self, rows: DataFrame, store: Store, table: OutputTable) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, store: Store, table: OutputTable, **pinned: timedelta
+    ) -> StreamingQuery:
         """Start adding a stream's rows to a table."""
+        spark = rows.sparkSession
+        self._pin(spark, table.name, pinned)
         counted = rows.observe("written", F.count("*").alias("rows"))
         writer = store.live_writer(table, counted, self._checkpoint(table.name))
-        spark = rows.sparkSession
         cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
         partitions = self.state_partitions or min(cores, shuffle_width(spark))
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             return self._start(writer, table.name)
 
     def for_each_batch(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], object]
+        self,
+        rows: DataFrame,
+        name: str,
+        handle: Callable[[DataFrame, int], object],
+        **pinned: timedelta,
     ) -> StreamingQuery:
         """Start handing a stream's batches, with their ids, to ``handle``."""
+        self._pin(rows.sparkSession, name, pinned)
         return self._start(rows.writeStream.foreachBatch(handle), name)
 
+    def _pin(self, spark: SparkSession, name: str, settings: dict[str, timedelta]) -> None:
+        """Spark would resume saved windows under another length without noticing."""
+        if not settings:
+            return
+        root, note = Folder(spark, self.checkpoint_root), f"{name}.settings"
+        wanted = ", ".join(f"{key}={value}" for key, value in settings.items())
+        if not root.has(note):
+            root.write_note(note, wanted)
+        elif (saved := root.read_note(note)) != wanted:
+            raise ValueError(f"{name} was started with {saved} and cannot resume with {wanted}")
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root}/{name}"
 

@@ -68,4 +68,4 @@ def start_session_summaries(
         )
     )
     with session_settings(payloads.sparkSession, STATE_SETTINGS):
-        return streams.append(summaries, store, SESSION_SUMMARIES)
+        return streams.append(summaries, store, SESSION_SUMMARIES, gap=gap)

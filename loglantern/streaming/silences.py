@@ -34,7 +34,7 @@ class HostSilences:
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the table from the live topic."""
         logs = logs_from_payloads(payloads, fields=["host"]).where(is_filled("host"))
-        return streams.for_each_batch(logs, "host_silences", self.add_batch)
+        return streams.for_each_batch(logs, "host_silences", self.add_batch, gap=self.max_quiet)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:
         """Bring both tables up to date. Seeing the same logs again changes nothing."""

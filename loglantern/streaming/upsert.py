@@ -27,7 +27,7 @@ class CurrentMetrics:
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the table from the live topic."""
         logs = logs_from_payloads(payloads, fields=METRIC_FIELDS)
-        return streams.for_each_batch(logs, "current_metrics", self.add_batch)
+        return streams.for_each_batch(logs, "current_metrics", self.add_batch, window=self.window)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:
         """Add a batch's logs to their minutes, unless that batch is already counted."""

@@ -41,6 +41,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(name in listing for name in all_queries())
 
 
+def test_a_reversed_time_range_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "service_errors", "tables", "--time-range", "2025-01-02/2025-01-01"])
+    assert "invalid time_range" in capsys.readouterr().err
+
+
 def test_a_collection_needs_its_address_in_the_environment(spark, monkeypatch):
     monkeypatch.delenv("LOGLANTERN_MONGODB_URI", raising=False)
     with pytest.raises(SystemExit, match="LOGLANTERN_MONGODB_URI"):

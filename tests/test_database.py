@@ -96,6 +96,12 @@ def test_an_existing_table_keeps_its_rows(spark, database, store):
     assert_same_rows(spark.read.jdbc(database.url, ALERTS.name).select("status"), [(500,), (502,)])
 
 
+def test_text_with_a_nul_character_is_set_aside_only_where_it_cannot_be_stored(spark):
+    logs = frame(spark, [{"msg": "a\0b"}, {"msg": "ab"}, {}], LOG)
+    assert logs.where(DIALECTS["derby"].accepts()).count() == 3
+    assert_same_rows(logs.where(DIALECTS["postgresql"].accepts()).select("msg"), [("ab",), (None,)])
+
+
 def test_postgresql_tables_have_the_checked_widths():
     # The password is made up for the test.
     database = Database("jdbc:postgresql://db.test/logs", {"password": "made-up"})

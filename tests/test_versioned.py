@@ -1,5 +1,8 @@
 """Tables that are replaced or merged into without ever being half written."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -34,7 +37,22 @@ def test_replacing_does_not_disturb_a_reader_of_the_earlier_rows(target, make):
     assert target.replace(make((-3, 30))) == 1
     assert_same_rows(earlier, [(1, 10), (2, 20)])
     assert_same_rows(target.read(), [(-3, 30)])
-    assert len(target.unused_folders()) == 1
+
+
+def test_a_table_needs_nothing_that_it_lists_as_unused(spark, target, make):
+    target.replace(make((1, 10)))
+    idle_reader = VersionedTable(spark, target.path)
+    idle_reader.read()
+    target.replace(make((2, 20)))
+    target.append(make((3, 30)))
+
+    load, *notes = map(Path, target.unused_paths())
+    assert len(notes) == 2
+    shutil.rmtree(load)
+    for note in notes:
+        note.unlink()
+    assert_same_rows(idle_reader.read(), [(2, 20), (3, 30)])
+    assert target.unused_paths() == []
 
 
 def test_a_failed_write_changes_nothing_and_can_be_repeated(target, make):
@@ -55,7 +73,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(target, make):
     assert target.merge(make((2, 5), (3, 7)), add_up) == 2
     assert_same_rows(target.read(), [(1, 10), (2, 25), (3, 7)])
     assert target.read(only=[1]).inputFiles() == untouched
-    assert target.unused_folders() == []
+    assert all(path.endswith(".json") for path in target.unused_paths())
 
 
 def test_a_reader_notices_what_another_job_wrote(spark, target, make):
