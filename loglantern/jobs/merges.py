@@ -63,7 +63,7 @@ def add_missing_logs(target: VersionedTable, logs: DataFrame) -> DataFrame:
     Returns the rows stored before and the rows added, per day and service.
     """
     before, stored = target.current(), target.read()
-    days = logs.agg(F.collect_set(utc_date("event_time"))).first()[0]
+    days = logs.agg(F.collect_set(utc_date("event_time").cast("string"))).first()[0]
     missing = missing_logs(logs, target.read(only=days)).select(_unused_id(stored).alias("id"), "*")
     added = target.append(with_day(missing, "event_time"))
     log.info("added %d logs to %s", added, target.path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.text import mask_ids
 from loglantern.plans.skew import lookup
-from loglantern.plans.staging import Staged, stage
+from loglantern.plans.staging import Staged, stage, stage_as_table
 
 SLOT = "<*>"
 WORD = r"<\*>|[\p{L}\p{M}\p{N}]+"
@@ -18,6 +18,9 @@ WORD = r"<\*>|[\p{L}\p{M}\p{N}]+"
 # How many different words must stand in the same place before it counts as a slot.
 MIN_VARIANTS = 4
 
+# Real templates settle in a few passes. Further ones only wear free prose down to slots.
+MAX_PASSES = 6
+
 
 def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Add each log's ``template`` and a ``template_id`` that depends on its text alone.
@@ -71,14 +74,14 @@ def _mine_lines(lines: DataFrame, min_variants: int) -> Staged:
     """
     distinct = lines.select("line", F.col("line").alias("template")).distinct()
     mined = stage(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-    while True:
+    for _ in range(MAX_PASSES):
         words = _words_in_context(mined.rows)
         is_slot = F.col("word") == SLOT
         # Where other lines already have a slot, a single word is enough to join them.
         varies = F.count_distinct("word") >= F.when(F.bool_or(is_slot), 2).otherwise(min_variants)
         contexts = stage(words.groupBy("context").agg(varies.alias("varies")).where("varies"))
         if not contexts.count:
-            return mined
+            break
         slots = (
             lookup(words, contexts, ["context"], spread_by=["line_id"])
             .where(~is_slot)
@@ -92,11 +95,12 @@ def _mine_lines(lines: DataFrame, min_variants: int) -> Staged:
             _tokens("template"),
             lambda token, place: F.when(F.array_contains("slots", place), SLOT).otherwise(token),
         )
-        mined = stage(
+        mined = stage_as_table(
             mined.rows.join(opened, "line_id", "left").select(
                 "line_id", "line", F.array_join(tokens, "").alias("template")
             )
         )
+    return mined
 
 
 def _tokens(text: str) -> Column:

@@ -18,6 +18,8 @@ COOLDOWN = timedelta(minutes=10)
 
 # A service with up to this many alerts, a few megabytes, is walked as one array.
 MAX_WALKED_ALERTS = 200_000
+# The walk copies its notifications whenever it adds one, so they must be few as well.
+MAX_WALKED_NOTIFICATIONS = 5_000
 
 
 def notifying_alerts(
@@ -32,10 +34,13 @@ def notifying_alerts(
     if wait <= timedelta(0):
         raise ValueError("the wait must be positive")
     narrow = alerts.select("service", F.unix_micros("event_time").alias("time"), "id")
-    busy = stage(narrow.groupBy("service").count().where(F.col("count") > max_walked))
+    # A service notifies at most once per stretch of one wait's length.
+    most_notifications = F.approx_count_distinct(F.floor(F.col("time") / micros(wait)))
+    too_large = (F.count("*") > max_walked) | (most_notifications > MAX_WALKED_NOTIFICATIONS)
+    busy = stage(narrow.groupBy("service").agg(too_large.alias("busy")).where("busy"))
     if busy.count:
         sized = join_on(narrow, busy.for_join(), ["service"], "left")
-        is_busy = F.col("count").isNotNull()
+        is_busy = F.col("busy").isNotNull()
         chosen = _walk(sized.where(~is_busy), wait).unionByName(_jump(sized.where(is_busy), wait))
     else:
         chosen = _walk(narrow, wait)

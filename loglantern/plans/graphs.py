@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Checkpoints keep their lineage short."""
+"""Graph algorithms as repeated joins. Their steps are staged, so lineage stays short."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.plans.skew import hot_keys, join_on, lookup, salted_join
-from loglantern.plans.staging import Staged, stage
+from loglantern.plans.staging import Staged, stage, stage_as_table
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -53,7 +53,7 @@ def _stage_simple_graph(edges: DataFrame) -> Staged:
     """Drop loops and keep each undirected edge once."""
     proper = edges.where(F.col("source") != F.col("target"))
     ends = proper.select(F.least("source", "target"), F.greatest("source", "target"))
-    return stage(ends.toDF("source", "target").distinct())
+    return stage_as_table(ends.toDF("source", "target").distinct())
 
 
 def _choose_moves(edges: DataFrame, seed: int) -> Staged:
@@ -160,4 +160,4 @@ def follow_chains(links: DataFrame, starts: DataFrame, keys: Sequence[str]) -> S
         visited = longer
         halfway = jumps.rows.toDF(*keys, "start", "node")
         doubled = lookup(halfway, jumps, node, spread_by=["start"], at_most=jumps.count)
-        jumps = stage(doubled.select(*keys, F.col("start").alias("node"), "next"))
+        jumps = stage_as_table(doubled.select(*keys, F.col("start").alias("node"), "next"))

@@ -87,11 +87,10 @@ def lookup(
 
     A staged table that is measured to be small is broadcast. Any other gets a ``salted_join``.
     """
-    if isinstance(table, Staged):
-        if table.fits_broadcast():
-            return join_on(rows, table.for_join(), keys, how)
-        table = table.rows
-    return salted_join(rows, table, keys, spread_by, hot_keys(rows, keys, at_most), how)
+    broadcast = isinstance(table, Staged) and table.fits_broadcast()
+    hot = None if broadcast else hot_keys(rows, keys, at_most)
+    partners = table.for_join() if isinstance(table, Staged) else table
+    return salted_join(rows, partners, keys, spread_by, hot, how)
 
 
 def salted_join(

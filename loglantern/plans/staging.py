@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -39,7 +40,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed table, with what was measured while it was written."""
+    """A table in the shared folder, with what was measured while it was written."""
 
     rows: DataFrame
     count: int
@@ -53,20 +54,43 @@ class Staged:
         return self.size_bytes <= int(limit)
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if their measured size allows it."""
-        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+        """The rows, marked for broadcast if their measured size allows it, else for a shuffle."""
+        return self.rows.hint("broadcast" if self.fits_broadcast() else "merge")
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Compute ``rows`` once and cut their lineage, taking aggregate ``measures`` on the way."""
     shared_folder(rows.sparkSession)
+    return _measured(rows, lambda observed: observed.checkpoint(), measures)
+
+
+def stage_as_table(rows: DataFrame) -> Staged:
+    """Like ``stage``, for a loop that joins a result with itself.
+
+    A checkpoint inherits Spark's size estimate, which each such join squares, until planning
+    stalls on numbers with millions of digits. A written table starts afresh from its real size.
+    """
+
+    def write_and_read(observed: DataFrame) -> DataFrame:
+        path = new_folder(rows.sparkSession, "staged")
+        observed.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _measured(rows, write_and_read, {})
+
+
+def _measured(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame], measures: dict[str, Column]
+) -> Staged:
     seen = Observation()
-    saved = rows.observe(
-        seen,
-        F.count("*").alias("_count"),
-        F.sum(_row_bytes(rows.schema)).alias("_bytes"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    ).checkpoint()
+    saved = save(
+        rows.observe(
+            seen,
+            F.count("*").alias("_count"),
+            F.sum(_row_bytes(rows.schema)).alias("_bytes"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+    )
     found = dict(seen.get)
     return Staged(saved, found.pop("_count"), found.pop("_bytes") or 0, found)
 

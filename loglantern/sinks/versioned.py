@@ -95,7 +95,7 @@ class VersionedTable:
 
         Returns the number of rows in those partitions.
         """
-        staged = stage(changes, touched=F.collect_set(self.partition_by))
+        staged = stage(changes, touched=F.collect_set(F.col(self.partition_by).cast("string")))
         touched = staged.measures["touched"]
         stored = self.read(only=touched) if self.current() else staged.rows.limit(0)
         replaced = set(_of_partitions(self._folders(), touched))

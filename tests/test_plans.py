@@ -119,6 +119,12 @@ def test_components_join_long_chains_hubs_and_cycles(spark, any_size):
     assert sorted(groups.values(), key=len) == expected
 
 
+def test_planning_does_not_stall_on_a_chain_that_takes_many_steps(spark):
+    chain = spark.range(100_000).select("id", F.col("id") + 1).toDF("source", "target")
+    sizes = connected_components(chain).rows.groupBy("component").count()
+    assert rows(sizes.select("count")) == [(100_001,)]
+
+
 def test_hops_are_shortest_and_cycles_end(spark, any_size):
     edges = edge_table(spark, [(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (5, 1)])
     origins = frame(spark, [{"origin": 1}, {"origin": 4}, {"origin": 9}], "origin bigint")
