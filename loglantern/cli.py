@@ -43,6 +43,12 @@ def time_range(text: str) -> TimeRange:
     return TimeRange(datetime.fromisoformat(start), datetime.fromisoformat(end))
 
 
+def key_value(text: str) -> tuple[str, str]:
+    """Read ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # How the settings of a query are read from the command line, by their type.
 READERS: dict[type, Callable[[str], object]] = {
     str: str,
@@ -86,6 +92,9 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--payload-dir", help="folder of text files with one payload per line")
     parser.add_argument("--topic", default=KafkaTopic.topic, help="Kafka topic")
+    parser.add_argument(
+        "--kafka-option", type=key_value, action="append", default=[], metavar="KEY=VALUE"
+    )
     parser.add_argument(
         "--trigger", type=duration, default=Streams.trigger_interval, help="time between batches"
     )
@@ -120,6 +129,7 @@ def _traffic_options(parser: argparse.ArgumentParser) -> None:
     amount.add_argument("--rows", type=int, help="publish so many logs at once")
     amount.add_argument("--rows-per-batch", type=int, help="publish so many on every trigger")
     parser.add_argument("--seed", type=int, default=0)
+    parser.set_defaults(start=KafkaTopic.start, batch_cap=None)
 
 
 def _query_options(parser: argparse.ArgumentParser) -> None:
@@ -169,7 +179,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish made-up logs for a load test."""
-    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else PayloadFolder(args.payload_dir)
+    topic = _source(args)
     if args.rows is not None:
         traffic.publish_backlog(spark, topic, args.rows, args.seed)
     else:
@@ -189,7 +199,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _source(args: argparse.Namespace) -> KafkaTopic | PayloadFolder:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, args.start, args.batch_cap)
+        options = dict(args.kafka_option)
+        return KafkaTopic(args.kafka, args.topic, args.start, args.batch_cap, options)
     return PayloadFolder(args.payload_dir, args.batch_cap)
 
 

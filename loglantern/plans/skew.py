@@ -109,3 +109,21 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many(
+    left: DataFrame,
+    right: Staged,
+    keys: Sequence[str],
+    spread_left_by: Sequence[str],
+    spread_right_by: Sequence[str],
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, and is salted on that side."""
+    hot = hot_keys(right.rows, keys, right.count)
+    if hot is None:
+        return lookup(left, right, keys, spread_left_by)
+    # Broadcasting the many rows would leave their pairs to the few tasks of the other side.
+    crowd = right.rows.where(hot).hint("merge")
+    return lookup(left.where(~hot), right.rows.where(~hot), keys, spread_left_by).unionByName(
+        salted_join(crowd, left.where(hot), keys, spread_right_by, hot)
+    )

@@ -80,13 +80,18 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, path: str) -> "Database":
-        """A Derby database inside this process, which executors elsewhere could not reach."""
-        if not is_local(spark) or urlsplit(path).scheme not in ("", "file"):
-            raise ValueError("an embedded database needs a local session and a local folder")
+        """A Derby database inside this process, which executors elsewhere could not reach.
+
+        It is kept at ``path`` if that is on this machine, and otherwise in memory.
+        """
+        if not is_local(spark):
+            raise ValueError("an embedded database needs a local session; pass a connection")
         # Errors arrive as exceptions, so Derby need not leave a log file in the working folder.
         no_log = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", no_log)
-        return cls(f"jdbc:derby:{urlsplit(path).path};create=true")
+        place = urlsplit(path)
+        storage = "directory" if place.scheme in ("", "file") else "memory"
+        return cls(f"jdbc:derby:{storage}:{place.path};create=true")
 
     @property
     def dialect(self) -> Dialect:

@@ -129,7 +129,8 @@ class VersionedTable:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
-        added = [load]
+        row_count = written.get["rows"]
+        added = [load] if row_count else []
         if self.partition_by:
             names = Folder(self.spark, f"{self.path}/{load}").names()
             added = [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
@@ -138,7 +139,7 @@ class VersionedTable:
         version = Version(number, rows.schema.jsonValue(), kept + added, batch_id)
         self._notes.write_note(_note_name(number), json.dumps(asdict(version)))
         self._known = version
-        return written.get["rows"]
+        return row_count
 
 
 def _note_name(number: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglantern.functions.conditions import is_error, is_filled
 from loglantern.functions.times import micros, micros_between, period_number, shifted
 from loglantern.operators.ingest import logs_from_payloads
-from loglantern.plans.skew import lookup
+from loglantern.plans.skew import lookup, many_to_many
 from loglantern.plans.staging import stage
 from loglantern.schemas import BIGINT, INT, RECORD_POSITION, TEXT, struct
 from loglantern.sinks.versioned import VersionedTable
@@ -20,6 +20,8 @@ CONTEXT_REACH = timedelta(seconds=60)
 # Remembered logs are partitioned into periods of this many reaches.
 REACHES_PER_PERIOD = 60
 
+CONTEXT_POSITION = ("context_partition", "context_offset")
+
 PAIR = struct(
     topic_partition=BIGINT,
     record_offset=BIGINT,
@@ -101,10 +103,7 @@ def new_pairs(logs: DataFrame, reach: timedelta) -> DataFrame:
         .where(F.col("service") != F.col("context_service"))
         .where(F.col("is_new") | F.col("context_is_new"))
     )
-    seeking = lookup(failures, meetings, cell, spread_by=RECORD_POSITION)
+    seeking = stage(lookup(failures, meetings, cell, spread_by=RECORD_POSITION))
     close = F.abs(micros_between("event_time", "context_time")) <= micros(reach)
-    return (
-        lookup(others, seeking, other_cell, spread_by=["context_partition", "context_offset"])
-        .where(close)
-        .select(*PAIR.names)
-    )
+    paired = many_to_many(others, seeking, other_cell, CONTEXT_POSITION, RECORD_POSITION)
+    return paired.where(close).select(*PAIR.names)

@@ -27,6 +27,7 @@ NOTIFICATION = struct(
     request_id=TEXT,
     host=TEXT,
 )
+LAST_NOTIFIED = struct(service=TEXT, notified_at=INSTANT)
 
 
 class Notifications:
@@ -36,7 +37,8 @@ class Notifications:
     """
 
     def __init__(self, spark: SparkSession, path: str, wait: timedelta = COOLDOWN):
-        self.table = VersionedTable(spark, path)
+        self.outbox = VersionedTable(spark, f"{path}/outbox")
+        self.latest = VersionedTable(spark, f"{path}/latest")
         self.wait = wait
 
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
@@ -45,20 +47,29 @@ class Notifications:
         return streams.for_each_batch(alerts, "notifications", self.add_batch)
 
     def add_batch(self, alerts: DataFrame, batch_id: int) -> None:
-        """Add the batch's notifications, unless that batch is already in the outbox."""
-        if self.table.has_batch(batch_id):
+        """Add the batch's notifications to the outbox, and then note each service's last one."""
+        if self.latest.has_batch(batch_id):
             return
-        if self.table.current():
-            quiet_until = shifted(F.max("event_time"), self.wait).alias("quiet_until")
-            waits = stage(self.read().groupBy("service").agg(quiet_until))
-            is_due = F.col("quiet_until").isNull() | (F.col("event_time") >= F.col("quiet_until"))
-            alerts = lookup(alerts, waits, ["service"], NOTIFICATION.names, "left").where(is_due)
+        latest = self.latest.read(LAST_NOTIFIED)
+        chosen = stage(self._choose(alerts, latest)).rows
+        if not self.outbox.has_batch(batch_id):
+            self.outbox.append(chosen, batch_id)
+        notified = latest.union(chosen.select("service", "event_time"))
+        newest = F.max("notified_at").alias("notified_at")
+        self.latest.replace(notified.groupBy("service").agg(newest), batch_id)
+
+    def _choose(self, alerts: DataFrame, latest: DataFrame) -> DataFrame:
+        waited = F.col("event_time") >= shifted("notified_at", self.wait)
         # Ties go to the earlier record. The number tells apart records that have no position.
         identity = F.struct(*RECORD_POSITION, F.monotonically_increasing_id())
-        due = stage(alerts.withColumn("id", identity)).rows
+        due = stage(
+            lookup(alerts, stage(latest), ["service"], spread_by=NOTIFICATION.names, how="left")
+            .where(F.col("notified_at").isNull() | waited)
+            .withColumn("id", identity)
+        ).rows
         chosen = notifying_alerts(due, self.wait).select(F.col("log_id").alias("id"))
-        self.table.append(due.join(chosen, "id").select(*NOTIFICATION.names), batch_id)
+        return due.join(chosen, "id").select(*NOTIFICATION.names)
 
     def read(self) -> DataFrame:
         """Every notification so far."""
-        return self.table.read(NOTIFICATION)
+        return self.outbox.read(NOTIFICATION)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loglantern.plans.graphs import connected_components, follow_chains, page_rank, shortest_hops
 from loglantern.plans.ordering import numbered, with_previous, with_running_total
 from loglantern.plans.sessions import with_session
-from loglantern.plans.skew import hot_keys, lookup
+from loglantern.plans.skew import hot_keys, lookup, many_to_many
 from loglantern.plans.staging import BROADCAST_BYTES_SETTING, new_folder, shared_folder, stage
 from loglantern.session import session_settings
 from tests.building import at, frame
@@ -98,6 +98,8 @@ def test_no_task_gets_all_of_a_hot_key(spark, as_if_huge):
         assert rows(logs.where(hot_keys(logs, ["key"])).select("key").distinct()) == [(-1,)]
         for result in (
             lookup(logs, keys.withColumn("x", F.col("key")), ["key"], spread_by=["id"]),
+            many_to_many(keys, stage(logs), ["key"], ["key"], ["id"]),
+            many_to_many(logs, stage(keys), ["key"], ["id"], ["key"]),
             with_previous(logs, ["key"], ORDER, "id", "x"),
             with_running_total(logs, ["key"], ORDER, F.lit(1), "x"),
             with_session(logs, ["key"], timedelta(minutes=1), "x"),

@@ -8,13 +8,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from loglantern.operators.ingest import logs_from_documents
+from loglantern.jobs.traffic import start_traffic
+from loglantern.operators.ingest import logs_from_documents, logs_from_payloads
 from loglantern.queries.intake import profile_history_export
 from loglantern.schemas import DOCUMENT, LOG, TOPIC_RECORD
 from loglantern.sources.history import History
 from loglantern.sources.live import CapturedTopic, KafkaTopic, PayloadFolder, from_kafka
 from loglantern.sources.replay import batch_cap, paced_replay
-from loglantern.sources.synthetic import synthetic_log_stream, synthetic_logs
+from loglantern.sources.synthetic import synthetic_logs
 from loglantern.sources.tables import read_table, table_path
 from loglantern.streaming.control import Streams, supervise
 from tests.building import START, at, frame, write_lines, write_tables
@@ -128,5 +129,7 @@ def test_synthetic_logs_have_the_stated_mix_and_repeat_by_seed(spark):
     assert records(synthetic_logs(spark, 50, START, seed=1)) != logs[:50]
 
 
-def test_the_synthetic_stream_gives_batches_of_the_set_size(spark, tmp_path):
-    assert [len(batch) for batch in batches_of(synthetic_log_stream(spark, 25), tmp_path)] == [25]
+def test_steady_traffic_publishes_batches_of_the_set_size(spark, streams, tmp_path):
+    inbox = PayloadFolder(str(tmp_path / "inbox"))
+    supervise(start_traffic(spark, inbox, streams, rows_per_batch=25))
+    assert logs_from_payloads(spark.read.text(inbox.path)).count() == 25
