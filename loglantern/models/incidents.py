@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglantern.functions.conditions import is_slow
@@ -21,6 +21,8 @@ INCIDENT_WINDOW = timedelta(minutes=10)
 PRIOR_LOGS = 4
 # Incidents outlast a window, so the windows just before it are evidence too.
 EARLIER_WINDOWS = 2
+# A service's record starts out as one window in an incident against this many calm ones.
+PRIOR_CALM_WINDOWS = 100
 
 
 def score_windows(
@@ -35,8 +37,9 @@ def score_windows(
     there is nothing to learn and the score is the window's error rate.
     """
     learning = F.col("window_start") < instant(learn_before)
+    labelled = _labelled(_window_sums(logs, window), incidents, window)
     windows = stage(
-        _labelled(_with_features(logs, learning, window), incidents, window),
+        labelled.withColumn("features", F.array(*_symptoms(learning), *_background(learning))),
         classes=F.size(F.collect_set(F.when(learning, F.col("labelled")))),
     )
     if windows.measures["classes"] == 2:
@@ -60,32 +63,58 @@ def _fit_probability(windows: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _with_features(logs: DataFrame, learning: Column, window: timedelta) -> DataFrame:
-    """Errors, slow requests and latency beyond what is normal for the service, and its volume."""
+def _window_sums(logs: DataFrame, window: timedelta) -> DataFrame:
     log_latency = F.when(F.col("latency_ms") >= 0, F.log1p("latency_ms"))
-    sums = window_sums(
+    return window_sums(
         logs.where(F.col("service").isNotNull()),
         window,
         slow=F.count_if(is_slow()),
         timed=F.count(log_latency),
         log_latency=F.zeroifnull(F.sum(log_latency)),
     ).withColumn("number", period_number("window_start", window))
-    in_order = Window.partitionBy("service").orderBy("number")
-    always = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_order.rangeBetween(-EARLIER_WINDOWS, -1)
 
-    features = [F.log1p("events"), F.log1p(F.zeroifnull(F.sum("events").over(earlier)))]
+
+def _symptoms(learning: Column) -> list[Column]:
+    """Errors, slow requests and latency beyond the service's normal, in and before the window."""
+    features = []
     for amount, among in (("errors", "events"), ("slow", "events"), ("log_latency", "timed")):
-        learned = (F.sum(F.when(learning, F.col(name))).over(always) for name in (amount, among))
-        normal = F.try_divide(*learned)
+        normal = F.try_divide(_learned(F.col(amount), learning), _learned(F.col(among), learning))
         if among == "events":
+            # For a new service, any error or slow request is news; its latency says nothing yet.
             normal = F.zeroifnull(normal)
-        for total in (F.col, lambda name: F.sum(name).over(earlier)):
+        for total in (F.col, _just_before):
             excess = (total(amount) - normal * total(among)) / (total(among) + PRIOR_LOGS)
             features.append(F.zeroifnull(excess))
-    return sums.select(
-        "service", "window_start", "events", "errors", F.array(*features).alias("features")
-    )
+    return features
+
+
+def _background(learning: Column) -> list[Column]:
+    """How busy the service is, and how often it has been in an incident.
+
+    The latter absorbs reports that were never closed, which would otherwise teach the model that
+    calm windows are incidents.
+    """
+    troubled = F.zeroifnull(_learned(F.lit(1), learning & F.col("labelled")))
+    calm = F.zeroifnull(_learned(F.lit(1), learning & ~F.col("labelled")))
+    return [
+        F.log1p("events"),
+        F.log1p(F.zeroifnull(_just_before("events"))),
+        F.log((troubled + 1) / (calm + PRIOR_CALM_WINDOWS)),
+    ]
+
+
+def _series() -> WindowSpec:
+    """A service's windows, whose number depends on the time span and not on the traffic."""
+    return Window.partitionBy("service").orderBy("number")
+
+
+def _just_before(name: str) -> Column:
+    return F.sum(name).over(_series().rangeBetween(-EARLIER_WINDOWS, -1))
+
+
+def _learned(amount: Column, among: Column) -> Column:
+    always = _series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(F.when(among, amount)).over(always)
 
 
 def _labelled(windows: DataFrame, incidents: DataFrame, window: timedelta) -> DataFrame:

@@ -22,6 +22,15 @@ from loglantern.storage import Folder
 HISTORY_LOAD = "history"
 WRITE_ATTEMPTS = 3
 
+EMBEDDED_SETTINGS = {
+    # Errors arrive as exceptions, so Derby need not leave a log file in the working folder.
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    # Sized for bulk loads: ids are reserved, and the transaction log is flushed, in large steps.
+    "derby.language.sequence.preallocator": "100000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.checkpointInterval": "128000000",
+}
+
 SQL_TYPES = {
     schemas.INSTANT: "TIMESTAMP",
     schemas.INT: "INT",
@@ -86,9 +95,8 @@ class Database:
         """
         if not is_local(spark):
             raise ValueError("an embedded database needs a local session; pass a connection")
-        # Errors arrive as exceptions, so Derby need not leave a log file in the working folder.
-        no_log = "java.io.OutputStream.nullOutputStream"
-        spark._jvm.System.setProperty("derby.stream.error.method", no_log)
+        for key, value in EMBEDDED_SETTINGS.items():
+            spark._jvm.System.setProperty(key, value)
         place = urlsplit(path)
         storage = "directory" if place.scheme in ("", "file") else "memory"
         return cls(f"jdbc:derby:{storage}:{place.path};create=true")

@@ -102,6 +102,16 @@ def test_incident_scores_rank_better_than_the_error_rate(spark, large_dir):
     assert area_under_curve(found) > max(area_under_curve(by_error_rate), 0.9)
 
 
+def test_a_report_that_was_never_closed_does_not_spoil_the_model(spark, sample_dir):
+    logs = read_table(spark, sample_dir, "raw_logs")
+    forgotten = {"incident_id": 0, "service": "finder", "started_at": at()}
+    incidents = read_table(spark, sample_dir, "incident_labels").union(
+        table(spark, "incident_labels", [forgotten])
+    )
+    found = rows(score_windows(logs, incidents, learning.LEARN_BEFORE))
+    assert area_under_curve(found) > area_under_curve(ask(sample_dir, LABELLED_WINDOWS))
+
+
 def test_incident_scores_ignore_the_labels_of_the_scored_windows(spark, sample_dir):
     logs = read_table(spark, sample_dir, "raw_logs")
     incidents = read_table(spark, sample_dir, "incident_labels")
