@@ -105,6 +105,7 @@ def _live_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--batch-cap", type=int, help="most Kafka records, or files, per batch")
     parser.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
     parser.add_argument("--max-clock-lead", type=duration, help="ignore later dates in metrics")
+    parser.add_argument("--state-partitions", type=int, help="tasks that hold the open windows")
     parser.add_argument("--checkpoints", help="restart state; OUTPUT/checkpoints by default")
 
 
@@ -225,7 +226,8 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _streams(args: argparse.Namespace) -> Streams:
-    return Streams(args.checkpoints or f"{args.output}/checkpoints", args.trigger, args.catch_up)
+    checkpoints = args.checkpoints or f"{args.output}/checkpoints"
+    return Streams(checkpoints, args.trigger, args.catch_up, args.state_partitions)
 
 
 def _monitoring(args: argparse.Namespace) -> Monitoring:

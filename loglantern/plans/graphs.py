@@ -22,16 +22,7 @@ def connected_components(edges: DataFrame) -> Staged:
     remaining = _stage_simple_graph(edges)
     while remaining.count or not moves:
         moves.append(_choose_moves(remaining.rows, seed=len(moves)))
-        contracted = remaining.rows
-        for end, other in (("source", "target"), ("target", "source")):
-            contracted = lookup(
-                contracted.withColumnRenamed(end, "node"),
-                moves[-1],
-                ["node"],
-                spread_by=[other],
-                at_most=remaining.count,
-            ).select(F.col("component").alias(end), other)
-        remaining = _stage_simple_graph(contracted)
+        remaining = _stage_simple_graph(_contract(remaining, moves[-1]))
 
     labels = moves.pop()
     for earlier in reversed(moves):
@@ -68,6 +59,16 @@ def _choose_moves(edges: DataFrame, seed: int) -> Staged:
     )
 
 
+def _contract(edges: Staged, moves: Staged) -> DataFrame:
+    """Move both ends of every edge. A hub's edges are salted by their old ends, which differ."""
+    ends, moved = ["source", "target"], edges.rows
+    for end in ends:
+        moved = lookup(
+            moved.withColumn("node", F.col(end)), moves, ["node"], ends, at_most=edges.count
+        ).withColumnRenamed("component", f"new_{end}")
+    return moved.select("new_source", "new_target").toDF(*ends)
+
+
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``(origin, node, hops)`` for each node that edges ``(source, target)`` reach from an origin.
 

@@ -13,6 +13,7 @@ from loglantern.sinks.versioned import VersionedTable
 from loglantern.sources.live import CapturedTopic
 from loglantern.sources.replay import paced_replay
 from loglantern.sources.tables import read_table, table_path
+from loglantern.storage import Folder
 from loglantern.streaming.control import Streams
 
 # The detection time of alerts that are raised from recorded logs, so that reruns agree.
@@ -48,6 +49,8 @@ class Workspace:
 
     def topic(self, data_dir: str, max_records_per_batch: int | None = None) -> CapturedTopic:
         """The data folder's topic as a live source: all at once, or in capped batches."""
+        # To a saved stream, the same records under another path would all be new.
+        Folder(self.spark, self.root).pin("topic", capped=max_records_per_batch is not None)
         if max_records_per_batch is None:
             return CapturedTopic(table_path(data_dir, "log_topic"))
         records = read_table(self.spark, data_dir, "log_topic")

@@ -3,6 +3,7 @@
 import json
 import re
 import time
+import zlib
 
 from pyspark.sql import DataFrame
 
@@ -26,9 +27,12 @@ def paced_replay(records: DataFrame, path: str, max_records_per_batch: int) -> C
     Spark's file source can only cap files, which it takes oldest first. The records are therefore
     sorted in parallel into files of bounded size, and the files are dated in that order. This
     happens once per ``path``, so that a restarted stream finds the files it has already seen.
+    Other captured files, or another cap, need another ``path``.
     """
     spark = records.sparkSession
     home = Folder(spark, path)
+    capture = zlib.crc32("\n".join(sorted(records.inputFiles())).encode())
+    home.pin("replay", captured_files=f"{capture:08x}", cap=max_records_per_batch)
     if not home.has(READY_NOTE):
         cores = spark.sparkContext.defaultParallelism
         files_per_batch = min(max(max_records_per_batch // MIN_FILE_RECORDS, 1), cores)

@@ -60,6 +60,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def pin(self, name: str, **settings: object) -> None:
+        """Note the settings under which the folder is first used, and refuse any others later."""
+        wanted = ", ".join(f"{key}={value}" for key, value in settings.items())
+        note = f"{name}.settings"
+        if not self.has(note):
+            self.write_note(note, wanted)
+        elif (saved := self.read_note(note)) != wanted:
+            raise ValueError(f"{name} was started with {saved} and cannot resume with {wanted}")
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time, and fail where the file system ignores that."""
         entry = self._entry(name)

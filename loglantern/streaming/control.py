@@ -70,14 +70,8 @@ class Streams:
 
     def _pin(self, spark: SparkSession, name: str, settings: dict[str, timedelta]) -> None:
         """Spark would resume saved windows under another length without noticing."""
-        if not settings:
-            return
-        root, note = Folder(spark, self.checkpoint_root), f"{name}.settings"
-        wanted = ", ".join(f"{key}={value}" for key, value in settings.items())
-        if not root.has(note):
-            root.write_note(note, wanted)
-        elif (saved := root.read_note(note)) != wanted:
-            raise ValueError(f"{name} was started with {saved} and cannot resume with {wanted}")
+        if settings:
+            Folder(spark, self.checkpoint_root).pin(name, **settings)
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root}/{name}"

@@ -2,10 +2,12 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from loglantern.queries import sql
+from loglantern.queries.common import Workspace
 from loglantern.queries.streams import stream_metrics_upsert, stream_rate_limited_metrics
 from loglantern.sources.live import CapturedTopic, PayloadFolder
 from loglantern.sources.tables import read_table, table_path
@@ -16,7 +18,7 @@ from loglantern.streaming.notifications import Notifications
 from loglantern.streaming.redeliveries import DistinctLogs
 from loglantern.streaming.silences import HostSilences
 from loglantern.streaming.upsert import CurrentMetrics
-from tests.building import at, forget_last_commits, payload, table, write_lines
+from tests.building import Topic, at, forget_last_commits, payload, table, write_lines
 from tests.comparing import ask, assert_matches_sql, assert_same_rows, records, rows
 
 
@@ -136,6 +138,18 @@ def test_a_topic_of_many_files_is_read_in_batches_without_a_copy(spark, awkward_
     assert not (tmp_path / "replay").exists()
 
 
+def test_a_replay_is_not_resumed_on_other_files_or_without_its_copy(spark, tmp_path):
+    data_dir = str(tmp_path)
+    capture = Topic(Path(table_path(data_dir, "log_topic")))
+    work = Workspace(spark, data_dir, "test")
+    capture.deliver(payload(at(0)))
+    assert work.topic(data_dir, 5) == work.topic(data_dir, 5)
+    capture.deliver(payload(at(1)))
+    for cap in (5, None):
+        with pytest.raises(ValueError, match="cannot resume"):
+            work.topic(data_dir, cap)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_capped_batches_count_every_log_that_was_not_late(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
