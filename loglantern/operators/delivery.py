@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.conditions import is_error, is_filled
 from loglantern.functions.times import MINUTE, period_number, seconds_between
 from loglantern.operators.ingest import decode_payloads, with_event_time
 from loglantern.operators.metrics import GRACE
+from loglantern.plans.ordering import with_previous
 from loglantern.plans.skew import lookup
 from loglantern.plans.staging import stage
 from loglantern.schemas import RECORD_POSITION
@@ -35,32 +36,29 @@ def partition_health(payloads: DataFrame, max_delay: timedelta = GRACE) -> DataF
         F.shiftright("record_offset", OFFSET_BLOCK_BITS).alias("block"),
         (seconds_between("event_time", "broker_time") > max_delay.total_seconds()).alias("delayed"),
     )
-
-    def hole_before(first: str, last: str, *within: str) -> Column:
-        previous = F.lag(last).over(Window.partitionBy("topic_partition", *within).orderBy(first))
-        return F.zeroifnull(F.col(first) - previous - 1)
-
-    blocks = (
-        records.withColumn("hole", hole_before("record_offset", "record_offset", "block"))
+    in_block = Window.partitionBy("topic_partition", "block").orderBy("record_offset")
+    blocks = stage(
+        records.withColumn("step", F.col("record_offset") - F.lag("record_offset").over(in_block))
         .groupBy("topic_partition", "block")
         .agg(
             F.count("*").alias("records"),
             F.min("record_offset").alias("first"),
             F.max("record_offset").alias("last"),
-            F.max("hole").alias("inner_hole"),
+            F.max("step").alias("inner_step"),
             F.sum("bytes").alias("bytes"),
             F.count_if("delayed").alias("delayed"),
         )
     )
+    longest_step = F.greatest("inner_step", F.col("first") - F.col("before"), F.lit(1))
     return (
-        blocks.withColumn("hole", hole_before("first", "last"))
+        with_previous(blocks, ["topic_partition"], ["block"], "last", "before")
         .groupBy("topic_partition")
         .agg(
             F.sum("records").alias("records"),
             F.min("first").alias("first_offset"),
             F.max("last").alias("last_offset"),
             (F.max("last") - F.min("first") - F.sum("records") + 1).alias("missing_offsets"),
-            F.max(F.greatest("hole", "inner_hole")).alias("longest_gap"),
+            (F.max(longest_step) - 1).alias("longest_gap"),
             F.sum("bytes").alias("payload_bytes"),
             F.sum("delayed").alias("delayed_logs"),
         )

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loglantern.plans.skew import hot_keys, join_on, shuffle_width
-from loglantern.plans.staging import stage
+from loglantern.plans.staging import Staged, stage
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 ROWS_PER_PARTITION = 2**33
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
+    rows: DataFrame | Staged, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add ``name``: the value of ``column`` in the key's previous row. ``order`` has no ties."""
     return _scan(
@@ -35,7 +35,7 @@ def with_previous(
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+    rows: DataFrame | Staged, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the key's rows so far. ``order`` has no ties."""
     start = Window.unboundedPreceding
@@ -52,7 +52,7 @@ def with_running_total(
 
 
 def _scan(
-    rows: DataFrame,
+    source: DataFrame | Staged,
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
@@ -61,12 +61,14 @@ def _scan(
     carry: Callable[[Column, WindowSpec], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    rows, count = (source.rows, source.count) if isinstance(source, Staged) else (source, None)
+
     def windowed(part: DataFrame, partition: Sequence[str], carried: Column) -> DataFrame:
         own = within(Window.partitionBy(*partition).orderBy(*order))
         result = combine(F.col("_own"), carried).alias(name)
         return part.withColumn("_own", own).select(*rows.columns, result)
 
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, at_most=count)
     if hot is None:
         return windowed(rows, keys, F.lit(None))
 

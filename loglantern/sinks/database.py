@@ -21,6 +21,7 @@ from loglantern.storage import Folder
 
 HISTORY_LOAD = "history"
 WRITE_ATTEMPTS = 3
+FETCH_ROWS = 10_000
 
 EMBEDDED_SETTINGS = {
     # Errors arrive as exceptions, so Derby need not leave a log file in the working folder.
@@ -202,6 +203,8 @@ class DatabaseStore:
             "driver": self.database.dialect.jdbc_class,
             "dbtable": table.name,
             "numPartitions": str(self.database.max_connections),
+            # Without this, PostgreSQL's client holds a task's whole result in memory.
+            "fetchsize": str(FETCH_ROWS),
             **self.database.properties,
         }
 
