@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 import re
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from typing import get_args
@@ -62,11 +63,23 @@ READERS: dict[type, Callable[[str], object]] = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command."""
+    """Run one command, in a session of its own unless one is given."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loglantern").setLevel(logging.INFO)
-    args.command(spark or build_session(), args)
+    try:
+        args.command(spark or _own_session(), args)
+    except KeyboardInterrupt:
+        raise SystemExit("interrupted; run the same command again to go on") from None
+
+
+def _own_session() -> SparkSession:
+    """A session in which Ctrl-C and SIGTERM unwind normally, so that streams are stopped."""
+    spark = build_session()
+    # PySpark's own handler calls into the JVM, which fails in the middle of another call.
+    for stop_signal in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_signal, signal.default_int_handler)
+    return spark
 
 
 def _parser() -> argparse.ArgumentParser:
