@@ -6,7 +6,7 @@ whichever keys count as hot.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglantern.plans.staging import Staged
@@ -29,11 +29,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -
     Fewer keys than there are tasks can be that large, which bounds what is collected.
     ``at_most`` is a known bound on the row count; a low one saves the look at the data.
     """
-    spark = rows.sparkSession
-    least = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least = _hot_key_rows(rows.sparkSession, DEFAULT_HOT_KEY_ROWS)
     if at_most is not None and at_most < least:
         return None
-    tasks = shuffle_width(spark)
+    return _keys_with_at_least(least, rows, keys)
+
+
+def hot_keys_of(table: Staged, keys: Sequence[str]) -> Column | None:
+    """Like ``hot_keys``. Knowing the row count keeps the sample small and finds smaller keys."""
+    spark = table.rows.sparkSession
+    least = max(_hot_key_rows(spark, 2 * SIGHTINGS), table.count // shuffle_width(spark))
+    return _keys_with_at_least(least, table.rows, keys) if table.count >= least else None
+
+
+def _hot_key_rows(spark: SparkSession, default: int) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(default)))
+
+
+def _keys_with_at_least(least: int, rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    tasks = shuffle_width(rows.sparkSession)
     share = min(1.0, SIGHTINGS / least)
     key_hash = F.xxhash64(*keys)
     largest = (
@@ -66,6 +80,22 @@ def aggregate_by_key(
     return aggregate(rows.where(~hot).repartition(*keys)).unionByName(aggregate(rows.where(hot)))
 
 
+def with_key_totals(table: Staged, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to each row the ``aggregates`` over all rows of its key.
+
+    Ordinary keys take one shuffle. The rows of hot keys stay where they are and are sent their
+    totals, of which there is at most one row per task.
+    """
+    rows, hot = table.rows, hot_keys_of(table, keys)
+    windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in aggregates.items()}
+    if hot is None:
+        return rows.withColumns(windowed)
+    crowd = rows.where(hot)
+    totals = crowd.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+    ordinary = rows.where(~hot).withColumns(windowed)
+    return ordinary.unionByName(join_on(crowd, F.broadcast(totals), keys))
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -47,15 +47,18 @@ class Staged:
     size_bytes: int
     measures: dict[str, Any]
 
-    def fits_broadcast(self) -> bool:
-        """Whether the measured size is small enough to send the table to every executor."""
+    def fits_broadcast(self, allowance: int = 1) -> bool:
+        """Whether the measured size is small enough to send the table to every executor.
+
+        ``allowance`` multiplies the limit, for joins whose other side is very costly to shuffle.
+        """
         settings = self.rows.sparkSession.conf
         limit = settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= allowance * int(limit)
 
-    def for_join(self) -> DataFrame:
+    def for_join(self, allowance: int = 1) -> DataFrame:
         """The rows, marked for broadcast if their measured size allows it, else for a shuffle."""
-        return self.rows.hint("broadcast" if self.fits_broadcast() else "merge")
+        return self.rows.hint("broadcast" if self.fits_broadcast(allowance) else "merge")
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
@@ -64,8 +67,8 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return _measured(rows, lambda observed: observed.checkpoint(), measures)
 
 
-def stage_as_table(rows: DataFrame) -> Staged:
-    """Like ``stage``, for a loop that joins a result with itself.
+def stage_as_table(rows: DataFrame, **measures: Column) -> Staged:
+    """Like ``stage``, as Parquet: for large results, and loops that join a result with itself.
 
     A checkpoint inherits Spark's size estimate, which each such join squares, until planning
     stalls on numbers with millions of digits. A written table starts afresh from its real size.
@@ -76,7 +79,7 @@ def stage_as_table(rows: DataFrame) -> Staged:
         observed.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    return _measured(rows, write_and_read, {})
+    return _measured(rows, write_and_read, measures)
 
 
 def _measured(

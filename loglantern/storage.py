@@ -49,12 +49,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, content: str | bytes) -> None:
         """Add a small file, which readers see either whole or not at all."""
         draft = self._entry(unique_name("_draft"))
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
