@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.llm.corpus import TEXT_JOIN_ALLOWANCE
+from loglantern.plans.staging import stage
+
 
 def held_out() -> Column:
     """Whether a row belongs to the third of all ids that is kept for evaluation. Null is not."""
@@ -10,31 +13,35 @@ def held_out() -> Column:
 
 
 def training_examples(
-    documents: DataFrame,
-    labels: DataFrame,
-    column: str,
-    per_class: int,
-    classes: tuple[int, ...] = (0, 1),
+    documents: DataFrame, labels: DataFrame, column: str, per_class: int
 ) -> DataFrame:
     """``(doc_id, text, label)`` for at most ``per_class`` ids of each class, none held out.
 
     The ids are those with the smallest hashes, so the choice is repeatable, and they are few
     enough to broadcast. Null labels, and ids whose labels contradict each other, teach nothing.
     """
-    agreed = (
+    agreed = _usable_labels(labels, column)
+    negatives, positives = (
+        agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        for label in (0, 1)
+    )
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    return texts.join(F.broadcast(negatives.union(positives)), "doc_id")
+
+
+def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents that are labelled as good and not held out."""
+    good = stage(_usable_labels(labels, "quality").where(F.col("label") == 1).select("doc_id"))
+    return documents.join(good.for_join(TEXT_JOIN_ALLOWANCE), "doc_id", "semi")
+
+
+def _usable_labels(labels: DataFrame, column: str) -> DataFrame:
+    return (
         labels.select("doc_id", F.col(column).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & ~held_out())
         .groupBy("doc_id")
         .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
     )
-    chosen, *others = (
-        agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
-        for label in classes
-    )
-    for other in others:
-        chosen = chosen.union(other)
-    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    return texts.join(F.broadcast(chosen), "doc_id")
 
 
 def predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:

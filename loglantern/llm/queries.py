@@ -7,9 +7,19 @@ A data folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.llm import byte_bpe, html_text, packing, quality_classifier
+from loglantern.llm import (
+    byte_bpe,
+    html_text,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from loglantern.llm.corpus import read_table, tokenizer_file
-from loglantern.llm.labels import predictions
+from loglantern.llm.labels import predictions, trusted_documents
 from loglantern.llm.tokenizing import token_ids
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -31,6 +41,28 @@ def packed_sequences(
     return packing.assign_buckets(pieces.drop("ids"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the first document of its group of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's faults, and whether it is enough like those labelled good to be kept."""
+    documents = read_table(spark, data_dir, "documents")
+    trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
+    return quality_rules.assess(documents, quality_rules.fit(trusted, documents))
+
+
+def without_copied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text less the blocks of lines that an earlier document has, and what was cut."""
+    return line_dedup.report(read_table(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text less the passages that an earlier document has, or nearly, and what was cut."""
+    return substring_dedup.report(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the laid-out visible text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
@@ -55,3 +87,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     network = quality_classifier.fit(documents, read_table(spark, data_dir, "labels"))
     return predictions(documents, network.score(), quality_classifier.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a lexicon learned from the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit(documents, read_table(spark, data_dir, "labels"))
+    return predictions(documents, model.score(), toxicity.THRESHOLD)
