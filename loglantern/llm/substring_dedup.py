@@ -34,6 +34,10 @@ from loglantern.llm.corpus import (
 from loglantern.llm.tasks import map_batches, map_groups, map_texts
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
 from loglantern.plans.staging import Staged, stage, stage_as_table
+from loglantern.session import session_settings
+
+# Every step ends in the shared folder, so no later one can need its shuffle files.
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Every exact repeat of full length holds at least so many seeds.
 SEEDS_PER_PASSAGE = 3
@@ -90,6 +94,11 @@ def deduplicate(documents: DataFrame, rules: PassageRules = PassageRules()) -> D
 
 
 def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
+    with session_settings(documents.sparkSession, FREE_SHUFFLES_EARLY):
+        return _search(documents, rules)
+
+
+def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
     seeds = map_texts(
         "text", partial(_seeds, rules=rules), "struct<position: array<int>, seed: array<bigint>>"
     )
