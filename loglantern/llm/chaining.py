@@ -93,7 +93,9 @@ def align_chain(
         yield _extended(words, source, first, last, edits)
 
 
-def _extended(words: list[int], source: list[int], first: Anchor, last: Anchor, edits: int) -> Passage:
+def _extended(
+    words: list[int], source: list[int], first: Anchor, last: Anchor, edits: int
+) -> Passage:
     # No extension gets further than the source reaches, plus its insertions.
     earliest, furthest = max(0, first[0] - 2 * first[1]), last[0] + 2 * (len(source) - last[1])
     back, back_edits = _extend(words[earliest : first[0]][::-1], source[: first[1]][::-1])
@@ -136,6 +138,7 @@ def _wavefronts(words: list[int], source: list[int]) -> Iterator[dict[int, int]]
         yield front
         starts = dict(front)
         for diagonal, reach in front.items():
-            for onto, onward in ((diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)):
+            moves = (diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)
+            for onto, onward in moves:
                 if starts.get(onto, -1) < onward <= min(len(words), len(source) - onto):
                     starts[onto] = onward

@@ -167,7 +167,7 @@ class _TreeBuilder:
 
     def _enter_table(self, tag: str) -> bool:
         """End what a new table part ends, and open the row that a cell needs; false if no table."""
-        parents = TABLE_FRAME if tag in CELLS else {"table"} | (ROW_GROUPS if tag == "tr" else set())
+        parents = TABLE_FRAME - {tag} if tag in CELLS or tag == "tr" else {"table"}
         depth = self._find(parents, {"template"})
         if depth:
             self._pop_to(depth + 1)

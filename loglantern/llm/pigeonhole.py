@@ -75,9 +75,10 @@ class ProbePlan:
             buckets = extract(fingerprints, bits) | number << BITS // 2
             yield buckets, fingerprints, np.zeros(len(buckets), bool)
             for distance in range(thresholds[:, number].max(initial=-1) + 1):
-                flips = [sum(1 << b for b in some) for some in combinations(range(len(bits)), distance)]
+                flips = list(map(sum, combinations(1 << np.arange(len(bits)), distance)))
                 probing = np.flatnonzero(thresholds[:, number] >= distance)
-                for rows in np.array_split(probing, 1 + len(probing) * len(flips) // PROBES_AT_ONCE):
+                parts = 1 + len(probing) * len(flips) // PROBES_AT_ONCE
+                for rows in np.array_split(probing, parts):
                     probes = (buckets[rows, None] ^ flips).ravel()
                     yield probes, fingerprints[rows].repeat(len(flips)), np.ones(len(probes), bool)
 
@@ -96,11 +97,12 @@ def plan_probes(distinct: Staged, max_distance: int, partitions: int | None = No
     flat, cells = [bits for group in parts for bits in group], 1 << HISTOGRAM_BITS
 
     def count_keys(fingerprints: np.ndarray) -> np.ndarray:
-        return np.ravel([np.bincount(extract(fingerprints, bits), minlength=cells) for bits in flat])
+        keys = (extract(fingerprints, bits) for bits in flat)
+        return np.ravel([np.bincount(some, minlength=cells) for some in keys])
 
     counts = _summed(distinct.rows, count_keys, len(flat) * cells).reshape(len(flat), cells)
     shares = iter(counts / max(distinct.count, 1))
-    histograms = [[_histogram(bits, next(shares), max_distance) for bits in group] for group in parts]
+    histograms = [[_histogram(bits, next(shares), max_distance) for bits in own] for own in parts]
     return ProbePlan(max_distance, distinct.count, groups, histograms)
 
 
@@ -109,7 +111,8 @@ def partition_count(count: int, max_distance: int) -> int:
 
     def cost(partitions: int) -> float:
         width = BITS // partitions
-        each = _with_no_probe(_ball_sizes(width, max_distance)[None] * (PROBE_COST + count / 2**width))
+        probes = _ball_sizes(width, max_distance)[None]
+        each = _with_no_probe(probes * (PROBE_COST + count / 2**width))
         return partitions * PROBE_COST + allocate(np.stack([each] * partitions, axis=1))[1][0]
 
     return min(range(2, max(2, min(max_distance + 1, BITS)) + 1), key=cost)

@@ -84,7 +84,7 @@ def _buckets(words: Column, word: Column, place: Column, buckets: int) -> tuple[
 
 
 def assess(documents: DataFrame, ratios: NgramRatios, threshold: float = THRESHOLD) -> DataFrame:
-    """Per row, without a shuffle: counts of its faults, ``base_failed``, ``kept`` and ``log_ratio``.
+    """Per row, with no shuffle: counts of faults, ``base_failed``, ``kept`` and ``log_ratio``.
 
     A text fails the base rules if it is short or mostly repeats itself. Null counts as empty, so
     all its counts are zero and it fails.

@@ -90,9 +90,8 @@ def deduplicate(
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Staged:
     """Each row's id and key, its fingerprint as ``node``, and a label for its ``component``."""
-    signed = stage_as_table(
-        documents.select("doc_id", *document_key(), fingerprint("text", shingle_words).alias("node"))
-    )
+    node = fingerprint("text", shingle_words).alias("node")
+    signed = stage_as_table(documents.select("doc_id", *document_key(), node))
     links = spanning_links(signed.rows.select(F.col("node").alias("fingerprint")), max_distance)
     labelled = lookup(signed.rows, connected_components(links), ["node"], KEY, "left", signed.count)
     return stage(labelled.withColumn("component", F.coalesce("component", "node")))
@@ -151,7 +150,8 @@ def _verify_tile(entries: Iterator[tuple[int, bool]], max_distance: int) -> list
         return []
     members, probes = np.array(sides[0], np.int64), np.array(sides[1], np.int64)[:, None]
     # Every fingerprint finds all its neighbours, so the larger of two may speak for both.
-    near = (np.bitwise_count((probes ^ members).view(np.uint64)) <= max_distance) & (members < probes)
+    distances = np.bitwise_count((probes ^ members).view(np.uint64))
+    near = (distances <= max_distance) & (members < probes)
     by_probe, by_member = near.nonzero()
     return _spanning_stars(probes[by_probe, 0], members[by_member]) if len(by_probe) else []
 

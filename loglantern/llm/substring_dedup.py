@@ -76,7 +76,8 @@ class PassageRules:
 def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Each passage found: ``doc_id``, ``source_id``, its words, ``edits`` and its byte range."""
     ids = id_of(F.col("rank")).alias("doc_id"), id_of(F.col("source_rank")).alias("source_id")
-    return _passages(documents, rules).select(*ids, "first_word", "end_word", "edits", "start", "end")
+    extent = "first_word", "end_word", "edits", "start", "end"
+    return _passages(documents, rules).select(*ids, *extent)
 
 
 def report(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -149,7 +150,8 @@ def _chains(matches: DataFrame, seed_words: int, rules: PassageRules) -> Staged:
 
 def _densely_seeded(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents whose shared seeds lie close enough for an exact repeat, with ``positions``."""
-    ahead = F.lead("position", SEEDS_PER_PASSAGE - 1).over(Window.partitionBy(*KEY).orderBy("position"))
+    in_order = Window.partitionBy(*KEY).orderBy("position")
+    ahead = F.lead("position", SEEDS_PER_PASSAGE - 1).over(in_order)
     return (
         matches.select(*KEY, "position", (ahead - F.col("position")).alias("stretch"))
         .groupBy(*KEY)
@@ -184,7 +186,8 @@ def _aligned(chains: Staged, words: DataFrame, seed_words: int, rules: PassageRu
 def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
     """The seeds that start in no passage."""
     openings = passages.select(*KEY, F.col("first_word").alias("position"), "end_word")
-    events = matches.select(*KEY, "position", "seed").unionByName(openings, allowMissingColumns=True)
+    seeds = matches.select(*KEY, "position", "seed")
+    events = seeds.unionByName(openings, allowMissingColumns=True)
     reach = F.max("end_word").over(Window.partitionBy(*KEY).orderBy("position"))
     return (
         events.withColumn("end_word", F.zeroifnull(reach))

@@ -44,15 +44,18 @@ def _ship_once(application_id: str) -> None:
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
 
 
-def slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of about ``SLICE_BYTES``. A larger value is never split."""
-    parts = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def slices(values: pa.Array, sizes: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts whose ``sizes`` add up to about ``size``. A value is never split."""
+    parts = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(values)]
-    return (values[start:end] for start, end in pairwise(cuts))
+    return (values[start:end] for start, end in pairwise(cuts) if start < end)
 
 
 def map_text_slices(
-    text: Column | str, prepare: Callable[[], Callable[[list[bytes]], Sequence]], returns: str
+    text: Column | str,
+    prepare: Callable[[], Callable[[list[bytes]], Sequence]],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value per text. Each task calls ``prepare`` once, and its result on lists of texts.
 
@@ -65,7 +68,7 @@ def map_text_slices(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
-            for part in slices(texts, pc.binary_length(texts)):
+            for part in slices(texts, pc.binary_length(texts), slice_bytes):
                 yield pa.array(compute(part.to_pylist()), arrow_type)
 
     return F.arrow_udf(apply, result_type)(F.coalesce(text, F.lit("")).cast("binary"))
@@ -126,15 +129,17 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 class Memo(dict):
-    """Remembers ``compute(key)`` for a bounded number of keys, and starts afresh when full."""
+    """Remembers ``compute(word)``, starting afresh when the words reach ``capacity`` letters."""
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 500_000):
+    def __init__(self, compute: Callable[[Any], Any], capacity: int = 6_000_000):
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._used = compute, capacity, 0
 
-    def __missing__(self, key: Any) -> Any:
-        value = self._compute(key)
-        if len(self) >= self._capacity:
+    def __missing__(self, word: str | bytes) -> Any:
+        value = self._compute(word)
+        self._used += len(word)
+        if self._used > self._capacity:
             self.clear()
-        self[key] = value
+            self._used = len(word)
+        self[word] = value
         return value

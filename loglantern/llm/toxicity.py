@@ -47,6 +47,7 @@ REPORTING = frozenset(
 # Digits and signs that stand in for letters.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
+SHINGLE_WORDS = 5
 CUE_WORDS = 4
 WINDOW_WORDS = 32
 EDIT_FACTOR = 0.4
@@ -70,7 +71,9 @@ _QUOTATION = re.compile(
 class ToxicityModel:
     """A lexicon with a weight per term. As it stands, it is the model that needs no labels."""
 
-    terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT))
+    terms: Mapping[str, float] = field(
+        default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT)
+    )
     # Words in their own right, which are never taken for a misspelled term.
     ordinary: frozenset[str] = INNOCENT_NEIGHBOURS
     # For the features of ``Reader.features``.
@@ -97,7 +100,11 @@ class Reader:
         if word in self._model.terms or word in self._model.ordinary:
             return self._model.terms.get(word, 0.0)
         matches = self._automaton.matches(_respelled(word))
-        return max((self._model.terms[term] * EDIT_FACTOR**edits for edits, term in matches), default=0.0)
+        weights = [self._model.terms[term] * EDIT_FACTOR**edits for edits, term in matches]
+        if not word.isalnum():
+            # A sign inside a word may stand for a letter, or just lack the space after it.
+            weights += map(self._weigh, re.findall(r"[^\W_]+", word))
+        return max(weights, default=0.0)
 
     def hits(self, text: str) -> tuple[int, list[tuple[int, float]]]:
         """The number of words, and the place and the evidence in context of each hit."""
@@ -142,7 +149,9 @@ def _probabilities(features: list[list[float]], coefficients: tuple[float, ...])
     return 0.5 + 0.5 * np.tanh(np.reshape(features, (-1, len(coefficients))) @ coefficients / 2)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all columns, that score below the threshold."""
     return documents.where(model.score() < threshold)
 
@@ -179,7 +188,7 @@ def fit(
 
     features = map_text_slices("text", prepare, "array<double>").alias("features")
     described = examples.rows.select("sketch", "label", features)
-    sample = stage(described).rows.orderBy("sketch", "label").limit(2 * examples_per_class).collect()
+    sample = stage(described).rows.orderBy("sketch", "label").take(2 * examples_per_class)
     fitted = _calibrate([row.features for row in sample], [row.label for row in sample], model)
     return replace(model, coefficients=fitted)
 
@@ -187,12 +196,12 @@ def fit(
 def _distinct_examples(examples: DataFrame) -> Staged:
     """One example per label and min-hash, lest a much-copied text make all its words look toxic."""
     read = map_texts("text", _sketch_and_words, "struct<sketch: bigint, words: array<string>>")
-    first = F.row_number().over(Window.partitionBy("sketch", "label").orderBy("doc_id", "text")) == 1
+    alike = Window.partitionBy("sketch", "label").orderBy("doc_id", "text")
     return stage_as_table(
         examples.select("*", read.alias("read"))
         .select("doc_id", "text", "label", "read.*")
-        .withColumn("first", first)
-        .where("first"),
+        .withColumn("place", F.row_number().over(alike))
+        .where(F.col("place") == 1),
         toxic_words=F.sum(F.size("words") * F.col("label")),
         all_words=F.sum(F.size("words")),
     )
@@ -200,11 +209,14 @@ def _distinct_examples(examples: DataFrame) -> Staged:
 
 def _sketch_and_words(text: bytes) -> tuple[int, list[str]]:
     plain = text.split()
-    sketch = min(map(crc32, map(b" ".join, zip(*(plain[n:] for n in range(5))))), default=crc32(text))
+    shingles = map(b" ".join, zip(*(plain[start:] for start in range(SHINGLE_WORDS))))
+    sketch = min(map(crc32, shingles), default=crc32(text))
     return sketch, list(dict.fromkeys(_WORD.findall(text.decode(errors="replace").lower())))
 
 
-def _learn_terms(uses: DataFrame, counts: DataFrame, by_chance: float, most: int) -> dict[str, float]:
+def _learn_terms(
+    uses: DataFrame, counts: DataFrame, by_chance: float, most: int
+) -> dict[str, float]:
     """The words that keep to toxic documents, and not just by standing beside stronger ones."""
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
@@ -233,7 +245,9 @@ def _learn_terms(uses: DataFrame, counts: DataFrame, by_chance: float, most: int
     return terms
 
 
-def _ordinary_neighbours(counts: DataFrame, terms: Mapping[str, float], most: int) -> frozenset[str]:
+def _ordinary_neighbours(
+    counts: DataFrame, terms: Mapping[str, float], most: int
+) -> frozenset[str]:
     """The words near a term that several clean documents use."""
 
     def prepare() -> Callable[[list[bytes]], list[bool]]:
