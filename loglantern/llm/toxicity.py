@@ -123,15 +123,17 @@ class Reader:
         return len(words), hits
 
     def features(self, text: bytes) -> list[float]:
-        """Logarithms of all evidence, of the worst window's and of the length, and a constant."""
+        """Logarithms of all evidence, of the worst window's and of the length, and a constant.
+
+        Length tells how easily hits come by chance. Without any hit, it must not count.
+        """
         length, hits = self.hits(text.decode(errors="replace"))
-        whole = worst = 0.0
-        if hits:
-            places, evidence = np.transpose(hits)
-            running = np.append(0, evidence.cumsum())
-            whole = running[-1]
-            worst = (running[np.searchsorted(places, places + WINDOW_WORDS)] - running[:-1]).max()
-        return [math.log1p(whole), math.log1p(worst), math.log1p(length / 100), 1.0]
+        if not hits:
+            return [0.0, 0.0, 0.0, 1.0]
+        places, evidence = np.transpose(hits)
+        running = np.append(0, evidence.cumsum())
+        worst = (running[np.searchsorted(places, places + WINDOW_WORDS)] - running[:-1]).max()
+        return [math.log1p(running[-1]), math.log1p(worst), math.log1p(length / 100), 1.0]
 
 
 def _respelled(word: str) -> str:
