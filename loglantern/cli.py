@@ -6,7 +6,8 @@ import logging
 import os
 import re
 import signal
-from collections.abc import Callable, Sequence
+from argparse import BooleanOptionalAction
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import get_args
 
@@ -15,18 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from loglantern.functions.times import TimeRange
 from loglantern.jobs import traffic
 from loglantern.jobs.serving import STANDARD, Monitoring, backfill, run_hybrid, start_live
+from loglantern.operators.alerts import ERROR_RATE_THRESHOLD, ERROR_RATE_WINDOW, AlertRules
 from loglantern.plans.staging import new_folder
 from loglantern.queries.catalog import all_queries
+from loglantern.schemas import CATALOG_ENTRY, empty_table
 from loglantern.session import build_session
 from loglantern.sinks.database import Database, DatabaseStore
 from loglantern.sinks.files import FileStore
-from loglantern.sinks.tables import Store
+from loglantern.sinks.tables import USUAL_NAMES, Store, TableNames
 from loglantern.sources.history import History
 from loglantern.sources.live import KafkaTopic, PayloadFolder
 from loglantern.streaming.control import Streams, supervise
 
 MONGODB_URI_VARIABLE = "LOGLANTERN_MONGODB_URI"
 LOGIN_VARIABLES = {"user": "LOGLANTERN_DB_USER", "password": "LOGLANTERN_DB_PASSWORD"}
+KAFKA_VARIABLES = {
+    "kafka.sasl.jaas.config": "LOGLANTERN_KAFKA_JAAS_CONFIG",
+    "kafka.ssl.key.password": "LOGLANTERN_KAFKA_KEY_PASSWORD",
+    "kafka.ssl.keystore.password": "LOGLANTERN_KAFKA_KEYSTORE_PASSWORD",
+    "kafka.ssl.truststore.password": "LOGLANTERN_KAFKA_TRUSTSTORE_PASSWORD",
+}
 
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -50,6 +59,20 @@ def key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def table_names(text: str) -> TableNames:
+    """Read ``RAW,METRICS,ALERTS``, which a fourth name for the rule alerts may follow."""
+    return TableNames(*text.split(","))
+
+
+def database(url: str) -> Database:
+    """Read a JDBC URL, and take the login from the environment."""
+    return Database(url, _from_environment(LOGIN_VARIABLES))
+
+
+def _from_environment(variables: Mapping[str, str]) -> dict[str, str]:
+    return {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+
+
 # How the settings of a query are read from the command line, by their type.
 READERS: dict[type, Callable[[str], object]] = {
     str: str,
@@ -59,6 +82,8 @@ READERS: dict[type, Callable[[str], object]] = {
     datetime: datetime.fromisoformat,
     timedelta: duration,
     TimeRange: time_range,
+    TableNames: table_names,
+    Database: database,
 }
 
 
@@ -85,9 +110,10 @@ def _own_session() -> SparkSession:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loglantern", description="Monitor services from logs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    live_options = _topic_options, _live_options, _serving_options
     for name, command, *option_groups in (
-        ("run", _run, _topic_options, _live_options, _history_options, _serving_options),
-        ("live", _live, _topic_options, _live_options, _serving_options),
+        ("run", _run, *live_options, _history_options, _restart_options),
+        ("live", _live, *live_options),
         ("backfill", _backfill, _history_options, _serving_options),
         ("preview", _preview, _history_options),
         ("generate", _generate, _topic_options, _traffic_options),
@@ -117,9 +143,17 @@ def _live_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--start", default=KafkaTopic.start, help="Kafka's starting offsets")
     parser.add_argument("--batch-cap", type=int, help="most Kafka records, or files, per batch")
     parser.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
-    parser.add_argument("--max-clock-lead", type=duration, help="ignore later dates in metrics")
+    parser.add_argument("--max-clock-lead", type=duration, help="set aside logs dated later")
     parser.add_argument("--state-partitions", type=int, help="tasks that hold the open windows")
     parser.add_argument("--checkpoints", help="restart state; OUTPUT/checkpoints by default")
+    parser.add_argument("--alert-rules", action="store_true", help="also write rule alerts")
+    parser.add_argument("--catalog", help="Parquet table of teams and critical services")
+    parser.add_argument("--error-rate-threshold", type=float, default=ERROR_RATE_THRESHOLD)
+    parser.add_argument("--error-rate-window", type=duration, default=ERROR_RATE_WINDOW)
+
+
+def _restart_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--reload-history", action="store_true", help="even if already loaded")
 
 
 def _history_options(parser: argparse.ArgumentParser) -> None:
@@ -130,9 +164,14 @@ def _history_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--history-optional", action="store_true", help="go on if unreadable")
 
 
+def _store_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="the database that holds the tables, if not the folder")
+    parser.add_argument("--names", type=table_names, default=USUAL_NAMES, help=table_names.__doc__)
+
+
 def _serving_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the tables")
-    parser.add_argument("--jdbc-url", help="keep the tables in this database instead")
+    _store_options(parser)
     parser.add_argument("--window", type=duration, default=STANDARD.window, help="metric window")
     parser.add_argument("--grace", type=duration, default=STANDARD.grace, help="wait for late logs")
     parser.add_argument("--latency-threshold-ms", type=int, default=STANDARD.latency_threshold_ms)
@@ -155,35 +194,36 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
         options.add_argument("folder", help="the folder to read")
         options.add_argument("--save", help="write the whole result to this new Parquet folder")
         options.add_argument("--show", type=int, default=20, help="rows to print without --save")
+        _, source, *parameters = inspect.signature(query).parameters.values()
+        if takes_store := Store in get_args(source.annotation):
+            _store_options(options)
         settings = []
-        for setting in list(inspect.signature(query).parameters.values())[2:]:
+        for setting in parameters:
             kind = (get_args(setting.annotation) or [setting.annotation])[0]
             flag = f"--{setting.name.replace('_', '-')}"
-            if kind is bool:
-                options.add_argument(flag, action="store_true")
-            elif kind in READERS:
-                options.add_argument(flag, type=READERS[kind], default=setting.default)
-            else:
+            if kind is not bool and kind not in READERS:
                 continue
+            how = {"action": BooleanOptionalAction} if kind is bool else {"type": READERS[kind]}
+            required = setting.default is setting.empty
+            options.add_argument(flag, default=setting.default, required=required, **how)
             settings.append(setting.name)
-        options.set_defaults(query=query, settings=settings)
+        options.set_defaults(query=query, settings=settings, takes_store=takes_store)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the live job and the history backfill side by side."""
-    store = _store(spark, args)
-    run_hybrid(spark, _source(args), _history(args), store, _streams(args), _monitoring(args))
+    sources = _source(args), _history(args)
+    run_hybrid(spark, *sources, *_live_setup(spark, args), reload_history=args.reload_history)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream live logs into the raw-log, metric and alert tables."""
-    store = _store(spark, args)
-    supervise(*start_live(spark, _source(args), store, _streams(args), _monitoring(args)))
+    supervise(*start_live(spark, _source(args), *_live_setup(spark, args)))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the history collection into the raw-log, metric and alert tables."""
-    backfill(spark, _history(args), _store(spark, args), _monitoring(args))
+    backfill(spark, _history(args), _store(spark, args.output, args), _monitoring(args))
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,7 +244,10 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
     settings = {name: getattr(args, name) for name in args.settings}
-    result: DataFrame = args.query(spark, args.folder, **settings)
+    source = args.folder
+    if args.takes_store and (args.jdbc_url or args.names != USUAL_NAMES):
+        source = _store(spark, args.folder, args)
+    result: DataFrame = args.query(spark, source, **settings)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -213,7 +256,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _source(args: argparse.Namespace) -> KafkaTopic | PayloadFolder:
     if args.kafka:
-        options = dict(args.kafka_option)
+        options = dict(args.kafka_option) | _from_environment(KAFKA_VARIABLES)
         return KafkaTopic(args.kafka, args.topic, args.start, args.batch_cap, options)
     return PayloadFolder(args.payload_dir, args.batch_cap)
 
@@ -230,12 +273,24 @@ def _history(args: argparse.Namespace) -> History:
     return History.parquet(args.history_parquet, args.history_optional)
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    files = FileStore(spark, args.output)
-    if not args.jdbc_url:
-        return files
-    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return DatabaseStore(spark, Database(args.jdbc_url, login), side_output=files)
+def _live_setup(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[Store, Streams, Monitoring, AlertRules | None]:
+    return _store(spark, args.output, args), _streams(args), _monitoring(args), _rules(spark, args)
+
+
+def _store(spark: SparkSession, folder: str, args: argparse.Namespace) -> Store:
+    files = FileStore(spark, folder, args.names)
+    return DatabaseStore(spark, database(args.jdbc_url), files) if args.jdbc_url else files
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> AlertRules | None:
+    if not (args.alert_rules or args.catalog):
+        return None
+    reader = spark.read.schema(CATALOG_ENTRY)
+    catalog = reader.parquet(args.catalog) if args.catalog else empty_table(spark, CATALOG_ENTRY)
+    limits = args.error_rate_threshold, args.error_rate_window, args.latency_threshold_ms
+    return AlertRules(catalog, *limits)
 
 
 def _streams(args: argparse.Namespace) -> Streams:

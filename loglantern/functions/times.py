@@ -1,5 +1,6 @@
 """UTC time arithmetic on epoch microseconds, so that no result depends on the session's zone."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -94,22 +95,28 @@ def with_day(rows: DataFrame, time_column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TimeRange:
-    """A span of time with both ends included."""
+    """A span of time with both ends included. An end that is left out sets no bound."""
 
-    start: datetime
-    end: datetime
+    start: datetime | None = None
+    end: datetime | None = None
 
     def __post_init__(self) -> None:
-        if as_utc(self.end) < as_utc(self.start):
+        if self.start and self.end and as_utc(self.end) < as_utc(self.start):
             raise ValueError(f"the range ends at {self.end}, before its start at {self.start}")
 
-    def holds(self, time_column: str) -> Column:
+    def holds(self, time: Column | str) -> Column:
         """Whether a time lies in the range."""
-        return F.col(time_column).between(instant(self.start), instant(self.end))
+        return self._between(F.col(time) if isinstance(time, str) else time, instant)
 
     def filter(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Keep the rows in the range. A table partitioned by day is pruned to the range's days."""
         if DAY_COLUMN in rows.columns:
-            days = F.col(DAY_COLUMN).between(as_utc(self.start).date(), as_utc(self.end).date())
-            rows = rows.where(days)
+            rows = rows.where(self._between(F.col(DAY_COLUMN), lambda end: utc_date(instant(end))))
         return rows.where(self.holds(time_column))
+
+    def _between(self, value: Column, bound: Callable[[datetime], Column]) -> Column:
+        begun = value >= bound(self.start) if self.start else F.lit(True)
+        return begun & (value <= bound(self.end)) if self.end else begun
+
+
+ALL_TIME = TimeRange()

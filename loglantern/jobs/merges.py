@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loglantern.functions.times import DAY_COLUMN, utc_date, with_day
 from loglantern.operators.duplicates import missing_logs
+from loglantern.plans.skew import join_on
+from loglantern.plans.staging import stage
 from loglantern.schemas import METRIC, TEXT
 from loglantern.sinks.versioned import VersionedTable
 
@@ -19,7 +21,9 @@ METRIC_VALUES = tuple(name for name in METRIC.names if name not in METRIC_KEY)
 def seed_metrics(target: VersionedTable, stored: DataFrame) -> None:
     """Start a new target from stored metrics, keeping the last row written for each key."""
     if target.current() is None:
-        latest = (F.max_by(name, "id").alias(name) for name in METRIC_VALUES)
+        # Numbers count up as rows are written, but random ids say nothing about their order.
+        order = ["created_at", "id"] if stored.schema["id"].dataType == TEXT else ["id"]
+        latest = (F.max_by(name, F.struct(*order)).alias(name) for name in METRIC_VALUES)
         rows = stored.groupBy(*METRIC_KEY).agg(*latest)
         target.replace(_with_action(rows, "kept"))
 
@@ -62,20 +66,19 @@ def add_missing_logs(target: VersionedTable, logs: DataFrame) -> DataFrame:
 
     Returns the rows stored before and the rows added, per day and service.
     """
-    before, stored = target.current(), target.read()
+    stored = target.read()
     days = logs.agg(F.collect_set(utc_date("event_time").cast("string"))).first()[0]
     missing = missing_logs(logs, target.read(only=days)).select(_unused_id(stored).alias("id"), "*")
+    before = stage(stored.groupBy(DAY_COLUMN, "service").count()).rows
     added = target.append(with_day(missing, "event_time"))
     log.info("added %d logs to %s", added, target.path)
-    return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(target.read_since(before).withColumn("is_new", F.lit(True)))
-        .groupBy(F.col(DAY_COLUMN).alias("log_date"), "service")
-        .agg(
-            F.count_if(~F.col("is_new")).alias("stored_rows"),
-            F.count_if("is_new").alias("added_rows"),
-            F.count("*").alias("total_rows"),
-        )
+    after = target.read().groupBy(DAY_COLUMN, "service").agg(F.count("*").alias("total_rows"))
+    return join_on(after, before, [DAY_COLUMN, "service"], "left").select(
+        F.col(DAY_COLUMN).alias("log_date"),
+        "service",
+        F.zeroifnull("count").alias("stored_rows"),
+        (F.col("total_rows") - F.zeroifnull("count")).alias("added_rows"),
+        "total_rows",
     )
 
 

@@ -18,9 +18,6 @@ WORD = r"<\*>|[\p{L}\p{M}\p{N}]+"
 # How many different words must stand in the same place before it counts as a slot.
 MIN_VARIANTS = 4
 
-# Real templates settle in a few passes. Further ones only wear free prose down to slots.
-MAX_PASSES = 6
-
 
 def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Add each log's ``template`` and a ``template_id`` that depends on its text alone.
@@ -28,11 +25,49 @@ def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataF
     Blank lines and spaces around lines are left out of a template, and a run of equal lines
     appears once. A log without a message has the empty template.
     """
+    shaped = _with_shape(logs)
+    templates = _templates(shaped.select("shape_id", "shape"), min_variants)
+    assigned = lookup(shaped.drop("shape"), templates, ["shape_id"], spread_by=["id"])
+    return assigned.select(*logs.columns, "template_id", "template")
+
+
+def template_catalog(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
+    """One row per template: how many logs and services use it, since when, and an example.
+
+    The logs are read once, and shrink to one row per shape and service before anything else.
+    """
+    uses = stage(
+        _with_shape(logs)
+        .groupBy("shape_id", "shape", "service")
+        .agg(
+            F.count("*").alias("logs"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.min("id").alias("example_id"),
+        )
+    )
+    templates = _templates(uses.rows.select("shape_id", "shape"), min_variants)
+    assigned = lookup(uses.rows, templates, ["shape_id"], ["service"], at_most=uses.count)
+    return assigned.groupBy("template_id", "template").agg(
+        F.sum("logs").alias("logs"),
+        F.count_distinct("service").alias("services"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("example_id").alias("example_id"),
+    )
+
+
+def _with_shape(logs: DataFrame) -> DataFrame:
+    """Add the message with its ids masked, and 32 bytes that stand for that in joins."""
+    shaped = logs.withColumn("shape", mask_ids(F.coalesce("msg", F.lit("")), SLOT))
+    return shaped.withColumn("shape_id", F.unhex(F.sha2("shape", 256)))
+
+
+def _templates(shaped: DataFrame, min_variants: int) -> Staged:
+    """The ``template`` and ``template_id`` of each ``shape_id``."""
     if min_variants < 2:
         raise ValueError("a slot needs at least two variants")
-    shaped = logs.withColumn("shape", mask_ids(F.coalesce("msg", F.lit("")), SLOT))
-    distinct = shaped.select("shape").distinct()
-    shapes = stage(distinct.withColumn("shape_id", F.monotonically_increasing_id()))
+    shapes = stage(shaped.distinct())
     lines = (
         shapes.rows.select("shape_id", F.posexplode(F.split("shape", r"[\r\n]+")))
         .select("shape_id", F.col("pos").alias("place"), F.trim("col").alias("line"))
@@ -49,39 +84,27 @@ def assign_templates(logs: DataFrame, min_variants: int = MIN_VARIANTS) -> DataF
         .agg(in_order.alias("parts"))
     )
     templates = shapes.rows.join(assembled, "shape_id", "left").select(
-        "shape", F.concat_ws("\n", unrepeated).alias("template")
-    )
-    return lookup(shaped, stage(templates), ["shape"], spread_by=["id"]).select(
-        *logs.columns, F.xxhash64("template").alias("template_id"), "template"
-    )
-
-
-def template_catalog(assigned: DataFrame) -> DataFrame:
-    """One row per template: how many logs and services use it, since when, and an example."""
-    return assigned.groupBy("template_id", "template").agg(
-        F.count("*").alias("logs"),
-        F.count_distinct("service").alias("services"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.min("id").alias("example_id"),
+        "shape_id", F.concat_ws("\n", unrepeated).alias("template")
     )
+    return stage(templates.withColumn("template_id", F.xxhash64("template")))
 
 
 def _mine_lines(lines: DataFrame, min_variants: int) -> Staged:
     """Each distinct line with its ``template``.
 
-    A new slot can make more lines alike and so reveal the next one, hence the repeated passes.
+    A new slot can make more lines alike and so reveal the next one, so passes repeat until one
+    opens no slot. They must end, as no slot ever closes.
     """
     distinct = lines.select("line", F.col("line").alias("template")).distinct()
     mined = stage(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-    for _ in range(MAX_PASSES):
+    while True:
         words = _words_in_context(mined.rows)
         is_slot = F.col("word") == SLOT
         # Where other lines already have a slot, a single word is enough to join them.
         varies = F.count_distinct("word") >= F.when(F.bool_or(is_slot), 2).otherwise(min_variants)
         contexts = stage(words.groupBy("context").agg(varies.alias("varies")).where("varies"))
         if not contexts.count:
-            break
+            return mined
         slots = (
             lookup(words, contexts, ["context"], spread_by=["line_id"])
             .where(~is_slot)
@@ -90,17 +113,19 @@ def _mine_lines(lines: DataFrame, min_variants: int) -> Staged:
         )
         # If every word varies, the first one stays, since a template of slots alone says nothing.
         anchor = F.when(F.size("slots") == F.col("fixed_words"), F.array_min("slots"))
-        opened = slots.select("line_id", F.array_except("slots", F.array(anchor)).alias("slots"))
+        opening = slots.select("line_id", F.array_except("slots", F.array(anchor)).alias("slots"))
+        opened = stage(opening.where(F.size("slots") > 0))
+        if not opened.count:
+            return mined
         tokens = F.transform(
             _tokens("template"),
             lambda token, place: F.when(F.array_contains("slots", place), SLOT).otherwise(token),
         )
         mined = stage_as_table(
-            mined.rows.join(opened, "line_id", "left").select(
+            mined.rows.join(opened.for_join(), "line_id", "left").select(
                 "line_id", "line", F.array_join(tokens, "").alias("template")
             )
         )
-    return mined
 
 
 def _tokens(text: str) -> Column:

@@ -4,6 +4,7 @@ The catalog and the rule table carry no broadcast hint. Spark broadcasts them wh
 size allows it, and otherwise shuffles and splits skewed partitions.
 """
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from loglantern.functions.conditions import SLOW_REQUEST_MS, is_alert, is_slow
 from loglantern.functions.times import MINUTE, floor_to, instant, micros
 from loglantern.operators.metrics import GRACE, merge_sums, service_metrics, window_sums, with_rates
 from loglantern.plans.skew import join_on
-from loglantern.schemas import ALERT
+from loglantern.schemas import ALERT, RULE_ALERT
 
 ERROR_RATE_WINDOW = timedelta(minutes=10)
 ERROR_RATE_THRESHOLD = 0.05
@@ -61,6 +62,31 @@ def error_rate_alerts(
     )
 
 
+@dataclass(frozen=True, eq=False)
+class AlertRules:
+    """The error-rate rule and the critical-latency rule, with the catalog that names the teams."""
+
+    catalog: DataFrame
+    error_rate_threshold: float = ERROR_RATE_THRESHOLD
+    error_rate_window: timedelta = ERROR_RATE_WINDOW
+    latency_threshold_ms: int = SLOW_REQUEST_MS
+
+    def alerts(
+        self, logs: DataFrame, timely_logs: DataFrame, grace: timedelta = GRACE
+    ) -> DataFrame:
+        """Both rules' alerts as one table. Windows start each minute and count ``timely_logs``."""
+        slow = critical_latency_alerts(logs, self.catalog, self.latency_threshold_ms).selectExpr(
+            "'critical_latency'", "service", "event_time", "double(latency_ms)", "team"
+        )
+        window, threshold = self.error_rate_window, self.error_rate_threshold
+        failing = (
+            error_rate_alerts(timely_logs, window, threshold, MINUTE, grace)
+            .join(self.catalog, "service", "left")
+            .selectExpr("'error_rate'", "service", "window_end", "error_rate", "team")
+        )
+        return slow.union(failing).toDF(*RULE_ALERT.names)
+
+
 def _rule_metrics() -> dict[str, Column]:
     """The metrics that a configured rule may name, from the sums of its window."""
     return {

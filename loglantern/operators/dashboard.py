@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.conditions import has_error_level
-from loglantern.functions.times import TimeRange, utc_hour
+from loglantern.functions.times import MINUTE, TimeRange, floor_to, utc_hour
 from loglantern.operators.metrics import METRIC_FIELDS, merge_sums, metrics_from_sums, window_sums
 from loglantern.plans.ordering import numbered
 from loglantern.plans.staging import stage
+from loglantern.schemas import METRIC
 
 # The fields of a log, besides its time, from which the panels are made.
 PANEL_FIELDS = ("level", *METRIC_FIELDS)
@@ -74,13 +75,29 @@ def _series(metrics: DataFrame, time_range: TimeRange, value: Column) -> DataFra
     return ordered.select(F.col("window_start").alias("time"), "service", value)
 
 
+def panel_sums(logs: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Sums per minute, service and level of the logs that are ``in_range`` or whose minute is."""
+    in_range = time_range.holds("event_time")
+    shown = logs.where(in_range | time_range.holds(floor_to("event_time", MINUTE)))
+    return window_sums(shown.withColumn("in_range", in_range), by=["service", "level", "in_range"])
+
+
 def all_panels(logs: DataFrame, time_range: TimeRange) -> DataFrame:
     """Every point of all six panels as ``(panel, label, point_time, amount)``, in one scan."""
-    flagged = logs.withColumn("in_range", time_range.holds("event_time"))
-    sums = stage(window_sums(flagged, by=["service", "level", "in_range"])).rows
+    sums = stage(panel_sums(logs, time_range)).rows
     metrics = metrics_from_sums(merge_sums(sums))
     levels = sums.where("in_range").groupBy("level").agg(F.sum("events").alias("logs"))
+    return _panel_points(levels, metrics, time_range)
+
+
+def stored_panels(logs: DataFrame, metrics: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Like ``all_panels``, from the raw-log and the metric table. Each is read once."""
+    levels = time_range.filter(logs, "event_time").groupBy("level").agg(F.count("*").alias("logs"))
+    shown = stage(time_range.filter(metrics, "window_start").select(*METRIC.names)).rows
+    return _panel_points(levels, shown, time_range)
+
 
+def _panel_points(levels: DataFrame, metrics: DataFrame, time_range: TimeRange) -> DataFrame:
     def point(panel: str, label: str, amount: str, time: str | None = None) -> Column:
         return F.struct(
             F.lit(panel).alias("panel"),

@@ -92,7 +92,7 @@ def _scan(
     return windowed(rows.where(~hot), keys, F.lit(None)).unionByName(stitched)
 
 
-def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[Column], name: str, kind: str = "int") -> DataFrame:
     """Sort a whole table in parallel and number its rows from 1."""
     placed = stage(
         rows.orderBy(*order).withColumns(
@@ -107,4 +107,4 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     sizes = dict(placed.rows.groupBy("_piece").count().collect()) if last_piece else {}
     firsts = accumulate((sizes.get(piece, 0) for piece in range(last_piece)), initial=1)
     number = F.get(F.lit(list(firsts)), F.col("_piece")) + F.col("_place")
-    return placed.rows.select(*rows.columns, number.cast("int").alias(name))
+    return placed.rows.select(*rows.columns, number.cast(kind).alias(name))

@@ -6,30 +6,25 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.functions.conditions import SLOW_REQUEST_MS, is_alert
+from loglantern.jobs.rebuilds import rebuild_alerts
 from loglantern.operators import alerts, cooldown, episodes, tuning
-from loglantern.queries.common import REPLAY_CLOCK, Workspace
-from loglantern.schemas import ALERT, BIGINT, struct
-from loglantern.sinks.tables import OutputTable
+from loglantern.queries.common import Workspace
 from loglantern.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-REPLAYED_ALERTS = OutputTable("replayed_alerts", struct(struct(log_id=BIGINT), ALERT), "event_time")
-
 
 def replay_request_alerts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     latency_threshold_ms: int = SLOW_REQUEST_MS,
-    clock: datetime | None = REPLAY_CLOCK,
+    clock: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the alert table from stored logs, as after a change of threshold or a lost write."""
-    logs = read_table(spark, data_dir, "raw_logs").withColumnRenamed("id", "log_id")
-    raised = alerts.request_alerts(logs, latency_threshold_ms, clock, keep=("log_id",))
-    work = Workspace(spark, output, "replay_request_alerts")
-    work.store.replace_history(REPLAYED_ALERTS, raised)
-    return work.read(REPLAYED_ALERTS)
+    store = Workspace(spark, output, "replay_request_alerts").store
+    logs = read_table(spark, data_dir, "raw_logs")
+    return rebuild_alerts(store, logs, latency_threshold_ms, clock)
 
 
 def critical_latency_alerts(

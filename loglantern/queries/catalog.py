@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,9 +23,13 @@ MODULES = (serving, streams, intake, dashboard, metrics, upkeep, alerting, inves
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
+    return {name: query for module in MODULES for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
     return {
         name: member
-        for module in MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

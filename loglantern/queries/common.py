@@ -1,32 +1,31 @@
 """What the ready-to-run jobs share."""
 
-from collections.abc import Collection
-from datetime import UTC, datetime
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.operators import ingest
 from loglantern.plans.staging import new_folder
+from loglantern.sinks.database import Database, DatabaseStore
 from loglantern.sinks.files import FileStore
-from loglantern.sinks.tables import OutputTable
+from loglantern.sinks.tables import USUAL_NAMES, OutputTable, TableNames
 from loglantern.sinks.versioned import VersionedTable
 from loglantern.sources.live import CapturedTopic
-from loglantern.sources.replay import paced_replay
+from loglantern.sources.replay import PacedReplay
 from loglantern.sources.tables import read_table, table_path
 from loglantern.storage import Folder
 from loglantern.streaming.control import Streams
 
-# The detection time of alerts that are raised from recorded logs, so that reruns agree.
-REPLAY_CLOCK = datetime(2025, 3, 11, 3, tzinfo=UTC)
-
 
 class Workspace:
     """A job's output folder: its tables and the restart state of its streams."""
 
-    def __init__(self, spark: SparkSession, output: str | None, job: str):
+    def __init__(
+        self, spark: SparkSession, output: str | None, job: str, names: TableNames = USUAL_NAMES
+    ):
         self.spark = spark
         self.root = str(output).rstrip("/") if output else new_folder(spark, job)
-        self.store = FileStore(spark, self.root)
+        self.store = FileStore(spark, self.root, names)
         self.streams = Streams(self.path("checkpoints"), catch_up=True)
 
     def path(self, name: str) -> str:
@@ -47,14 +46,28 @@ class Workspace:
         """A table of the store, without the columns that the store adds."""
         return table.own_columns(self.store.read(table))
 
-    def topic(self, data_dir: str, max_records_per_batch: int | None = None) -> CapturedTopic:
-        """The data folder's topic as a live source: all at once, or in capped batches."""
-        # To a saved stream, the same records under another path would all be new.
-        Folder(self.spark, self.root).pin("topic", capped=max_records_per_batch is not None)
-        if max_records_per_batch is None:
-            return CapturedTopic(table_path(data_dir, "log_topic"))
-        records = read_table(self.spark, data_dir, "log_topic")
-        return paced_replay(records, self.path("replay"), max_records_per_batch)
+    def database_store(self, database: Database | None) -> DatabaseStore:
+        """The serving tables in a database. Without one, a local session embeds its own."""
+        database = database or Database.embedded(self.spark, self.path("database"))
+        return DatabaseStore(self.spark, database, side_output=self.store)
+
+    def topic(self, data_dir: str, name: str = "log_topic") -> CapturedTopic:
+        """A topic of the data folder as a live source, which follows the folder as it grows."""
+        self._pin_topic(capped=False)
+        return CapturedTopic(table_path(data_dir, name))
+
+    def replay(self, data_dir: str) -> PacedReplay:
+        """The data folder's topic, to be handed over in capped batches."""
+        self._pin_topic(capped=True)
+        return PacedReplay(read_table(self.spark, data_dir, "log_topic"), self.path("replay"))
+
+    def deliveries(self, data_dir: str, cap: int | None) -> Iterable[CapturedTopic]:
+        """The topic, once for each time that a stream should catch up on it."""
+        return [self.topic(data_dir)] if cap is None else self.replay(data_dir).deliveries(cap)
+
+    def _pin_topic(self, capped: bool) -> None:
+        """To a saved stream, the same records under another path would all be new."""
+        Folder(self.spark, self.root).pin("topic", capped=capped)
 
 
 def pooled_logs(spark: SparkSession, data_dir: str, fields: Collection[str]) -> DataFrame:

@@ -1,68 +1,76 @@
-"""The data behind the dashboard."""
+"""The data behind the dashboard.
 
-from datetime import datetime
+A panel reads ``tables``: a data folder, or any store, such as a database that the jobs have filled.
+"""
+
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglantern.functions.times import TimeRange
+from loglantern.functions.times import ALL_TIME, TimeRange
 from loglantern.operators import dashboard
 from loglantern.operators.ingest import logs_from_documents
 from loglantern.queries.common import Workspace, pooled_logs
+from loglantern.sinks.tables import METRICS, RAW_LOGS, OutputTable, Store
 from loglantern.sources.tables import read_table
 
-# The ranges shown when the caller names none: one over the stored tables, one over the sources.
-PANEL_RANGE = TimeRange(datetime(2025, 3, 4, 6), datetime(2025, 3, 10, 18))
-REFRESH_RANGE = TimeRange(datetime(2025, 3, 1, 6), datetime(2025, 3, 11, 1, 30))
-
 
 def level_distribution(
-    spark: SparkSession, data_dir: str, time_range: TimeRange = PANEL_RANGE
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Logs per level, largest first."""
-    return dashboard.level_distribution(read_table(spark, data_dir, "raw_logs"), time_range)
+    return dashboard.level_distribution(_read(spark, tables, RAW_LOGS), time_range)
 
 
 def service_volume(
-    spark: SparkSession, data_dir: str, time_range: TimeRange = PANEL_RANGE
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Total events per service, by name."""
-    return dashboard.service_volume(read_table(spark, data_dir, "aggregated_logs"), time_range)
+    return dashboard.service_volume(_read(spark, tables, METRICS), time_range)
 
 
 def service_errors(
-    spark: SparkSession, data_dir: str, time_range: TimeRange = PANEL_RANGE
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Total server errors per service, most first."""
-    return dashboard.service_errors(read_table(spark, data_dir, "aggregated_logs"), time_range)
+    return dashboard.service_errors(_read(spark, tables, METRICS), time_range)
 
 
 def latency_series(
-    spark: SparkSession, data_dir: str, time_range: TimeRange = PANEL_RANGE
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Mean latency per service over time."""
-    return dashboard.latency_series(read_table(spark, data_dir, "aggregated_logs"), time_range)
+    return dashboard.latency_series(_read(spark, tables, METRICS), time_range)
 
 
 def volume_series(
-    spark: SparkSession, data_dir: str, time_range: TimeRange = PANEL_RANGE
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Events per service over time."""
-    return dashboard.volume_series(read_table(spark, data_dir, "aggregated_logs"), time_range)
+    return dashboard.volume_series(_read(spark, tables, METRICS), time_range)
 
 
 def latest_service_errors(
-    spark: SparkSession, data_dir: str, time_range: TimeRange = PANEL_RANGE
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
 ) -> DataFrame:
     """Each service's server errors in its newest window."""
-    metrics = read_table(spark, data_dir, "aggregated_logs")
+    metrics = _read(spark, tables, METRICS)
     return dashboard.latest_service_errors(metrics, time_range)
 
 
+def dashboard_panels(
+    spark: SparkSession, tables: str | Store, time_range: TimeRange = ALL_TIME
+) -> DataFrame:
+    """The points of all six panels, from the stored logs and metrics."""
+    logs, metrics = _read(spark, tables, RAW_LOGS), _read(spark, tables, METRICS)
+    return dashboard.stored_panels(logs, metrics, time_range)
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    time_range: TimeRange = REFRESH_RANGE,
+    time_range: TimeRange = ALL_TIME,
 ) -> DataFrame:
     """Go from both raw sources to the data of all six panels, replacing the previous refresh."""
     panels = dashboard.all_panels(pooled_logs(spark, data_dir, dashboard.PANEL_FIELDS), time_range)
@@ -79,3 +87,9 @@ def hour_of_day_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical ERROR-level logs per service and hour of day."""
     documents = read_table(spark, data_dir, "log_documents")
     return dashboard.hour_of_day_errors(logs_from_documents(documents))
+
+
+def _read(spark: SparkSession, tables: str | Store, table: OutputTable) -> DataFrame:
+    if isinstance(tables, str | PathLike):
+        return read_table(spark, tables, table.name)
+    return tables.read(table)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.functions.wire import parse_time
+from loglantern.jobs.quarantine import Allowances, Quarantine
 from loglantern.operators import delivery, ingest, intake, limits
 from loglantern.queries.common import Workspace
 from loglantern.schemas import RECORD_POSITION
@@ -37,6 +38,20 @@ def quarantine_rejected_records(
     return Workspace(spark, output, "quarantine").save(rejected, "quarantine").drop("record")
 
 
+def replay_rejected_records(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    line_prefix: bool = True,
+    epoch_millis: bool = True,
+) -> DataFrame:
+    """Recover, once each, the logs that ingest dropped for a line prefix or an epoch time."""
+    quarantine = Quarantine(spark, Workspace(spark, output, "replay_rejected_records").root)
+    quarantine.admit(intake.rejected_records(*_raw_sources(spark, data_dir)))
+    quarantine.replay(Allowances(line_prefix, epoch_millis))
+    return quarantine.outcomes().drop("level", "path", "user_id", "host", "ip", "session_id")
+
+
 def serving_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the log values that the relational tables' column limits would refuse."""
     payloads, documents = _raw_sources(spark, data_dir)

@@ -11,28 +11,20 @@ from loglantern.models.expected_latency import LatencyModel
 from loglantern.operators import latency
 from loglantern.sources.tables import read_table
 
-# Where learning ends and the held-out period begins, unless the caller says otherwise.
-LEARN_BEFORE = datetime(2025, 3, 9)
-FORECAST_DAY = date(2025, 3, 10)
 
-
-def incident_window_model(
-    spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
-) -> DataFrame:
+def incident_window_model(spark: SparkSession, data_dir: str, learn_before: datetime) -> DataFrame:
     """Learn from reported incidents, and score each later ten-minute window of a service."""
     reported = read_table(spark, data_dir, "incident_labels")
     return incidents.score_windows(read_table(spark, data_dir, "raw_logs"), reported, learn_before)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:
+def traffic_forecast(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     """Forecast each listed service's events per minute for every hour of a day."""
     catalog = read_table(spark, data_dir, "service_catalog")
     return forecast.traffic_forecast(read_table(spark, data_dir, "aggregated_logs"), catalog, day)
 
 
-def expected_latency_model(
-    spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE
-) -> DataFrame:
+def expected_latency_model(spark: SparkSession, data_dir: str, learn_before: datetime) -> DataFrame:
     """Learn the normal latency of each kind of request, and predict it for later logs."""
     timed = read_table(spark, data_dir, "raw_logs").where(F.col("latency_ms") >= 0)
     learning = F.col("event_time") < instant(learn_before)
@@ -59,8 +51,7 @@ def message_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_template_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the learned templates with their use, so that a new kind of message stands out."""
-    assigned = templates.assign_templates(read_table(spark, data_dir, "raw_logs"))
-    return templates.template_catalog(assigned)
+    return templates.template_catalog(read_table(spark, data_dir, "raw_logs"))
 
 
 def metric_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.functions.times import MINUTE
+from loglantern.jobs.rebuilds import rebuild_metrics
 from loglantern.operators import errors, latency, metrics, traffic
 from loglantern.queries.common import Workspace, pooled_logs
-from loglantern.sinks.tables import METRICS
 from loglantern.sources.tables import read_table
 
 
@@ -16,9 +16,7 @@ def rebuild_service_metrics(
 ) -> DataFrame:
     """Rebuild the metric table from the stored logs, late ones included."""
     work = Workspace(spark, output, "rebuild_service_metrics")
-    logs = read_table(spark, data_dir, "raw_logs")
-    work.store.replace_history(METRICS, metrics.service_metrics(logs, window))
-    return work.read(METRICS)
+    return rebuild_metrics(work.store, read_table(spark, data_dir, "raw_logs"), window)
 
 
 def sliding_service_metrics(

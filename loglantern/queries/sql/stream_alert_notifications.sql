@@ -1,10 +1,10 @@
 WITH RECURSIVE queue AS (
     SELECT *,
            row_number() OVER (PARTITION BY service
-                              ORDER BY event_time, topic_partition, record_offset) AS place,
-           count(*) OVER (PARTITION BY service ORDER BY epoch_us(event_time)
+                              ORDER BY moment, topic_partition, record_offset) AS place,
+           count(*) OVER (PARTITION BY service ORDER BY epoch_us(moment)
                           RANGE BETWEEN UNBOUNDED PRECEDING AND 599999999 FOLLOWING) AS last_covered
-    FROM live_logs
+    FROM (SELECT *, least(event_time, broker_time) AS moment FROM live_logs)
     WHERE status >= 500 OR latency_ms > 2000
 ), notifying AS (
     SELECT * FROM queue WHERE place = 1

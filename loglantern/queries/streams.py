@@ -1,6 +1,5 @@
 """Further live jobs. Each works through the captured topic and returns the table it wrote."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,6 @@ from loglantern.jobs.serving import Monitoring, start_live
 from loglantern.operators.cooldown import COOLDOWN
 from loglantern.queries.common import Workspace
 from loglantern.sinks.tables import METRICS
-from loglantern.sources.live import CapturedTopic
-from loglantern.sources.replay import batch_cap
 from loglantern.sources.tables import read_table
 from loglantern.streaming import alerts, sessions
 from loglantern.streaming.context import AlertContext
@@ -20,9 +17,10 @@ from loglantern.streaming.redeliveries import DistinctLogs
 from loglantern.streaming.silences import HostSilences
 from loglantern.streaming.upsert import CurrentMetrics
 
-# The fewest batches in which a topic is read when the caller sets no cap.
+# The fewest batches in which a first backlog is read when the caller sets no cap.
 BACKLOG_BATCHES = 4
-SEVERAL_BATCHES = 3
+
+TableJob = AlertContext | CurrentMetrics | DistinctLogs | HostSilences | Notifications
 
 
 def stream_rate_limited_metrics(
@@ -33,9 +31,9 @@ def stream_rate_limited_metrics(
 ) -> DataFrame:
     """Catch up on a backlog in capped batches, leaving out logs whose minute has closed."""
     work = Workspace(spark, output, "stream_rate_limited_metrics")
-    backlog = read_table(spark, data_dir, "log_topic")
-    source = work.topic(data_dir, max_records_per_batch or batch_cap(backlog, BACKLOG_BATCHES))
-    supervise(*start_live(spark, source, work.store, work.streams, Monitoring(tables=(METRICS,))))
+    replay, metrics_only = work.replay(data_dir), Monitoring(tables=(METRICS,))
+    for source in replay.deliveries(max_records_per_batch or replay.cap_for(BACKLOG_BATCHES)):
+        supervise(*start_live(spark, source, work.store, work.streams, metrics_only))
     return work.read(METRICS)
 
 
@@ -78,10 +76,8 @@ def stream_metrics_upsert(
 ) -> DataFrame:
     """Keep a metric table current batch by batch, with open minutes and late logs included."""
     work = Workspace(spark, output, "stream_metrics_upsert")
-    payloads = _in_any_order(work, data_dir, max_records_per_batch).stream(spark)
     current = CurrentMetrics(spark, work.path("current_metrics"))
-    supervise(current.start(payloads, work.streams))
-    return current.read()
+    return _catch_up(current, work, data_dir, max_records_per_batch)
 
 
 def stream_drop_redeliveries(
@@ -92,10 +88,8 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Store each live log once, although producers deliver some of them again."""
     work = Workspace(spark, output, "stream_drop_redeliveries")
-    payloads = _in_any_order(work, data_dir, max_records_per_batch).stream(spark)
     distinct = DistinctLogs(spark, work.path("distinct_logs"))
-    supervise(distinct.start(payloads, work.streams))
-    return distinct.read()
+    return _catch_up(distinct, work, data_dir, max_records_per_batch)
 
 
 def stream_alert_context(
@@ -106,10 +100,8 @@ def stream_alert_context(
 ) -> DataFrame:
     """Pair each failure with other services' logs of the same request within a minute of it."""
     work = Workspace(spark, output, "stream_alert_context")
-    payloads = work.topic(data_dir, max_records_per_batch).stream(spark)
     context = AlertContext(spark, work.path("alert_context"))
-    supervise(context.start(payloads, work.streams))
-    return context.read()
+    return _catch_up(context, work, data_dir, max_records_per_batch)
 
 
 def stream_silent_hosts(
@@ -120,10 +112,8 @@ def stream_silent_hosts(
 ) -> DataFrame:
     """Notice when a host stops logging for over ten minutes, and when it comes back."""
     work = Workspace(spark, output, "stream_silent_hosts")
-    payloads = work.topic(data_dir, max_records_per_batch).stream(spark)
     silences = HostSilences(spark, work.path("host_silences"))
-    supervise(silences.start(payloads, work.streams))
-    return silences.read()
+    return _catch_up(silences, work, data_dir, max_records_per_batch)
 
 
 def stream_alert_notifications(
@@ -135,16 +125,11 @@ def stream_alert_notifications(
 ) -> DataFrame:
     """Fill an outbox for a notifier with at most one live alert per service in any ten minutes."""
     work = Workspace(spark, output, "stream_alert_notifications")
-    payloads = work.topic(data_dir, max_records_per_batch).stream(spark)
     outbox = Notifications(spark, work.path("notifications"), wait)
-    supervise(outbox.start(payloads, work.streams))
-    return outbox.read()
+    return _catch_up(outbox, work, data_dir, max_records_per_batch)
 
 
-def _in_any_order(work: Workspace, data_dir: str, cap: int | None) -> CapturedTopic:
-    """The topic in batches of ``cap`` records, or else in several. Enough files need no copy."""
-    records = read_table(work.spark, data_dir, "log_topic")
-    files_per_batch = len(records.inputFiles()) // SEVERAL_BATCHES
-    if cap is None and files_per_batch:
-        return replace(work.topic(data_dir), max_files_per_batch=files_per_batch)
-    return work.topic(data_dir, cap or batch_cap(records, SEVERAL_BATCHES))
+def _catch_up(job: TableJob, work: Workspace, data_dir: str, cap: int | None) -> DataFrame:
+    for source in work.deliveries(data_dir, cap):
+        supervise(job.start(source.stream(work.spark), work.streams))
+    return job.read()

@@ -1,15 +1,21 @@
 """Keeping the stored tables free of doubles, complete and affordable."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.functions.times import DAY_COLUMN, with_day
 from loglantern.jobs import merges
+from loglantern.jobs.retention import expire_logs, tier_inventory
 from loglantern.operators import duplicates, retention
 from loglantern.operators.ingest import logs_from_documents, logs_from_payloads
 from loglantern.operators.metrics import service_metrics
 from loglantern.queries.common import Workspace
+from loglantern.sinks.tables import RAW_LOGS
 from loglantern.sources.tables import read_table
 
+RETENTION = timedelta(hours=72)
+
 
 def metrics_upsert_history(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -40,6 +46,21 @@ def raw_logs_remove_replays(
     return saved.select("id", "event_time", "service", "request_id", "copies")
 
 
+def raw_logs_retention(
+    spark: SparkSession,
+    data_dir: str,
+    keep_for: timedelta = RETENTION,
+    clock: datetime | None = None,
+) -> DataFrame:
+    """Archive the expired logs in a job's output folder, compact the rest, and list both tiers."""
+    work = Workspace(spark, data_dir, "raw_logs_retention")
+    archive = work.table("raw_logs_archive", DAY_COLUMN)
+    for part in (work.store.history(RAW_LOGS), work.store.settle_live(RAW_LOGS)):
+        if part.current():
+            expire_logs(part, archive, before=(clock or datetime.now(UTC)) - keep_for)
+    return tier_inventory(work.store.read(RAW_LOGS), archive)
+
+
 def live_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare topic and history, to see what a hybrid run counts twice and what one side lacks."""
     live = logs_from_payloads(read_table(spark, data_dir, "log_topic"))

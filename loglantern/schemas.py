@@ -72,6 +72,9 @@ LOG = struct(
     session_id=TEXT,
 )
 
+# A log together with the place and time of its record in the topic.
+DELIVERED_LOG = struct(TOPIC_RECORD[:-1], LOG)
+
 METRIC = struct(
     window_start=INSTANT,
     window_end=INSTANT,
@@ -91,6 +94,8 @@ ALERT = struct(
     host=TEXT,
 )
 
+RULE_ALERT = struct(rule=TEXT, service=TEXT, observed_at=INSTANT, measured=DOUBLE, team=TEXT)
+
 CATALOG_ENTRY = struct(service=TEXT, team=TEXT, critical=BOOLEAN, error_budget=DOUBLE)
 
 ALERT_RULE = struct(

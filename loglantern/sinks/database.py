@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlsplit
@@ -16,8 +16,8 @@ from loglantern import schemas
 from loglantern.operators.limits import TEXT_WIDTHS, fits_limits, holds_nul
 from loglantern.plans.staging import is_local, stage
 from loglantern.sinks.files import FileStore
-from loglantern.sinks.tables import ALERTS, METRICS, RAW_LOGS, REFUSED_LOGS, Loaded, OutputTable
-from loglantern.storage import Folder
+from loglantern.sinks.tables import RAW_LOGS, SERVING_TABLES, Loaded, OutputTable
+from loglantern.storage import Folder, Journal, unique_name
 
 HISTORY_LOAD = "history"
 WRITE_ATTEMPTS = 3
@@ -62,13 +62,13 @@ class Dialect:
             return "INT"
         return SQL_TYPES[column.dataType]
 
-    def create_table(self, table: OutputTable) -> str:
+    def create_table(self, table: OutputTable, name: str | None = None) -> str:
         """The table's definition. The database itself fills ``id`` and ``created_at``."""
         columns = ['"id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY']
         columns += [f'"{column.name}" {self.column_type(table, column)}' for column in table.schema]
         if table.dated:
             columns.append('"created_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP')
-        return f"CREATE TABLE {table.name} ({', '.join(columns)})"
+        return f"CREATE TABLE {name or table.name} ({', '.join(columns)})"
 
 
 DIALECTS = {
@@ -112,10 +112,13 @@ class Database:
 
 
 class DatabaseStore:
-    """Keeps the serving tables in a database, and the logs that it would refuse in files.
+    """Keeps the serving tables in a database, under the names that ``side_output`` gives them.
 
-    Every row carries the ``load_id`` of the backfill or stream batch that wrote it. A load first
-    removes the rows of its own earlier attempts, so replays and reruns double nothing.
+    Any other table, such as that of the logs which the database would refuse, goes to files.
+
+    Every row carries the ``load_id`` of the backfill or stream batch that wrote it. A batch first
+    removes the rows of its own earlier attempts. A backfill removes the one before it only once it
+    is whole itself. So replays and reruns double nothing, and a failure loses nothing.
     """
 
     screened_fields = tuple(schemas.LOG.names)
@@ -124,18 +127,20 @@ class DatabaseStore:
         self.spark = spark
         self.database = database
         self.side_output = side_output
-        for table in (RAW_LOGS, METRICS, ALERTS):
+        self.names = side_output.names
+        for table in SERVING_TABLES:
             self.create_if_missing(table)
 
     def create_if_missing(self, table: OutputTable) -> None:
         """Create a table, or add ``load_id`` to an existing one that lacks it."""
+        name = self.names.of(table)
         with self._transaction() as connection:
-            existing = _column_names(connection, table.name)
+            existing = _column_names(connection, name)
             if not existing:
-                _update(connection, self.database.dialect.create_table(table))
+                _update(connection, self.database.dialect.create_table(table, name))
             if "load_id" not in existing:
-                _update(connection, f'ALTER TABLE {table.name} ADD COLUMN "load_id" VARCHAR(64)')
-                _update(connection, f'CREATE INDEX {table.name}_load ON {table.name} ("load_id")')
+                _update(connection, f'ALTER TABLE {name} ADD COLUMN "load_id" VARCHAR(64)')
+                _update(connection, f'CREATE INDEX {name}_load ON {name} ("load_id")')
 
     def screen(self, logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The logs that fit the tables' column limits, and those that do not."""
@@ -145,31 +150,46 @@ class DatabaseStore:
         fits = self.database.dialect.accepts()
         return logs.where(fits), logs.where(~fits)
 
-    def replace_history(self, table: OutputTable, rows: DataFrame) -> Loaded:
-        """Make ``rows`` the table's history rows, leaving its live rows alone."""
-        if table is REFUSED_LOGS:
-            return self.side_output.replace_history(table, rows)
-        return self._load(table, rows, HISTORY_LOAD)
+    def replace_history(self, table: OutputTable, rows: DataFrame, origin: str = "") -> Loaded:
+        """Make ``rows``, which come from screened logs, the table's history rows."""
+        if table not in SERVING_TABLES:
+            return self.side_output.replace_history(table, rows, origin)
+        loaded, load_id = Loaded(table.own_columns(rows), rows.count()), unique_name(HISTORY_LOAD)
+        self._load(table, loaded, load_id)
+        others = f'FROM {self.names.of(table)} WHERE "load_id" LIKE ? AND "load_id" <> ?'
+        with self._transaction() as connection:
+            _update(connection, f"DELETE {others}", f"{HISTORY_LOAD}%", load_id)
+        self._loads(table).add({"origin": origin, "load_id": load_id, "rows": loaded.row_count})
+        return loaded
+
+    def history_origin(self, table: OutputTable) -> str | None:
+        """The ``origin`` given with the history rows, if this database still holds them all."""
+        if table not in SERVING_TABLES:
+            return self.side_output.history_origin(table)
+        last = self._loads(table).latest()
+        is_whole = last and self._count(table, last["load_id"]) == last["rows"]
+        return last["origin"] if is_whole else None
 
     def live_writer(self, table: OutputTable, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that stores each batch as one load."""
-        if table is REFUSED_LOGS:
+        if table not in SERVING_TABLES:
             return self.side_output.live_writer(table, rows, checkpoint)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # The stream's id keeps a new stream's batches apart from those of an earlier one.
             stream_id = json.loads(Folder(self.spark, checkpoint).read_note("metadata"))["id"]
-            self._load(table, batch, f"{stream_id}:{batch_id}")
+            staged = stage(table.own_columns(batch))
+            self._load(table, Loaded(staged.rows, staged.count), f"{stream_id}:{batch_id}")
 
         return rows.writeStream.foreachBatch(write_batch)
 
     def read(self, table: OutputTable) -> DataFrame:
         """The table's rows, read in parallel by ranges of ``id``."""
-        if table is REFUSED_LOGS:
+        if table not in SERVING_TABLES:
             return self.side_output.read(table)
         with self._transaction() as connection:
-            first = _number(connection, f'SELECT MIN("id") FROM {table.name}')
-            last = _number(connection, f'SELECT MAX("id") FROM {table.name}')
+            first = _number(connection, f'SELECT MIN("id") FROM {self.names.of(table)}')
+            last = _number(connection, f'SELECT MAX("id") FROM {self.names.of(table)}')
         return self.spark.read.load(
             format="jdbc",
             partitionColumn="id",
@@ -180,19 +200,31 @@ class DatabaseStore:
             **self._options(table),
         )
 
-    def _load(self, table: OutputTable, rows: DataFrame, load_id: str) -> Loaded:
-        staged = stage(table.own_columns(rows))
-        of_load = f'FROM {table.name} WHERE "load_id" = ?'
-        for _ in range(WRITE_ATTEMPTS):
-            with self._transaction() as connection:
-                _update(connection, f"DELETE {of_load}", load_id)
-            if staged.count:
-                self._append(table, staged.rows.withColumn("load_id", F.lit(load_id)))
-            # An executor lost just after its commit makes Spark insert that partition twice.
-            with self._transaction() as connection:
-                if _number(connection, f"SELECT COUNT(*) {of_load}", load_id) == staged.count:
-                    return Loaded(staged.rows, staged.count)
-        raise RuntimeError(f"{table.name} does not hold the {staged.count} rows of load {load_id}")
+    def _load(self, table: OutputTable, load: Loaded, load_id: str) -> None:
+        """Insert the rows exactly once or, as far as the database still answers, not at all."""
+        with ExitStack() as on_failure:
+            on_failure.callback(self._remove, table, load_id)
+            for _ in range(WRITE_ATTEMPTS):
+                self._remove(table, load_id)
+                if load.row_count:
+                    self._append(table, load.rows.withColumn("load_id", F.lit(load_id)))
+                # An executor lost just after its commit makes Spark insert that partition twice.
+                if self._count(table, load_id) == load.row_count:
+                    on_failure.pop_all()
+                    return
+            raise RuntimeError(f"{table.name} does not hold the {load.row_count} rows of {load_id}")
+
+    def _remove(self, table: OutputTable, load_id: str) -> None:
+        with self._transaction() as connection:
+            _update(connection, f'DELETE FROM {self.names.of(table)} WHERE "load_id" = ?', load_id)
+
+    def _count(self, table: OutputTable, load_id: str) -> int:
+        statement = f'SELECT COUNT(*) FROM {self.names.of(table)} WHERE "load_id" = ?'
+        with self._transaction() as connection:
+            return _number(connection, statement, load_id)
+
+    def _loads(self, table: OutputTable) -> Journal:
+        return Journal(self.spark, f"{self.side_output.root}/database_loads/{self.names.of(table)}")
 
     def _append(self, table: OutputTable, rows: DataFrame) -> None:
         rows.write.save(format="jdbc", mode="append", **self._options(table))
@@ -201,7 +233,7 @@ class DatabaseStore:
         return {
             "url": self.database.url,
             "driver": self.database.dialect.jdbc_class,
-            "dbtable": table.name,
+            "dbtable": self.names.of(table),
             "numPartitions": str(self.database.max_connections),
             # Without this, PostgreSQL's client holds a task's whole result in memory.
             "fetchsize": str(FETCH_ROWS),

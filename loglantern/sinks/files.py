@@ -1,14 +1,16 @@
 """The serving tables as Parquet files, partitioned by day."""
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
 from loglantern.functions.times import DAY_COLUMN, with_day
-from loglantern.schemas import INSTANT, TEXT, struct
-from loglantern.sinks.tables import Loaded, OutputTable
+from loglantern.schemas import BIGINT, INSTANT, TEXT, empty_table, struct
+from loglantern.sinks.tables import USUAL_NAMES, Loaded, OutputTable, TableNames
 from loglantern.sinks.versioned import VersionedTable
 from loglantern.storage import Folder
 
@@ -21,10 +23,12 @@ class FileStore:
     """Keeps ``<root>/<table>/live`` and ``<root>/<table>/history``.
 
     They are apart because readers of a streaming sink's folder see only that stream's files.
+    After a rebuild, ``<root>/<table>/rebuilt`` stands in for what both held at the time.
     """
 
     spark: SparkSession
     root: str
+    names: TableNames = USUAL_NAMES
 
     screened_fields = ()
 
@@ -33,18 +37,33 @@ class FileStore:
         return logs, None
 
     def history(self, table: OutputTable) -> VersionedTable:
-        """The part of a table that batch jobs write."""
-        return VersionedTable(self.spark, f"{self.root}/{table.name}/history", DAY_COLUMN)
+        """The part of a table that backfills write."""
+        return VersionedTable(self.spark, self._path(table, "history"), DAY_COLUMN)
 
-    def replace_history(self, table: OutputTable, rows: DataFrame) -> Loaded:
+    def rebuilt(self, table: OutputTable) -> VersionedTable:
+        """The part of a table that rebuilds write."""
+        return VersionedTable(self.spark, self._path(table, "rebuilt"), DAY_COLUMN)
+
+    def replace_history(self, table: OutputTable, rows: DataFrame, origin: str = "") -> Loaded:
         """Make ``rows`` the table's history rows. Readers see the old ones until that is done."""
         history = self.history(table)
-        row_count = history.replace(_as_stored(table, rows))
+        row_count = history.replace(_as_stored(table, rows), origin=origin)
         return Loaded(history.read(), row_count)
 
+    def history_origin(self, table: OutputTable) -> str | None:
+        """The ``origin`` given with the history rows."""
+        return self.history(table).mark("origin")
+
+    def rebuild(self, table: OutputTable, rows: DataFrame, settings: dict[str, Any]) -> DataFrame:
+        """Make ``rows`` stand for all that a dated table holds so far, and read them back."""
+        newest = self._live(table).agg(F.unix_micros(F.max("created_at"))).first()[0]
+        rebuilt = self.rebuilt(table)
+        rebuilt.replace(_as_stored(table, rows), live_until=newest or 0, settings=settings)
+        return table.own_columns(rebuilt.read())
+
     def live_writer(self, table: OutputTable, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """Spark's own file sink, which skips a batch that it has already committed."""
-        path = self._live_path(table)
+        path = self._path(table, "live")
         resumes = Folder(self.spark, checkpoint).has("metadata")
         if not resumes and Folder(self.spark, f"{path}/{SINK_LOG}").names():
             # A new stream numbers its batches from zero, so the sink would silently skip them.
@@ -53,23 +72,64 @@ class FileStore:
         return writer.partitionBy(DAY_COLUMN).option("path", path)
 
     def read(self, table: OutputTable) -> DataFrame:
-        """The table's live and history rows together."""
-        schema = _stored_schema(table)
-        history = self.history(table).read(schema)
-        path = self._live_path(table)
+        """The table's live and history rows together, or what a rebuild has put in their place."""
+        schema, rebuilt = _stored_schema(table), self.rebuilt(table)
+        live, history = self._live(table), self.history(table).read(schema)
+        if rebuilt.current() is None:
+            return live.unionByName(history)
+        since = live.where(F.unix_micros("created_at") > rebuilt.mark("live_until"))
+        if "window_end" in schema.names:
+            return _joined_at_resumption(rebuilt.read(schema), since, live.unionByName(history))
+        return rebuilt.read(schema).unionByName(since)
+
+    def settle_live(self, table: OutputTable) -> VersionedTable:
+        """Move the live rows so far to a part that, unlike a stream's own, can be rewritten."""
+        settled = self._settled(table)
+        streamed = self._streamed(table, settled)
+        if newest := streamed.agg(F.max("written_at")).first()[0]:
+            settled.append(streamed.drop("written_at"), live_until=newest)
+        return settled
+
+    def _settled(self, table: OutputTable) -> VersionedTable:
+        return VersionedTable(self.spark, self._path(table, "settled"), DAY_COLUMN)
+
+    def _live(self, table: OutputTable) -> DataFrame:
+        settled = self._settled(table)
+        streamed = self._streamed(table, settled).drop("written_at")
+        return streamed.unionByName(settled.read()) if settled.current() else streamed
+
+    def _streamed(self, table: OutputTable, settled: VersionedTable) -> DataFrame:
+        """The rows of the stream's files that are not settled, with the time of their file."""
+        path, schema = self._path(table, "live"), _stored_schema(table)
         if not Folder(self.spark, path).has(SINK_LOG):
-            return history
-        return self.spark.read.schema(schema).parquet(path).unionByName(history)
+            return empty_table(self.spark, struct(schema, written_at=BIGINT))
+        written_at = F.unix_micros("_metadata.file_modification_time")
+        rows = self.spark.read.schema(schema).parquet(path).withColumn("written_at", written_at)
+        until = settled.mark("live_until")
+        return rows.where(F.col("written_at") > until) if until else rows
+
+    def _path(self, table: OutputTable, part: str) -> str:
+        return f"{self.root}/{self.names.of(table)}/{part}"
 
-    def _live_path(self, table: OutputTable) -> str:
-        return f"{self.root}/{table.name}/live"
+
+def _joined_at_resumption(rebuilt: DataFrame, since: DataFrame, written: DataFrame) -> DataFrame:
+    """Rebuilt windows up to the first that the stream has closed since, and then written ones.
+
+    Windows that were open during the rebuild are in both, and must count once.
+    """
+    resumed = since.agg(F.min("window_start")).scalar()
+    reopened = rebuilt.where(F.col("window_end") > resumed).agg(F.min("window_start")).scalar()
+    later = F.coalesce(F.col("window_start") >= F.least(resumed, reopened), F.lit(False))
+    return rebuilt.where(~later).unionByName(written.where(later))
 
 
 def _as_stored(table: OutputTable, rows: DataFrame) -> DataFrame:
     """Ids are random, because that needs no coordination between tasks, batches or jobs."""
     load_time = ["current_timestamp() AS created_at"] if table.dated else []
     stored = table.own_columns(rows).selectExpr("uuid() AS id", "*", *load_time)
-    return with_day(stored, table.time_column)
+    by_day = with_day(stored, table.time_column)
+    # Derived tables are small, and would otherwise get a file per task and day.
+    return by_day.hint("rebalance", DAY_COLUMN) if table.dated and not rows.isStreaming else by_day
 
 
 def _stored_schema(table: OutputTable) -> StructType:

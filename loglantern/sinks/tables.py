@@ -1,6 +1,7 @@
 """The serving tables, and what a place that holds them must offer."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import astuple, dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,35 @@ class OutputTable:
 RAW_LOGS = OutputTable("raw_logs", schemas.LOG, "event_time", dated=False)
 METRICS = OutputTable("aggregated_logs", schemas.METRIC, "window_start")
 ALERTS = OutputTable("alerts", schemas.ALERT, "event_time")
+SERVING_TABLES = (RAW_LOGS, METRICS, ALERTS)
+
 REFUSED_LOGS = OutputTable("refused_logs", schemas.LOG, "event_time")
+AHEAD_LOGS = OutputTable("ahead_logs", schemas.DELIVERED_LOG, "broker_time")
+RULE_ALERTS = OutputTable("rule_alerts", schemas.RULE_ALERT, "observed_at")
+
+
+@dataclass(frozen=True)
+class TableNames:
+    """What a store calls the tables that other tools read."""
+
+    raw_logs: str = RAW_LOGS.name
+    aggregated_logs: str = METRICS.name
+    alerts: str = ALERTS.name
+    rule_alerts: str = RULE_ALERTS.name
+
+    def __post_init__(self) -> None:
+        # The names go into paths and SQL statements as they are.
+        names = astuple(self)
+        plain = {name.lower() for name in names if re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name)}
+        if len(plain) < len(names):
+            raise ValueError(f"table names must be distinct plain identifiers, not {names}")
+
+    def of(self, table: OutputTable) -> str:
+        """The name under which a table is stored."""
+        return vars(self).get(table.name, table.name)
+
+
+USUAL_NAMES = TableNames()
 
 
 class Loaded(NamedTuple):
@@ -47,9 +76,12 @@ class Store(Protocol):
     def screen(self, logs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The logs that the store can hold and, if it has limits, those that it cannot."""
 
-    def replace_history(self, table: OutputTable, rows: DataFrame) -> Loaded:
+    def replace_history(self, table: OutputTable, rows: DataFrame, origin: str = "") -> Loaded:
         """Make ``rows`` the table's history rows, leaving its live rows alone."""
 
+    def history_origin(self, table: OutputTable) -> str | None:
+        """The ``origin`` given with the history rows, if the table holds them whole."""
+
     def live_writer(self, table: OutputTable, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that adds each row of a stream to the table exactly once."""
 

@@ -1,55 +1,79 @@
 """A Parquet table that can be replaced or merged into without ever being half written."""
 
-import json
+import re
+from collections import Counter, deque
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglantern.plans.staging import stage
 from loglantern.schemas import empty_table
-from loglantern.storage import Folder, unique_name
+from loglantern.storage import Folder, Journal
 
 # Loads are named like partitions, so that Spark reads the folders of several as one table.
 LOAD = "table_load="
 
+# So many folders of one partition and tier are compacted into one of the next tier.
+FAN_IN = 8
+
+# A reader may go on using a version until so many newer ones exist.
+KEPT_VERSIONS = 3
+
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up the table after one write, and the stream batch behind it."""
+    """The folders that make up the table after one write, and the stream batch behind it.
+
+    ``marks`` are what its writers noted together with their rows.
+    """
 
     number: int
     schema: dict
     folders: list[str]
     batch_id: int | None
+    marks: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
     """Spark writes each load to a new folder, and a small note then names the current folders.
 
     Readers see a load only once its note exists, so a job that fails midway changes nothing and
-    can simply be run again. Nothing is overwritten or deleted. A table has one writer at a time.
+    can simply be run again. A table has one writer at a time.
+
+    Appends are compacted in tiers, so n of them leave O(log n) folders per partition. A writer
+    removes the superseded folders that it wrote itself, and never those of another run.
 
     ``partition_by`` names a column that is never null and holds dates, integers or plain words.
-    A table that has grown many small loads is compacted by ``replace(read())``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._notes = Folder(spark, f"{self.path}/_versions")
-        self._known: Version | None = None
+        self.kept_versions = kept_versions
+        self._home = Folder(spark, self.path)
+        self._versions = Journal(spark, f"{self.path}/_versions")
+        self._superseded: deque[set[str]] = deque()
 
     def current(self) -> Version | None:
         """The newest version; None before the first write."""
-        number = self._known.number if self._known else 0
-        if self._notes.has(_note_name(number + 1)) or not self._notes.has(_note_name(number)):
-            notes = self._note_names()
-            self._known = Version(**json.loads(self._notes.read_note(notes[-1]))) if notes else None
-        return self._known
+        latest = self._versions.latest()
+        return latest and Version(**latest)
+
+    def mark(self, name: str) -> Any:
+        """What a writer last noted under this name; None if nothing."""
+        version = self.current()
+        return version and version.marks.get(name)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as when it is replayed after a stop."""
@@ -59,6 +83,10 @@ class VersionedTable:
             raise RuntimeError(f"{self.path} was written by a stream whose checkpoint is gone")
         return batch_id == last
 
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have rows, as text."""
+        return set(map(_partition, self._folders()))
+
     def read(self, schema: StructType | None = None, only: Collection | None = None) -> DataFrame:
         """The current rows, or those of the partitions ``only``.
 
@@ -71,19 +99,36 @@ class VersionedTable:
         folders = version.folders if version else []
         return self._scan(folders if only is None else _of_partitions(folders, only), schema)
 
-    def read_since(self, earlier: Version) -> DataFrame:
-        """The current rows that were written after an earlier version."""
-        known = set(earlier.folders)
-        added = [folder for folder in self._folders() if folder not in known]
-        return self._scan(added, StructType.fromJson(earlier.schema))
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Make ``rows`` the whole table. Returns how many there are."""
-        return self._write(rows, [], batch_id)
+    def replace(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        only: Collection | None = None,
+        **marks: Any,
+    ) -> int:
+        """Make ``rows`` the whole table, or its partitions ``only``. Returns how many there are."""
+        folders = self._folders()
+        replaced = folders if only is None else _of_partitions(folders, only)
+        return self._write(rows, replaced, batch_id, marks)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch_id: int | None = None, **marks: Any) -> int:
         """Add ``rows`` to the table. Returns how many there are."""
-        return self._write(rows, self._folders(), batch_id)
+        row_count = self._write(rows, [], batch_id, marks)
+        while crowded := _crowded(self._folders()):
+            self._rewrite(crowded, F.lit(True))
+        return row_count
+
+    def compact(self, keep: Column | None = None, also: Collection = ()) -> None:
+        """Merge the small files of each partition that has changed since its last compaction.
+
+        Those partitions, and the partitions ``also``, lose the rows for which ``keep`` is not true.
+        """
+        folders = self._folders()
+        counts = Counter(map(_partition, folders))
+        loose = {partition for partition, count in counts.items() if count > 1}
+        loose.update(_partition(name) for name in folders if _tier(name) == 0)
+        if chosen := _of_partitions(folders, {*loose, *also}):
+            self._rewrite(chosen, F.lit(True) if keep is None else keep)
 
     def merge(
         self,
@@ -98,19 +143,24 @@ class VersionedTable:
         staged = stage(changes, touched=F.collect_set(F.col(self.partition_by).cast("string")))
         touched = staged.measures["touched"]
         stored = self.read(only=touched) if self.current() else staged.rows.limit(0)
-        replaced = set(_of_partitions(self._folders(), touched))
-        kept = [folder for folder in self._folders() if folder not in replaced]
-        return self._write(combine(stored, staged.rows), kept, batch_id)
+        return self.replace(combine(stored, staged.rows), batch_id, only=touched)
+
+    def free_space(self, kept_versions: int = 0) -> None:
+        """Remove this writer's own folders that only older versions than the last few used."""
+        while len(self._superseded) > kept_versions:
+            for folder in self._superseded.popleft():
+                self._home.discard(folder)
 
     def unused_paths(self) -> list[str]:
-        """Superseded loads and notes, for a retention job to remove while no one writes."""
-        used = {folder.partition("/")[0] for folder in self._folders()}
-        loads = (name for name in Folder(self.spark, self.path).names() if name.startswith(LOAD))
-        old_notes = [f"{self._notes.path}/{name}" for name in self._note_names()[:-1]]
-        return [f"{self.path}/{name}" for name in loads if name not in used] + old_notes
+        """What earlier runs left behind, for a retention job to remove while no one writes."""
+        used = _loads(self._folders())
+        unused = [name for name in self._home.names() if name.startswith(LOAD) and name not in used]
+        return [f"{self.path}/{name}" for name in unused] + self._versions.outdated_paths()
 
-    def _note_names(self) -> list[str]:
-        return [name for name in self._notes.names() if name.endswith(".json")]
+    def _rewrite(self, folders: list[str], keep: Column) -> None:
+        rows = self._scan(folders, StructType.fromJson(self.current().schema)).where(keep)
+        even = rows.hint("rebalance", *filter(None, [self.partition_by]))
+        self._write(even, folders, None, {}, tier=max(map(_tier, folders)) + 1)
 
     def _folders(self) -> list[str]:
         version = self.current()
@@ -122,10 +172,11 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> int:
-        before = self.current()
-        number = before.number + 1 if before else 1
-        load = unique_name(f"{LOAD}v{number}")
+    def _write(
+        self, rows: DataFrame, replaced: list[str], batch_id: int | None, marks: dict, tier: int = 0
+    ) -> int:
+        before = self.current() or Version(0, {}, [], None)
+        load = self._home.reserve(f"{LOAD}v{before.number + 1}t{tier}")
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{load}", partitionBy=self.partition_by)
@@ -134,18 +185,39 @@ class VersionedTable:
         if self.partition_by:
             names = Folder(self.spark, f"{self.path}/{load}").names()
             added = [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-        if batch_id is None and before:
-            batch_id = before.batch_id
-        version = Version(number, rows.schema.jsonValue(), kept + added, batch_id)
-        self._notes.write_note(_note_name(number), json.dumps(asdict(version)))
-        self._known = version
+        version = Version(
+            before.number + 1,
+            rows.schema.jsonValue(),
+            sorted(set(before.folders).difference(replaced)) + added,
+            before.batch_id if batch_id is None else batch_id,
+            before.marks | marks,
+        )
+        self._versions.add(asdict(version))
+        self._superseded.append({*replaced, *_loads([load, *replaced]) - _loads(version.folders)})
+        self.free_space(self.kept_versions)
         return row_count
 
 
-def _note_name(number: int) -> str:
-    return f"{number:012d}.json"
+def _loads(folders: list[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _tier(folder: str) -> int:
+    return int(re.match(rf"{LOAD}v\d+(?:t(\d+))?", folder)[1] or 0)
+
+
+def _crowded(folders: list[str]) -> list[str]:
+    """The folders of the lowest tier in which some partitions have ``FAN_IN`` or more."""
+    places = [(_tier(folder), _partition(folder)) for folder in folders]
+    full = {place for place, count in Counter(places).items() if count >= FAN_IN}
+    lowest = min(full, default=(None,))[0]
+    return [name for name, place in zip(folders, places) if place in full and place[0] == lowest]
 
 
 def _of_partitions(folders: list[str], partitions: Collection) -> list[str]:
     wanted = {str(partition) for partition in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in folders if _partition(folder) in wanted]

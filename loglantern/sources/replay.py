@@ -1,56 +1,93 @@
-"""Replaying a captured topic in arrival order and in batches of bounded size."""
+"""Replaying a captured topic in arrival order and in batches of bounded size.
 
-import json
-import re
-import time
-import zlib
+Spark's file source can cap only the files of a batch. So the records are copied into an inbox one
+slice at a time, and the caller lets its streams catch up after each.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import pairwise
+from urllib.parse import unquote
 
-from loglantern.schemas import RECORD_POSITION
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loglantern.plans.ordering import numbered
+from loglantern.schemas import RECORD_POSITION, TOPIC_RECORD
 from loglantern.sources.live import CapturedTopic
-from loglantern.storage import Folder, unique_name
+from loglantern.storage import Folder, Journal
 
 MAX_BATCH_RECORDS = 200_000_000
-MIN_FILE_RECORDS = 5_000
-READY_NOTE = "replay.json"
-
-
-def batch_cap(records: DataFrame, batches: int) -> int:
-    """The largest cap, up to ``MAX_BATCH_RECORDS``, that gives at least so many batches."""
-    return min(max((records.count() - 1) // (batches - 1), 1), MAX_BATCH_RECORDS)
-
-
-def paced_replay(records: DataFrame, path: str, max_records_per_batch: int) -> CapturedTopic:
-    """A source that hands over ``records`` by broker time, at most so many in a batch.
-
-    Spark's file source can only cap files, which it takes oldest first. The records are therefore
-    sorted in parallel into files of bounded size, and the files are dated in that order. This
-    happens once per ``path``, so that a restarted stream finds the files it has already seen.
-    Other captured files, or another cap, need another ``path``.
-    """
-    spark = records.sparkSession
-    home = Folder(spark, path)
-    capture = zlib.crc32("\n".join(sorted(records.inputFiles())).encode())
-    home.pin("replay", captured_files=f"{capture:08x}", cap=max_records_per_batch)
-    if not home.has(READY_NOTE):
-        cores = spark.sparkContext.defaultParallelism
-        files_per_batch = min(max(max_records_per_batch // MIN_FILE_RECORDS, 1), cores)
-        name = unique_name("records")
-        (
-            records.orderBy("broker_time", *RECORD_POSITION)
-            .write.option("maxRecordsPerFile", max_records_per_batch // files_per_batch)
-            .parquet(f"{home.path}/{name}")
-        )
-        _date_in_order(Folder(spark, f"{home.path}/{name}"))
-        home.write_note(READY_NOTE, json.dumps({"folder": name, "files": files_per_batch}))
-    ready = json.loads(home.read_note(READY_NOTE))
-    return CapturedTopic(f"{home.path}/{ready['folder']}", max_files_per_batch=ready["files"])
-
-
-def _date_in_order(folder: Folder) -> None:
-    """Spark names each file after its sorted partition and its place within that."""
-    matches = (re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", name) for name in folder.names())
-    files = sorted((int(match[1]), int(match[2]), match[0]) for match in matches if match)
-    for second, (_, _, name) in enumerate(files, start=int(time.time()) - len(files)):
-        folder.set_modified(name, second * 1000)
+SLICE = "slice-"
+
+
+class PacedReplay:
+    """The inbox at ``path``, and a note of which captured files have been cut into slices."""
+
+    def __init__(self, records: DataFrame, path: str):
+        self._spark, self._records = records.sparkSession, records
+        self._inbox = Folder(self._spark, f"{path}/inbox")
+        self._plans = Journal(self._spark, f"{path}/plans")
+
+    def cap_for(self, batches: int) -> int:
+        """The cap of the last run; for a first run, the largest that gives so many batches."""
+        if plan := self._plans.latest():
+            return plan["cap"]
+        return min(max((self._records.count() - 1) // (batches - 1), 1), MAX_BATCH_RECORDS)
+
+    def deliveries(self, cap: int) -> Iterator[CapturedTopic]:
+        """The inbox as a source, again after each slice of at most ``cap`` records is added.
+
+        A stopped run is finished first. Files captured since then follow, as further slices.
+        """
+        source = CapturedTopic(f"{self._inbox.path}/{SLICE}*")
+        plan = self._plans.latest() or {"seen": [], "first_slice": 0, "cuts": []}
+        if self._inbox.has(f"{SLICE}0"):
+            yield source
+        yield from (source for _ in self._release(plan))
+        if files := sorted(set(self._records.inputFiles()).difference(plan["seen"])):
+            plan = {
+                "seen": plan["seen"] + files,
+                "files": files,
+                "cap": cap,
+                "first_slice": plan["first_slice"] + len(plan["cuts"][1:]),
+                "cuts": [None, *self._cuts(files, cap), None],
+            }
+            self._plans.add(plan)
+            yield from (source for _ in self._release(plan))
+
+    def _read(self, files: list[str]) -> DataFrame:
+        return self._spark.read.schema(TOPIC_RECORD).parquet(*map(unquote, files))
+
+    def _cuts(self, files: list[str], cap: int) -> list[tuple]:
+        """Where each slice but the first starts. Only times and positions are sorted for that."""
+        places = self._read(files).select(_arrival().alias("place"))
+        ranked = numbered(places, [F.col("place")], "number", "bigint")
+        starts = ranked.where((F.col("number") > 1) & ((F.col("number") - 1) % cap == 0))
+        return sorted({tuple(row.place) for row in starts.collect()})
+
+    def _release(self, plan: dict) -> Iterator[None]:
+        for number, (start, end) in enumerate(pairwise(plan["cuts"]), plan["first_slice"]):
+            if self._inbox.has(f"{SLICE}{number}"):
+                continue
+            rows, time = self._read(plan["files"]), F.col("broker_time")
+            # The plain comparisons of time let the scan skip what lies outside the slice.
+            if start:
+                rows = rows.where((time >= _time_of(start)) & (_arrival() >= _place(start)))
+            if end:
+                rows = rows.where((time <= _time_of(end)) & (_arrival() < _place(end)))
+            draft = self._inbox.reserve("_draft")
+            rows.write.parquet(f"{self._inbox.path}/{draft}")
+            self._inbox.publish(draft, f"{SLICE}{number}")
+            yield
+
+
+def _arrival() -> Column:
+    return F.array(F.unix_micros("broker_time"), *RECORD_POSITION)
+
+
+def _place(cut: tuple) -> Column:
+    return F.array(*(F.lit(part).cast("bigint") for part in cut))
+
+
+def _time_of(cut: tuple) -> Column:
+    return F.timestamp_micros(F.lit(cut[0]))

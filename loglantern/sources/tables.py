@@ -11,6 +11,7 @@ ROW_ID = schemas.struct(id=schemas.BIGINT)
 
 SCHEMAS = {
     "log_topic": schemas.TOPIC_RECORD,
+    "misdated_topic": schemas.TOPIC_RECORD,
     "log_documents": schemas.struct(schemas.DOCUMENT, _id=schemas.TEXT, _class=schemas.TEXT),
     "raw_logs": schemas.struct(ROW_ID, schemas.LOG),
     "aggregated_logs": schemas.struct(ROW_ID, schemas.METRIC, created_at=schemas.INSTANT),

@@ -1,5 +1,6 @@
 """Metadata access to a folder on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._files, self._root = _file_system(spark, self.path)
+        self._own: set[str] = set()
 
     def _entry(self, name: str):
         return self._root.suffix(f"/{name}")
@@ -51,14 +53,14 @@ class Folder:
 
     def write_note(self, name: str, content: str | bytes) -> None:
         """Add a small file, which readers see either whole or not at all."""
-        draft = self._entry(unique_name("_draft"))
-        stream = self._files.create(draft, False)
+        draft = unique_name("_draft")
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.publish(draft, name)
+        self._own.add(name)
 
     def pin(self, name: str, **settings: object) -> None:
         """Note the settings under which the folder is first used, and refuse any others later."""
@@ -69,9 +71,55 @@ class Folder:
         elif (saved := self.read_note(note)) != wanted:
             raise ValueError(f"{name} was started with {saved} and cannot resume with {wanted}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, and fail where the file system ignores that."""
-        entry = self._entry(name)
-        self._files.setTimes(entry, epoch_millis, -1)
-        if self._files.getFileStatus(entry).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name, so that readers see all of it at once."""
+        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def reserve(self, purpose: str) -> str:
+        """A new name for something that this run is about to make, and may ``discard`` later."""
+        name = unique_name(purpose)
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry, or a part of one, if it was made through this object. Others stay."""
+        if name.partition("/")[0] in self._own:
+            self._files.delete(self._entry(name), True)
+            self._own.discard(name)
+
+
+class Journal:
+    """A state that changes by adding a numbered JSON note, so it is never half written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._last: tuple[str, dict] | None = None
+
+    def latest(self) -> dict | None:
+        """The newest state; None before the first."""
+        names = self._names()
+        if names and (self._last is None or self._last[0] != names[-1]):
+            self._last = names[-1], json.loads(self._folder.read_note(names[-1]))
+        return self._last[1] if names else None
+
+    def add(self, state: dict) -> None:
+        """Follow the state last seen. Fails if another job has added one since."""
+        if self._last is None:
+            self.latest()
+        number = int(self._last[0].removesuffix(".json")) + 1 if self._last else 1
+        self._folder.write_note(_note_name(number), json.dumps(state))
+        self._last = _note_name(number), state
+        # The note just before may be in the hands of a reader.
+        self._folder.discard(_note_name(number - 2))
+
+    def outdated_paths(self) -> list[str]:
+        """The notes of all earlier states."""
+        return [f"{self._folder.path}/{name}" for name in self._names()[:-1]]
+
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".json")]
+
+
+def _note_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -20,7 +20,9 @@ CONTEXT_REACH = timedelta(seconds=60)
 # Remembered logs are partitioned into periods of this many reaches.
 REACHES_PER_PERIOD = 60
 
-CONTEXT_POSITION = ("context_partition", "context_offset")
+# What a hot request's logs are dealt out by. Not every source gives its records a position.
+SPREAD = ("event_time", "ticket")
+CONTEXT_SPREAD = ("context_time", "context_ticket")
 
 PAIR = struct(
     topic_partition=BIGINT,
@@ -61,13 +63,14 @@ class AlertContext:
             return period_number(shifted("event_time", moved_by), self.reach * REACHES_PER_PERIOD)
 
         in_reach = F.concat(F.collect_set(period(-self.reach)), F.collect_set(period(self.reach)))
-        batch = stage(logs.withColumn("period", period(timedelta(0))), periods=in_reach)
+        placed = {"period": period(timedelta(0)), "ticket": F.monotonically_increasing_id()}
+        batch = stage(logs.withColumns(placed), periods=in_reach)
         if not self.pairs.has_batch(batch_id):
             nearby = batch.rows.withColumn("is_new", F.lit(True))
             if self.seen.current():
-                earlier = self.seen.read(only=batch.measures["periods"])
+                earlier = self.seen.read(batch.rows.schema, only=batch.measures["periods"])
                 requests = batch.rows.select("request_id", F.lit(False).alias("is_new")).distinct()
-                related = lookup(earlier, requests, ["request_id"], spread_by=RECORD_POSITION)
+                related = lookup(earlier, requests, ["request_id"], spread_by=SPREAD)
                 nearby = nearby.unionByName(stage(related).rows)
             self.pairs.append(new_pairs(nearby, self.reach), batch_id)
         self.seen.append(batch.rows, batch_id)
@@ -91,6 +94,7 @@ def new_pairs(logs: DataFrame, reach: timedelta) -> DataFrame:
         F.col("record_offset").alias("context_offset"),
         *(F.col(name).alias(f"context_{name}") for name in ("service", "status", "slot", "is_new")),
         F.col("event_time").alias("context_time"),
+        F.col("ticket").alias("context_ticket"),
     )
     cell = ["request_id", "service", "slot", "is_new"]
     other_cell = ["request_id", "context_service", "context_slot", "context_is_new"]
@@ -103,7 +107,7 @@ def new_pairs(logs: DataFrame, reach: timedelta) -> DataFrame:
         .where(F.col("service") != F.col("context_service"))
         .where(F.col("is_new") | F.col("context_is_new"))
     )
-    seeking = stage(lookup(failures, meetings, cell, spread_by=RECORD_POSITION))
+    seeking = stage(lookup(failures, meetings, cell, spread_by=SPREAD))
     close = F.abs(micros_between("event_time", "context_time")) <= micros(reach)
-    paired = many_to_many(others, seeking, other_cell, CONTEXT_POSITION, RECORD_POSITION)
+    paired = many_to_many(others, seeking, other_cell, CONTEXT_SPREAD, SPREAD)
     return paired.where(close).select(*PAIR.names)

@@ -1,5 +1,6 @@
 """An outbox of the live alerts that should reach a person, for a chat or mail sender to read."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from loglantern.functions.times import shifted
 from loglantern.operators.cooldown import COOLDOWN, notifying_alerts
 from loglantern.operators.ingest import logs_from_payloads
 from loglantern.plans.skew import lookup
-from loglantern.plans.staging import stage
+from loglantern.plans.staging import Staged, stage
 from loglantern.schemas import BIGINT, INSTANT, INT, RECORD_POSITION, TEXT, struct
 from loglantern.sinks.versioned import VersionedTable
 from loglantern.streaming.control import Streams
 
+log = logging.getLogger(__name__)
+
 NOTIFICATION = struct(
     topic_partition=BIGINT,
     record_offset=BIGINT,
@@ -27,13 +30,18 @@ NOTIFICATION = struct(
     request_id=TEXT,
     host=TEXT,
 )
-LAST_NOTIFIED = struct(service=TEXT, notified_at=INSTANT)
+COUNTS = ("notified", "suppressed", "late")
+TALLY = struct(service=TEXT, notified_at=INSTANT, **dict.fromkeys(COUNTS, BIGINT))
 
 
 class Notifications:
     """Appends an alert only if it is at least ``wait`` after its service's last notification.
 
-    A notification cannot be taken back, so a late alert from before that point stays silent.
+    The wait runs on an alert's event time, but never on a later time than its arrival, so a clock
+    that runs ahead cannot mute a service.
+
+    A notification cannot be taken back. So an alert from before the last one stays silent and is
+    counted as ``late``, even if it would have been chosen had it come in an earlier batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, wait: timedelta = COOLDOWN):
@@ -43,32 +51,50 @@ class Notifications:
 
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the outbox from the live topic."""
-        alerts = logs_from_payloads(payloads, RECORD_POSITION, NOTIFICATION.names).where(is_alert())
+        logs = logs_from_payloads(payloads, [*RECORD_POSITION, "broker_time"], NOTIFICATION.names)
+        alerts = logs.where(is_alert()).withColumn("time", F.least("event_time", "broker_time"))
         return streams.for_each_batch(alerts, "notifications", self.add_batch)
 
     def add_batch(self, alerts: DataFrame, batch_id: int) -> None:
-        """Add the batch's notifications to the outbox, and then note each service's last one."""
+        """Add the batch's notifications to the outbox, and then update each service's tally."""
         if self.latest.has_batch(batch_id):
             return
-        latest = self.latest.read(LAST_NOTIFIED)
-        chosen = stage(self._choose(alerts, latest)).rows
+        tally = self.tally()
+        judged = stage(
+            self._judge(alerts, stage(tally.select("service", "notified_at"))),
+            **{name: F.count_if(F.col("outcome") == name) for name in COUNTS},
+        )
+        notifies = F.col("outcome") == "notified"
         if not self.outbox.has_batch(batch_id):
-            self.outbox.append(chosen, batch_id)
-        notified = latest.union(chosen.select("service", "event_time"))
-        newest = F.max("notified_at").alias("notified_at")
-        self.latest.replace(notified.groupBy("service").agg(newest), batch_id)
+            self.outbox.append(judged.rows.where(notifies).select(*NOTIFICATION.names), batch_id)
+        ones = ((F.col("outcome") == name).cast("bigint") for name in COUNTS)
+        updated = (
+            tally.union(judged.rows.select("service", F.when(notifies, F.col("time")), *ones))
+            .groupBy("service")
+            .agg(F.max("notified_at"), *map(F.sum, COUNTS))
+        )
+        self.latest.replace(updated.toDF(*TALLY.names), batch_id)
+        log.info("alerts of batch %d: %s", batch_id, judged.measures)
 
-    def _choose(self, alerts: DataFrame, latest: DataFrame) -> DataFrame:
-        waited = F.col("event_time") >= shifted("notified_at", self.wait)
+    def _judge(self, alerts: DataFrame, latest: Staged) -> DataFrame:
+        """Add each alert's ``outcome``, which is one of ``COUNTS``."""
         # Ties go to the earlier record. The number tells apart records that have no position.
         identity = F.struct(*RECORD_POSITION, F.monotonically_increasing_id())
-        due = stage(
-            lookup(alerts, stage(latest), ["service"], spread_by=NOTIFICATION.names, how="left")
-            .where(F.col("notified_at").isNull() | waited)
-            .withColumn("id", identity)
-        ).rows
-        chosen = notifying_alerts(due, self.wait).select(F.col("log_id").alias("id"))
-        return due.join(chosen, "id").select(*NOTIFICATION.names)
+        timed = lookup(alerts, latest, ["service"], spread_by=NOTIFICATION.names, how="left")
+        known = stage(timed.withColumn("id", identity)).rows
+        waiting = F.coalesce(F.col("time") < shifted("notified_at", self.wait), F.lit(False))
+        due = known.where(~waiting).withColumn("event_time", F.col("time"))
+        chosen = notifying_alerts(due, self.wait).selectExpr("log_id AS id", "true AS chosen")
+        outcome = (
+            F.when(F.col("chosen"), "notified")
+            .when(F.col("time") < F.col("notified_at"), "late")
+            .otherwise("suppressed")
+        )
+        return known.join(chosen, "id", "left").withColumn("outcome", outcome)
+
+    def tally(self) -> DataFrame:
+        """Per service, its last notification and how many alerts notified or were held back."""
+        return self.latest.read(TALLY)
 
     def read(self) -> DataFrame:
         """Every notification so far."""

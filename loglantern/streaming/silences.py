@@ -7,61 +7,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.conditions import is_filled
-from loglantern.functions.times import micros, micros_between, period_number
+from loglantern.functions.times import DAY, micros, micros_between, period_number
 from loglantern.operators.ingest import logs_from_payloads
+from loglantern.plans.staging import stage
 from loglantern.schemas import INSTANT, TEXT, struct
 from loglantern.sinks.versioned import VersionedTable
 from loglantern.streaming.control import Streams
 
 MAX_QUIET = timedelta(minutes=10)
 
-SPAN = struct(host=TEXT, first_seen=INSTANT, last_seen=INSTANT, resumed_at=INSTANT)
 SILENCE = struct(host=TEXT, silent_from=INSTANT, resumed_at=INSTANT)
 
+# The partition of the pauses that have not ended: a day number beyond any date.
+STILL_OPEN = 10**9
+
 
 class HostSilences:
     """Keeps a table of the pauses of more than ``max_quiet`` in each host's logs.
 
-    What is remembered is not logs but spans of unbroken activity, one more per host than it has
-    silences. A late log widens or joins spans, and so shortens, splits or withdraws a silence.
+    The pauses are all that is remembered, with the endless ones before a host's first log and
+    after its last. A log can shorten, split or withdraw only the pause that it falls into. The
+    table is partitioned by the day on which a pause ends, so a batch reads no day before its own
+    logs and rewrites only the days that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_quiet: timedelta = MAX_QUIET):
-        self.spans = VersionedTable(spark, f"{path}/activity")
-        self.silences = VersionedTable(spark, f"{path}/silences")
+        self.pauses = VersionedTable(spark, f"{path}/pauses", "end_day")
         self.max_quiet = max_quiet
 
     def start(self, payloads: DataFrame, streams: Streams) -> StreamingQuery:
         """Start feeding the table from the live topic."""
         logs = logs_from_payloads(payloads, fields=["host"]).where(is_filled("host"))
-        return streams.for_each_batch(logs, "host_silences", self.add_batch, gap=self.max_quiet)
+        return streams.for_each_batch(logs, "host_pauses", self.add_batch, gap=self.max_quiet)
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:
-        """Bring both tables up to date. Seeing the same logs again changes nothing."""
+        """Bring the table up to date. Seeing the same logs again changes nothing."""
         # No pause within a slot can be long enough, so each slot shrinks to one span at once.
-        slots = logs.groupBy("host", period_number("event_time", self.max_quiet).alias("slot")).agg(
-            F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+        slots = stage(
+            logs.groupBy("host", period_number("event_time", self.max_quiet).alias("slot"))
+            .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
+            .drop("slot"),
+            first_day=F.min(period_number("first_seen", DAY)),
+        )
+        if not slots.count:
+            return
+        days = [day for day in self.pauses.partitions() if int(day) >= slots.measures["first_day"]]
+        stored = self.pauses.read(SILENCE, only=days)
+        end_day = F.coalesce(period_number("resumed_at", DAY), F.lit(STILL_OPEN))
+        compared = stage(
+            stored.withColumn("holds", F.lit(False))
+            .union(self._interrupted(stored, slots.rows).withColumn("holds", F.lit(True)))
+            .groupBy(*SILENCE.names, end_day.alias("end_day"))
+            .agg(F.bool_or("holds").alias("holds"), (F.count("*") == 1).alias("changed")),
+            changed_days=F.collect_set(F.when(F.col("changed"), F.col("end_day"))),
         )
-        known = self.spans.read(SPAN).unionByName(slots, allowMissingColumns=True)
-        self.spans.replace(self._joined(known), batch_id)
+        if changed := compared.measures["changed_days"]:
+            current = compared.rows.where(F.col("holds") & F.col("end_day").isin(changed))
+            self.pauses.replace(current.select(*SILENCE.names, "end_day"), batch_id, only=changed)
 
-        spans = self.spans.read(SPAN)
-        newest = spans.agg(F.max("last_seen")).scalar()
-        silent = spans.where(self._too_long("last_seen", F.coalesce("resumed_at", newest)))
-        silences = silent.select("host", "last_seen", "resumed_at").toDF(*SILENCE.names)
-        self.silences.replace(silences, batch_id)
+    def _interrupted(self, pauses: DataFrame, spans: DataFrame) -> DataFrame:
+        """What is left of each host's latest pauses after further spans of activity.
 
-    def _joined(self, spans: DataFrame) -> DataFrame:
-        """Merge the spans that overlap or nearly touch, and note when the next one starts."""
+        A null start stands for the beginning of time.
+        """
+        latest_last = Window.partitionBy("host").orderBy("silent_from")
+        between = pauses.select("host", F.lag("resumed_at").over(latest_last), "silent_from")
+        beginnings = spans.select("host", F.lit(None), F.lit(None))
         in_order = Window.partitionBy("host").orderBy("first_seen")
-        reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            spans.withColumn("after_silence", self._too_long(reached, "first_seen"))
-            .withColumn("span", F.count_if("after_silence").over(in_order))
-            .groupBy("host", "span")
-            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-            .withColumn("resumed_at", F.lead("first_seen").over(in_order))
-            .select(*SPAN.names)
+            spans.union(between)
+            .union(beginnings)
+            .groupBy("host", "first_seen")
+            .agg(F.max("last_seen").alias("last_seen"))
+            .select("host", F.max("last_seen").over(in_order), F.lead("first_seen").over(in_order))
+            .toDF(*SILENCE.names)
+            .where(F.coalesce(self._too_long("silent_from", "resumed_at"), F.lit(True)))
         )
 
     def _too_long(self, start: Column | str, end: Column | str) -> Column:
@@ -69,4 +89,6 @@ class HostSilences:
 
     def read(self) -> DataFrame:
         """The silences so far. ``resumed_at`` is null while a host is still silent."""
-        return self.silences.read(SILENCE)
+        newest = self.pauses.read(SILENCE, only=[STILL_OPEN]).agg(F.max("silent_from")).scalar()
+        lasting = self._too_long("silent_from", F.coalesce("resumed_at", newest))
+        return self.pauses.read(SILENCE).where(lasting)

@@ -95,7 +95,7 @@ WIDE_VALUES = [
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
-    """All seven tables. The three log tables overlap, and each holds a large group of copies."""
+    """All eight tables. The log tables overlap, and each holds a large group of copies."""
     draw = random.Random(seed)
     logs = [_log(draw) for _ in range(500)]
     copied = logs[0] | {"status": 500, "service": "web", "request_id": "r0", "host": "h1"}
@@ -105,9 +105,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
     stored = some_logs()
     ids = draw.sample(range(-1000, 5000), len(stored))
+    topic = _topic(draw, some_logs())
     return {
         "raw_logs": [log | {"id": number} for log, number in zip(stored, ids, strict=True)],
-        "log_topic": _topic(draw, some_logs()),
+        "log_topic": topic,
+        "misdated_topic": topic,
         "log_documents": _documents(draw, some_logs()),
         "aggregated_logs": [_metric(draw, number) for number in ids],
         "service_catalog": _catalog(draw),

@@ -79,9 +79,9 @@ class Topic:
         self.source = CapturedTopic(str(folder), max_files_per_batch=1)
         self.offset = 0
 
-    def deliver(self, *payloads: str | None) -> None:
+    def deliver(self, *payloads: str | None, arrival: datetime = START) -> None:
         records = [
-            {"topic_partition": 0, "record_offset": offset, "broker_time": START, "value": value}
+            {"topic_partition": 0, "record_offset": offset, "broker_time": arrival, "value": value}
             for offset, value in enumerate(payloads, start=self.offset)
         ]
         self.offset += len(records)

@@ -4,9 +4,11 @@ import pytest
 
 from loglantern.cli import main
 from loglantern.queries.catalog import all_queries
+from loglantern.schemas import RULE_ALERT
 from loglantern.sinks.tables import RAW_LOGS
-from tests.building import at, payload, write_lines
-from tests.comparing import rows
+from loglantern.sources.live import KafkaTopic
+from tests.building import at, payload, write_lines, write_tables
+from tests.comparing import assert_same_rows, rows
 
 
 def test_generated_traffic_and_history_reach_a_panel(spark, store, tmp_path, capsys):
@@ -34,6 +36,28 @@ def test_generated_traffic_and_history_reach_a_panel(spark, store, tmp_path, cap
     assert "legacy" in capsys.readouterr().out
 
 
+def test_the_live_job_starts_both_rules_under_the_callers_names(spark, tmp_path):
+    slow_failure = payload(at(0), status=500, latencyMs=2001)
+    inbox = write_lines(tmp_path / "inbox", [slow_failure, payload(at(6))])
+    write_tables(tmp_path, service_catalog=[{"service": "web", "team": "a", "critical": True}])
+    rules = f"--catalog {tmp_path}/service_catalog.parquet --error-rate-window 2m"
+    place = f"--output {tmp_path} --names logs,minutes,requests,pages"
+    main(f"live --payload-dir {inbox} {place} {rules} --catch-up".split(), spark)
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "pages" / "live")).select(*RULE_ALERT.names),
+        [("critical_latency", "web", at(0), 2001.0, "a"), ("error_rate", "web", at(1), 1.0, "a")],
+    )
+
+
+def test_broker_secrets_come_from_the_environment(spark, monkeypatch):
+    # The password is made up for the test.
+    monkeypatch.setenv("LOGLANTERN_KAFKA_KEY_PASSWORD", "made-up")
+    used = []
+    monkeypatch.setattr(KafkaTopic, "publish", lambda topic, _: used.append(topic.options))
+    main("generate --kafka broker.test:9092 --rows 1".split(), spark)
+    assert used == [{"kafka.ssl.key.password": "made-up"}]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -3,6 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from loglantern.cli import main
 from loglantern.functions.times import TimeRange
 from loglantern.jobs.inventory import service_inventory
 from loglantern.jobs.serving import Monitoring, run_hybrid, start_live
@@ -10,7 +11,7 @@ from loglantern.operators.dashboard import service_errors
 from loglantern.schemas import ALERT, LOG
 from loglantern.sinks.database import DIALECTS, Database, DatabaseStore
 from loglantern.sinks.files import FileStore
-from loglantern.sinks.tables import ALERTS, METRICS, RAW_LOGS, REFUSED_LOGS
+from loglantern.sinks.tables import ALERTS, METRICS, RAW_LOGS, REFUSED_LOGS, TableNames
 from loglantern.sources.history import History
 from loglantern.streaming.control import Streams, supervise
 from tests.building import at, forget_last_commits, frame, payload, write_lines
@@ -88,6 +89,36 @@ def test_a_write_error_is_raised(spark, tables):
         tables.replace_history(RAW_LOGS, unscreened)
 
 
+def test_a_failed_reload_leaves_the_earlier_load_whole(spark, tables, monkeypatch):
+    append = tables._append
+
+    def append_and_fail(table, batch):
+        append(table, batch)
+        raise OSError("made to fail")
+
+    tables.replace_history(ALERTS, frame(spark, [{"status": 500}] * 2, ALERT), "first")
+    monkeypatch.setattr(tables, "_append", append_and_fail)
+    with pytest.raises(OSError, match="made to fail"):
+        tables.replace_history(ALERTS, frame(spark, [{"status": 503}], ALERT), "second")
+    assert rows(tables.read(ALERTS).select("status")) == [(500,)] * 2
+    assert tables.history_origin(ALERTS) == "first"
+
+
+def test_a_panel_reads_tables_of_the_callers_names(spark, database, store, tmp_path, capsys):
+    export = write_lines(tmp_path / "history", [payload(at(0), status=500, service="legacy")])
+    place = f"{store.root} --jdbc-url {database.url} --names my_logs,my_minutes,my_alerts"
+    main(f"backfill --history-json {export} --output {place}".split(), spark)
+    main(f"query service_errors {place}".split(), spark)
+    assert "legacy" in capsys.readouterr().out
+    assert spark.read.jdbc(database.url, "my_minutes").count() == 1
+
+
+@pytest.mark.parametrize("names", [["logs; DROP TABLE alerts"], ["../logs"], ["ALERTS"]])
+def test_table_names_must_be_plain_and_distinct(names):
+    with pytest.raises(ValueError, match="plain identifiers"):
+        TableNames(*names)
+
+
 def test_an_existing_table_keeps_its_rows(spark, database, store):
     frame(spark, [{"status": 500}], ALERT).write.jdbc(database.url, ALERTS.name)
     tables = DatabaseStore(spark, database, side_output=store)

@@ -17,7 +17,7 @@ from loglantern.models.forecast import traffic_forecast
 from loglantern.models.hosts import cluster_hosts
 from loglantern.models.incidents import score_windows
 from loglantern.models.templates import assign_templates
-from loglantern.queries import learning
+from loglantern.queries import examples, learning
 from loglantern.sources.tables import read_table
 from tests.building import at, table
 from tests.comparing import ask, assert_same_rows, records, rows
@@ -81,9 +81,9 @@ def assert_same_but_last(found: list[tuple], expected: list[tuple]) -> None:
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (learning.incident_window_model, LABELLED_WINDOWS),
-        (learning.traffic_forecast, FORECAST_HOURS),
-        (learning.expected_latency_model, HELD_OUT_LATENCIES),
+        (examples.incident_window_model, LABELLED_WINDOWS),
+        (examples.traffic_forecast, FORECAST_HOURS),
+        (examples.expected_latency_model, HELD_OUT_LATENCIES),
         (learning.host_behaviour_clusters, HOST_FEATURES),
     ],
     ids=["incidents", "forecast", "latency", "hosts"],
@@ -95,7 +95,7 @@ def test_awkward_rows_all_get_a_sound_answer(spark, awkward_dir, as_if_huge, que
 
 
 def test_incident_scores_rank_better_than_the_error_rate(spark, large_dir):
-    found = rows(learning.incident_window_model(spark, large_dir))
+    found = rows(examples.incident_window_model(spark, large_dir))
     by_error_rate = ask(large_dir, LABELLED_WINDOWS)
     assert_same_but_last(found, by_error_rate)
     assert all(0 <= row[-1] <= 1 for row in found)
@@ -108,23 +108,23 @@ def test_a_report_that_was_never_closed_does_not_spoil_the_model(spark, sample_d
     incidents = read_table(spark, sample_dir, "incident_labels").union(
         table(spark, "incident_labels", [forgotten])
     )
-    found = rows(score_windows(logs, incidents, learning.LEARN_BEFORE))
+    found = rows(score_windows(logs, incidents, examples.LEARN_BEFORE))
     assert area_under_curve(found) > area_under_curve(ask(sample_dir, LABELLED_WINDOWS))
 
 
 def test_incident_scores_ignore_the_labels_of_the_scored_windows(spark, sample_dir):
     logs = read_table(spark, sample_dir, "raw_logs")
     incidents = read_table(spark, sample_dir, "incident_labels")
-    known_before = incidents.where(F.col("started_at") < instant(learning.LEARN_BEFORE))
+    known_before = incidents.where(F.col("started_at") < instant(examples.LEARN_BEFORE))
     with_all, with_earlier = (
-        score_windows(logs, reported, learning.LEARN_BEFORE).drop("labelled")
+        score_windows(logs, reported, examples.LEARN_BEFORE).drop("labelled")
         for reported in (incidents, known_before)
     )
     assert_same_rows(with_all, rows(with_earlier))
 
 
 def test_the_forecast_beats_the_plain_mean(spark, large_dir):
-    found = rows(learning.traffic_forecast(spark, large_dir))
+    found = rows(examples.traffic_forecast(spark, large_dir))
     assert_same_but_last(found, ask(large_dir, FORECAST_HOURS))
     baseline, actual, forecast = np.array([row[2:] for row in found if row[3] is not None]).T
     assert abs(forecast - actual).sum() < 0.5 * abs(baseline - actual).sum()
@@ -133,7 +133,7 @@ def test_the_forecast_beats_the_plain_mean(spark, large_dir):
 def test_the_forecast_ignores_the_day_that_it_predicts(spark, sample_dir):
     metrics = read_table(spark, sample_dir, "aggregated_logs")
     catalog = read_table(spark, sample_dir, "service_catalog")
-    earlier = metrics.where(F.col("window_start") < instant(learning.LEARN_BEFORE))
+    earlier = metrics.where(F.col("window_start") < instant(examples.LEARN_BEFORE))
     with_all, with_earlier = (
         traffic_forecast(known, catalog, date(2025, 3, 9)).drop("actual_events")
         for known in (metrics, earlier)
@@ -142,7 +142,7 @@ def test_the_forecast_ignores_the_day_that_it_predicts(spark, sample_dir):
 
 
 def test_expected_latency_beats_the_service_mean(spark, sample_dir):
-    found = sorted(rows(learning.expected_latency_model(spark, sample_dir)))
+    found = sorted(rows(examples.expected_latency_model(spark, sample_dir)))
     baseline = sorted(ask(sample_dir, HELD_OUT_LATENCIES))
     assert_same_but_last(found, baseline)
     actual, expected = np.log1p([row[2:] for row in found]).T
@@ -234,6 +234,14 @@ def test_templates_are_recovered_from_the_messages_made_with_them(spark, any_siz
     assert_same_rows(assign_templates(logs).select("id", "template"), enumerate(truth, start=1))
 
 
+def test_mining_goes_on_until_it_settles(spark):
+    # Each pass opens one more slot in each message, so the first needs eight.
+    words = "north south east west up down left right".split()
+    messages = [" ".join([*["1"] * slots, *words[slots:], "reached"]) for slots in range(9)]
+    logs = table(spark, "raw_logs", [{"msg": message} for message in messages])
+    assert rows(assign_templates(logs).select("template").distinct()) == [("<*> " * 8 + "reached",)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_log_gets_one_of_a_few_templates(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

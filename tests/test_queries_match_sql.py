@@ -5,12 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loglantern.queries import sql
-from loglantern.queries.catalog import all_queries
+from loglantern.queries import examples, sql
+from loglantern.queries.catalog import all_queries, queries_of
 from tests.building import AS_IF_HUGE
 from tests.comparing import assert_matches_sql, plan_of, rows
 
-QUERIES = all_queries()
+QUERIES = all_queries() | queries_of(examples)
 WITHOUT_SQL = sorted(QUERIES.keys() - {*sql.names(), "profile_history_export"})
 
 # Each data folder, and the settings under which it is queried.

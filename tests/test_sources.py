@@ -14,7 +14,7 @@ from loglantern.queries.intake import profile_history_export
 from loglantern.schemas import DOCUMENT, LOG, TOPIC_RECORD
 from loglantern.sources.history import History
 from loglantern.sources.live import CapturedTopic, KafkaTopic, PayloadFolder, from_kafka
-from loglantern.sources.replay import batch_cap, paced_replay
+from loglantern.sources.replay import PacedReplay
 from loglantern.sources.synthetic import synthetic_logs
 from loglantern.sources.tables import read_table, table_path
 from loglantern.streaming.control import Streams, supervise
@@ -98,11 +98,11 @@ def test_a_captured_topic_can_start_at_a_broker_time(spark, tmp_path):
 
 def test_a_paced_replay_is_whole_ordered_capped_and_resumable(spark, large_dir, tmp_path):
     topic = read_table(spark, large_dir, "log_topic")
-    cap = batch_cap(topic, 4)
+    cap = PacedReplay(topic, str(tmp_path / "replay")).cap_for(4)
 
     def replay() -> list[list[dict]]:
-        source = paced_replay(topic, str(tmp_path / "replay"), cap)
-        return batches_of(source.stream(spark), tmp_path)
+        sources = PacedReplay(topic, str(tmp_path / "replay")).deliveries(cap)
+        return [batch for source in sources for batch in batches_of(source.stream(spark), tmp_path)]
 
     batches = replay()
     assert len(batches) >= 4
@@ -112,6 +112,22 @@ def test_a_paced_replay_is_whole_ordered_capped_and_resumable(spark, large_dir,
     assert replay() == []
 
 
+def test_a_stopped_replay_goes_on_and_then_paces_what_was_captured_since(spark, topic, tmp_path):
+    def replay() -> PacedReplay:
+        return PacedReplay(spark.read.parquet(str(topic.folder)), str(tmp_path / "replay"))
+
+    topic.deliver(*"abcde")
+    next(replay().deliveries(2))
+    topic.deliver(*"fgh")
+    assert replay().cap_for(batches=2) == 2
+    batches = [
+        "".join(sorted(row["value"] for row in batch))
+        for source in replay().deliveries(2)
+        for batch in batches_of(source.stream(spark), tmp_path)
+    ]
+    assert batches == ["ab", "cd", "e", "fg", "h"]
+
+
 def test_synthetic_logs_have_the_stated_mix_and_repeat_by_seed(spark):
     made = synthetic_logs(spark, 20_000, START)
     logs = records(made)

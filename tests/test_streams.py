@@ -1,14 +1,23 @@
 """The further live jobs, across batches, restarts and replays."""
 
 import random
+import re
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglantern.queries import sql
 from loglantern.queries.common import Workspace
-from loglantern.queries.streams import stream_metrics_upsert, stream_rate_limited_metrics
+from loglantern.queries.serving import live_ingest
+from loglantern.queries.streams import (
+    stream_alert_notifications,
+    stream_drop_redeliveries,
+    stream_metrics_upsert,
+    stream_rate_limited_metrics,
+)
 from loglantern.sources.live import CapturedTopic, PayloadFolder
 from loglantern.sources.tables import read_table, table_path
 from loglantern.streaming import alerts, sessions
@@ -81,6 +90,46 @@ def test_the_wait_between_notifications_outlasts_restarts_and_replays(spark, str
     assert_same_rows(outbox.read().select("event_time"), [(at(0),), (at(10),), (at(25),)])
 
 
+def test_a_clock_years_ahead_does_not_mute_a_service_and_all_alerts_are_counted(spark, tmp_path):
+    capture, years_ahead = Topic(Path(table_path(str(tmp_path), "log_topic"))), at(3_000_000)
+    for arrival, times in ((at(0), [years_ahead]), (at(60), [at(-5), at(9), at(60), at(60)])):
+        capture.deliver(*(payload(time, status=500) for time in times), arrival=arrival)
+        sent = stream_alert_notifications(spark, str(tmp_path), output=str(tmp_path))
+    assert_same_rows(sent.select("event_time"), [(years_ahead,), (at(60),)])
+    tally = Notifications(spark, str(tmp_path / "notifications")).tally()
+    assert rows(tally.select("service", "notified", "suppressed", "late")) == [("web", 2, 2, 1)]
+
+
+def test_a_batch_leaves_the_silences_of_other_days_untouched(spark, tmp_path):
+    silences, day = HostSilences(spark, str(tmp_path / "table")), 24 * 60
+
+    def files_after(batch_id: int, *minutes: int) -> set[str]:
+        logs = table(spark, "raw_logs", [{"host": "a", "event_time": at(m)} for m in minutes])
+        silences.add_batch(logs, batch_id)
+        return set(silences.pauses.read().inputFiles())
+
+    def days(files: set[str]) -> set[int]:
+        return {int(re.search(r"end_day=(\d+)", name)[1]) for name in files}
+
+    before = files_after(0, 0, 30, day, day + 30, 2 * day)
+    first_day = min(days(before))
+    after = files_after(1, 15, 2 * day + 5)
+    assert days(before & after) == {first_day + 1, first_day + 2}
+    ends = [0, 15, 30, day, day + 30, 2 * day]
+    assert_same_rows(silences.read(), [("a", at(start), at(end)) for start, end in pairwise(ends)])
+
+
+def test_a_hot_request_is_split_although_its_records_have_no_position(
+    spark, as_if_huge, streams, tmp_path
+):
+    flood = [payload(at(0), requestId="r", status=500)] * 400
+    inbox = write_lines(tmp_path / "inbox", [*flood, payload(at(0), requestId="r", service="db")])
+    context = AlertContext(spark, str(tmp_path / "table"))
+    supervise(context.start(PayloadFolder(inbox).stream(spark), streams))
+    per_task = [size for _, size in rows(context.read().groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 400 and max(per_task) < 300
+
+
 def test_pairs_are_not_doubled_by_a_crash_between_the_two_writes(
     spark, topic, streams, tmp_path, monkeypatch
 ):
@@ -129,25 +178,29 @@ def test_critical_alerts_are_not_doubled_by_a_replay(spark, topic, store, stream
     assert_same_rows(raised, [("a", 2001), ("a", 2002)])
 
 
-def test_a_topic_of_many_files_is_read_in_batches_without_a_copy(spark, awkward_dir, tmp_path):
-    records_path = table_path(str(tmp_path), "log_topic")
-    read_table(spark, awkward_dir, "log_topic").repartition(6).write.parquet(records_path)
-    result = stream_metrics_upsert(spark, str(tmp_path), output=str(tmp_path))
-    assert_matches_sql(result, awkward_dir, sql.statement("stream_metrics_upsert"))
-    assert CurrentMetrics(spark, str(tmp_path / "current_metrics")).table.has_batch(2)
-    assert not (tmp_path / "replay").exists()
-
-
-def test_a_replay_is_not_resumed_on_other_files_or_without_its_copy(spark, tmp_path):
-    data_dir = str(tmp_path)
-    capture = Topic(Path(table_path(data_dir, "log_topic")))
-    work = Workspace(spark, data_dir, "test")
-    capture.deliver(payload(at(0)))
-    assert work.topic(data_dir, 5) == work.topic(data_dir, 5)
-    capture.deliver(payload(at(1)))
-    for cap in (5, None):
-        with pytest.raises(ValueError, match="cannot resume"):
-            work.topic(data_dir, cap)
+@pytest.mark.parametrize(
+    ("job", "cap", "counted", "per_delivery"),
+    [
+        (stream_metrics_upsert, None, "sum(events)", 3),
+        (stream_drop_redeliveries, None, "count(*) - 1", 1),
+        (live_ingest, 3, "sum(raw_rows)", 3),
+    ],
+)
+def test_a_job_resumes_as_its_topic_grows_from_one_file_to_four(
+    spark, tmp_path, job, cap, counted, per_delivery
+):
+    capture = Topic(Path(table_path(str(tmp_path), "log_topic")))
+    for files in range(1, 5):
+        capture.deliver(payload(at(0)), payload(at(files)), payload(at(files)))
+        result = job(spark, str(tmp_path), str(tmp_path / "output"), max_records_per_batch=cap)
+        assert rows(result.selectExpr(counted)) == [(files * per_delivery,)]
+
+
+def test_a_capped_job_is_not_resumed_on_the_original_files(spark, awkward_dir, tmp_path):
+    work = Workspace(spark, str(tmp_path), "test")
+    work.replay(awkward_dir)
+    with pytest.raises(ValueError, match="cannot resume"):
+        work.topic(awkward_dir)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.times import DAY_COLUMN
 from loglantern.operators import retention
 from loglantern.operators.duplicates import remove_replays
-from loglantern.queries import sql, upkeep
+from loglantern.queries import examples, sql, upkeep
 from loglantern.queries.catalog import all_queries
 from loglantern.schemas import LOG
 from loglantern.sinks.versioned import VersionedTable
@@ -19,11 +19,18 @@ from tests.comparing import assert_matches_sql, assert_same_rows, records, rows
 
 
 @pytest.mark.parametrize(
-    "name", ["rebuild_service_metrics", "replay_request_alerts", "dashboard_refresh"]
+    ("name", "settings"),
+    [
+        ("rebuild_service_metrics", {}),
+        ("replay_request_alerts", {"clock": examples.CLOCK}),
+        ("dashboard_refresh", {"time_range": examples.REFRESH_RANGE}),
+    ],
 )
-def test_a_rebuild_replaces_the_earlier_one(spark, sample_dir, awkward_dir, tmp_path, name):
-    all_queries()[name](spark, sample_dir, output=str(tmp_path))
-    again = all_queries()[name](spark, awkward_dir, output=str(tmp_path))
+def test_a_rebuild_replaces_the_earlier_one(
+    spark, sample_dir, awkward_dir, tmp_path, name, settings
+):
+    all_queries()[name](spark, sample_dir, output=str(tmp_path), **settings)
+    again = all_queries()[name](spark, awkward_dir, output=str(tmp_path), **settings)
     assert_matches_sql(again, awkward_dir, sql.statement(name))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loglantern.sinks import versioned
 from loglantern.sinks.versioned import VersionedTable
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -43,8 +44,9 @@ def test_a_table_needs_nothing_that_it_lists_as_unused(spark, target, make):
     target.replace(make((1, 10)))
     idle_reader = VersionedTable(spark, target.path)
     idle_reader.read()
-    target.replace(make((2, 20)))
-    target.append(make((3, 30)))
+    later_run = VersionedTable(spark, target.path, "part")
+    later_run.replace(make((2, 20)))
+    later_run.append(make((3, 30)))
 
     load, *notes = map(Path, target.unused_paths())
     assert len(notes) == 2
@@ -91,3 +93,25 @@ def test_the_last_batch_is_recognized_and_a_lost_checkpoint_is_an_error(target,
     assert not target.has_batch(6)
     with pytest.raises(RuntimeError, match="checkpoint"):
         target.has_batch(0)
+
+
+def test_dozens_of_appends_leave_few_folders_and_lose_nothing(target, make, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 4)
+    for batch_id in range(26):
+        target.append(make((1, batch_id)), batch_id)
+        assert len(target.current().folders) <= 6 and target.has_batch(batch_id)
+    assert_same_rows(target.read(), [(1, n) for n in range(26)])
+    assert len(list(Path(target.path).glob("table_load=*"))) <= 10
+    assert len(list(Path(target.path).glob("_versions/*.json"))) == 2
+
+
+def test_a_writer_frees_its_own_superseded_loads_and_no_others(spark, target, make):
+    VersionedTable(spark, target.path, "part").replace(make((1, 0), (2, 0)))
+    of_an_earlier_run = target.read()
+    for n in range(1, 7):
+        target.replace(make((1, n)), only=[1])
+    assert len(list(Path(target.path).glob("table_load=*"))) == 2 + versioned.KEPT_VERSIONS
+    target.free_space()
+    assert len(list(Path(target.path).glob("table_load=*"))) == 2
+    assert_same_rows(of_an_earlier_run, [(1, 0), (2, 0)])
+    assert_same_rows(target.read(), [(1, 6), (2, 0)])
