@@ -76,24 +76,28 @@ def _walk(alerts: DataFrame, wait: timedelta) -> DataFrame:
 def _jump(alerts: DataFrame, wait: timedelta) -> DataFrame:
     """Link every alert to the first one after its wait, then follow the links from the start.
 
-    One running count gives both ends of a link: read at the alert it is the alert's number, and
-    read at a marker where the wait ends it is the number of the last alert suppressed.
+    Of the alerts of one instant only the first can notify, so it stands for all. One running count
+    gives both ends of a link: read just before the alert it gives the alert's number, and read at
+    a marker where the wait ends it is the number of the last alert suppressed.
     """
+    instants = alerts.groupBy("service", "time").agg(
+        F.min("id").alias("id"), F.count("*").alias("n")
+    )
     marks = F.array(
         F.struct(F.col("time").alias("at"), F.lit(1).alias("is_alert")),
         F.struct((F.col("time") + micros(wait)).alias("at"), F.lit(0).alias("is_alert")),
     )
     counted = with_running_total(
-        alerts.select("service", "id", F.inline(marks)),
+        stage(instants.select("service", "id", "n", F.inline(marks))),
         ["service"],
         ["at", "is_alert", "id"],
-        F.col("is_alert"),
+        F.col("is_alert") * F.col("n"),
         "so_far",
     )
     numbered = stage(
         counted.groupBy("service", "id").agg(
             F.min("at").alias("time"),
-            F.min("so_far").alias("node"),
+            (F.min(F.col("so_far") - F.col("n")) + 1).alias("node"),
             (F.max("so_far") + 1).alias("next"),
         )
     ).rows

@@ -1,6 +1,7 @@
 """Copies of logs. Two logs are the same when all twelve columns are, with null equal to null.
 
-Everything here is one aggregation, so even a huge set of copies shrinks before the shuffle.
+Everything here aggregates first, so even a huge set of copies shrinks before the shuffle. Logs
+that are only compared, and not returned, are shuffled as fingerprints.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +22,22 @@ def remove_replays(stored_logs: DataFrame) -> DataFrame:
 
 def missing_logs(candidates: DataFrame, stored_logs: DataFrame) -> DataFrame:
     """The distinct logs among ``candidates`` that are not stored."""
-    return _presence(candidates, stored_logs).where(~F.col("in_second")).select(*LOG.names)
+    stored = stored_logs.select(fingerprint().alias("fingerprint")).distinct()
+    distinct = candidates.select(*LOG.names).distinct().withColumn("fingerprint", fingerprint())
+    return distinct.join(stored, "fingerprint", "anti").select(*LOG.names)
 
 
 def reconcile(live_logs: DataFrame, history_logs: DataFrame) -> DataFrame:
     """Per hour and service, the distinct logs found in both sources or in only one."""
-    live, history = F.col("in_first"), F.col("in_second")
+    live, history, is_live = F.col("live"), F.col("history"), F.col("is_live")
+    key = [floor_to("event_time", HOUR), "service", fingerprint()]
     return (
-        _presence(live_logs, history_logs)
-        .groupBy(floor_to("event_time", HOUR).alias("hour_start"), "service")
+        live_logs.select(*key, F.lit(True))
+        .union(history_logs.select(*key, F.lit(False)))
+        .toDF("hour_start", "service", "fingerprint", "is_live")
+        .groupBy("hour_start", "service", "fingerprint")
+        .agg(F.bool_or(is_live).alias("live"), F.bool_or(~is_live).alias("history"))
+        .groupBy("hour_start", "service")
         .agg(
             F.count_if(live & history).alias("in_both"),
             F.count_if(~history).alias("live_only"),
@@ -38,17 +46,6 @@ def reconcile(live_logs: DataFrame, history_logs: DataFrame) -> DataFrame:
     )
 
 
-def _presence(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Each distinct log of either table, with flags for where it occurs."""
-    from_first = F.col("from_first")
-    return (
-        first.select(*LOG.names, F.lit(True).alias("from_first"))
-        .union(second.select(*LOG.names, F.lit(False)))
-        .groupBy(*LOG.names)
-        .agg(F.bool_or(from_first).alias("in_first"), F.bool_or(~from_first).alias("in_second"))
-    )
-
-
 def fingerprint() -> Column:
     """The SHA-256 of a log's twelve columns: 32 bytes that stand for it in comparisons."""
     texts = [

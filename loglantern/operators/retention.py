@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.conditions import is_alert, is_filled
+from loglantern.plans.bloom import with_possible_match
 from loglantern.plans.skew import lookup
-from loglantern.plans.staging import stage
+from loglantern.plans.staging import Staged, stage
 
 
 def sample_requests(logs: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -23,7 +24,18 @@ def sample_requests(logs: DataFrame, one_in: int = 10, seed: int = 0) -> DataFra
         F.xxhash64(F.lit(seed), "id")
     )
     return (
-        lookup(logs, troubled_requests, ["request_id"], spread_by=["id"], how="left")
+        _marked(logs, troubled_requests)
         .where(troubled | (F.pmod(ticket, one_in) == 0))
         .select(*logs.columns, F.when(troubled, 1).otherwise(one_in).alias("weight"))
     )
+
+
+def _marked(logs: DataFrame, troubled_requests: Staged) -> DataFrame:
+    """Add ``marked``. Where that takes a shuffle, only the logs that it could change join in."""
+    if troubled_requests.fits_broadcast():
+        return lookup(logs, troubled_requests, ["request_id"], ["id"], "left")
+    screened = with_possible_match(logs, troubled_requests, "request_id", "suspected")
+    undecided = F.col("suspected") & is_filled("request_id") & ~is_alert().eqNullSafe(True)
+    joined = lookup(screened.where(undecided), troubled_requests, ["request_id"], ["id"], "left")
+    decided = screened.where(~undecided.eqNullSafe(True))
+    return joined.unionByName(decided, allowMissingColumns=True)

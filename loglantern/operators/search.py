@@ -1,36 +1,19 @@
 """Plain-text search over whole messages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.text import mentions
-from loglantern.plans.skew import shuffle_width
+from loglantern.plans.skew import join_on
 
 
 def search_messages(logs: DataFrame, term: str, newest: int = 20) -> DataFrame:
     """Each service's ``newest`` logs that mention ``term``, and how many of its logs do.
 
-    Messages are scanned once. A service's matches are ranked and counted in salted shards, and
-    only the best of each shard meet in one task.
+    Each task passes on only its own newest few per service, and its counts.
     """
-    matches = logs.where(mentions(F.col("msg"), term)).select(
-        "id",
-        "service",
-        "event_time",
-        "msg",
-        F.pmod(F.xxhash64("id"), 4 * shuffle_width(logs.sparkSession)).alias("shard"),
-    )
-
-    def best(rows: DataFrame, counted: Column, *keys: str) -> DataFrame:
-        ranking = Window.partitionBy(*keys).orderBy(F.desc("event_time"), F.desc("id"))
-        everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(
-            {
-                "row_order": F.row_number().over(ranking),
-                "total_matches": F.sum(counted).over(everything),
-            }
-        ).where(F.col("row_order") <= newest)
-
-    shards = best(matches, F.lit(1), "service", "shard")
-    once_per_shard = F.when(F.col("row_order") == 1, F.col("total_matches"))
-    return best(shards, once_per_shard, "service").drop("shard")
+    matches = logs.where(mentions(F.col("msg"), term)).select("id", "service", "event_time", "msg")
+    ranking = Window.partitionBy("service").orderBy(F.desc("event_time"), F.desc("id"))
+    ranked = matches.withColumn("row_order", F.row_number().over(ranking))
+    totals = matches.groupBy("service").agg(F.count("*").alias("total_matches"))
+    return join_on(ranked.where(F.col("row_order") <= newest), totals, ["service"])
