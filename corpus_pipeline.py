@@ -4,12 +4,15 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 tables ``documents`` and ``labels``. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglantern.llm import line_dedup, packing, simhash, substring_dedup, toxicity
 from loglantern.llm.corpus import read_table
 from loglantern.llm.queries import document_pieces
 from loglantern.plans.staging import new_folder
+from loglantern.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a ``spark-submit`` job."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output)
+
+
+if __name__ == "__main__":
+    main()
