@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.columns import let, lines_of, or_empty, stripped, total, words_of
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 
 # In nats per n-gram. Trusted-like texts score a little above zero, give or take their noise.
 THRESHOLD = -0.1
 
 # The trusted counts are mixed with so many n-grams per bucket that follow the raw corpus.
-SMOOTHING = 4
+SMOOTHING = 6
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
