@@ -50,7 +50,13 @@ def id_of(rank: Column) -> Column:
 def with_findings(documents: DataFrame, findings: Staged, how: str = "left") -> DataFrame:
     """Join a table with one row per ``KEY``. The document's own columns are nested in ``row``."""
     keyed = documents.select(*document_key(), F.struct("*").alias("row"))
-    return keyed.join(findings.for_join(TEXT_JOIN_ALLOWANCE), list(KEY), how)
+    return keyed.join(beside_texts(findings), list(KEY), how)
+
+
+def beside_texts(table: Staged) -> DataFrame:
+    """A narrow table, marked for a join that leaves texts in place or at least unsorted."""
+    small = table.fits_broadcast(TEXT_JOIN_ALLOWANCE)
+    return table.rows.hint("broadcast" if small else "shuffle_hash")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.llm.corpus import TEXT_JOIN_ALLOWANCE
+from loglantern.llm.corpus import beside_texts
 from loglantern.plans.staging import stage
 
 
@@ -32,7 +32,7 @@ def training_examples(
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents that are labelled as good and not held out."""
     good = stage(_usable_labels(labels, "quality").where(F.col("label") == 1).select("doc_id"))
-    return documents.join(good.for_join(TEXT_JOIN_ALLOWANCE), "doc_id", "semi")
+    return documents.join(beside_texts(good), "doc_id", "semi")
 
 
 def _usable_labels(labels: DataFrame, column: str) -> DataFrame:
