@@ -16,6 +16,9 @@ MAX_LENGTH = 4096
 # More than any length has binary digits.
 BUCKETS = 32
 
+# Shards hash to tasks at random, so several per task are needed for an even spread.
+SHARDS_PER_TASK = 4
+
 
 def decompose(tokenized: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     """Cut ``(doc_id, ids)`` into ``(doc_id, start, length, ids_crc32, doc_tokens, ids)``.
@@ -30,7 +33,10 @@ def decompose(tokenized: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     ids = F.col("ids").substr(first_byte.cast("int"), size.cast("int"))
     return (
         tokenized.select("doc_id", "ids", doc_tokens.alias("doc_tokens"))
-        .select("*", F.inline(_pieces(F.col("doc_tokens"), max_length)))
+        # Expanding a ready column stays in generated code, which does not copy the ids per piece.
+        .withColumn("pieces", _pieces(F.col("doc_tokens"), max_length))
+        .select("*", F.inline_outer("pieces"))
+        .where(F.col("start").isNotNull())
         .withColumn("ids", ids)
         .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
     )
@@ -60,10 +66,10 @@ def assign_buckets(
     """Add ``sequence_id``, ``offset`` (always 0), ``bucket`` (log2 of the length) and ``batch_id``.
 
     A batch holds sequences of one length, ``batch_tokens`` tokens in all, in a repeatable
-    pseudo-random order. Each bucket is dealt over ``shards`` tasks, by default the session's
-    shuffle partitions; only a shard's last batch can be short. Other columns are carried along.
+    pseudo-random order. Each bucket is split into ``shards``, by default a few per shuffle
+    partition; only a shard's last batch can be short. Other columns are carried along.
     """
-    shards = shards or shuffle_width(pieces.sparkSession)
+    shards = shards or SHARDS_PER_TASK * shuffle_width(pieces.sparkSession)
     shuffled = F.xxhash64("doc_id", "doc_tokens", "start", "ids_crc32")
     bucket = F.bit_count(F.col("length") - 1)
     lane = F.pmod(shuffled, F.lit(shards)) * BUCKETS + bucket
