@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField
 
 from loglantern import schemas
+from loglantern.functions.times import TimeRange
 from loglantern.operators.limits import TEXT_WIDTHS, fits_limits, holds_nul
 from loglantern.plans.staging import is_local, stage
 from loglantern.sinks.files import FileStore
@@ -23,6 +25,9 @@ HISTORY_LOAD = "history"
 WRITE_ATTEMPTS = 3
 FETCH_ROWS = 10_000
 
+# JDBC's calendar lacks the ten days that the Gregorian reform skipped, and would move their logs.
+CALENDAR_GAP = TimeRange(datetime(1582, 10, 5), datetime(1582, 10, 14, 23, 59, 59, 999_999))
+
 EMBEDDED_SETTINGS = {
     # Errors arrive as exceptions, so Derby need not leave a log file in the working folder.
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -51,7 +56,8 @@ class Dialect:
 
     def accepts(self) -> Column:
         """Whether the tables can hold a log. One that they cannot would block its stream."""
-        return fits_limits() if self.stores_nul else fits_limits() & ~holds_nul()
+        fits = fits_limits() & ~CALENDAR_GAP.holds("event_time").eqNullSafe(True)
+        return fits if self.stores_nul else fits & ~holds_nul()
 
     def column_type(self, table: OutputTable, column: StructField) -> str:
         """The SQL type of one of a table's own columns."""
