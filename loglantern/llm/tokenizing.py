@@ -1,9 +1,12 @@
 """Token ids from a ``tokenizers`` vocabulary, as little-endian unsigned 32-bit numbers."""
 
+import codecs
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import Column
@@ -31,28 +34,44 @@ WORD_LEVEL_STEPS = {
     ],
 }
 
+# Latin-1 letters and perhaps one mark, for which those steps come down to lower-casing and one cut.
+PLAIN_WORD = re.compile(rb"((?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++)([.,]?)")
+
+# A byte-level vocabulary spells the bytes that are not visible in Latin-1 as letters from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
+
 
 def token_ids(text: Column | str, vocabulary: str | Path, end_id: int | None = None) -> Column:
     """The packed ids of a whole text, without added special tokens, followed by ``end_id``.
 
     Null is encoded as the empty text. The ids are always those that the tokenizer gives; where
-    its steps show that words are independent, each distinct word is encoded only once per task.
+    its steps show that words are independent, recent words are not encoded again.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
     ending = b"" if end_id is None else _packed([end_id])
-    make_encoder = _word_encoder if _is_word_level(json.loads(definition)) else _text_encoder
+    word_level = _is_word_level(json.loads(definition))
 
     def prepare() -> Callable[[list[bytes]], list[bytes]]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = make_encoder(tokenizer)
+        encode = _encoder(definition, word_level)
         return lambda texts: [encode(one) + ending for one in texts]
 
     return map_text_slices(text, prepare, "binary")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, word_level: bool) -> Callable[[bytes], bytes]:
+    """Kept from one task to the next, with the words that it remembers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _word_encoder(tokenizer) if word_level else _text_encoder(tokenizer)
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -73,15 +92,17 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     merge, encode_text = tokenizer.model.tokenize, _text_encoder(tokenizer)
-    marks = {mark: encode_text(mark) for mark in (b".", b",")}
+    marks = {mark: encode_text(mark) for mark in (b"", b".", b",")}
 
     def encode_word(word: bytes) -> bytes:
-        if word.isalpha():
-            # Of all steps before the merges, only lower-casing changes a run of ASCII letters.
-            return _packed([token.id for token in merge(word.lower().decode())])
-        if word[-1:] in marks and word[:-1].isalpha():
-            return encode_word(word[:-1]) + marks[word[-1:]]
-        return encode_text(word)
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return encode_text(word)
+        letters = plain[1].decode().lower().encode()
+        if letters == word:
+            spelled, _ = codecs.charmap_decode(letters, "strict", BYTE_SPELLING)
+            return _packed([token.id for token in merge(spelled)])
+        return known[letters] + marks[plain[2]]
 
     known = Memo(encode_word)
     return lambda text: b"".join(map(known.__getitem__, text.split()))
