@@ -55,6 +55,9 @@ ADDRESSED_FACTOR = 2.0
 QUOTED_FACTOR = 0.15
 REPORTED_FACTOR = 0.3
 
+# The automaton is fast, so only the frequent words are worth remembering.
+REMEMBERED_LETTERS = 1_500_000
+
 # A learned term needs this log-likelihood ratio, and this mean share of its documents' evidence.
 LEAST_SIGNIFICANCE = 6.0
 LEAST_SHARE = 0.03
@@ -94,12 +97,14 @@ class Reader:
 
     def __init__(self, model: ToxicityModel):
         self._model, self._automaton = model, LexiconAutomaton(model.terms)
-        self._weights = Memo(self._weigh)
+        self._weights = Memo(self._weigh, REMEMBERED_LETTERS)
 
     def _weigh(self, word: str) -> float:
         if word in self._model.terms or word in self._model.ordinary:
             return self._model.terms.get(word, 0.0)
         matches = self._automaton.matches(_respelled(word))
+        if not matches and word.isalnum():
+            return 0.0
         weights = [self._model.terms[term] * EDIT_FACTOR**edits for edits, term in matches]
         if not word.isalnum():
             # A sign inside a word may stand for a letter, or just lack the space after it.

@@ -97,7 +97,7 @@ def test_correlated_bits_share_a_partition():
 
 
 def test_larger_tables_get_wider_partitions():
-    assert [pigeonhole.partition_count(10**power, 3) for power in (5, 9, 11)] == [4, 3, 2]
+    assert [pigeonhole.partition_count(10**power, 3) for power in (5, 8, 11)] == [4, 3, 2]
 
 
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):

@@ -15,6 +15,8 @@ from tests.llm.texts import corpus, labelled, prose, sample_column
 ABUSE = [
     "You are an idiot.",
     "You stuupid idiiot!",
+    "You id!ot.",
+    "You idiot!Go away.",
     "What a m0r0n, what an IMBEC1LE.",
     'He said "hello". And you? You are a moron.',
     f"{prose(20_000, 0)} you stupid moron",
