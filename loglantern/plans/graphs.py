@@ -148,20 +148,33 @@ def follow_chains(links: DataFrame, starts: DataFrame, keys: Sequence[str]) -> S
     """The ``(*keys, node)`` met by following ``(*keys, node, next)`` from one start per key.
 
     Links only lead forward. Their reach doubles with each step (pointer jumping), so a chain of
-    length n takes log2(n) joins, and no task ever holds a whole key. A node that is not yet
-    visited and that no link leads to any more is dropped, so the table shrinks as chains merge.
+    length n takes log2(n) joins, and no task ever holds a whole key.
+
+    While the links are too many to broadcast, a node that is not visited and that none of them
+    leads to any more is dropped before each step, so they shrink as chains merge.
     """
     node = [*keys, "node"]
     visited = stage(starts.select(*node))
-    jumps = links.select(*node, "next")
+    jumps = stage(links.select(*node, "next"))
     while True:
-        reachable = visited.rows.union(jumps.select(*keys, "next")).distinct()
-        kept = stage_as_table(join_on(jumps, reachable, node))
-        onward = join_on(kept.rows, visited.for_join(), node).select(*keys, "next")
+        onward = join_on(jumps.rows, visited.for_join(), node).select(*keys, "next")
         longer = stage(visited.rows.union(onward).distinct())
         if longer.count == visited.count:
             return visited
         visited = longer
-        halfway = kept.rows.toDF(*keys, "start", "node")
-        doubled = lookup(halfway, kept, node, spread_by=["start"], at_most=kept.count)
-        jumps = doubled.select(*keys, F.col("start").alias("node"), "next")
+        if not jumps.fits_broadcast():
+            jumps = stage(_reachable(jumps.rows, visited.rows, keys))
+        halfway = jumps.rows.toDF(*keys, "start", "node")
+        doubled = lookup(halfway, jumps, node, spread_by=["start"], at_most=jumps.count)
+        jumps = stage_as_table(doubled.select(*keys, F.col("start").alias("node"), "next"))
+
+
+def _reachable(jumps: DataFrame, visited: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The jumps from nodes that are visited or that some jump leads to."""
+    mentions = visited.union(jumps.select(*keys, "next")).withColumn("next", F.lit(None))
+    return (
+        jumps.union(mentions)
+        .groupBy(*keys, "node")
+        .agg(F.when(F.count("*") > 1, F.max("next")).alias("next"))
+        .where(F.col("next").isNotNull())
+    )
