@@ -12,7 +12,7 @@ from loglantern.functions.times import DAY_COLUMN, with_day
 from loglantern.schemas import BIGINT, INSTANT, TEXT, empty_table, struct
 from loglantern.sinks.tables import USUAL_NAMES, Loaded, OutputTable, TableNames
 from loglantern.sinks.versioned import VersionedTable
-from loglantern.storage import Folder
+from loglantern.storage import Folder, unique_name
 
 # Spark's streaming file sink lists its committed files in this folder.
 SINK_LOG = "_spark_metadata"
@@ -46,8 +46,8 @@ class FileStore:
 
     def replace_history(self, table: OutputTable, rows: DataFrame, origin: str = "") -> Loaded:
         """Make ``rows`` the table's history rows. Readers see the old ones until that is done."""
-        history = self.history(table)
-        row_count = history.replace(_as_stored(table, rows), origin=origin)
+        history, backfill = self.history(table), unique_name("backfill")
+        row_count = history.replace(_as_stored(table, rows), origin=origin, backfill=backfill)
         return Loaded(history.read(), row_count)
 
     def history_origin(self, table: OutputTable) -> str | None:

@@ -94,24 +94,25 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._last: tuple[str, dict] | None = None
+        self._number: int | None = None
+        self._state: dict | None = None
 
     def latest(self) -> dict | None:
         """The newest state; None before the first."""
-        names = self._names()
-        if names and (self._last is None or self._last[0] != names[-1]):
-            self._last = names[-1], json.loads(self._folder.read_note(names[-1]))
-        return self._last[1] if names else None
+        number = max((int(name.removesuffix(".json")) for name in self._names()), default=0)
+        if number != self._number:
+            self._state = json.loads(self._folder.read_note(_note_name(number))) if number else None
+            self._number = number
+        return self._state
 
     def add(self, state: dict) -> None:
         """Follow the state last seen. Fails if another job has added one since."""
-        if self._last is None:
+        if self._number is None:
             self.latest()
-        number = int(self._last[0].removesuffix(".json")) + 1 if self._last else 1
-        self._folder.write_note(_note_name(number), json.dumps(state))
-        self._last = _note_name(number), state
+        self._folder.write_note(_note_name(self._number + 1), json.dumps(state))
+        self._number, self._state = self._number + 1, state
         # The note just before may be in the hands of a reader.
-        self._folder.discard(_note_name(number - 2))
+        self._folder.discard(_note_name(self._number - 2))
 
     def outdated_paths(self) -> list[str]:
         """The notes of all earlier states."""

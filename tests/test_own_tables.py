@@ -69,6 +69,7 @@ def test_retention_can_fail_and_be_repeated_and_the_live_job_goes_on(spark, shop
         kept = upkeep.raw_logs_retention(spark, shop.folder, timedelta(minutes=10), clock=at(30))
         return sorted(rows(kept.select("tier", "logs")))
 
+    metrics.rebuild_service_metrics(spark, shop.folder, output=shop.folder)
     add = Journal.add
 
     def fail_once_archived(journal, state):
@@ -86,6 +87,7 @@ def test_retention_can_fail_and_be_repeated_and_the_live_job_goes_on(spark, shop
 
     shop.run(payload(at(1)), payload(at(21)))
     assert tiers() == [("archive", 4), ("current", 3)]
+    shop.assert_events({0: 3, 20: 2})
 
 
 def test_alerts_are_stamped_with_the_current_time_by_default(spark, tmp_path):
