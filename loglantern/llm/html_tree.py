@@ -22,6 +22,7 @@ def _names(text: str) -> frozenset[str]:
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title xmp")
 METADATA = _names("base link meta noscript script style template title")
+FORMATTING = _names("a b big code em font i nobr s small span strike strong tt u")
 FOREIGN = _names("math svg")
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 LISTS = _names("dir menu ol ul")
@@ -37,12 +38,13 @@ BLOCKS = HEADINGS | LISTS | _names(
 SCOPES = CELLS | _names("applet caption marquee object table template")
 
 # A start tag ends the open elements of the first set, unless one of the second lies in between.
-_LIST_ITEM_WALLS = SCOPES | BLOCKS - {"address", "div", "p"}
+_INLINE_WALLS = SCOPES | BLOCKS
+_LIST_ITEM_WALLS = _INLINE_WALLS - {"address", "div", "p"}
 IMPLIED_ENDS = {
     "li": ({"li"}, _LIST_ITEM_WALLS),
     "dd": ({"dd", "dt"}, _LIST_ITEM_WALLS),
     "dt": ({"dd", "dt"}, _LIST_ITEM_WALLS),
-    "a": ({"a"}, SCOPES | BLOCKS),
+    "a": ({"a"}, _INLINE_WALLS),
     "button": ({"button"}, SCOPES),
     "option": ({"option"}, {"select"}),
     "optgroup": ({"optgroup"}, {"select"}),
@@ -153,6 +155,8 @@ class _TreeBuilder:
             self.start(Element("br"))
         elif tag in TABLE_PARTS or tag == "table":
             self._close({tag}, {"table", "template"})
+        elif tag in FORMATTING:
+            self._close({tag}, _INLINE_WALLS)
         elif not self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPES) and tag == "p":
             self._insert(Element("p"))
 

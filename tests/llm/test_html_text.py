@@ -17,6 +17,7 @@ LAYOUTS = {
         "Title\n\nOne two\n\nThree\nfour\n\nfive\nsix"
     ),
     "in<b>line</b> <i> and </i> <a href='x>y'>link</a>, 1 < 2": "inline and link, 1 < 2",
+    "<b><p>mis</b>nested</p></div>end": "misnested\n\nend",
     "&lt;b&gt; &amp;amp; &#x41;&copy;&nbsp;&nbsp;z": "<b> &amp; A©  z",
     "a<pre>\n x  <b>y</b>\n\n\tz</pre>b": "a\n\n x  y\n\n\tz\n\nb",
     "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e<br>f</ol><li>g</ul>h": (
