@@ -49,24 +49,30 @@ def latest_service_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_service_errors(spark, data_dir, PANEL_RANGE)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All six panels over the ten days of the sample sources."""
-    return dashboard.dashboard_refresh(spark, data_dir, time_range=REFRESH_RANGE)
+    return dashboard.dashboard_refresh(spark, data_dir, output, time_range=REFRESH_RANGE)
 
 
-def hybrid_database_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_database_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All six panels over the ten days of the sample sources, by way of a database."""
-    return serving.hybrid_database_dashboard(spark, data_dir, time_range=DATABASE_RANGE)
+    return serving.hybrid_database_dashboard(spark, data_dir, output, time_range=DATABASE_RANGE)
 
 
-def stream_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Live request alerts, as if detected an hour after the sample topic ends."""
-    return serving.stream_request_alerts(spark, data_dir, clock=CLOCK)
+    return serving.stream_request_alerts(spark, data_dir, output, clock=CLOCK)
 
 
-def replay_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_request_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuilt request alerts, as if detected an hour after the sample topic ends."""
-    return alerting.replay_request_alerts(spark, data_dir, clock=CLOCK)
+    return alerting.replay_request_alerts(spark, data_dir, output, clock=CLOCK)
 
 
 def incident_window_model(spark: SparkSession, data_dir: str) -> DataFrame:

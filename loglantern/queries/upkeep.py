@@ -13,6 +13,7 @@ from loglantern.operators.metrics import service_metrics
 from loglantern.queries.common import Workspace
 from loglantern.sinks.tables import RAW_LOGS
 from loglantern.sources.tables import read_table
+from loglantern.storage import Folder
 
 RETENTION = timedelta(hours=72)
 
@@ -54,6 +55,8 @@ def raw_logs_retention(
 ) -> DataFrame:
     """Archive the expired logs in a job's output folder, compact the rest, and list both tiers."""
     work = Workspace(spark, data_dir, "raw_logs_retention")
+    if not Folder(spark, work.root).has(RAW_LOGS.name):
+        raise FileNotFoundError(f"no job has written raw logs to {work.root}")
     archive = work.table("raw_logs_archive", DAY_COLUMN)
     for part in (work.store.history(RAW_LOGS), work.store.settle_live(RAW_LOGS)):
         if part.current():

@@ -90,6 +90,11 @@ def test_retention_can_fail_and_be_repeated_and_the_live_job_goes_on(spark, shop
     shop.assert_events({0: 3, 20: 2})
 
 
+def test_retention_refuses_a_folder_that_no_job_wrote(spark, empty_dir):
+    with pytest.raises(FileNotFoundError, match="no job has written"):
+        upkeep.raw_logs_retention(spark, empty_dir)
+
+
 def test_alerts_are_stamped_with_the_current_time_by_default(spark, tmp_path):
     Topic(Path(table_path(str(tmp_path), "log_topic"))).deliver(payload(at(0), status=500))
     started = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=1)

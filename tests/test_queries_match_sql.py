@@ -11,7 +11,8 @@ from tests.building import AS_IF_HUGE
 from tests.comparing import assert_matches_sql, plan_of, rows
 
 QUERIES = all_queries() | queries_of(examples)
-WITHOUT_SQL = sorted(QUERIES.keys() - {*sql.names(), "profile_history_export"})
+NOT_ON_DATA_FOLDERS = {"profile_history_export", "raw_logs_retention"}
+WITHOUT_SQL = sorted(QUERIES.keys() - {*sql.names(), *NOT_ON_DATA_FOLDERS})
 
 # Each data folder, and the settings under which it is queried.
 FOLDERS = {"sample_dir": {}, "awkward_dir": AS_IF_HUGE, "empty_dir": {}}
