@@ -8,8 +8,8 @@ megabytes costs about as much per byte as a short word.
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Iterator, Mapping
+from itertools import count, islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,14 @@ from loglantern.llm.tasks import map_text_slices, ship_library, slices
 # How the public 50k vocabularies split a text into pre-tokens, which never merge with each other.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PRE_TOKENS = 400_000
+# A task forgets the pre-tokens that it has merged once they come to so many ids.
+REMEMBERED_IDS = 2_000_000
+
+# The new pre-tokens of so much text share one pass through the ranks.
+MERGED_BYTES = 6 << 20
+
+# As a symbol, a wall between pre-tokens or one that was absorbed; as a rank, no merge.
+NONE = -1
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -38,32 +45,57 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """The ids of a whole text. Null and empty have none; no text is taken as a special token."""
-    return map_text_slices(text, lambda: _Encoder(ranks, pattern), "array<int>")
+    merge = Merger(ranks)
+    return map_text_slices(text, lambda: _Encoder(merge, pattern), "array<int>", MERGED_BYTES)
 
 
 def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that the ids stand for. Null if the array is null or holds a null or unknown id."""
     ship_library()
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-
-    def decode_slice(lists: pa.ListArray) -> pa.Array:
-        flat = lists.values[lists.offsets[0].as_py() : lists.offsets[-1].as_py()]
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        spelled = pa.ListArray.from_arrays(
-            pc.subtract(lists.offsets, lists.offsets[0]),
-            tokens.take(pc.if_else(known, flat, None)),
-            mask=lists.is_null(),
-        )
-        return pc.binary_join(spelled, b"")
+    tokens = _tokens_by_rank(ranks)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield from map(decode_slice, slices(lists, pc.list_value_length(lists)))
+            for part in slices(lists, pc.list_value_length(lists)):
+                yield _spelled(part, tokens)
 
     return F.arrow_udf(apply, "binary")(ids)
 
 
+def round_trip(
+    text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> Column:
+    """``encode`` and then ``decode``, as a struct ``(ids, decoded)``, in one Python process."""
+    merge, tokens = Merger(ranks), _tokens_by_rank(ranks)
+
+    def prepare() -> Callable[[list[bytes]], pa.StructArray]:
+        encoder = _Encoder(merge, pattern)
+
+        def both_ways(texts: list[bytes]) -> pa.StructArray:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, _spelled(ids, tokens)], ["ids", "decoded"])
+
+        return both_ways
+
+    return map_text_slices(text, prepare, "struct<ids: array<int>, decoded: binary>", MERGED_BYTES)
+
+
+def _tokens_by_rank(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+
+
+def _spelled(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    flat = lists.values[lists.offsets[0].as_py() : lists.offsets[-1].as_py()]
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    parts = pa.ListArray.from_arrays(
+        pc.subtract(lists.offsets, lists.offsets[0]),
+        tokens.take(pc.if_else(known, flat, None)),
+        mask=lists.is_null(),
+    )
+    return pc.binary_join(parts, b"")
+
+
 class RankBitmap:
     """A set of ranks. Each bit of a level says whether a 64-bit word below it has any bit set."""
 
@@ -102,92 +134,128 @@ class RankBitmap:
         return rank
 
 
+class RankQueue:
+    """The positions of pairs, in a bucket per rank. A position's last offer outdates the others."""
+
+    def __init__(self, ranks: int, positions: int):
+        self._in_use, self._buckets = RankBitmap(ranks), defaultdict(list)
+        self._current = np.full(positions, NONE, np.int32)
+
+    def __bool__(self) -> bool:
+        return bool(self._in_use)
+
+    def offer(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        """Note the rank of the pair that now starts at each position, or ``NONE``."""
+        self._current[positions] = ranks
+        entries = np.sort((ranks << 32 | positions)[ranks != NONE])
+        if not len(entries):
+            return
+        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
+            if rank not in self._buckets:
+                self._in_use.add(rank)
+            self._buckets[rank].append(positions[start:end])
+
+    def withdraw(self, positions: np.ndarray) -> None:
+        """Note that no pair starts at these positions any more."""
+        self._current[positions] = NONE
+
+    def take_lowest(self) -> tuple[int, np.ndarray]:
+        """Empty the lowest bucket: its rank and, in order, its positions that are not stale."""
+        rank = self._in_use.lowest()
+        self._in_use.remove(rank)
+        entries = np.concatenate(self._buckets.pop(rank))
+        return rank, np.sort(entries[self._current[entries] == rank])
+
+
 class Merger:
     """Merges many pre-tokens through one queue: lowest rank first, and leftmost within a rank."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-        self._byte_ranks = [ranks[bytes([byte])] for byte in range(256)]
-        self._lengths = [0] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self._lengths[rank] = len(token)
-
-    def __call__(self, pre_tokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token, packed as 32-bit integers."""
-        bounds = list(accumulate(map(len, pre_tokens), initial=0))
-        symbols = np.array(self._merge(b"".join(pre_tokens), set(bounds)), np.int32)
-        survivors = np.flatnonzero(symbols >= 0)
-        packed = symbols[survivors].tobytes()
-        cuts = symbols.itemsize * np.searchsorted(survivors, bounds)
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
-
-    def _merge(self, data: bytes, bounds: set[int]) -> list[int]:
-        """For each byte, the rank of the symbol that starts there in the end, or -1."""
-        rank_of, size = self._ranks.get, len(data)
-        symbols = list(map(self._byte_ranks.__getitem__, data))
-        places = list(range(-1, size + 2))
-        preceding, following = places[:-2], places[2:]
-        buckets, waiting = defaultdict(list), RankBitmap(len(self._lengths))
-        for left, right in zip(places[1:], following[:size]):
-            if right not in bounds and (rank := rank_of(data[left : right + 1])) is not None:
-                buckets[rank].append(left)
-        for rank in buckets:
-            waiting.add(rank)
-
-        def offer(start: int, end: int) -> bool:
-            """Queue a new pair, and tell whether it goes before the rank being merged."""
-            found = rank_of(data[start:end])
-            if found is None:
-                return False
-            if found not in buckets:
-                waiting.add(found)
-            buckets[found].append(start)
-            return found < rank
-
-        # A bucket gains nothing while it is interrupted, as every new pair is longer than its own.
-        interrupted = set()
-        while waiting:
-            rank = waiting.lowest()
-            bucket, length = buckets[rank], self._lengths[rank]
-            if rank not in interrupted:
-                bucket.sort(reverse=True)
-            while bucket:
-                left = bucket.pop()
-                right, end = following[left], left + length
-                if symbols[left] < 0 or following[right] != end:
-                    continue
-                symbols[left], symbols[right] = rank, -1
-                following[left], preceding[end] = end, left
-                urgent = left not in bounds and offer(preceding[left], end)
-                if end not in bounds and offer(left, following[end]) or urgent:
-                    interrupted.add(rank)
-                    break
-            else:
-                del buckets[rank]
-                waiting.remove(rank)
-                interrupted.discard(rank)
-        return symbols
+        self._ranks, self._size = ranks, max(ranks.values()) + 1
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._pair_ranks = np.array([*pairs, (2**62, NONE)]).T.copy()
+
+    def __call__(self, pre_tokens: list[bytes]) -> pa.ListArray:
+        """The ids of each pre-token. One that is in the vocabulary is that token outright."""
+        whole = np.fromiter(map(self._ranks.get, pre_tokens, repeat(NONE)), np.int32)
+        spelled = [b" " if token in self._ranks else token for token in pre_tokens]
+        walls = np.cumsum([0, *(len(token) + 1 for token in spelled)])
+        symbols = self._byte_ranks[np.frombuffer(b" ".join([b"", *spelled, b""]), np.uint8)]
+        symbols[walls] = NONE
+        symbols[walls[:-1][whole != NONE] + 1] = whole[whole != NONE]
+        self._merge(symbols)
+        survivors = np.flatnonzero(symbols != NONE)
+        return pa.ListArray.from_arrays(np.searchsorted(survivors, walls), symbols[survivors])
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = np.left_shift(left, 32, dtype=np.int64) | right
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], NONE)
+
+    def _merge(self, symbols: np.ndarray) -> None:
+        """Merge in place, a whole bucket at a time. A symbol that is absorbed becomes ``NONE``."""
+        places = np.arange(len(symbols), dtype=np.int32)
+        preceding, following = places - 1, places + 1
+        queue = RankQueue(self._size, len(symbols))
+        queue.offer(places[:-1], self._rank_of(symbols[:-1], symbols[1:]))
+        while queue:
+            rank, waiting = queue.take_lowest()
+            if not len(waiting):
+                continue
+            left = waiting[_every_other_in_a_run(following[waiting[:-1]] == waiting[1:])]
+            end = following[following[left]]
+            # The pairs that each merge makes if the bucket is worked through from left to right.
+            neighbours = symbols[preceding[left]]
+            neighbours[1:][end[:-1] == left[1:]] = rank
+            before, after = self._rank_of(neighbours, rank), self._rank_of(rank, symbols[end])
+            # Should one of them rank lower, as in no trained vocabulary, the rest must wait for it.
+            urgent = (before != NONE) & (before < rank) | (after != NONE) & (after < rank)
+            if urgent.any():
+                done = urgent.argmax() + 1
+                left, end, before, after = left[:done], end[:done], before[:done], after[:done]
+                queue.offer(waiting, np.full(len(waiting), rank))
+            right = following[left]
+            symbols[left], symbols[right] = rank, NONE
+            following[left], preceding[end] = end, left
+            queue.withdraw(right)
+            queue.offer(left, after)
+            queue.offer(preceding[left], before)
+
+
+def _every_other_in_a_run(overlaps_previous: np.ndarray) -> np.ndarray | slice:
+    """Which pairs merge where, as in "aaaa", each shares a symbol with the one before it."""
+    if not overlaps_previous.any():
+        return slice(None)
+    places = np.arange(len(overlaps_previous) + 1)
+    run_starts = np.maximum.accumulate(np.where(np.append(False, overlaps_previous), 0, places))
+    return (places - run_starts) % 2 == 0
 
 
 class _Encoder:
     """Encodes lists of texts, and merges only the pre-tokens that its task has not seen lately."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._ranks, self._merge = ranks, Merger(ranks)
-        self._split = regex.compile(pattern).findall
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self._known) > REMEMBERED_PRE_TOKENS:
-            self._known.clear()
-        split = [self._split(text.decode(errors="replace")) for text in texts]
-        self._learn(list(set().union(*split).difference(self._known)))
-        packed = (b"".join(map(self._known.__getitem__, pieces)) for pieces in split)
-        return [np.frombuffer(ids, np.int32) for ids in packed]
-
-    def _learn(self, pre_tokens: list[str]) -> None:
-        encoded = [pre_token.encode() for pre_token in pre_tokens]
-        self._known.update(zip(pre_tokens, self._merge(encoded)))
-        # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
-        for whole in self._ranks.keys() & encoded:
-            self._known[whole.decode()] = np.int32(self._ranks[whole]).tobytes()
+    def __init__(self, merge: Merger, pattern: str):
+        self._merge, self._split = merge, regex.compile(pattern).findall
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers, self._ids = defaultdict(count().__next__), self._merge([])
+
+    def __call__(self, texts: list[bytes]) -> pa.ListArray:
+        if len(self._ids.values) > REMEMBERED_IDS:
+            self._forget()
+        split = (self._split(text.decode(errors="replace")) for text in texts)
+        numbered = [np.fromiter(map(self._numbers.__getitem__, one), np.int32) for one in split]
+        unseen = [token.encode() for token in islice(self._numbers, len(self._ids), None)]
+        self._ids = pa.concat_arrays([self._ids, self._merge(unseen)])
+        encoded = self._ids.take(np.concatenate(numbered))
+        firsts = np.cumsum([0, *map(len, numbered)])
+        return pa.ListArray.from_arrays(encoded.offsets.take(firsts), encoded.values)

@@ -74,11 +74,12 @@ def byte_bpe_round_trip(
     """Each text's token count, with digests of its ids and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     documents = read_table(spark, data_dir, "documents")
-    return documents.select("doc_id", byte_bpe.encode("text", ranks).alias("ids")).select(
+    coded = documents.select("doc_id", byte_bpe.round_trip("text", ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
