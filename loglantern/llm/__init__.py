@@ -2,4 +2,7 @@
 
 Operators take a DataFrame with ``doc_id`` and ``text``. Any other column, whatever its name, is
 ignored by those that return a report, and passed through by those that return documents.
+
+Every text is read whole, however long. An empty table gives an empty result. Unless an operator
+says otherwise, each input row gets its own result, repeated rows and null ids included.
 """
