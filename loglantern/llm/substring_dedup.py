@@ -26,6 +26,7 @@ from loglantern.llm.corpus import (
     KEY,
     SOURCE_KEY,
     apply_cuts,
+    beside_texts,
     document_key,
     id_of,
     report_cuts,
@@ -110,21 +111,23 @@ def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
     )
     chains = _chains(matches, rules.seed_words, rules)
     words = _words_of_involved(documents, chains.rows, _densely_seeded(matches, rules))
-    found = _aligned(chains, words, rules.seed_words, rules)
+    later, earlier = words.where("is_later"), words.where("is_source")
+    found = _aligned(chains, later, earlier, rules.seed_words, rules)
 
     suspects = stage(_densely_seeded(_matches(_outside(matches, found)), rules))
     if not suspects.count:
         return found
-    suspected = stage_as_table(words.join(suspects.for_join(), list(KEY))).rows
+    keys = beside_texts(stage(suspects.rows.select(*KEY)))
+    suspected = stage_as_table(words.join(keys, list(KEY), "semi")).rows
     windows = map_batches(
-        suspected.drop("layout"),
+        suspected.select(*KEY, "words").join(suspects.rows.hint("merge"), list(KEY)),
         partial(_full_windows, rules=rules),
         "rank bigint, variant bigint, position int, seed bigint",
     )
     exact = _chains(_matches(windows), rules.min_words, rules)
     if not exact.count:
         return found
-    return found.union(_aligned(exact, suspected.drop("positions"), rules.min_words, rules))
+    return found.union(_aligned(exact, suspected, suspected, rules.min_words, rules))
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -162,23 +165,36 @@ def _densely_seeded(matches: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _words_of_involved(documents: DataFrame, chains: DataFrame, others: DataFrame) -> DataFrame:
-    """The word hashes, and where words lie, of just the documents that an alignment may need."""
-    keys = chains.select(*KEY).union(chains.select(*SOURCE_KEY)).union(others.select(*KEY))
-    involved = with_findings(documents, stage(keys.distinct()), "semi")
+    """The word hashes, and where words lie, of just the documents that an alignment may need.
+
+    Flags tell on which side of a chain each one stands, so that a side is chosen without a join.
+    """
+    yes, no = F.lit(True), F.lit(False)
+    sides = stage(
+        chains.select(*KEY, yes.alias("is_later"), no.alias("is_source"))
+        .union(chains.select(*SOURCE_KEY, no, yes))
+        .union(others.select(*KEY, no, no))
+        .groupBy(*KEY)
+        .agg(F.bool_or("is_later").alias("is_later"), F.bool_or("is_source").alias("is_source"))
+    )
     hashed = map_texts("row.text", _words_and_layout, "struct<words: binary, layout: binary>")
-    words = involved.select(*KEY, hashed.alias("text")).select(*KEY, "text.*")
-    return stage_as_table(words.dropDuplicates(list(KEY))).rows
+    involved = with_findings(documents, sides, "inner").withColumn("row", hashed)
+    words = involved.select(*sides.rows.columns, "row.*")
+    return stage_as_table(words.distinct()).rows
 
 
-def _aligned(chains: Staged, words: DataFrame, seed_words: int, rules: PassageRules) -> DataFrame:
+def _aligned(
+    chains: Staged, later: DataFrame, earlier: DataFrame, seed_words: int, rules: PassageRules
+) -> DataFrame:
     """Bring each chain its stretch of the source, and align it where its own document is."""
-    sources = words.select(*KEY, "words").toDF(*SOURCE_KEY, "words")
+    sources = earlier.select(*KEY, "words").toDF(*SOURCE_KEY, "words")
     start, end = (F.col(name) * WORD_BYTES for name in ("source_start", "source_end"))
     stretches = salted_join(
         chains.rows, sources, SOURCE_KEY, KEY, hot_keys_of(chains, SOURCE_KEY)
     ).select(*KEY, F.col("words").substr(start + 1, end - start), "anchors", "source_rank")
     # A document's own words, which have no source, sort before its chains.
-    together = words.withColumn("source_rank", F.lit(None)).union(stretches)
+    own = later.select(*KEY, "words", "layout", F.lit(None).alias("source_rank"))
+    together = own.union(stretches)
     align = partial(_align_document, seed_words=seed_words, min_words=rules.min_words)
     return stage(map_groups(together, KEY, ["source_rank"], align, PASSAGES_SCHEMA)).rows
 
