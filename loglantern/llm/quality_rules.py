@@ -39,13 +39,14 @@ class NgramRatios:
     units: tuple[int, ...]
 
     def mean_log_ratio(self, words: Column) -> Column:
-        """The score of an array of words; zero if there are none."""
+        """The score of an array of word hashes; zero if there are none."""
         # Parsing one string is much faster than building the literal number by number.
         table = F.from_json(F.lit(json.dumps(self.units)), "array<int>")
 
         def score(words: Column, units: Column) -> Column:
             def at(word: Column, place: Column) -> Column:
-                single, pair = _buckets(words, word, place, len(self.units))
+                following = F.coalesce(F.get(words, place + 1), F.xxhash64(F.lit(None)))
+                single, pair = _buckets(word, following, len(self.units))
                 return units[single] + units[pair]
 
             ngrams = 2.0 * F.greatest(F.size(words), F.lit(1))
@@ -55,32 +56,39 @@ class NgramRatios:
 
 
 def fit(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) -> NgramRatios:
-    """Count every n-gram of every ``text`` of both tables. Without trusted text, all score zero."""
-    texts = trusted.select("text", F.lit(1)).union(corpus.select("text", F.lit(0)))
-    ngrams = F.array(*_buckets(F.col("words"), F.col("col"), F.col("pos"), buckets))
-    counted = (
-        texts.toDF("text", "trusted")
-        .select("trusted", words_of("text").alias("words"))
-        .select("*", F.posexplode_outer("words"))
+    """Count every n-gram of every ``text`` of both tables. Without trusted text, all score zero.
+
+    A text's last word pairs with its end.
+    """
+    if buckets < 1 or buckets & (buckets - 1):
+        raise ValueError(f"buckets must be a power of two, not {buckets}")
+    good = _bucket_counts(trusted, buckets)
+    raw = [count + 1 for count in _bucket_counts(corpus, buckets)]
+    all_good, all_raw, mixed_in = sum(good), sum(raw), SMOOTHING * buckets
+    ratios = ((g * all_raw / r + mixed_in) / (all_good + mixed_in) for g, r in zip(good, raw))
+    return NgramRatios(tuple(round(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios))
+
+
+def _bucket_counts(documents: DataFrame, buckets: int) -> list[int]:
+    following = F.get("words", F.col("pos") + 1)
+    single, pair = _buckets(F.xxhash64("col"), F.xxhash64(following), buckets)
+    counted = dict(
+        documents.select(words_of("text").alias("words"))
+        .select("words", F.posexplode_outer("words"))
         .where(F.col("pos").isNotNull())
-        .select("trusted", F.explode(ngrams).alias("bucket"))
+        .select(single.alias("single"), pair.alias("pair"))
+        .unpivot([], ["single", "pair"], "kind", "bucket")
         .groupBy("bucket")
-        .agg(F.sum("trusted").alias("trusted"), F.sum(1 - F.col("trusted")).alias("raw"))
+        .count()
         .collect()
     )
-    good, raw = [0] * buckets, [1] * buckets
-    for row in counted:
-        good[row.bucket], raw[row.bucket] = row.trusted, row.raw + 1
-    all_good, all_raw, mixed_in = sum(good), sum(raw), SMOOTHING * buckets
-    ratios = ((g * all_raw / r + mixed_in) / (all_good + mixed_in) for g, r in zip(good, raw))
-    return NgramRatios(tuple(round(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios))
+    return [counted.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _buckets(words: Column, word: Column, place: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of a word alone and with the next. The last word pairs with the text's end."""
-    following = or_empty(F.get(words, place + 1))
-    single, pair = F.xxhash64(word), F.xxhash64(word, following)
-    return F.pmod(single, F.lit(buckets)).cast("int"), F.pmod(pair, F.lit(buckets)).cast("int")
+def _buckets(word: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """From the hashes of a word and the next, the bucket of the word and that of the pair."""
+    pair = F.shiftright(word, 20).bitwiseXOR(F.shiftright(following, 40))
+    return word.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)
 
 
 def assess(documents: DataFrame, ratios: NgramRatios, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,14 +106,17 @@ def assess(documents: DataFrame, ratios: NgramRatios, threshold: float = THRESHO
             F.filter(lines_of(text), lambda line: stripped(line) != ""),
             lambda lines: F.size(lines) - F.size(F.array_distinct(lines)),
         ),
-        "n_repeat_words": let(words, _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(F.col("hashes"), F.col("windows")),
     }
-    measured = documents.select(
-        "doc_id", or_empty("text").alias("text"), words_of("text").alias("words")
-    ).select(
-        "doc_id",
-        *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        ratios.mean_log_ratio(words).alias("log_ratio"),
+    measured = (
+        documents.select("doc_id", or_empty("text").alias("text"), words_of("text").alias("words"))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("windows", F.sort_array(let(F.col("hashes"), _window_keys)))
+        .select(
+            "doc_id",
+            *(count.cast("bigint").alias(name) for name, count in counts.items()),
+            ratios.mean_log_ratio(F.col("hashes")).alias("log_ratio"),
+        )
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | repetitive
@@ -115,10 +126,34 @@ def assess(documents: DataFrame, ratios: NgramRatios, threshold: float = THRESHO
     )
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
+def _window_keys(words: Column) -> Column:
+    """One number per window, which sorts fast: 32 bits of its words' hashes above its start."""
+
+    def key(word: Column, start: Column) -> Column:
+        for offset in range(1, REPEAT_WINDOW):
+            word = word.bitwiseXOR(F.shiftright(words[start + offset], 8 * offset))
+        return F.coalesce(F.shiftleft(word, 32), F.lit(0)).bitwiseOR(start)
+
+    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    return F.transform(F.slice(words, 1, count), key)
+
+
+def _words_in_repeats(words: Column, sorted_keys: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    The few windows whose key matches another's are compared again by a full hash.
+    """
+
+    def suspects(keys: Column) -> Column:
+        seconds = F.filter(
+            F.sequence(F.lit(0), F.size(keys)),
+            lambda at: F.shiftright(F.get(keys, at).bitwiseXOR(F.get(keys, at - 1)), 32) == 0,
+        )
+        pairs = F.transform(seconds, lambda at: F.array(keys[at - 1], keys[at]))
+        return F.array_distinct(F.flatten(pairs))
 
-    def window(_: Column, start: Column) -> Column:
+    def window(words: Column, key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1)
         content = F.xxhash64(*(words[start + offset] for offset in range(REPEAT_WINDOW)))
         return F.struct(content.alias("content"), start.alias("start"))
 
@@ -135,6 +170,6 @@ def _words_in_repeats(words: Column) -> Column:
 
         return total(F.transform(starts, added))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    repeated = let(F.sort_array(F.transform(firsts, window)), with_twin)
-    return let(F.sort_array(repeated["start"]), covered)
+    keys = let(sorted_keys, suspects)
+    windows = let(words, lambda bound: F.transform(keys, lambda key: window(bound, key)))
+    return let(F.sort_array(let(F.sort_array(windows), with_twin)["start"]), covered)

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -33,9 +34,8 @@ def base_counts(text: str | None) -> tuple:
 
 
 def buckets_of(text: str, buckets: int) -> list[int]:
-    words = [word.encode() for word in WORD.findall(text)]
-    singles = [xxh64_intdigest(word, 42) for word in words]
-    pairs = list(map(xxh64_intdigest, [*words[1:], b""], singles))
+    singles = [xxh64_intdigest(word.encode(), 42) for word in WORD.findall(text)]
+    pairs = [word >> 20 ^ following >> 40 for word, following in pairwise([*singles, 42])]
     return [value % buckets for value in singles + pairs]
 
 
