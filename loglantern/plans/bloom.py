@@ -10,9 +10,20 @@ MAX_WORDS = 1 << 22
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 3
 
+# With so many keys in each word, about half of all other keys pass.
+CROWDED_KEYS_PER_WORD = 32
+
+
+def is_selective(table: Staged) -> bool:
+    """Whether a filter of the table's keys would turn away most other keys."""
+    return table.count <= CROWDED_KEYS_PER_WORD * MAX_WORDS
+
 
 def with_possible_match(rows: DataFrame, table: Staged, key: str, name: str) -> DataFrame:
-    """Add ``name``: true for every row whose ``key`` is in the table, and for few others."""
+    """Add ``name``: true for every row whose ``key`` is in the table, and for few others.
+
+    The key must have the same type on both sides, as it is hashed.
+    """
     words = min(table.count // KEYS_PER_WORD + 1, MAX_WORDS)
     word, bits = F.pmod(F.xxhash64(key), F.lit(words)).alias("_word"), _bits_of(key)
     filled = stage(table.rows.groupBy(word).agg(F.bit_or(bits).alias("_bits"))).rows
