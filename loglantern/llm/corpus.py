@@ -5,12 +5,15 @@ the same result. Documents are ordered by id, null last, and within one id by a
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.llm.columns import let
+from loglantern.plans import bloom
 from loglantern.plans.staging import Staged
 from loglantern.storage import is_file
 
@@ -18,9 +21,12 @@ KEY = ("rank", "variant")
 SOURCE_KEY = ("source_rank", "source_variant")
 NULL_ID_RANK = 2**63 - 1
 
-# Findings may be this many times the usual broadcast size, as the other way shuffles every text.
+# Findings may be this many times the usual broadcast size, as the other way shuffles texts.
 TEXT_JOIN_ALLOWANCE = 4
 
+# Spark would push a semi or anti join below the filter that is meant to spare it rows.
+JoinKind = Literal["inner", "left"]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``. A lone file, which may not split, is dealt to all cores."""
@@ -47,16 +53,29 @@ def id_of(rank: Column) -> Column:
     return F.when(rank != NULL_ID_RANK, rank)
 
 
-def with_findings(documents: DataFrame, findings: Staged, how: str = "left") -> DataFrame:
+def with_findings(documents: DataFrame, findings: Staged, how: JoinKind = "left") -> DataFrame:
     """Join a table with one row per ``KEY``. The document's own columns are nested in ``row``."""
     keyed = documents.select(*document_key(), F.struct("*").alias("row"))
-    return keyed.join(beside_texts(findings), list(KEY), how)
+    return join_to_texts(keyed, findings, KEY, how)
+
 
+def join_to_texts(texts: DataFrame, table: Staged, keys: Sequence[str], how: JoinKind) -> DataFrame:
+    """Join wide rows to a narrow table with one row per key, moving as few of them as possible.
 
-def beside_texts(table: Staged) -> DataFrame:
-    """A narrow table, marked for a join that leaves texts in place or at least unsorted."""
-    small = table.fits_broadcast(TEXT_JOIN_ALLOWANCE)
-    return table.rows.hint("broadcast" if small else "shuffle_hash")
+    A table that measures small is broadcast. Otherwise a Bloom filter on the last key picks the
+    rows that may have a partner, and only those are shuffled, unsorted; a left join reads the
+    others a second time. All rows are shuffled only if the table is too large even for the filter.
+    """
+    if table.fits_broadcast(TEXT_JOIN_ALLOWANCE):
+        return texts.join(F.broadcast(table.rows), list(keys), how)
+    partners = table.rows.hint("shuffle_hash")
+    if not bloom.is_selective(table):
+        return texts.join(partners, list(keys), how)
+    screened = bloom.with_possible_match(texts, table, keys[-1], "concerned")
+    joined = screened.where("concerned").join(partners, list(keys), how)
+    if how == "left":
+        joined = joined.unionByName(screened.where("NOT concerned"), allowMissingColumns=True)
+    return joined.drop("concerned")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

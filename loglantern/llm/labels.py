@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.llm.corpus import beside_texts
+from loglantern.llm.corpus import join_to_texts
 from loglantern.plans.staging import stage
 
 
@@ -32,12 +32,13 @@ def training_examples(
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents that are labelled as good and not held out."""
     good = stage(_usable_labels(labels, "quality").where(F.col("label") == 1).select("doc_id"))
-    return documents.join(beside_texts(good), "doc_id", "semi")
+    keyed = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return join_to_texts(keyed, good, ["doc_id"], "inner").select("row.*")
 
 
 def _usable_labels(labels: DataFrame, column: str) -> DataFrame:
     return (
-        labels.select("doc_id", F.col(column).cast("int").alias("label"))
+        labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & ~held_out())
         .groupBy("doc_id")
         .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))

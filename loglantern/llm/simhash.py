@@ -81,11 +81,12 @@ def deduplicate(
         .drop("count"),
         repeated=F.bool_or("stays"),
     )
-    if not surplus.measures["repeated"]:
-        return with_findings(documents, surplus, "anti").select("row.*")
     judged = with_findings(documents, surplus)
+    unique = judged.where("stays IS NULL").select("row")
+    if not surplus.measures["repeated"]:
+        return unique.select("row.*")
     once = judged.where("stays").groupBy(*KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))))
-    return judged.where("stays IS NULL").select("row").union(once.drop(*KEY)).select("row.*")
+    return unique.union(once.drop(*KEY)).select("row.*")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Staged:

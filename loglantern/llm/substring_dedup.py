@@ -26,9 +26,9 @@ from loglantern.llm.corpus import (
     KEY,
     SOURCE_KEY,
     apply_cuts,
-    beside_texts,
     document_key,
     id_of,
+    join_to_texts,
     report_cuts,
     with_findings,
 )
@@ -117,8 +117,8 @@ def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
     suspects = stage(_densely_seeded(_matches(_outside(matches, found)), rules))
     if not suspects.count:
         return found
-    keys = beside_texts(stage(suspects.rows.select(*KEY)))
-    suspected = stage_as_table(words.join(keys, list(KEY), "semi")).rows
+    keys = stage(suspects.rows.select(*KEY))
+    suspected = stage_as_table(join_to_texts(words, keys, KEY, "inner")).rows
     windows = map_batches(
         suspected.select(*KEY, "words").join(suspects.rows.hint("merge"), list(KEY)),
         partial(_full_windows, rules=rules),
