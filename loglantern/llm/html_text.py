@@ -2,8 +2,8 @@
 
 Blocks get their own lines, paragraphs and headings a blank line around them, list items a bullet
 or number with a hanging indent, and table cells aligned columns. White space collapses except in
-preformatted text. Visibility follows tags, attributes, inline styles, and those rules of the
-page's own style sheets that select by a single tag, class or id.
+preformatted text. Visibility follows tags, attributes, inline styles and the page's own style
+sheets, as far as ``html_style`` reads them.
 """
 
 import re
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loglantern.llm import html_tree
+from loglantern.llm.html_style import Names, StyleSheets, names_of
 from loglantern.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 from loglantern.llm.tasks import map_texts
 
@@ -26,6 +27,16 @@ SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre tab
 OWN_LINE = BLOCKS | html_tree.TABLE_PARTS | {"optgroup", "option", "textarea"}
 INDENTED = frozenset({"blockquote", "dd"})
 
+# The list styles that the ``type`` attribute stands for.
+LIST_TYPES = {
+    "1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman",
+}
+LIST_STYLES = frozenset({*LIST_TYPES.values(), "circle", "disc", "none", "square"})
+ROMAN_NUMERALS = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc", 50: "l", 40: "xl",
+    10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
+}
+
 INDENT = "  "
 COLUMN_GAP = 2
 
@@ -34,7 +45,6 @@ MAX_COLUMN_WIDTH = 80
 MAX_ALIGNED_COLUMNS = 64
 
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -55,15 +65,16 @@ def render(page: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     cleaned = page.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "").replace("\r\n", "\n")
     root = html_tree.parse(cleaned.replace("\r", "\n"))
-    title, rules = None, {}
+    title, sheets = None, StyleSheets()
     for element in _titles_and_sheets(root):
         content = "".join(child for child in element.children if isinstance(child, str))
-        if element.tag == "style" and element.attributes.get("media") != "print":
-            _read_sheet(content, rules)
-        elif element.tag == "title" and title is None:
+        if element.tag == "style":
+            sheets.read(content, element.attributes.get("media", ""))
+        elif title is None:
             title = _SPACES.sub(" ", content).strip(" ")
     canvas = _Canvas()
-    _Renderer(rules).children(root, _Context(), canvas)
+    path = (names_of(Element("html")), names_of(root)) if sheets else ()
+    _Renderer(sheets).children(root, _Context(path=path), canvas)
     return title, "\n".join(canvas.finish())
 
 
@@ -76,25 +87,6 @@ def _titles_and_sheets(parent: Element) -> Iterator[Element]:
                 yield from _titles_and_sheets(child)
 
 
-def _read_sheet(sheet: str, rules: dict[str, dict[str, str]]) -> None:
-    """Collect the top-level rules by selector. Nested ones, as in ``@media``, are conditional."""
-    depth, selectors = 0, ""
-    parts = re.split(r"([{}])", _COMMENT.sub("", sheet))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2].strip()
-        elif brace == "}" and depth == 1 and not selectors.startswith("@"):
-            declared = _declarations(text)
-            for selector in selectors.split(","):
-                rules.setdefault(selector.strip(), {}).update(declared)
-        depth = depth + 1 if brace == "{" else max(0, depth - 1)
-
-
-def _declarations(style: str) -> dict[str, str]:
-    pairs = (part.partition(":") for part in style.lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs}
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default
@@ -164,16 +156,40 @@ class _Numbering:
     """The markers of one list's items."""
 
     def __init__(self, owner: Element):
-        self._ordered, self._step = owner.tag == "ol", -1 if "reversed" in owner.attributes else 1
+        self._step = -1 if "reversed" in owner.attributes else 1
         items = sum(isinstance(child, Element) and child.tag == "li" for child in owner.children)
         self._next = _number(owner, "start", items if self._step < 0 else 1)
 
-    def marker(self, item: Element) -> str:
-        if not self._ordered:
-            return "* "
+    def marker(self, item: Element, style: str) -> str:
         number = _number(item, "value", self._next)
         self._next = number + self._step
-        return f"{number}. "
+        if style not in LIST_TYPES.values():
+            return "" if style == "none" else "* "
+        written = _numeral(number, style)
+        return f"{written.upper() if style.startswith('upper') else written}. "
+
+
+def _numeral(number: int, style: str) -> str:
+    """The number in letters or Roman numerals, or in digits where the style cannot write it."""
+    written = ""
+    if style.endswith("alpha"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif style.endswith("roman") and 0 < number < 4000:
+        for value, letters in ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            written += letters * times
+    return written or str(number)
+
+
+def _list_style(element: Element, declared: str, inherited: str) -> str:
+    if named := LIST_STYLES.intersection(declared.split()):
+        return min(named)
+    if element.tag != "li" and element.tag not in LISTS:
+        return inherited
+    usual = {"li": inherited, "ol": "decimal"}.get(element.tag, "disc")
+    return LIST_TYPES.get(element.attributes.get("type"), usual)
 
 
 @dataclass(slots=True)
@@ -184,7 +200,10 @@ class _Context:
     preformatted: bool = False
     align: str = "left"
     numbering: _Numbering | None = None
+    list_style: str = "disc"
     display: str = "block"
+    # What selectors see of the element and its ancestors; empty on a page without layout rules.
+    path: tuple[Names, ...] = ()
 
 
 @dataclass(slots=True)
@@ -196,8 +215,8 @@ class _Cell:
 
 
 class _Renderer:
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self._rules = rules
+    def __init__(self, sheets: StyleSheets):
+        self._sheets = sheets
 
     def children(self, parent: Element, context: _Context, canvas: _Canvas) -> None:
         for place, child in enumerate(parent.children):
@@ -213,14 +232,8 @@ class _Renderer:
         tag, attributes = element.tag, element.attributes
         if tag in NEVER_SHOWN:
             return None
-        style = self._rules.get(tag, {})
-        if attributes:
-            for name in attributes.get("class", "").split():
-                style = style | self._rules.get(f".{name}", {})
-            if "id" in attributes:
-                style = style | self._rules.get(f"#{attributes['id']}", {})
-            if "style" in attributes:
-                style = style | _declarations(attributes["style"])
+        path, inline = outer.path and (*outer.path, names_of(element)), attributes.get("style")
+        style = self._sheets.style(path, inline) if path or inline else {}
         hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         usual = "none" if hidden else "block" if tag in OWN_LINE else "inline"
         if (display := style.get("display", usual)) == "none":
@@ -231,7 +244,9 @@ class _Renderer:
             spacing.startswith("pre") if spacing else outer.preformatted or tag in PREFORMATTED,
             style.get("text-align") or attributes.get("align", outer.align).lower(),
             _Numbering(element) if tag in LISTS else outer.numbering,
+            _list_style(element, style.get("list-style", ""), outer.list_style),
             display,
+            path,
         )
 
     def _element(self, element: Element, outer: _Context, canvas: _Canvas) -> None:
@@ -249,7 +264,7 @@ class _Renderer:
         spaced = tag in SPACED and not (tag in LISTS and outer.numbering)
         marker = INDENT if tag in INDENTED else ""
         if tag == "li":
-            marker = outer.numbering.marker(element) if outer.numbering else "* "
+            marker = (outer.numbering or _Numbering(element)).marker(element, context.list_style)
         canvas.block_edge(spaced)
         canvas.indent(marker)
         (self._table if tag == "table" else self.children)(element, context, canvas)

@@ -138,6 +138,8 @@ class _TreeBuilder:
         tag = element.tag
         if tag not in METADATA:
             self._leave_head()
+        if tag == "body":
+            self.root.attributes = element.attributes | self.root.attributes
         if tag in ("html", "body", "colgroup") or tag in TABLE_PARTS and not self._enter_table(tag):
             return
         if tag in IMPLIED_ENDS:

@@ -41,6 +41,33 @@ LAYOUTS = {
     "<p class='w x'>a<p id=y>b<p>c<i>d</i><p class=x style=display:block>e": "c\nd\n\ne",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
     "<svg><defs/><text>a</text></svg><noscript>b</noscript> <input value=c>d<b": "a d",
+    "<ol type=a start=26><li>x<li>y<li type=I>z<li value=0>w</ol>": "z. x\naa. y\nXXVIII. z\n0. w",
+    "<ol style='list-style: lower-roman inside' start=1994><li>x<ul><li>y</ul></ol>": (
+        "mcmxciv. x\n         * y"
+    ),
+    "<style>nav ul {list-style-type: none}</style><nav><ul><li>a<li>b</ul></nav><li>c": (
+        "a\nb\n\n* c"
+    ),
+}
+
+# For each style sheet, the letters of this page that stay visible.
+STYLED_PAGE = (
+    "<body class=js><div class='x y'>a<p id=k lang=en>b<b class=y>c</b></p></div>"
+    "<p class=y style=display:block>d"
+)
+CASCADES = {
+    "P.y {visibility:hidden}": "abc",
+    "div .y {display:none}": "abd",
+    "div > .y {display:none}": "abcd",
+    "html .js>.x.y * > b {display:none}": "abd",
+    "[lang='en'] {display:none} [lang=de], [title] {display:block}": "ad",
+    ".y {display:none} .x {display:block}": "abd",
+    ".x {display:block} .y {display:none}": "d",
+    "#k {display:none} div.x p {display:block}": "ad",
+    "p {display:none ! important} #k {display:block}": "a",
+    "@media screen {b {display:none} @media (max-width: 9px) {p {display:none}}}": "abd",
+    "p:hover, div + p, p::after, div >, [lang^=e], b {display:none}": "abd",
+    "} @import 'x'; /* p {display:none} */ b {display:none} p {": "abd",
 }
 
 SHOWN_TAGS = "a b br caption dd div h1 h2 li ol option p pre select table tbody td th tr ul".split()
@@ -51,6 +78,17 @@ def test_a_page_is_laid_out(page):
     assert render(page)[1] == LAYOUTS[page]
 
 
+@pytest.mark.parametrize("sheet", CASCADES)
+def test_the_most_specific_and_then_the_last_rule_wins(sheet):
+    assert "".join(render(f"<style>{sheet}</style>{STYLED_PAGE}")[1].split()) == CASCADES[sheet]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("pb.#*[]='\" >,:{}@", max_size=16))
+def test_no_selector_is_an_error(selector):
+    assert render(f"<style>{selector}{{display:none}}</style>{STYLED_PAGE}")[1].endswith("d")
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(SHOWN_TAGS)), max_size=30))
 def test_no_word_is_lost_or_doubled_in_any_tag_soup(tags):
