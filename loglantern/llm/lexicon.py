@@ -3,11 +3,16 @@
 The Levenshtein automaton of a word is intersected with the trie of all terms: a state holds the
 trie nodes that the letters so far can reach, each with its fewest edits. States and transitions
 are kept once made, so a word costs one lookup per letter, and most words fail within a few.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbours. ``MASK`` in a word stands
+for any one letter.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+MASK = "*"
+
 
 def allowed_edits(term: str) -> int:
     """How far a word may be from a term. Short terms have too many innocent neighbours."""
@@ -23,12 +28,18 @@ class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
 
 
+# Half of a swap: the letter that completes it, the node that it then reaches, and the edits there.
+_Swap = tuple[str, _Node, int]
+
+
 class _State(dict):
     """Maps a letter to the next state, or to None where no term is within reach any more."""
 
-    def __init__(self, automaton: "LexiconAutomaton", reached: dict[_Node, int]):
+    def __init__(
+        self, automaton: "LexiconAutomaton", reached: dict[_Node, int], swaps: frozenset[_Swap]
+    ):
         super().__init__()
-        self._automaton, self._reached = automaton, reached
+        self._automaton, self._reached, self._swaps = automaton, reached, swaps
         self.matches = sorted(
             (edits, node.term)
             for node, edits in reached.items()
@@ -38,11 +49,18 @@ class _State(dict):
     def __missing__(self, letter: str) -> "_State | None":
         inserted = [(node, edits + 1) for node, edits in self._reached.items()]
         advanced = [
-            (child, edits + (label != letter))
+            (child, edits + (letter not in (label, MASK)))
             for node, edits in self._reached.items()
             for label, child in node.children.items()
         ]
-        self[letter] = following = self._automaton.state(inserted + advanced)
+        swapped = [(node, edits) for awaited, node, edits in self._swaps if awaited == letter]
+        swapping = frozenset(
+            (label, second, edits + 1)
+            for node, edits in self._reached.items()
+            for label, first in node.children.items()
+            if (second := first.children.get(letter)) and edits < second.budget
+        )
+        self[letter] = following = self._automaton.state(inserted + advanced + swapped, swapping)
         return following
 
 
@@ -68,7 +86,9 @@ class LexiconAutomaton:
                 return []
         return state.matches
 
-    def state(self, arrivals: list[tuple[_Node, int]]) -> _State | None:
+    def state(
+        self, arrivals: list[tuple[_Node, int]], swaps: frozenset[_Swap] = frozenset()
+    ) -> _State | None:
         """The state of these nodes and of those reached by leaving out further letters."""
         reached = {}
         while arrivals:
@@ -77,9 +97,9 @@ class LexiconAutomaton:
                 reached[node] = edits
                 if edits < node.budget:
                     arrivals += [(child, edits + 1) for child in node.children.values()]
-        if not reached:
+        if not reached and not swaps:
             return None
-        key = frozenset(reached.items())
+        key = frozenset(reached.items()), swaps
         if key not in self._states:
-            self._states[key] = _State(self, reached)
+            self._states[key] = _State(self, reached, swaps)
         return self._states[key]

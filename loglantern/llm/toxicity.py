@@ -1,9 +1,11 @@
 """Toxicity from lexicon hits, misspelled ones included, weighed by the words around them.
 
 The lexicon is a few plain insults plus the words that labelled documents show to mark abuse, in
-any language. A hit counts less for each edit, less again inside quotation marks or after a word
-that reports speech, and more if it is aimed at someone. A logistic curve, fitted to the labels,
-turns the evidence of the whole text and of its worst window into a probability.
+any language. Words are read through the usual disguises: look-alike signs, masked, stretched or
+spaced letters, and invisible characters. A hit counts less for each edit, less again inside
+quotation marks or after a word that reports speech, and more if it is aimed at someone. A logistic
+curve, fitted to the labels, turns the evidence of the whole text and of its worst window into a
+probability.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.llm.labels import training_examples
-from loglantern.llm.lexicon import LexiconAutomaton
+from loglantern.llm.lexicon import MASK, LexiconAutomaton
 from loglantern.llm.tasks import Memo, map_text_slices, map_texts
 from loglantern.plans.staging import Staged, stage, stage_as_table
 
@@ -44,8 +46,11 @@ REPORTING = frozenset(
     "nannte sagte wort dit mot traité dijo llamó palabra".split()
 )
 
-# Digits and signs that stand in for letters.
-LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+# The soft hyphen and the characters of no width.
+INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
+
+# Digits and signs that stand in for letters, and what is only put between them.
+LOOKALIKES = str.maketrans("013457@$!", "oieastasi", f" .-{INVISIBLE}")
 
 SHINGLE_WORDS = 5
 CUE_WORDS = 4
@@ -62,7 +67,9 @@ REMEMBERED_LETTERS = 1_500_000
 LEAST_SIGNIFICANCE = 6.0
 LEAST_SHARE = 0.03
 
-_WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
+# Four or more single letters in a row, or a run of letters with perhaps some signs inside it.
+_WORD = re.compile(rf"[^\W_](?:(?:[ .-][^\W_]\b){{3,}}|[^\W_]*(?:[*@$!{INVISIBLE}]++[^\W_]+)*)")
+_STRETCH = re.compile(r"([^*])\1\1+")
 _QUOTATION = re.compile(
     r'"[^"\n]{1,400}"|„[^“”\n]{1,400}[“”]|“[^”\n]{1,400}”|«[^»\n]{1,400}»'
     r"|(?<!\w)['‘][^\n]{1,400}?['’](?!\w)|^>.*",
@@ -102,7 +109,7 @@ class Reader:
     def _weigh(self, word: str) -> float:
         if word in self._model.terms or word in self._model.ordinary:
             return self._model.terms.get(word, 0.0)
-        matches = self._automaton.matches(_respelled(word))
+        matches = _matches(self._automaton, word)
         if not matches and word.isalnum():
             return 0.0
         weights = [self._model.terms[term] * EDIT_FACTOR**edits for edits, term in matches]
@@ -141,8 +148,16 @@ class Reader:
         return [math.log1p(running[-1]), math.log1p(worst), math.log1p(length / 100), 1.0]
 
 
-def _respelled(word: str) -> str:
-    return word if word.isalpha() or word.isdigit() else word.translate(LOOKALIKES)
+def _matches(automaton: LexiconAutomaton, word: str) -> list[tuple[int, str]]:
+    """``(edits, term)`` for the terms that a word may disguise. A mask counts as the one edit."""
+    if not (word.isalpha() or word.isdigit()):
+        word = word.translate(LOOKALIKES)
+        if MASK in word:
+            return [(1, term) for edits, term in automaton.matches(word) if not edits]
+    if not _STRETCH.search(word):
+        return automaton.matches(word)
+    spellings = word, _STRETCH.sub(r"\1", word), _STRETCH.sub(r"\1\1", word)
+    return [match for spelling in spellings for match in automaton.matches(spelling)]
 
 
 def _context_factor(before: list[str], after: list[str], quoted: bool) -> float:
@@ -259,7 +274,7 @@ def _ordinary_neighbours(
 
     def prepare() -> Callable[[list[bytes]], list[bool]]:
         automaton = LexiconAutomaton(terms)
-        return lambda words: [bool(automaton.matches(_respelled(word.decode()))) for word in words]
+        return lambda words: [bool(_matches(automaton, word.decode())) for word in words]
 
     common = counts.where((F.col("clean") > 1) & (F.col("clean") > F.col("toxic")))
     near = common.where(map_text_slices("word", prepare, "boolean"))

@@ -1,13 +1,14 @@
 """Lexicon matching, context and held-out accuracy. All insulting sentences are made up for it."""
 
 from collections import Counter
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loglantern.llm import queries, toxicity
-from loglantern.llm.lexicon import LexiconAutomaton, allowed_edits
+from loglantern.llm.lexicon import MASK, LexiconAutomaton, allowed_edits
 from loglantern.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.comparing import assert_same_rows, rows
 from tests.llm.texts import corpus, labelled, prose, sample_column
@@ -17,6 +18,13 @@ ABUSE = [
     "You stuupid idiiot!",
     "You id!ot.",
     "You idiot!Go away.",
+    "You stpuid idoit.",
+    "You a$$hole.",
+    "You a**hole, you b***h.",
+    "You are so stuuuuupiiiid.",
+    "You m o r o n.",
+    "You I.D.I.O.T.",
+    "You mo\u200bro\xadn.",
     "What a m0r0n, what an IMBEC1LE.",
     'He said "hello". And you? You are a moron.',
     f"{prose(20_000, 0)} you stupid moron",
@@ -27,24 +35,33 @@ HARMLESS = [
     "> You are an idiot.\nPlease keep this forum friendly.",
     "Er nannte ihn „Idiot“ und ging.",
     "You could pitch the maroon idiom to your banker.",
+    'He wrote "you a**hole" and "i d i o t" on the wall.',
+    "Did you get 2**10, x***y, m***s, a b c d e and the U.S.S.R. riiiight?",
     "",
 ]
 
 
-def levenshtein(first: str, second: str) -> int:
-    row = list(range(len(second) + 1))
-    for place, letter in enumerate(first, start=1):
-        above, row = row, [place]
-        for column, other in enumerate(second):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
-    return row[-1]
+@cache
+def levenshtein(word: str, term: str) -> int:
+    """With a swap of neighbours as one edit, and a mask in the word as any letter."""
+    if not word or not term:
+        return len(word + term)
+    ways = [
+        levenshtein(word[1:], term) + 1,
+        levenshtein(word, term[1:]) + 1,
+        levenshtein(word[1:], term[1:]) + (word[0] not in (term[0], MASK)),
+    ]
+    if len(word) > 1 and word[:2] == term[1::-1]:
+        ways.append(levenshtein(word[2:], term[2:]) + 1)
+    return min(ways)
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.sets(st.text("ab", min_size=1, max_size=11)), st.lists(st.text("abc", max_size=12)))
+@given(st.sets(st.text("ab", min_size=1, max_size=11)), st.lists(st.text("abc*", max_size=12)))
 def test_the_automaton_finds_just_the_terms_within_reach(terms, words):
     automaton = LexiconAutomaton(terms)
-    for word in [*words, *(term[1:] + "a" for term in terms)]:
+    swapped = [term[1::-1] + term[2:4] + term[5:3:-1] + term[6:] for term in terms]
+    for word in [*words, *swapped, *(term[1:] + "a" for term in terms)]:
         distances = sorted((levenshtein(word, term), term) for term in terms)
         assert automaton.matches(word) == [(d, t) for d, t in distances if d <= allowed_edits(t)]
 
