@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loglantern.llm import (
     byte_bpe,
+    fingerprints,
     html_text,
     line_dedup,
     packing,
@@ -63,6 +64,11 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.report(read_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for the same paragraphs in any order."""
+    return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the laid-out visible text of every web page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
