@@ -4,26 +4,39 @@ A document is paired with the first holder of each rare line that it shares, so
 documents gives n - 1 pairs. Each pair is aligned by patience diff on line hashes, and the common
 blocks are deleted from the later document. Texts take no part in this until the final cut.
 
+The first holder of a line need not hold the lines around it. So whole texts, and the shortest
+blocks that a short line opens or closes, are hashed too and pair documents just as lines do.
+
 A frequent line, such as a footer, does not show that two documents overlap. But all lines of a
 much-copied document are frequent, so such lines do pair documents once they add up to a passage
 or to half of the later text.
 """
 
-from collections import defaultdict
+import struct
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from loglantern.llm import patience
 from loglantern.llm.columns import lines_of, stripped
 from loglantern.llm.corpus import KEY, SOURCE_KEY, apply_cuts, document_key, report_cuts
-from loglantern.llm.tasks import map_groups
+from loglantern.llm.tasks import map_groups, map_rows
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
 from loglantern.plans.staging import Staged, stage, stage_as_table
 
+# What a mark is the hash of: a line, the block that a short line opens or closes, or a text.
+KINDS = LINE, OPENED, CLOSED, WHOLE = range(4)
+
+# Spark's ``xxhash64`` of the empty string.
+BLANK = int.from_bytes(xxh64_digest(b"", 42), signed=True)
+
+MARKS_SCHEMA = "rank bigint, variant bigint, text_bytes int, kind tinyint, mark bigint, size int"
 CUTS_SCHEMA = (
     "rank bigint, variant bigint, removed_lines bigint, "
     "spans array<struct<start: int, end: int>>, source_ranks array<bigint>"
@@ -85,17 +98,13 @@ def _line_hash(line: Column) -> Column:
 
 
 def _overlapping_pairs(outlines: DataFrame, rules: LineRules) -> DataFrame:
-    held = stage_as_table(
-        outlines.withColumn("text_bytes", F.aggregate("sizes", F.lit(0), lambda a, b: a + b))
-        .select(*KEY, "text_bytes", F.inline(F.arrays_zip("hashes", "sizes")))
-        .where(F.col("hashes") != _line_hash(F.lit("")))
-        .groupBy(*KEY, "text_bytes", F.col("hashes").alias("line"))
-        .agg(F.sum("sizes").alias("line_bytes"))
-    )
+    held = stage_as_table(map_rows(outlines, lambda rows: _marks(rows, rules), MARKS_SCHEMA))
+    # Each kind of mark counts the same lines again, so their bytes must not be added together.
+    shared = F.greatest(*(F.sum(F.when(F.col("kind") == kind, F.col("size"))) for kind in KINDS))
     enough = F.least(F.lit(rules.passage_bytes), F.max("text_bytes") / 2)
-    overlaps = (F.min("holders") <= rules.rare_documents) | (F.sum("line_bytes") >= enough)
+    overlaps = (F.min("holders") <= rules.rare_documents) | (shared >= enough)
     return (
-        with_key_totals(held, ["line"], first=F.min(F.struct(*KEY)), holders=F.count("*"))
+        with_key_totals(held, ["mark"], first=F.min(F.struct(*KEY)), holders=F.count("*"))
         .where(F.col("first") != F.struct(*KEY))
         .groupBy(*KEY, "first")
         .agg(overlaps.alias("overlaps"))
@@ -105,6 +114,32 @@ def _overlapping_pairs(outlines: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
+def _marks(outlines: Iterator[tuple], rules: LineRules) -> Iterator[tuple]:
+    """Each document's distinct marks, with the bytes that they stand for. A blank one has none."""
+    for *key, hashes, sizes in outlines:
+        offsets, marks = list(accumulate(sizes, initial=0)), Counter()
+        for place, (line, size) in enumerate(zip(hashes, sizes)):
+            if line == BLANK:
+                continue
+            marks[LINE, line] += size
+            if size <= rules.block_bytes:
+                end = bisect_right(offsets, offsets[place] + rules.block_bytes)
+                if end < len(offsets):
+                    marks[_block_mark(OPENED, hashes[place:end])] += size
+                start = bisect_left(offsets, offsets[place + 1] - rules.block_bytes) - 1
+                if start >= 0:
+                    marks[_block_mark(CLOSED, hashes[start : place + 1])] += size
+        if marks:
+            marks[_block_mark(WHOLE, hashes)] = offsets[-1]
+        for mark, size in marks.items():
+            yield *key, offsets[-1], *mark, size
+
+
+def _block_mark(kind: int, hashes: list[int]) -> tuple[int, int]:
+    digest = xxh64_digest(struct.pack(f"<{len(hashes)}q", *hashes), kind)
+    return kind, int.from_bytes(digest, signed=True)
+
+
 def _cut(key: tuple, outlines: Iterator[tuple], rules: LineRules) -> Iterator[tuple]:
     """Align one document with each partner in turn, at a cost that follows what they share."""
     hashes, sizes, _ = next(outlines)

@@ -94,6 +94,21 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def map_rows(
+    rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Turn each task's stream of rows into another, with rows as tuples on both sides."""
+    ship_library()
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compute(_tuples(batches))
+        while some := list(islice(results, OUTPUT_ROWS)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -105,20 +120,15 @@ def map_groups(
 
     Unlike ``applyInArrow`` this has no fixed cost per group and never holds a group in memory.
     """
-    ship_library()
-    arrow_schema, width = to_arrow_schema(DataType.fromDDL(schema)), len(keys)
+    width = len(keys)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (
-            result
-            for key, group in groupby(_tuples(batches), lambda row: row[:width])
-            for result in compute(key, (row[width:] for row in group))
-        )
-        while some := list(islice(results, OUTPUT_ROWS)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+    def by_group(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(stream, lambda row: row[:width]):
+            yield from compute(key, (row[width:] for row in group))
 
     arranged = rows.select(*keys, *(name for name in rows.columns if name not in keys))
-    return arranged.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    in_order = arranged.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return map_rows(in_order, by_group, schema)
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -1,6 +1,7 @@
 """Deleting the blocks of lines that an earlier document has."""
 
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +63,30 @@ def test_a_footer_alone_is_no_overlap_but_a_much_copied_document_is(spark, any_s
     assert found == [*map(text, with_footer), text("KLZ"), *[""] * 39, "y", *[""] * 8]
 
 
+def test_every_block_that_comparing_all_pairs_finds_is_cut(spark, any_size):
+    draw = random.Random(0)
+    lines = [prose(draw.choice([1, 2, 2, 9]), seed) for seed in range(30)]
+    documents = [sorted(draw.sample(lines, 14), key=lines.index) for _ in range(60)]
+
+    def uncopied(own: list[str], earlier: list[list[str]]) -> str:
+        known, copied = [f"|{'|'.join(other)}|" for other in earlier], set()
+        for start, end in combinations(range(len(own) + 1), 2):
+            block = "|".join(own[start:end])
+            if len(block.encode()) >= 32 and any(f"|{block}|" in other for other in known):
+                copied.update(range(start, end))
+        return "\n".join(line for place, line in enumerate(own) if place not in copied)
+
+    report = line_dedup.report(corpus(spark, enumerate(map("\n".join, documents))))
+    expected = [(doc_id, uncopied(own, documents[:doc_id])) for doc_id, own in enumerate(documents)]
+    assert_same_rows(report.select("doc_id", "text"), expected)
+
+
+def test_a_whole_copy_goes_even_if_its_lines_first_occur_elsewhere(spark):
+    documents = ["DMABx", "Ky", "ABD", "xy", *["ABD", "xy"] * 5]
+    found = remaining(spark, documents, LineRules(rare_documents=3))
+    assert found == [*map(text, ["DMABx", "Ky", "D", "xy"]), *[""] * 10]
+
+
 def test_line_ends_do_not_matter_and_null_ids_come_last(spark):
     padded = text("ABC").replace("\n", " \r\n")
     documents = corpus(spark, [(None, padded), (5, text("AB")), (9, text("B"))])
