@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, product
 from math import inf
 
 # Where the same seed starts in a text and in its source.
@@ -15,6 +15,9 @@ WORDS_PER_EDIT = 5
 GAP_EDITS = 16
 END_EDITS = 4
 
+# An extension earns one per word and pays this per edit, so it needs a match for every edit.
+EDIT_COST = 2
+
 
 class PrefixMaxima:
     """A Fenwick tree that tells the largest ``(value, index)`` put before a slot."""
@@ -73,7 +76,7 @@ class Passage:
 
 
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Anchor], seed_words: int
+    words: list[int], source: list[int], chain: Sequence[Anchor], seed_words: int, min_words: int
 ) -> Iterator[Passage]:
     """Align the gaps between anchors, break where they differ too much, and extend the ends."""
     first = last = None
@@ -87,32 +90,43 @@ def align_chain(
             if gap is not None:
                 last, edits = (here, there), edits + gap
                 continue
-            yield _extended(words, source, first, last, edits)
+            yield _extended(words, source, first, last, edits, min_words)
         first, last, edits = (here, there), (here, there), 0
     if first:
-        yield _extended(words, source, first, last, edits)
+        yield _extended(words, source, first, last, edits, min_words)
 
 
 def _extended(
-    words: list[int], source: list[int], first: Anchor, last: Anchor, edits: int
+    words: list[int], source: list[int], first: Anchor, last: Anchor, edits: int, min_words: int
 ) -> Passage:
+    """The best-scoring extension that is similar enough, and if possible also long enough."""
+
+    def merit(passage: Passage) -> tuple:
+        length = passage.end - passage.start
+        similar = WORDS_PER_EDIT * passage.edits <= length
+        return similar, length >= min_words, length - EDIT_COST * passage.edits, -passage.edits
+
     # No extension gets further than the source reaches, plus its insertions.
     earliest, furthest = max(0, first[0] - 2 * first[1]), last[0] + 2 * (len(source) - last[1])
-    back, back_edits = _extend(words[earliest : first[0]][::-1], source[: first[1]][::-1])
-    on, on_edits = _extend(words[last[0] : furthest], source[last[1] :])
-    return Passage(first[0] - back, last[0] + on, edits + back_edits + on_edits)
+    backward = _extensions(words[earliest : first[0]][::-1], source[: first[1]][::-1])
+    onward = _extensions(words[last[0] : furthest], source[last[1] :])
+    passages = (
+        Passage(first[0] - back, last[0] + on, edits + back_edits + on_edits)
+        for (back, back_edits), (on, on_edits) in product(backward, onward)
+    )
+    return max(passages, key=merit)
 
 
-def _extend(words: list[int], source: list[int]) -> tuple[int, int]:
-    """The best-scoring prefix of ``words`` that aligns with one of ``source``, and its edits."""
+def _extensions(words: list[int], source: list[int]) -> Iterator[tuple[int, int]]:
+    """The length and edits of each aligned prefix of ``words`` that no shorter one outscores."""
     length = spent = 0
     for edits, front in enumerate(_wavefronts(words, source)):
         reach = max(front.values())
-        if reach - WORDS_PER_EDIT * edits > length - WORDS_PER_EDIT * spent:
+        if reach - EDIT_COST * edits >= length - EDIT_COST * spent:
             length, spent = reach, edits
+            yield length, spent
         if edits - spent >= END_EDITS or reach == len(words):
             break
-    return length, spent
 
 
 def edit_distance(words: list[int], source: list[int], at_most: int) -> int | None:

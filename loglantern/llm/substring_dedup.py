@@ -1,9 +1,9 @@
 """Removing passages that repeat across documents, exactly or nearly, by collinear chaining.
 
-Seeds are the minimizers among a text's runs of a few words. Each is matched with its first
-occurrence in the corpus, so a passage in n documents gives n - 1 sets of matches. The matches
-between two documents are chained, and the chains aligned word by word. An aligned passage that is
-long enough is cut from the later document.
+Every run of a few words is a seed, as edits may leave just one intact. Each is matched with its
+first occurrence in the corpus, so a passage in n documents gives n - 1 sets of matches. The matches
+between two documents are chained, and every chain, however short, is aligned word by word and
+extended. An aligned passage that is long enough is cut from the later document.
 
 A document that holds only a fragment of a passage can draw its seeds away from the whole copies.
 So the shared seeds that no cut explains get a second pass, in which the seeds are all their
@@ -13,6 +13,8 @@ windows of full length. After that, no exact repeat of that length is left whole
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.llm.chaining import align_chain, collinear_chains
+from loglantern.llm.chaining import WORDS_PER_EDIT, align_chain, collinear_chains
 from loglantern.llm.corpus import (
     KEY,
     SOURCE_KEY,
@@ -40,9 +42,6 @@ from loglantern.session import session_settings
 # Every step ends in the shared folder, so no later one can need its shuffle files.
 FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Every exact repeat of full length holds at least so many seeds.
-SEEDS_PER_PASSAGE = 3
-
 WINDOWS_AT_ONCE = 1 << 14
 WORD_BYTES = 4
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -65,13 +64,13 @@ class PassageRules:
     seed_words: int = 6
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1 or self.window < 1:
+        if not 1 <= self.seed_words <= self.min_words - self.edits:
             raise ValueError(f"{self.min_words} words leave no room for seeds of {self.seed_words}")
 
     @property
-    def window(self) -> int:
-        """Of so many consecutive runs of words, the one with the smallest hash is a seed."""
-        return (self.min_words - self.seed_words + 1) // SEEDS_PER_PASSAGE
+    def edits(self) -> int:
+        """How many edits the shortest passage may have."""
+        return self.min_words // WORDS_PER_EDIT
 
 
 def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -154,7 +153,7 @@ def _chains(matches: DataFrame, seed_words: int, rules: PassageRules) -> Staged:
 def _densely_seeded(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents whose shared seeds lie close enough for an exact repeat, with ``positions``."""
     in_order = Window.partitionBy(*KEY).orderBy("position")
-    ahead = F.lead("position", SEEDS_PER_PASSAGE - 1).over(in_order)
+    ahead = F.lead("position", rules.min_words - rules.seed_words).over(in_order)
     return (
         matches.select(*KEY, "position", (ahead - F.col("position")).alias("stretch"))
         .groupBy(*KEY)
@@ -255,28 +254,21 @@ def _run_hashes(runs: np.ndarray) -> np.ndarray:
     return (runs @ _multipliers(runs.shape[1])).view(np.int64)
 
 
-def _minimizers(words: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of words, and for every window of runs where its smallest starts."""
-    hashes = _run_hashes(sliding_window_view(words.astype(np.uint64), rules.seed_words))
-    smallest = sliding_window_view(hashes, rules.window).argmin(axis=1)
-    return hashes, smallest + np.arange(len(smallest))
-
-
 def _seeds(text: bytes, rules: PassageRules) -> tuple[np.ndarray, np.ndarray] | None:
     words = _word_hashes(text)
-    if len(words) < rules.min_words:
+    # A text can be too short to hold a passage and still be the source of one with insertions.
+    if len(words) < rules.min_words - rules.edits:
         return None
-    hashes, chosen = _minimizers(words, rules)
-    positions = chosen[np.diff(chosen, prepend=-1) > 0]
-    return positions.astype(np.int32), hashes[positions]
+    hashes = _run_hashes(sliding_window_view(words.astype(np.uint64), rules.seed_words))
+    return np.arange(len(hashes), dtype=np.int32), hashes
 
 
 def _full_windows(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple[np.ndarray, ...]]:
     """As seeds, the windows of full length in which every short seed is one of ``positions``."""
-    inner = rules.min_words - rules.seed_words - rules.window + 2
+    inner = rules.min_words - rules.seed_words + 1
     for rank, variant, packed, positions in zip(*batch.columns):
         words = np.frombuffer(packed.as_py(), "<u4")
-        shared = np.isin(_minimizers(words, rules)[1], positions.values.to_numpy())
+        shared = np.isin(np.arange(len(words) - rules.seed_words + 1), positions.values.to_numpy())
         starts = np.flatnonzero(sliding_window_view(shared, inner).all(axis=1)).astype(np.int32)
         for some in np.array_split(starts, 1 + len(starts) // WINDOWS_AT_ONCE):
             seeds = _run_hashes(sliding_window_view(words, rules.min_words)[some])
@@ -286,15 +278,19 @@ def _full_windows(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple[
 def _chain_pair(
     pair: tuple, anchors: Iterator[tuple[int, int]], seed_words: int, rules: PassageRules
 ) -> Iterator[tuple]:
-    """The chains that could be part of a passage, with anchors counted from ``source_start``."""
-    least_span, covered = rules.min_words - 2 * (rules.window - 1), set()
-    for chain in collinear_chains(list(dict.fromkeys(anchors)), reward=2 * rules.min_words):
-        places = [here for here, _ in chain]
-        if places[-1] + seed_words - places[0] < least_span or covered.issuperset(places):
-            continue
-        covered.update(*(range(here, here + seed_words) for here in places))
-        start = max(0, chain[0][1] - rules.min_words)
-        end = chain[-1][1] + seed_words + rules.min_words
+    """All chains of two documents, with anchors counted from ``source_start``."""
+    matched = dict.fromkeys(anchors)
+    # Of an unbroken run of anchors, its ends and those that tile it cover the same words.
+    tiling = [
+        (here, there)
+        for here, there in matched
+        if here % seed_words == 0
+        or (here - 1, there - 1) not in matched
+        or (here + 1, there + 1) not in matched
+    ]
+    margin = 2 * rules.min_words
+    for chain in collinear_chains(tiling, reward=2 * rules.min_words):
+        start, end = max(0, chain[0][1] - margin), chain[-1][1] + seed_words + margin
         yield *pair, start, end, (np.array(chain) - [0, start]).astype("<i4").tobytes()
 
 
@@ -303,14 +299,20 @@ def _align_document(
 ) -> Iterator[tuple]:
     packed, layout, _ = next(rows)
     words = edges = None
-    for stretch, anchors, source_rank in rows:
+    for source_rank, chains in groupby(rows, itemgetter(2)):
         if words is None:
             words = np.frombuffer(packed, "<u4").tolist()
             in_word = np.unpackbits(np.frombuffer(layout, np.uint8))
             edges = np.flatnonzero(np.diff(np.pad(in_word, 1)))
-        source = np.frombuffer(stretch, "<u4").tolist()
-        chain = np.frombuffer(anchors, "<i4").reshape(-1, 2).tolist()
-        for found in align_chain(words, source, chain, seed_words):
-            if found.end - found.start >= min_words:
-                span = edges[[2 * found.start, 2 * found.end - 1]].tolist()
-                yield *key, source_rank, found.start, found.end, found.edits, *span
+        covered = set()
+        for stretch, anchors, _ in sorted(chains, key=lambda row: (-len(row[1]), row)):
+            chain = np.frombuffer(anchors, "<i4").reshape(-1, 2).tolist()
+            if covered.issuperset(range(chain[0][0], chain[-1][0] + seed_words)):
+                continue
+            source = np.frombuffer(stretch, "<u4").tolist()
+            for found in align_chain(words, source, chain, seed_words, min_words):
+                places = range(found.start, found.end)
+                if len(places) >= min_words and not covered.issuperset(places):
+                    covered.update(places)
+                    span = edges[[2 * found.start, 2 * found.end - 1]].tolist()
+                    yield *key, source_rank, found.start, found.end, found.edits, *span

@@ -76,6 +76,21 @@ def test_an_edited_passage_is_found_whole(spark):
     assert rows(found) == [(2, 1, 40, 241, 8 + 2 + 3)]
 
 
+def test_one_intact_seed_anywhere_is_enough(spark):
+    sources, copies = [words(51, seed) for seed in range(10)], []
+    for intact, source in enumerate(sources):
+        edits = {4 + 5 * step + 2 * (step >= intact) for step in range(9)}
+        copies.append([f"new{intact}" if at in edits else word for at, word in enumerate(source)])
+    assert remaining(spark, sources + copies) == sources + [[]] * 10
+
+
+def test_edits_near_the_ends_or_a_shorter_source_do_not_hide_a_passage(spark):
+    passage, short = words(50, 0), words(47, 1)
+    edited = ["changed" if place in (2, 47) else word for place, word in enumerate(passage)]
+    documents = [passage, short, edited, short[:20] + ["three", "new", "words"] + short[20:]]
+    assert remaining(spark, documents) == [passage, short, [], []]
+
+
 def test_moved_passages_are_cut_and_the_text_between_them_stays(spark):
     first, second, third, between = (words(70, seed) for seed in range(4))
     documents = [first + second + third, third + first + between[:30] + second]
