@@ -1,20 +1,19 @@
 """Line deduplication by pairwise alignment.
 
-A document is paired with the first holder of each rare line that it shares, so a line in n
+A document is paired with the first holder of each line that it shares, so a line in n
 documents gives n - 1 pairs. Each pair is aligned by patience diff on line hashes, and the common
 blocks are deleted from the later document. Texts take no part in this until the final cut.
 
 The first holder of a line need not hold the lines around it. So whole texts, and the shortest
 blocks that a short line opens or closes, are hashed too and pair documents just as lines do.
 
-A frequent line, such as a footer, does not show that two documents overlap. But all lines of a
-much-copied document are frequent, so such lines do pair documents once they add up to a passage
-or to half of the later text.
+How many documents hold a line makes no difference, so a block is cut in a corpus of any size.
+A diff keeps the order of lines, so the blocks that were moved or repeated are looked up after it.
 """
 
 import struct
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -30,13 +29,13 @@ from loglantern.llm.tasks import map_groups, map_rows
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
 from loglantern.plans.staging import Staged, stage, stage_as_table
 
-# What a mark is the hash of: a line, the block that a short line opens or closes, or a text.
-KINDS = LINE, OPENED, CLOSED, WHOLE = range(4)
+# A mark is the hash of a line, or of the block that a short line opens or closes, or of a text.
+BLOCK, WHOLE = range(2)
 
 # Spark's ``xxhash64`` of the empty string.
 BLANK = int.from_bytes(xxh64_digest(b"", 42), signed=True)
 
-MARKS_SCHEMA = "rank bigint, variant bigint, text_bytes int, kind tinyint, mark bigint, size int"
+MARKS_SCHEMA = "rank bigint, variant bigint, mark bigint"
 CUTS_SCHEMA = (
     "rank bigint, variant bigint, removed_lines bigint, "
     "spans array<struct<start: int, end: int>>, source_ranks array<bigint>"
@@ -47,10 +46,6 @@ CUTS_SCHEMA = (
 class LineRules:
     """What counts as overlap. Lines are compared without the white space at their ends."""
 
-    # A line is rare if at most so many documents hold it.
-    rare_documents: int = 100
-    # So many bytes of frequent lines with the same first holder make a pair.
-    passage_bytes: int = 200
     # A smaller common block may be chance, and stays unless it is the whole later document.
     block_bytes: int = 32
 
@@ -99,45 +94,45 @@ def _line_hash(line: Column) -> Column:
 
 def _overlapping_pairs(outlines: DataFrame, rules: LineRules) -> DataFrame:
     held = stage_as_table(map_rows(outlines, lambda rows: _marks(rows, rules), MARKS_SCHEMA))
-    # Each kind of mark counts the same lines again, so their bytes must not be added together.
-    shared = F.greatest(*(F.sum(F.when(F.col("kind") == kind, F.col("size"))) for kind in KINDS))
-    enough = F.least(F.lit(rules.passage_bytes), F.max("text_bytes") / 2)
-    overlaps = (F.min("holders") <= rules.rare_documents) | (shared >= enough)
     return (
-        with_key_totals(held, ["mark"], first=F.min(F.struct(*KEY)), holders=F.count("*"))
+        with_key_totals(held, ["mark"], first=F.min(F.struct(*KEY)))
         .where(F.col("first") != F.struct(*KEY))
-        .groupBy(*KEY, "first")
-        .agg(overlaps.alias("overlaps"))
-        .where(F.col("overlaps"))
         .select(*KEY, "first.*")
         .toDF(*KEY, *SOURCE_KEY)
+        .distinct()
     )
 
 
 def _marks(outlines: Iterator[tuple], rules: LineRules) -> Iterator[tuple]:
-    """Each document's distinct marks, with the bytes that they stand for. A blank one has none."""
+    """Each document's distinct marks. A blank one has none."""
     for *key, hashes, sizes in outlines:
-        offsets, marks = list(accumulate(sizes, initial=0)), Counter()
-        for place, (line, size) in enumerate(zip(hashes, sizes)):
+        offsets, marks = list(accumulate(sizes, initial=0)), set()
+        for place, line in enumerate(hashes):
             if line == BLANK:
                 continue
-            marks[LINE, line] += size
-            if size <= rules.block_bytes:
-                end = bisect_right(offsets, offsets[place] + rules.block_bytes)
-                if end < len(offsets):
-                    marks[_block_mark(OPENED, hashes[place:end])] += size
-                start = bisect_left(offsets, offsets[place + 1] - rules.block_bytes) - 1
-                if start >= 0:
-                    marks[_block_mark(CLOSED, hashes[start : place + 1])] += size
+            marks.add(line)
+            for start, end in _shortest_blocks(offsets, place, rules):
+                if end - start > 1:
+                    marks.add(_block_mark(BLOCK, hashes[start:end]))
         if marks:
-            marks[_block_mark(WHOLE, hashes)] = offsets[-1]
-        for mark, size in marks.items():
-            yield *key, offsets[-1], *mark, size
+            marks.add(_block_mark(WHOLE, hashes))
+        for mark in marks:
+            yield *key, mark
 
 
-def _block_mark(kind: int, hashes: list[int]) -> tuple[int, int]:
+def _shortest_blocks(offsets: list[int], place: int, rules: LineRules) -> Iterator[tuple[int, int]]:
+    """The shortest blocks large enough to cut that a line opens and closes: itself, if long."""
+    end = bisect_right(offsets, offsets[place] + rules.block_bytes)
+    if end < len(offsets):
+        yield place, end
+    start = bisect_left(offsets, offsets[place + 1] - rules.block_bytes) - 1
+    if 0 <= start < place:
+        yield start, place + 1
+
+
+def _block_mark(kind: int, hashes: list[int]) -> int:
     digest = xxh64_digest(struct.pack(f"<{len(hashes)}q", *hashes), kind)
-    return kind, int.from_bytes(digest, signed=True)
+    return int.from_bytes(digest, signed=True)
 
 
 def _cut(key: tuple, outlines: Iterator[tuple], rules: LineRules) -> Iterator[tuple]:
@@ -154,6 +149,11 @@ def _cut(key: tuple, outlines: Iterator[tuple], rules: LineRules) -> Iterator[tu
             if offsets[end] - offsets[start] > rules.block_bytes or end - start == len(hashes):
                 removed.update(range(start, end))
                 sources.add(source)
+        left = [place for place in shared if place not in removed and hashes[place] != BLANK]
+        blocks = (block for place in left for block in _shortest_blocks(offsets, place, rules))
+        for start, end in _held_by(partner, hashes, blocks):
+            removed.update(range(start, end))
+            sources.add(source)
     if removed:
         # A block goes with the line feed after it, or at the end of the text with the one before.
         spans = [
@@ -165,6 +165,19 @@ def _cut(key: tuple, outlines: Iterator[tuple], rules: LineRules) -> Iterator[tu
         yield *key, len(removed), spans, sorted(sources)
 
 
+def _held_by(
+    partner: list[int], hashes: list[int], blocks: Iterator[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """Those ranges of ``hashes`` that the partner has anywhere."""
+    runs = {}
+    for start, end in blocks:
+        length = end - start
+        if length not in runs:
+            runs[length] = set(zip(*(partner[skip:] for skip in range(length))))
+        if tuple(hashes[start:end]) in runs[length]:
+            yield start, end
+
+
 def _blocks(matches: list[patience.Match]) -> Iterator[tuple[int, int]]:
     """The ranges of the first sequence in which matches follow each other on both sides."""
     for _, run in groupby(enumerate(matches), lambda item: [side - item[0] for side in item[1]]):

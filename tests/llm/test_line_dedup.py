@@ -3,6 +3,7 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,21 +53,31 @@ def test_common_blocks_leave_the_later_document(spark, any_size):
         "AHDI": "HI",
         "JxK": "JxK",
         "LL": "LL",
-        "DMAB": "DM",
+        "DMAB": "M",
     }
     assert remaining(spark, [*cases, "ABx CD"]) == [*map(text, cases.values()), ""]
 
 
-def test_a_footer_alone_is_no_overlap_but_a_much_copied_document_is(spark, any_size):
-    with_footer = [f"{body}Z" for body in ("AB", "CD", "EF", "GH", "IJ")]
-    found = remaining(spark, with_footer + ["KLZ"] * 40 + ["y"] * 9, LineRules(rare_documents=3))
-    assert found == [*map(text, with_footer), text("KLZ"), *[""] * 39, "y", *[""] * 8]
+def test_a_footer_and_a_document_go_however_many_hold_them(spark, any_size):
+    bodies = [prose(9, 1000 + seed) for seed in range(120)]
+    texts = [f"{body}\n{text('Z')}" for body in bodies] + [text("KLZ")] * 120 + ["y"] * 120
+    expected = [texts[0], *bodies[1:], text("KL"), *[""] * 119, "y", *[""] * 119]
+    report = line_dedup.report(corpus(spark, enumerate(texts)))
+    assert_same_rows(report.select("doc_id", "text"), enumerate(expected))
 
 
-def test_every_block_that_comparing_all_pairs_finds_is_cut(spark, any_size):
+def test_a_line_goes_even_if_it_is_repeated_or_moved(spark):
+    found = remaining(spark, ["AZBZC", "DZE", "CFAGA"])
+    assert found == [text("AZBZC"), text("DE"), text("FG")]
+
+
+@pytest.mark.parametrize("count, moved", [(60, False), (400, False), (400, True)])
+def test_every_block_that_comparing_all_pairs_finds_is_cut(spark, any_size, count, moved):
     draw = random.Random(0)
     lines = [prose(draw.choice([1, 2, 2, 9]), seed) for seed in range(30)]
-    documents = [sorted(draw.sample(lines, 14), key=lines.index) for _ in range(60)]
+    documents = [sorted(draw.sample(lines, 14), key=lines.index) for _ in range(count)]
+    if moved:
+        documents = [draw.sample(own, len(own)) for own in documents]
 
     def uncopied(own: list[str], earlier: list[list[str]]) -> str:
         known, copied = [f"|{'|'.join(other)}|" for other in earlier], set()
@@ -82,9 +93,9 @@ def test_every_block_that_comparing_all_pairs_finds_is_cut(spark, any_size):
 
 
 def test_a_whole_copy_goes_even_if_its_lines_first_occur_elsewhere(spark):
-    documents = ["DMABx", "Ky", "ABD", "xy", *["ABD", "xy"] * 5]
-    found = remaining(spark, documents, LineRules(rare_documents=3))
-    assert found == [*map(text, ["DMABx", "Ky", "D", "xy"]), *[""] * 10]
+    documents = ["DMABx", "Ky", "ABD", "xy", *["ABD", "xy"] * 110]
+    found = remaining(spark, documents)
+    assert found == [*map(text, ["DMABx", "Ky", "", "xy"]), *[""] * 220]
 
 
 def test_line_ends_do_not_matter_and_null_ids_come_last(spark):
