@@ -6,8 +6,8 @@ between two documents are chained, and every chain, however short, is aligned wo
 extended. An aligned passage that is long enough is cut from the later document.
 
 A document that holds only a fragment of a passage can draw its seeds away from the whole copies.
-So the shared seeds that no cut explains get a second pass, in which the seeds are all their
-windows of full length. After that, no exact repeat of that length is left whole in two documents.
+So the shared seeds that no cut explains get a second pass, against all their other earlier holders
+in turn. After that, no exact repeat of full length is left whole in two documents.
 """
 
 from collections.abc import Iterator
@@ -18,9 +18,8 @@ from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.llm.chaining import WORDS_PER_EDIT, align_chain, collinear_chains
@@ -30,11 +29,11 @@ from loglantern.llm.corpus import (
     apply_cuts,
     document_key,
     id_of,
-    join_to_texts,
     report_cuts,
     with_findings,
 )
-from loglantern.llm.tasks import map_batches, map_groups, map_texts
+from loglantern.llm.holders import Holders
+from loglantern.llm.tasks import map_groups, map_texts
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
 from loglantern.plans.staging import Staged, stage, stage_as_table
 from loglantern.session import session_settings
@@ -42,10 +41,13 @@ from loglantern.session import session_settings
 # Every step ends in the shared folder, so no later one can need its shuffle files.
 FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-WINDOWS_AT_ONCE = 1 << 14
 WORD_BYTES = 4
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
+MATCHES_SCHEMA = (
+    "rank bigint, variant bigint, position int, "
+    "source_rank bigint, source_variant bigint, source_position int"
+)
 CHAINS_SCHEMA = (
     "rank bigint, variant bigint, source_rank bigint, source_variant bigint, "
     "source_start int, source_end int, anchors binary"
@@ -72,6 +74,11 @@ class PassageRules:
         """How many edits the shortest passage may have."""
         return self.min_words // WORDS_PER_EDIT
 
+    @property
+    def margin(self) -> int:
+        """How many words beyond its outer anchors an alignment sees."""
+        return 2 * self.min_words
+
 
 def repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Each passage found: ``doc_id``, ``source_id``, its words, ``edits`` and its byte range."""
@@ -108,25 +115,13 @@ def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
         .select(*KEY, "seeds.*")
         .select(*KEY, F.inline(F.arrays_zip("position", "seed")))
     )
-    chains = _chains(matches, rules.seed_words, rules)
-    words = _words_of_involved(documents, chains.rows, _densely_seeded(matches, rules))
-    later, earlier = words.where("is_later"), words.where("is_source")
-    found = _aligned(chains, later, earlier, rules.seed_words, rules)
-
-    suspects = stage(_densely_seeded(_matches(_outside(matches, found)), rules))
-    if not suspects.count:
-        return found
-    keys = stage(suspects.rows.select(*KEY))
-    suspected = stage_as_table(join_to_texts(words, keys, KEY, "inner")).rows
-    windows = map_batches(
-        suspected.select(*KEY, "words").join(suspects.rows.hint("merge"), list(KEY)),
-        partial(_full_windows, rules=rules),
-        "rank bigint, variant bigint, position int, seed bigint",
-    )
-    exact = _chains(_matches(windows), rules.min_words, rules)
-    if not exact.count:
-        return found
-    return found.union(_aligned(exact, suspected, suspected, rules.min_words, rules))
+    chains = _chains(matches, rules)
+    words = _words_of_involved(documents, chains.rows)
+    later = words.where("is_later")
+    found = _aligned(chains, later, words.where("is_source"), rules)
+
+    hidden = _chains(_rematched(matches, found, words, rules), rules)
+    return found.union(_aligned(hidden, later, words, rules)) if hidden.count else found
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -142,28 +137,46 @@ def _matches(seeds: DataFrame) -> DataFrame:
     return stage_as_table(shared.toDF(*seeds.columns, *SOURCE_KEY, "source_position")).rows
 
 
-def _chains(matches: DataFrame, seed_words: int, rules: PassageRules) -> Staged:
+def _chains(matches: DataFrame, rules: PassageRules) -> Staged:
     pair = [*KEY, *SOURCE_KEY]
     later = matches.where(F.col("variant") != F.col("source_variant"))
     anchors = later.select(*pair, "position", "source_position")
-    chain = partial(_chain_pair, seed_words=seed_words, rules=rules)
+    chain = partial(_chain_pair, rules=rules)
     return stage(map_groups(anchors, pair, ["position"], chain, CHAINS_SCHEMA))
 
 
-def _densely_seeded(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The documents whose shared seeds lie close enough for an exact repeat, with ``positions``."""
-    in_order = Window.partitionBy(*KEY).orderBy("position")
-    ahead = F.lead("position", rules.min_words - rules.seed_words).over(in_order)
-    return (
-        matches.select(*KEY, "position", (ahead - F.col("position")).alias("stretch"))
+def _rematched(
+    matches: DataFrame, passages: DataFrame, words: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Match each seed outside the passages with those of its other holders that give a passage."""
+    key, position = F.struct(*KEY), F.col("position")
+    first = (F.col("variant") == F.col("source_variant")) & (position == F.col("source_position"))
+    totals = with_key_totals(
+        stage_as_table(_with_uncut(matches.where(~first), passages)),
+        ["seed"],
+        earliest=F.min(key),
+        last_uncut=F.max(F.when(F.col("uncut") >= 0, key)),
+    )
+    wanted = (
+        totals.where((F.col("earliest") < F.col("last_uncut")) & (key <= F.col("last_uncut")))
         .groupBy(*KEY)
-        .agg(F.collect_set("position").alias("positions"), F.min("stretch").alias("stretch"))
-        .where(F.col("stretch") + rules.seed_words <= rules.min_words)
-        .drop("stretch")
+        .agg(F.collect_list(F.struct("seed", "position", "uncut")).alias("seeds"))
+    )
+
+    def in_context(seed: Column) -> Column:
+        at = F.least(seed["position"], F.lit(rules.margin))
+        start, length = seed["position"] - at, at + rules.seed_words + rules.margin
+        context = F.col("words").substr(start * WORD_BYTES + 1, length * WORD_BYTES)
+        return seed.withField("context", context).withField("at", at)
+
+    contexts = words.join(wanted.hint("merge"), list(KEY)).select(
+        *KEY, F.inline(F.transform("seeds", in_context))
     )
+    rematch = partial(_rematch_seed, rules=rules)
+    return map_groups(contexts, ["seed"], [*KEY, "position"], rematch, MATCHES_SCHEMA)
 
 
-def _words_of_involved(documents: DataFrame, chains: DataFrame, others: DataFrame) -> DataFrame:
+def _words_of_involved(documents: DataFrame, chains: DataFrame) -> DataFrame:
     """The word hashes, and where words lie, of just the documents that an alignment may need.
 
     Flags tell on which side of a chain each one stands, so that a side is chosen without a join.
@@ -172,7 +185,6 @@ def _words_of_involved(documents: DataFrame, chains: DataFrame, others: DataFram
     sides = stage(
         chains.select(*KEY, yes.alias("is_later"), no.alias("is_source"))
         .union(chains.select(*SOURCE_KEY, no, yes))
-        .union(others.select(*KEY, no, no))
         .groupBy(*KEY)
         .agg(F.bool_or("is_later").alias("is_later"), F.bool_or("is_source").alias("is_source"))
     )
@@ -183,7 +195,7 @@ def _words_of_involved(documents: DataFrame, chains: DataFrame, others: DataFram
 
 
 def _aligned(
-    chains: Staged, later: DataFrame, earlier: DataFrame, seed_words: int, rules: PassageRules
+    chains: Staged, later: DataFrame, earlier: DataFrame, rules: PassageRules
 ) -> DataFrame:
     """Bring each chain its stretch of the source, and align it where its own document is."""
     sources = earlier.select(*KEY, "words").toDF(*SOURCE_KEY, "words")
@@ -194,19 +206,19 @@ def _aligned(
     # A document's own words, which have no source, sort before its chains.
     own = later.select(*KEY, "words", "layout", F.lit(None).alias("source_rank"))
     together = own.union(stretches)
-    align = partial(_align_document, seed_words=seed_words, min_words=rules.min_words)
+    align = partial(_align_document, seed_words=rules.seed_words, min_words=rules.min_words)
     return stage(map_groups(together, KEY, ["source_rank"], align, PASSAGES_SCHEMA)).rows
 
 
-def _outside(matches: DataFrame, passages: DataFrame) -> DataFrame:
-    """The seeds that start in no passage."""
+def _with_uncut(matches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The seeds, with the ``uncut`` words since the last passage; negative within a passage."""
     openings = passages.select(*KEY, F.col("first_word").alias("position"), "end_word")
     seeds = matches.select(*KEY, "position", "seed")
     events = seeds.unionByName(openings, allowMissingColumns=True)
     reach = F.max("end_word").over(Window.partitionBy(*KEY).orderBy("position"))
     return (
-        events.withColumn("end_word", F.zeroifnull(reach))
-        .where(F.col("position") >= F.col("end_word"))
+        events.withColumn("uncut", F.col("position") - F.zeroifnull(reach))
+        .where(F.col("seed").isNotNull())
         .drop("end_word")
     )
 
@@ -263,20 +275,22 @@ def _seeds(text: bytes, rules: PassageRules) -> tuple[np.ndarray, np.ndarray] |
     return np.arange(len(hashes), dtype=np.int32), hashes
 
 
-def _full_windows(batch: pa.RecordBatch, rules: PassageRules) -> Iterator[tuple[np.ndarray, ...]]:
-    """As seeds, the windows of full length in which every short seed is one of ``positions``."""
-    inner = rules.min_words - rules.seed_words + 1
-    for rank, variant, packed, positions in zip(*batch.columns):
-        words = np.frombuffer(packed.as_py(), "<u4")
-        shared = np.isin(np.arange(len(words) - rules.seed_words + 1), positions.values.to_numpy())
-        starts = np.flatnonzero(sliding_window_view(shared, inner).all(axis=1)).astype(np.int32)
-        for some in np.array_split(starts, 1 + len(starts) // WINDOWS_AT_ONCE):
-            seeds = _run_hashes(sliding_window_view(words, rules.min_words)[some])
-            yield pa.repeat(rank, len(some)), pa.repeat(variant, len(some)), some, seeds
+def _rematch_seed(_: tuple, rows: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:
+    holders = Holders(rules.seed_words, rules.min_words)
+    for key, group in groupby(rows, itemgetter(0, 1)):
+        occurrences = [row[len(KEY) :] for row in group]
+        for position, uncut, context, at in occurrences:
+            if uncut >= 0:
+                # A match can outrun a context, so once per margin all holders are tried afresh.
+                continues = uncut > 0 and position % rules.margin > 0
+                for source in holders.sources_of(context, at, continues):
+                    yield *key, position, *source
+        for position, _, context, at in occurrences:
+            holders.add((*key, position), context, at)
 
 
 def _chain_pair(
-    pair: tuple, anchors: Iterator[tuple[int, int]], seed_words: int, rules: PassageRules
+    pair: tuple, anchors: Iterator[tuple[int, int]], rules: PassageRules
 ) -> Iterator[tuple]:
     """All chains of two documents, with anchors counted from ``source_start``."""
     matched = dict.fromkeys(anchors)
@@ -284,13 +298,13 @@ def _chain_pair(
     tiling = [
         (here, there)
         for here, there in matched
-        if here % seed_words == 0
+        if here % rules.seed_words == 0
         or (here - 1, there - 1) not in matched
         or (here + 1, there + 1) not in matched
     ]
-    margin = 2 * rules.min_words
     for chain in collinear_chains(tiling, reward=2 * rules.min_words):
-        start, end = max(0, chain[0][1] - margin), chain[-1][1] + seed_words + margin
+        start = max(0, chain[0][1] - rules.margin)
+        end = chain[-1][1] + rules.seed_words + rules.margin
         yield *pair, start, end, (np.array(chain) - [0, start]).astype("<i4").tobytes()
 
 

@@ -101,7 +101,19 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark, any_size):
     passage = words(60, 0)
     fragments = [words(40, 100 + start) + passage[start : start + 25] for start in range(0, 60, 10)]
     documents = [*fragments, passage + words(9, 1), words(9, 2) + passage]
-    assert remaining(spark, documents) == [*documents[:-1], words(9, 2)]
+    edited = [*passage[:30], "changed", *passage[31:]]
+    assert remaining(spark, [*documents, edited]) == [*documents[:-1], words(9, 2), []]
+
+
+def test_any_number_of_earlier_halves_do_not_hide_an_edited_copy(spark):
+    passage = words(80, 0)
+    halves = [
+        [f"own{number}-{start}-{place}" for place in range(15)] + passage[start : start + 40]
+        for number in range(30)
+        for start in (0, 40)
+    ]
+    edited = [*passage[:40], "changed", *passage[41:]]
+    assert remaining(spark, [*halves, passage, edited]) == [*halves, passage, []]
 
 
 def test_a_passage_in_most_documents_stays_in_the_first(spark, any_size):
