@@ -11,13 +11,15 @@ in turn. After that, no exact repeat of full length is left whole in two documen
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +31,11 @@ from loglantern.llm.corpus import (
     apply_cuts,
     document_key,
     id_of,
+    join_to_texts,
     report_cuts,
-    with_findings,
 )
 from loglantern.llm.holders import Holders
-from loglantern.llm.tasks import map_groups, map_texts
+from loglantern.llm.tasks import map_batches, map_groups, map_texts, slices
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
 from loglantern.plans.staging import Staged, stage, stage_as_table
 from loglantern.session import session_settings
@@ -41,9 +43,14 @@ from loglantern.session import session_settings
 # Every step ends in the shared folder, so no later one can need its shuffle files.
 FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Seeds outweigh their texts, so all of them are shuffled in up to so many turns, split by hash.
+SEED_TURNS = 4
+LEAST_SEEDS_PER_TURN = 1 << 20
+
 WORD_BYTES = 4
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
+SEEDS_SCHEMA = "rank bigint, variant bigint, position int, seed bigint"
 MATCHES_SCHEMA = (
     "rank bigint, variant bigint, position int, "
     "source_rank bigint, source_variant bigint, source_position int"
@@ -107,16 +114,13 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
-    seeds = map_texts(
-        "text", partial(_seeds, rules=rules), "struct<position: array<int>, seed: array<bigint>>"
-    )
-    matches = _matches(
-        documents.select(*document_key(), seeds.alias("seeds"))
-        .select(*KEY, "seeds.*")
-        .select(*KEY, F.inline(F.arrays_zip("position", "seed")))
+    hashed = map_texts("text", _words_and_layout, "struct<words: binary, layout: binary>")
+    all_words = stage_as_table(
+        documents.select(*document_key(), hashed.alias("row")).select(*KEY, "row.*").distinct()
     )
+    matches = _all_matches(all_words, rules)
     chains = _chains(matches, rules)
-    words = _words_of_involved(documents, chains.rows)
+    words = _words_of_involved(all_words.rows, chains.rows)
     later = words.where("is_later")
     found = _aligned(chains, later, words.where("is_source"), rules)
 
@@ -124,17 +128,30 @@ def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
     return found.union(_aligned(hidden, later, words, rules)) if hidden.count else found
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
+def _all_matches(words: Staged, rules: PassageRules) -> DataFrame:
+    at_most = words.size_bytes // WORD_BYTES
+    turns = max(1, min(SEED_TURNS, at_most // LEAST_SEEDS_PER_TURN))
+
+    def of_turn(turn: int) -> DataFrame:
+        share = partial(_seeds, rules=rules, turn=turn, turns=turns)
+        seeds = map_batches(words.rows.select(*KEY, "words"), share, SEEDS_SCHEMA)
+        return _matches(replace(words, rows=seeds, count=at_most // turns))
+
+    return reduce(lambda some, more: some.union(more), map(of_turn, range(turns)))
+
+
+def _matches(seeds: Staged) -> DataFrame:
     """The occurrences of seeds that two or more documents hold, each with the first of them."""
     totals = with_key_totals(
-        stage_as_table(seeds),
+        seeds,
         ["seed"],
         first=F.min(F.struct(*KEY, "position")),
         lowest=F.min("variant"),
         highest=F.max("variant"),
     )
-    shared = totals.where(F.col("lowest") != F.col("highest")).select(*seeds.columns, "first.*")
-    return stage_as_table(shared.toDF(*seeds.columns, *SOURCE_KEY, "source_position")).rows
+    columns = seeds.rows.columns
+    shared = totals.where(F.col("lowest") != F.col("highest")).select(*columns, "first.*")
+    return stage_as_table(shared.toDF(*columns, *SOURCE_KEY, "source_position")).rows
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> Staged:
@@ -176,7 +193,7 @@ def _rematched(
     return map_groups(contexts, ["seed"], [*KEY, "position"], rematch, MATCHES_SCHEMA)
 
 
-def _words_of_involved(documents: DataFrame, chains: DataFrame) -> DataFrame:
+def _words_of_involved(words: DataFrame, chains: DataFrame) -> DataFrame:
     """The word hashes, and where words lie, of just the documents that an alignment may need.
 
     Flags tell on which side of a chain each one stands, so that a side is chosen without a join.
@@ -188,10 +205,7 @@ def _words_of_involved(documents: DataFrame, chains: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.bool_or("is_later").alias("is_later"), F.bool_or("is_source").alias("is_source"))
     )
-    hashed = map_texts("row.text", _words_and_layout, "struct<words: binary, layout: binary>")
-    involved = with_findings(documents, sides, "inner").withColumn("row", hashed)
-    words = involved.select(*sides.rows.columns, "row.*")
-    return stage_as_table(words.distinct()).rows
+    return join_to_texts(words, sides, KEY, "inner")
 
 
 def _aligned(
@@ -266,13 +280,21 @@ def _run_hashes(runs: np.ndarray) -> np.ndarray:
     return (runs @ _multipliers(runs.shape[1])).view(np.int64)
 
 
-def _seeds(text: bytes, rules: PassageRules) -> tuple[np.ndarray, np.ndarray] | None:
-    words = _word_hashes(text)
-    # A text can be too short to hold a passage and still be the source of one with insertions.
-    if len(words) < rules.min_words - rules.edits:
-        return None
-    hashes = _run_hashes(sliding_window_view(words.astype(np.uint64), rules.seed_words))
-    return np.arange(len(hashes), dtype=np.int32), hashes
+def _seeds(
+    batch: pa.RecordBatch, rules: PassageRules, turn: int, turns: int
+) -> Iterator[list[np.ndarray]]:
+    """The runs of words whose hashes fall to this turn."""
+    for part in slices(batch, pc.binary_length(batch["words"])):
+        found = []
+        for *key, packed in zip(*part.to_pydict().values()):
+            words = np.frombuffer(packed, "<u4").astype(np.uint64)
+            # A text too short to hold a passage can still be the source of one with insertions.
+            if len(words) >= rules.min_words - rules.edits:
+                hashes = _run_hashes(sliding_window_view(words, rules.seed_words))
+                places = np.flatnonzero((hashes >> 32) % turns == turn).astype(np.int32)
+                found.append([*(np.full(len(places), one) for one in key), places, hashes[places]])
+        if found:
+            yield list(map(np.concatenate, zip(*found)))
 
 
 def _rematch_seed(_: tuple, rows: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:

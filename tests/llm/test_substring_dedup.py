@@ -76,7 +76,8 @@ def test_an_edited_passage_is_found_whole(spark):
     assert rows(found) == [(2, 1, 40, 241, 8 + 2 + 3)]
 
 
-def test_one_intact_seed_anywhere_is_enough(spark):
+def test_one_intact_seed_anywhere_is_enough(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "LEAST_SEEDS_PER_TURN", 1)
     sources, copies = [words(51, seed) for seed in range(10)], []
     for intact, source in enumerate(sources):
         edits = {4 + 5 * step + 2 * (step >= intact) for step in range(9)}
