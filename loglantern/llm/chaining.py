@@ -2,9 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, product
+from itertools import count, islice, pairwise, product
 from math import inf
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
 # Where the same seed starts in a text and in its source.
 Anchor = tuple[int, int]
 
@@ -18,6 +21,10 @@ END_EDITS = 4
 # An extension earns one per word and pays this per edit, so it needs a match for every edit.
 EDIT_COST = 2
 
+ANCHORS_AT_ONCE = 1 << 13
+WORDS_AT_ONCE = 16
+UNREACHED = -(1 << 20)
+
 
 class PrefixMaxima:
     """A Fenwick tree that tells the largest ``(value, index)`` put before a slot."""
@@ -47,7 +54,13 @@ def collinear_chains(anchors: Sequence[Anchor], reward: int) -> Iterator[list[An
     A chain earns ``reward`` per anchor and pays one per word that it spans on either side. As that
     cost separates by anchor, the best predecessor is a prefix maximum, found in O(log n).
     """
+    if anchors and all(0 < d - b < reward - (c - a) for (a, b), (c, d) in pairwise(anchors)):
+        yield list(anchors)
+        return
     slots = {place: slot for slot, place in enumerate(sorted({there for _, there in anchors}))}
+    if len(slots) == 1:
+        yield from ([anchor] for anchor in anchors)
+        return
     tree, scores, parents = PrefixMaxima(len(slots)), [], []
     for index, (here, there) in enumerate(anchors):
         best, parent = tree.before(slots[there])
@@ -121,7 +134,7 @@ def _extensions(words: list[int], source: list[int]) -> Iterator[tuple[int, int]
     """The length and edits of each aligned prefix of ``words`` that no shorter one outscores."""
     length = spent = 0
     for edits, front in enumerate(_wavefronts(words, source)):
-        reach = max(front.values())
+        reach = max(front)
         if reach - EDIT_COST * edits >= length - EDIT_COST * spent:
             length, spent = reach, edits
             yield length, spent
@@ -133,26 +146,118 @@ def edit_distance(words: list[int], source: list[int], at_most: int) -> int | No
     """The fewest insertions, deletions and substitutions; None if more than ``at_most``."""
     if words == source:
         return 0
-    for edits, front in enumerate(islice(_wavefronts(words, source), at_most + 1)):
-        if front.get(len(source) - len(words)) == len(words):
-            return edits
+    diagonal = len(source) - len(words)
+    if abs(diagonal) <= at_most:
+        for edits, front in enumerate(islice(_wavefronts(words, source), at_most + 1)):
+            if abs(diagonal) <= edits and front[edits + diagonal] == len(words):
+                return edits
     return None
 
 
-def _wavefronts(words: list[int], source: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits: how many words each diagonal of the alignment matrix can reach."""
-    starts = {0: 0}
-    while True:
-        front = {}
-        for diagonal, reach in starts.items():
-            end = min(len(words), len(source) - diagonal)
+def _wavefronts(words: list[int], source: list[int]) -> Iterator[list[int]]:
+    """For e = 0, 1, 2... edits: how many words the alignment's diagonals -e to e can reach."""
+    size, source_size, padded = len(words), len(source), [0, UNREACHED, UNREACHED]
+    for edits in count():
+        front = []
+        for diagonal, reach, same, above in zip(count(-edits), padded, padded[1:], padded[2:]):
+            if same >= reach:
+                reach = same + 1
+            if above >= reach:
+                reach = above + 1
+            end = size if size + diagonal < source_size else source_size - diagonal
             while reach < end and words[reach] == source[reach + diagonal]:
                 reach += 1
-            front[diagonal] = reach
+            front.append(reach if reach < end else end)
         yield front
-        starts = dict(front)
-        for diagonal, reach in front.items():
-            moves = (diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)
-            for onto, onward in moves:
-                if starts.get(onto, -1) < onward <= min(len(words), len(source) - onto):
-                    starts[onto] = onward
+        padded = [UNREACHED, UNREACHED, *front, UNREACHED, UNREACHED]
+
+
+def extend_anchors(
+    words: np.ndarray,
+    bounds: np.ndarray,
+    source: np.ndarray,
+    source_bounds: np.ndarray,
+    min_words: int,
+) -> np.ndarray:
+    """For many anchors at once: how far back and on ``align_chain`` could extend, and does.
+
+    The second holds for a chain of that anchor alone, and is zero unless it gives ``min_words``.
+    Bounds have three rows: where each stretch starts, has its anchor and ends.
+    """
+    furthest, chosen = extents = np.zeros((2, 2, bounds.shape[1]), np.int32)
+    for offset in range(0, bounds.shape[1], ANCHORS_AT_ONCE):
+        some = slice(offset, offset + ANCHORS_AT_ONCE)
+        (start, here, end), (first, there, last) = bounds[:, some], source_bounds[:, some]
+        back = _all_extensions(
+            (words[::-1], len(words) - here, here - start),
+            (source[::-1], len(source) - there, there - first),
+        )
+        on = _all_extensions((words, here, end - here), (source, there, last - there))
+        furthest[:, some] = back.max(axis=0), on.max(axis=0)
+        long = np.flatnonzero(furthest[:, some].sum(axis=0) >= min_words)
+        chosen[:, offset + long] = _best_extensions(back[:, long], on[:, long], min_words)
+    return extents
+
+
+def _best_extensions(back: np.ndarray, on: np.ndarray, min_words: int) -> np.ndarray:
+    """The choice of ``_extended`` for each anchor, where that is long enough."""
+    anchors = np.arange(back.shape[1])
+    chosen, best = np.zeros((2, len(anchors)), np.int32), np.zeros(len(anchors), np.int32)
+    for back_edits, reach in enumerate(back):
+        edits, length = back_edits + np.arange(len(on), dtype=np.int32)[:, None], reach + on
+        merits = (length - EDIT_COST * edits) * (len(back) + len(on)) - edits
+        merits *= length >= np.maximum(min_words, WORDS_PER_EDIT * edits)
+        on_edits = merits.argmax(axis=0)
+        better = np.flatnonzero(merits[on_edits, anchors] > best)
+        best[better] = merits[on_edits[better], better]
+        chosen[:, better] = reach[better], on[on_edits[better], better]
+    return chosen
+
+
+def _all_extensions(ours: tuple[np.ndarray, ...], theirs: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The lengths of all ``_extensions``, by edits and stretch. A side is words, starts, sizes."""
+    (words, starts, sizes), (source, source_starts, source_sizes) = ours, theirs
+    sizes, source_sizes = sizes.astype(np.int32), source_sizes.astype(np.int32)
+    lengths, (scores, spent) = [], np.zeros((2, len(starts)), np.int32)
+    alive, front = np.arange(len(starts)), np.zeros((1, len(starts)), np.int32)
+    for edits in count():
+        diagonals = np.arange(-edits, edits + 1, dtype=np.int32)[:, None]
+        limits = np.minimum(sizes[alive], source_sizes[alive] - diagonals)
+        front = np.minimum(front, limits)
+        here, there = front + starts[alive], front + diagonals + source_starts[alive]
+        equal = _equal_words(words, here.ravel(), source, there.ravel(), (limits - front).ravel())
+        front += equal.reshape(front.shape)
+        reach = front.max(axis=0)
+        better = reach - EDIT_COST * edits >= scores[alive]
+        scores[alive[better]], spent[alive[better]] = reach[better] - EDIT_COST * edits, edits
+        lengths.append(np.full(len(starts), UNREACHED, np.int32))
+        lengths[-1][alive[better]] = reach[better]
+        going = (edits - spent[alive] < END_EDITS) & (reach < sizes[alive])
+        if not going.any():
+            return np.array(lengths)
+        alive, before = alive[going], front.compress(going, axis=1)
+        front = np.full((len(before) + 2, len(alive)), UNREACHED, np.int32)
+        front[2:] = before
+        for onto in front[1:-1], front[:-2]:
+            np.maximum(onto, before + 1, out=onto)
+
+
+def _equal_words(
+    words: np.ndarray, here: np.ndarray, source: np.ndarray, there: np.ndarray, room: np.ndarray
+) -> np.ndarray:
+    """How many words agree from each pair of places on, up to its ``room``."""
+    equal, cells = np.zeros_like(room), np.flatnonzero(room)
+    here, there = here[cells], there[cells]
+    while len(cells):
+        same = np.flatnonzero(words[here] == source[there])
+        cells, here, there = cells[same], here[same], there[same]
+        left, step = room[cells] - equal[cells], np.ones(len(cells), np.int32)
+        if len(far := np.flatnonzero(left >= WORDS_AT_ONCE)):
+            ahead = sliding_window_view(words, WORDS_AT_ONCE)[here[far]]
+            agree = ahead == sliding_window_view(source, WORDS_AT_ONCE)[there[far]]
+            agree[:, -1] = False
+            step[far] = agree.argmin(axis=1)
+        equal[cells] += step
+        going = step < left
+        cells, here, there = cells[going], (here + step)[going], (there + step)[going]
+    return equal

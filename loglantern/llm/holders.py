@@ -1,124 +1,299 @@
-"""Finding, among all earlier holders of a seed, those that also hold the passage around it.
+"""Finding, among all earlier holders of a run of seeds, those that also hold the passage around it.
 
-An edit breaks at most two word pairs, so of any 2e + 1 pairs of a window with e edits, one is
-intact in its source. Only the holders of the window's rarest 2e + 1 pairs need a look, which spares
-the many holders of a common phrase. The others are extended together, and the promising aligned.
+A run with few earlier holders is extended against them all. Otherwise some rare words and word
+pairs are picked on both its sides, each of which costs an edit to a holder that lacks it. When
+lacking them all leaves no passage, only their holders need a look, which spares the many holders
+of a common phrase. Those are extended together.
+
+A stutter, which is one word again and again, has no rare words. Within it, a holder can add words
+only if it stutters for longer than all before it, so those few get a look as well.
 """
 
-from array import array
-from collections import defaultdict
+import heapq
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, groupby
+from operator import itemgetter
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+
+from loglantern.llm.chaining import EDIT_COST, END_EDITS, WORDS_PER_EDIT, extend_anchors
+from loglantern.llm.seeds import GOLDEN_RATIO, WORD_BYTES
+from loglantern.llm.tasks import slices
+
+HOLDERS_AT_ONCE = 1 << 15
+SEEKERS_AT_ONCE = 1 << 11
+PAIRS_AT_ONCE = 1 << 18
+
+# Up to so many holders are quicker to extend than to look up.
+FEW_HOLDERS = 24
+# The limit for rare words starts at so many occurrences, and grows by this factor as needed.
+RARITY_STEP = 4
+NEVER = -(1 << 20)
+
+
+class Runs:
+    """Runs of seeds as columns, with the words around them in one array.
+
+    Runs of one ``group`` have the same seed at the same ``offset``. A run's core is the words of
+    its seeds, and the whole stutter if its last seed is in one.
+    """
+
+    def __init__(self, rows: list[tuple], seed_words: int):
+        *numbers, contexts = zip(*rows)
+        self.group, self.number, self.position, self.offset, self.length, at = np.array(numbers)
+        self.words = np.frombuffer(b"".join(contexts), "<u4")
+        self.end = np.cumsum([len(context) // WORD_BYTES for context in contexts])
+        self.start = np.append(0, self.end[:-1])
+        self.seed = self.start + at
+        self._last = self.seed + self.length - 1
+        self._back, self._on = self._repeated(-1, gap=0), self._repeated(1, gap=0)
+        self.stutters = self._on + 1 >= seed_words
+        self.core = np.minimum(self.seed, self._last - self._back * self.stutters)
+        self.core_end = self._last + np.maximum(self._on + 1, seed_words)
+
+    def longest_stutters(self) -> np.ndarray:
+        """The runs whose stutter reaches further, back or on, than that of all earlier ones."""
+        rows = np.flatnonzero(self.stutters)
+        seeds = self.group[rows] << 32 | (self.offset + self.length)[rows]
+        order = np.argsort(seeds, kind="stable")
+        rows, seeds, longest = rows[order], seeds[order], np.zeros(len(rows), bool)
+        for step, unbroken in (-1, self._back), (1, self._on):
+            extents = self._repeated(step, gap=END_EDITS)
+            longest |= _exceeds_earlier(seeds, extents[rows], unbroken[rows])
+        return np.sort(rows[longest])
+
+    def _repeated(self, step: int, gap: int) -> np.ndarray:
+        """How far the last seed's first word recurs, with at most ``gap`` others in between."""
+        extents, rows = np.zeros(len(self.seed), int), np.arange(len(self.seed))
+        for distance in count(1):
+            at = self._last[rows] + step * distance
+            going = (self.start[rows] <= at) & (at < self.end[rows])
+            going &= distance - extents[rows] <= gap + 1
+            rows, at = rows[going], at[going]
+            if not len(rows):
+                return extents
+            extents[rows[self.words[at] == self.words[self._last[rows]]]] = distance
+
+
+class NearbyWords:
+    """Which runs have a word, or a pair of words, at about a given offset."""
+
+    def __init__(self, runs: Runs, rows: np.ndarray, reach: int, drift: int):
+        first = np.maximum(runs.start, runs.core - reach - drift)
+        sizes = np.minimum(runs.end, runs.core_end + reach + drift) - first
+        self._drift, self._origin = drift, int((runs.seed - first).max())
+        self._last = int((runs.offset + sizes).max()) + self._origin
+        self._row_bits = len(runs.group).bit_length()
+        self._low_bits = self._row_bits + self._last.bit_length()
+        self._keys, filled = np.empty(2 * sizes[rows].sum(), np.uint64), 0
+        for some in slices(rows, pa.array(sizes[rows]), PAIRS_AT_ONCE):
+            places, row = _ranges(first[some], sizes[some]), np.repeat(some, sizes[some])
+            word, group = runs.words[places], runs.group[row]
+            low = self._slot(places + (runs.offset - runs.seed)[row]) | row.astype(np.uint64)
+            for before in 0, runs.words[places - 1]:
+                self._keys[filled : filled + len(row)] = self._token(group, before, word) | low
+                filled += len(row)
+        self._keys.sort()
+
+    def find(
+        self, group: np.ndarray, before: np.ndarray | int, word: np.ndarray, offset: np.ndarray
+    ) -> np.ndarray:
+        """Where the entries of each word start, and how many they are. ``before`` is 0 for any."""
+        token = self._token(group, before, word)
+        lowest = (token | self._slot(offset - self._drift)).ravel()
+        beyond = (token | self._slot(offset + self._drift + 1)).ravel()
+        order, found = np.argsort(lowest), np.empty((2, token.size), int)
+        starts = np.searchsorted(self._keys, lowest[order])
+        found[0, order] = starts
+        found[1, order] = np.searchsorted(self._keys, beyond[order]) - starts
+        return found.reshape(2, *token.shape)
+
+    def rows(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The runs behind some ranges of entries."""
+        return (self._keys[_ranges(starts, sizes)] & (1 << self._row_bits) - 1).astype(int)
 
-from loglantern.llm.chaining import EDIT_COST, END_EDITS, WORDS_PER_EDIT, align_chain
+    def _token(self, group: np.ndarray, before: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+        mixed = (group.astype(np.uint64) * GOLDEN_RATIO + before) * GOLDEN_RATIO + word
+        return mixed * GOLDEN_RATIO >> self._low_bits << self._low_bits
 
-HOLDERS_AT_ONCE = 1 << 12
-UNREACHED = -(1 << 20)
+    def _slot(self, offset: np.ndarray) -> np.ndarray:
+        return np.clip(offset + self._origin, 0, self._last).astype(np.uint64) << self._row_bits
 
 
-class Holders:
-    """The words around each occurrence of one seed, added in the order of the corpus."""
+class HolderSearch:
+    """Matches uncut runs, the seekers, with the earlier runs that share a seed with them."""
 
-    def __init__(self, seed_words: int, min_words: int):
-        self._seed_words, self._min_words = seed_words, min_words
+    def __init__(self, seed_words: int, min_words: int, margin: int):
+        self._seed_words, self._min_words, self._margin = seed_words, min_words, margin
         self._edits = min_words // WORDS_PER_EDIT
-        self._names: list[tuple] = []
-        # All contexts in a row, and for each where it starts, has its seed and ends.
-        self._words, self._bounds = array("I"), array("q")
-        self._preceding = array("q")
-        self._by_pair: dict[int, array] = defaultdict(lambda: array("I"))
-        self._indexed = 0
-
-    def add(self, name: tuple, context: bytes, at: int) -> None:
-        """Note a seed that lies ``at`` so many packed words into its ``context``."""
-        start = len(self._words)
-        self._names.append(name)
-        self._words.frombytes(context)
-        self._bounds.extend((start, start + at, len(self._words)))
-        self._preceding.append(self._words[start + at - 1] if at else -1)
-
-    def sources_of(self, context: bytes, at: int, continues: bool) -> Iterator[tuple]:
-        """The names of the holders that each add words to the passages around a seed.
-
-        A seed that ``continues`` the one before it skips the holders that share that one too.
+        # So many words beside a core have room for more pairs than the shortest passage has edits.
+        self._reach = 2 * (self._edits + 2)
+
+    def matches(self, stream: Iterator[tuple]) -> Iterator[tuple]:
+        """A run of one seed for each holder that adds words to the passages around that seed.
+
+        Rows are a group's three keys, ``seeks``, ``fresh``, and ``number``, ``position``,
+        ``offset``, ``length``, the seed's place in the context and that context. A group's seekers
+        come first, and both kinds in the order of the corpus. Only the seekers are held whole.
         """
-        words, preceding = np.frombuffer(context, np.uint32), np.asarray(self._preceding)
-        untried = preceding != words[at - 1] if continues else np.ones(len(preceding), bool)
-        if len(words) < self._min_words or not untried.any():
-            return
-        candidates = np.flatnonzero(untried & self._with_rare_pair(words, at))
-        known, bounds = np.asarray(self._words), np.asarray(self._bounds).reshape(-1, 3)
-        first = last = at
-        for offset in range(0, len(candidates), HOLDERS_AT_ONCE):
-            some = candidates[offset : offset + HOLDERS_AT_ONCE]
-            starts, seeds, ends = bounds[some].T
-            back = _furthest(words[:at][::-1], known[::-1], len(known) - seeds, seeds - starts)
-            on = _furthest(words[at:], known, seeds, ends - seeds)
-            for one in np.flatnonzero(back + on >= self._min_words):
-                if first <= at - back[one] and at + on[one] <= last:
+        seekers, holders, reached = [], [], {}
+        for group, (_, rows) in enumerate(groupby(stream, itemgetter(0, 1, 2))):
+            own, others, known = [], (), set()
+            for row in rows:
+                if not row[3]:
+                    others = ((group, *other[5:]) for other in chain([row], rows))
+                    break
+                own.append(((group, *row[5:]), row[4]))
+            seekers += own
+            for holder in heapq.merge(map(itemgetter(0), own), others):
+                # A holder with the same context as an earlier one can add nothing to it.
+                if holder[3:] in known:
                     continue
-                source, anchor = known[starts[one] : ends[one]], (at, int(seeds[one] - starts[one]))
-                (found,) = align_chain(
-                    words.tolist(), source.tolist(), [anchor], self._seed_words, self._min_words
-                )
-                adds_words = found.start < first or found.end > last
-                if adds_words and found.end - found.start >= self._min_words:
-                    first, last = min(first, found.start), max(last, found.end)
-                    yield self._names[some[one]]
-
-    def _with_rare_pair(self, words: np.ndarray, at: int) -> np.ndarray:
-        """Per holder, whether it may have a window about the seed with few enough edits."""
-        known = np.asarray(self._words)
-        for index in range(self._indexed, len(self._names)):
-            start, seed, end = self._bounds[3 * index : 3 * index + 3]
-            for pair in set(self._pairs(known[start:end], seed - start, self._edits)):
-                self._by_pair[pair].append(index)
-        self._indexed = len(self._names)
-        holders = [self._by_pair.get(pair, ()) for pair in self._pairs(words, at)]
-        counts = sliding_window_view(np.fromiter(map(len, holders), int), self._min_words - 1)
-        rare = int(np.sort(counts)[:, : 2 * self._edits + 1].max(initial=0))
-        chosen = np.full(len(self._names), self._min_words == self._seed_words)
-        for some in holders:
-            if 0 < len(some) <= rare:
-                chosen[np.asarray(some)] = True
-        return chosen
-
-    def _pairs(self, words: np.ndarray, at: int, slack: int = 0) -> list[int]:
-        """The word pairs of all windows of the least length that hold the seed."""
-        length = self._min_words + slack
-        near = words[max(0, at + self._seed_words - length) : at + length]
-        return (near[:-1].astype(np.uint64) << 32 | near[1:]).tolist()
-
-
-def _furthest(
-    words: np.ndarray, known: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
-    """How far ``align_chain`` could extend over ``words``, against many stretches of ``known``."""
-    lengths, spent = np.zeros((2, len(starts)), np.int32)
-    alive, front = np.arange(len(starts)), np.zeros((1, len(starts)), np.int32)
-    for edits in count():
-        diagonals = np.arange(-edits, edits + 1, dtype=np.int32)[:, None]
-        limits = np.minimum(len(words), sizes[alive].astype(np.int32) - diagonals)
-        front = np.ascontiguousarray(np.minimum(front, limits))
-        reaches, limits = front.ravel(), limits.ravel()
-        origins = (starts[alive] + diagonals).ravel()
-        cells = np.flatnonzero((reaches >= 0) & (reaches < limits))
-        while len(cells):
-            here = reaches[cells]
-            cells = cells[words[here] == known[origins[cells] + here]]
-            reaches[cells] += 1
-            cells = cells[reaches[cells] < limits[cells]]
-        reach = front.max(axis=0)
-        better = reach - EDIT_COST * edits >= lengths[alive] - EDIT_COST * spent[alive]
-        lengths[alive[better]], spent[alive[better]] = reach[better], edits
-        going = (edits - spent[alive] < END_EDITS) & (reach < len(words))
-        if not going.any():
-            return lengths
-        alive, before = alive[going], front[:, going]
-        front = np.full((len(before) + 2, len(alive)), UNREACHED, np.int32)
-        front[2:] = before
-        for onto in front[1:-1], front[:-2]:
-            np.maximum(onto, before + 1, out=onto)
+                known.add(holder[3:])
+                holders.append(holder)
+                if len(holders) == HOLDERS_AT_ONCE:
+                    yield from self._search(seekers, holders, reached)
+                    seekers, holders, known = [one for one in own if one[0] > holder], [], set()
+                    reached = {key: span for key, span in reached.items() if key[0] == group}
+        yield from self._search(seekers, holders, reached)
+
+    def _search(self, seekers: list[tuple], holders: list[tuple], reached: dict) -> Iterator[tuple]:
+        if not seekers or not holders:
+            return
+        rows, fresh = zip(*seekers)
+        ours, theirs = Runs(rows, self._seed_words), Runs(holders, self._seed_words)
+        fresh = np.array(fresh)
+        for one, other in self._candidates(ours, theirs):
+            shift = theirs.offset[other] - ours.offset[one]
+            overlap = (shift < ours.length[one]) & (-shift < theirs.length[other])
+            one, other, shift = one[overlap], other[overlap], shift[overlap]
+            here, there = ours.seed[one] + shift.clip(0), theirs.seed[other] + (-shift).clip(0)
+            # A holder that also has the word before was tried there, unless the run starts afresh.
+            untried = ours.words[here - 1] != theirs.words[there - 1]
+            untried |= (there == theirs.start[other]) | fresh[one] & (shift <= 0)
+            pairs = np.array([one, here, other, there])[:, untried]
+            yield from self._aligned(ours, theirs, pairs, reached)
+
+    def _aligned(
+        self, ours: Runs, theirs: Runs, pairs: np.ndarray, reached: dict
+    ) -> Iterator[tuple]:
+        one, here, other, there = pairs
+        own, source = self._around(ours, one, here), self._around(theirs, other, there)
+        _, chosen = extend_anchors(ours.words, own, theirs.words, source, self._min_words)
+        found = np.flatnonzero(chosen.any(axis=0))
+        found = found[np.argsort(here[found], kind="stable")]
+        back, on = (_exceeds_earlier(here[found], side, side) for side in chosen[:, found])
+        found = found[back | on]
+        one, here, other, there = pairs[:, found]
+        seekers = ours.group[one], ours.number[one], ours.position[one] + here - ours.seed[one]
+        holders = theirs.number[other], theirs.position[other] + there - theirs.seed[other]
+        columns = (np.transpose(some).tolist() for some in (seekers, holders, chosen[:, found]))
+        for seeker, holder, extent in zip(*columns):
+            before = reached.get(tuple(seeker), (0, 0))
+            if (after := tuple(map(max, before, extent))) != before:
+                reached[tuple(seeker)] = after
+                yield *seeker[1:], *holder, 1, 1
+
+    def _around(self, runs: Runs, rows: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        start = np.maximum(runs.start[rows], seeds - self._margin)
+        end = np.minimum(runs.end[rows], seeds + self._seed_words + self._margin)
+        return np.array([start, seeds, end])
+
+    def _candidates(self, ours: Runs, theirs: Runs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of seeker and holder in an earlier document; each seeker's at once, in order."""
+        numbers, rank = np.unique(np.append(ours.number, theirs.number), return_inverse=True)
+        order = np.append(ours.group, theirs.group) * len(numbers) + rank
+        first = np.searchsorted(theirs.group, ours.group)
+        end = np.searchsorted(order[len(first) :], order[: len(first)])
+        earlier = end - first
+        takes_all = earlier <= FEW_HOLDERS
+        crowded = np.flatnonzero(~takes_all)
+        indexed = np.flatnonzero(np.isin(theirs.group, ours.group[crowded]))
+        index = NearbyWords(theirs, indexed, self._reach, self._edits)
+        longest = theirs.longest_stutters()
+        first_long = np.searchsorted(longest, first)
+        longs = (np.searchsorted(longest, end) - first_long) * ours.stutters
+        for offset in range(0, len(crowded), SEEKERS_AT_ONCE):
+            rows = crowded[offset : offset + SEEKERS_AT_ONCE]
+            starts, sizes, unbounded = self._rare_entries(ours, rows, index)
+            totals = sizes.sum(axis=1)
+            takes_all[rows] = unbounded | (totals > FEW_HOLDERS * earlier[rows])
+            listed = np.flatnonzero(~takes_all[rows])
+            for some in slices(listed, pa.array(totals[listed]), PAIRS_AT_ONCE):
+                these = rows[some]
+                one = np.append(np.repeat(these, totals[some]), np.repeat(these, longs[these]))
+                other = index.rows(starts[some].ravel(), sizes[some].ravel())
+                other = np.append(other, longest[_ranges(first_long[these], longs[these])])
+                pairs = np.sort((one << 32 | other)[(first[one] <= other) & (other < end[one])])
+                yield np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+        rows = np.flatnonzero(takes_all)
+        for some in slices(rows, pa.array(earlier[rows]), PAIRS_AT_ONCE):
+            yield np.repeat(some, earlier[some]), _ranges(first[some], earlier[some])
+
+    def _rare_entries(
+        self, runs: Runs, rows: np.ndarray, index: NearbyWords
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per run, the ranges of entries of which a source needs one, and whether none will do."""
+        seed, group = runs.seed[rows], runs.group[rows]
+        core, core_end = runs.core[rows], runs.core_end[rows]
+        shared = core_end - core
+        # Passages that stay within a stutter are left to the longest ones.
+        lacking = np.maximum(self._min_words - shared, (runs.stutters & (runs.length == 1))[rows])
+        # Arrays are by distance from the core, by side, and by run.
+        outward = np.arange(self._reach)[:, None]
+        places = np.stack([core - 1 - outward, core_end + outward], axis=1)
+        exists = (runs.start[rows] <= places) & (places < runs.end[rows])
+        shift, seconds = runs.offset[rows] - seed, places + [[1], [0]]
+        word, *pair = (runs.words.take(at, mode="clip") for at in (places, seconds - 1, seconds))
+        singles = index.find(group, 0, word, places + shift)
+        starts, counts = np.stack([singles, index.find(group, *pair, seconds + shift)], axis=1)
+
+        sizes, unbounded = np.zeros_like(counts), np.ones(len(rows), bool)
+        for step in count(1):
+            left = np.flatnonzero(unbounded)
+            some = counts.take(left, axis=-1)
+            rare = some <= RARITY_STEP**step
+            picked, unbounded[left] = self._picked(
+                rare, exists.take(left, axis=-1), shared[left], lacking[left]
+            )
+            sizes[..., left] = some * picked
+            if rare.all() or not unbounded.any():
+                return starts.reshape(-1, len(rows)).T, sizes.reshape(-1, len(rows)).T, unbounded
+
+    def _picked(
+        self, rare: np.ndarray, exists: np.ndarray, shared: np.ndarray, lacking: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rare words and pairs that do not overlap, and whether a passage can do without them."""
+        picked, shape = np.zeros_like(rare), exists.shape[1:]
+        # For each length of an extension: the words that it has more than its edits call for.
+        spare = np.zeros((len(exists) + 2, *shape), np.int32)
+        spare[-1] = NEVER
+        edits, in_a_row, best = np.zeros((3, *shape), np.int32)
+        going, free = np.ones(shape, bool), np.zeros(shape, bool)
+        for at, (word, pair) in enumerate(zip(*rare)):
+            going &= exists[at] & (in_a_row <= END_EDITS)
+            word, pair = picked[:, at] = going & word, going & free & pair & ~word
+            free = ~(word | pair)
+            edits, in_a_row = edits + ~free, (in_a_row + 1) * word
+            # An extension ends only where it scores as well as before each of its edits.
+            score = at + 1 - EDIT_COST * edits
+            best = np.where(free, best, np.maximum(best, score + word))
+            ends = going & (score >= best)
+            spare[at + 1] = np.where(ends, at + 1 - WORDS_PER_EDIT * edits, NEVER)
+        at_least = np.maximum.accumulate(spare[::-1, 1])[::-1]
+        missing = (lacking - np.arange(len(spare))[:, None]).clip(0, len(spare) - 1)
+        both = spare[:, 0] + shared + np.take_along_axis(at_least, missing, axis=0)
+        return picked, (both >= 0).any(axis=0) | (going & (edits <= self._edits)).any(axis=0)
+
+
+def _exceeds_earlier(keys: np.ndarray, values: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """Whether each value is above all earlier ``bars`` of its key. Keys ascend."""
+    # Each key gets a range of values above those before it, so one running maximum serves all.
+    floors = np.unique(keys, return_inverse=True)[1] << 32
+    return floors + values > np.maximum.accumulate(np.append(-1, floors + bars))[:-1]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many numbers from each start, in one array."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())

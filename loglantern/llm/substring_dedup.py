@@ -8,34 +8,29 @@ extended. An aligned passage that is long enough is cut from the later document.
 A document that holds only a fragment of a passage can draw its seeds away from the whole copies.
 So the shared seeds that no cut explains get a second pass, against all their other earlier holders
 in turn. After that, no exact repeat of full length is left whole in two documents.
+
+Both passes handle unbroken runs of matches, so a copied stretch costs a few rows, not one per word.
 """
 
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.llm.chaining import WORDS_PER_EDIT, align_chain, collinear_chains
-from loglantern.llm.corpus import (
-    KEY,
-    SOURCE_KEY,
-    apply_cuts,
-    document_key,
-    id_of,
-    join_to_texts,
-    report_cuts,
-)
-from loglantern.llm.holders import Holders
-from loglantern.llm.tasks import map_batches, map_groups, map_texts, slices
+from loglantern.llm.chaining import WORDS_PER_EDIT, align_chain, collinear_chains, extend_anchors
+from loglantern.llm.corpus import KEY, apply_cuts, document_key, id_of, join_to_texts, report_cuts
+from loglantern.llm.holders import HolderSearch
+from loglantern.llm.seeds import RUNS_SCHEMA, WORD_BYTES, shared_runs
+from loglantern.llm.tasks import map_groups, map_rows, map_texts
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
 from loglantern.plans.staging import Staged, stage, stage_as_table
 from loglantern.session import session_settings
@@ -47,20 +42,25 @@ FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SEED_TURNS = 4
 LEAST_SEEDS_PER_TURN = 1 << 20
 
-WORD_BYTES = 4
-GOLDEN_RATIO = 0x9E3779B97F4A7C15
+# So do the words around the matches. A turn moves as many as the corpus has, or these bytes.
+LEAST_BYTES_PER_TURN = 1 << 26
+SCREENED_BYTES = 1 << 22
+
+# The second pass gathers runs by where their seeds first occur, in regions of one bit per seed.
+REGION = ("source", "region")
+REGION_SEEDS = 64
+# The uncut runs of a crowded region are split over tasks, each of which is sent all its holders.
+SEEKERS_PER_TASK = 1 << 16
 
-SEEDS_SCHEMA = "rank bigint, variant bigint, position int, seed bigint"
-MATCHES_SCHEMA = (
-    "rank bigint, variant bigint, position int, "
-    "source_rank bigint, source_variant bigint, source_position int"
-)
 CHAINS_SCHEMA = (
-    "rank bigint, variant bigint, source_rank bigint, source_variant bigint, "
-    "source_start int, source_end int, anchors binary"
+    "number bigint, source bigint, source_start int, source_end int, sizes binary, anchors binary"
+)
+PIECES_SCHEMA = (
+    "number bigint, position int, source bigint, region int, offset int, length int, "
+    "uncut boolean, fresh boolean"
 )
 PASSAGES_SCHEMA = (
-    "rank bigint, variant bigint, source_rank bigint, "
+    "number bigint, rank bigint, variant bigint, source_rank bigint, "
     "first_word int, end_word int, edits int, start int, end int"
 )
 
@@ -114,83 +114,108 @@ def _passages(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
+    words = _numbered_words(documents)
+    at_most = words.size_bytes // WORD_BYTES
+    turns = max(1, min(SEED_TURNS, at_most // LEAST_SEEDS_PER_TURN))
+    # A text too short to hold a passage can still be the source of one with insertions.
+    long_enough = F.length("words") >= (rules.min_words - rules.edits) * WORD_BYTES
+    runs = shared_runs(words.rows.where(long_enough), at_most, rules.seed_words, turns).rows
+    found = _aligned(_chains(runs, rules), words, rules, skip_covered=True)
+
+    hidden = _chains(_rematched(runs, found, words, rules), rules)
+    if not hidden.count:
+        return found
+    return found.union(_aligned(hidden, words, rules, skip_covered=False))
+
+
+def _numbered_words(documents: DataFrame) -> Staged:
+    """Each document once: its word hashes, where they lie, and a ``number`` in ``KEY`` order."""
     hashed = map_texts("text", _words_and_layout, "struct<words: binary, layout: binary>")
-    all_words = stage_as_table(
-        documents.select(*document_key(), hashed.alias("row")).select(*KEY, "row.*").distinct()
+    return stage_as_table(
+        documents.select(*document_key(), "text")
+        .repartitionByRange(*KEY)
+        .dropDuplicates(list(KEY))
+        .sortWithinPartitions(*KEY)
+        .select(*KEY, hashed.alias("row"))
+        .select(F.monotonically_increasing_id().alias("number"), *KEY, "row.*")
     )
-    matches = _all_matches(all_words, rules)
-    chains = _chains(matches, rules)
-    words = _words_of_involved(all_words.rows, chains.rows)
-    later = words.where("is_later")
-    found = _aligned(chains, later, words.where("is_source"), rules)
-
-    hidden = _chains(_rematched(matches, found, words, rules), rules)
-    return found.union(_aligned(hidden, later, words, rules)) if hidden.count else found
 
 
-def _all_matches(words: Staged, rules: PassageRules) -> DataFrame:
-    at_most = words.size_bytes // WORD_BYTES
-    turns = max(1, min(SEED_TURNS, at_most // LEAST_SEEDS_PER_TURN))
+def _in_turns(
+    table: Staged, key: Column, moved: int, words: Staged, step: Callable[[Staged], DataFrame]
+) -> DataFrame:
+    """Apply a step that shuffles ``moved`` words to one share of the table at a time."""
+    turns = max(1, ceil(moved * WORD_BYTES / max(words.size_bytes, LEAST_BYTES_PER_TURN)))
 
     def of_turn(turn: int) -> DataFrame:
-        share = partial(_seeds, rules=rules, turn=turn, turns=turns)
-        seeds = map_batches(words.rows.select(*KEY, "words"), share, SEEDS_SCHEMA)
-        return _matches(replace(words, rows=seeds, count=at_most // turns))
+        share = table.rows.where(F.pmod(key, F.lit(turns)) == turn)
+        return stage(step(replace(table, rows=share, count=table.count // turns))).rows
 
     return reduce(lambda some, more: some.union(more), map(of_turn, range(turns)))
 
 
-def _matches(seeds: Staged) -> DataFrame:
-    """The occurrences of seeds that two or more documents hold, each with the first of them."""
-    totals = with_key_totals(
-        seeds,
-        ["seed"],
-        first=F.min(F.struct(*KEY, "position")),
-        lowest=F.min("variant"),
-        highest=F.max("variant"),
+def _chains(runs: DataFrame, rules: PassageRules) -> Staged:
+    later = runs.where(F.col("number") != F.col("source"))
+    chain, order = partial(_chain_pair, rules=rules), ["position", "source_position"]
+    return stage_as_table(
+        map_groups(later, ["number", "source"], order, chain, CHAINS_SCHEMA),
+        words=F.zeroifnull(F.sum(F.col("source_end") - F.col("source_start"))),
     )
-    columns = seeds.rows.columns
-    shared = totals.where(F.col("lowest") != F.col("highest")).select(*columns, "first.*")
-    return stage_as_table(shared.toDF(*columns, *SOURCE_KEY, "source_position")).rows
-
-
-def _chains(matches: DataFrame, rules: PassageRules) -> Staged:
-    pair = [*KEY, *SOURCE_KEY]
-    later = matches.where(F.col("variant") != F.col("source_variant"))
-    anchors = later.select(*pair, "position", "source_position")
-    chain = partial(_chain_pair, rules=rules)
-    return stage(map_groups(anchors, pair, ["position"], chain, CHAINS_SCHEMA))
 
 
 def _rematched(
-    matches: DataFrame, passages: DataFrame, words: DataFrame, rules: PassageRules
+    runs: DataFrame, passages: DataFrame, words: Staged, rules: PassageRules
 ) -> DataFrame:
     """Match each seed outside the passages with those of its other holders that give a passage."""
-    key, position = F.struct(*KEY), F.col("position")
-    first = (F.col("variant") == F.col("source_variant")) & (position == F.col("source_position"))
+    wanted = _wanted_pieces(runs, passages, rules)
+    search = HolderSearch(rules.seed_words, rules.min_words, rules.margin)
+    at = F.least("position", F.lit(rules.margin))
+    size = at + F.col("length") - 1 + rules.seed_words + rules.margin
+    context = F.col("words").substr((F.col("position") - at) * WORD_BYTES + 1, size * WORD_BYTES)
+    seeks = F.col("seeks") & (F.col("tile") == F.pmod(F.xxhash64("number", "position"), "tiles"))
+    group, piece = [*REGION, "tile"], ["fresh", "number", "position", "offset", "length"]
+
+    def rematch(share: Staged) -> DataFrame:
+        holders = stage(share.rows.select("number").distinct())
+        texts = join_to_texts(words.rows.select("number", "words"), holders, ["number"], "inner")
+        in_order = (
+            texts.join(share.rows.hint("merge"), "number")
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select(*group, seeks.alias("seeks"), *piece, at.alias("at"), context.alias("context"))
+            .repartition(*group)
+            .sortWithinPartitions(*group, F.desc("seeks"), "number", "position")
+        )
+        return map_rows(in_order, search.matches, RUNS_SCHEMA)
+
+    return _in_turns(wanted, F.xxhash64(*REGION), wanted.measures["words"], words, rematch)
+
+
+def _wanted_pieces(runs: DataFrame, passages: DataFrame, rules: PassageRules) -> Staged:
+    """The pieces of runs that are uncut, or may share a seed with a later one that is."""
+    length = (F.col("end_word") - F.col("first_word")).alias("length")
+    cuts = passages.select("number", F.col("first_word").alias("position"), length)
+    events = runs.unionByName(cuts.withColumn("repeats", F.lit(1)), allowMissingColumns=True)
+    split = partial(_split_runs, rules=rules)
+    pieces = map_groups(events, ["number"], ["position"], split, PIECES_SCHEMA)
+
+    number, uncut = F.col("number"), F.col("uncut")
+    seeds = F.expr(f"shiftleft(shiftrightunsigned(-1L, {REGION_SEEDS} - length), `offset`)")
     totals = with_key_totals(
-        stage_as_table(_with_uncut(matches.where(~first), passages)),
-        ["seed"],
-        earliest=F.min(key),
-        last_uncut=F.max(F.when(F.col("uncut") >= 0, key)),
+        stage_as_table(pieces),
+        REGION,
+        earliest=F.min(number),
+        last_uncut=F.max(F.when(uncut, number)),
+        uncut_seeds=F.bit_or(F.when(uncut, seeds)),
+        seekers=F.count_if(uncut),
     )
     wanted = (
-        totals.where((F.col("earliest") < F.col("last_uncut")) & (key <= F.col("last_uncut")))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("seed", "position", "uncut")).alias("seeds"))
-    )
-
-    def in_context(seed: Column) -> Column:
-        at = F.least(seed["position"], F.lit(rules.margin))
-        start, length = seed["position"] - at, at + rules.seed_words + rules.margin
-        context = F.col("words").substr(start * WORD_BYTES + 1, length * WORD_BYTES)
-        return seed.withField("context", context).withField("at", at)
-
-    contexts = words.join(wanted.hint("merge"), list(KEY)).select(
-        *KEY, F.inline(F.transform("seeds", in_context))
+        totals.where((F.col("earliest") < F.col("last_uncut")) & (number <= F.col("last_uncut")))
+        .where(seeds.bitwiseAND(F.col("uncut_seeds")) != 0)
+        .select(*pieces.columns, F.ceil(F.col("seekers") / SEEKERS_PER_TASK).alias("tiles"))
+        .withColumnRenamed("uncut", "seeks")
     )
-    rematch = partial(_rematch_seed, rules=rules)
-    return map_groups(contexts, ["seed"], [*KEY, "position"], rematch, MATCHES_SCHEMA)
+    moved = F.col("tiles") * (F.col("length") + 2 * rules.margin)
+    return stage_as_table(wanted, words=F.zeroifnull(F.sum(moved)))
 
 
 def _words_of_involved(words: DataFrame, chains: DataFrame) -> DataFrame:
@@ -200,41 +225,38 @@ def _words_of_involved(words: DataFrame, chains: DataFrame) -> DataFrame:
     """
     yes, no = F.lit(True), F.lit(False)
     sides = stage(
-        chains.select(*KEY, yes.alias("is_later"), no.alias("is_source"))
-        .union(chains.select(*SOURCE_KEY, no, yes))
-        .groupBy(*KEY)
+        chains.select("number", yes.alias("is_later"), no.alias("is_source"))
+        .union(chains.select("source", no, yes))
+        .groupBy("number")
         .agg(F.bool_or("is_later").alias("is_later"), F.bool_or("is_source").alias("is_source"))
     )
-    return join_to_texts(words, sides, KEY, "inner")
+    return join_to_texts(words, sides, ["number"], "inner")
 
 
-def _aligned(
-    chains: Staged, later: DataFrame, earlier: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """Bring each chain its stretch of the source, and align it where its own document is."""
-    sources = earlier.select(*KEY, "words").toDF(*SOURCE_KEY, "words")
+def _aligned(chains: Staged, words: Staged, rules: PassageRules, skip_covered: bool) -> DataFrame:
+    """Bring each chain its stretch of the source, and align it where its own document is.
+
+    ``skip_covered`` passes over the chains that lie within a passage from the same source.
+    """
+    passages = partial(_align_documents, rules=rules, skip_covered=skip_covered)
     start, end = (F.col(name) * WORD_BYTES for name in ("source_start", "source_end"))
-    stretches = salted_join(
-        chains.rows, sources, SOURCE_KEY, KEY, hot_keys_of(chains, SOURCE_KEY)
-    ).select(*KEY, F.col("words").substr(start + 1, end - start), "anchors", "source_rank")
-    # A document's own words, which have no source, sort before its chains.
-    own = later.select(*KEY, "words", "layout", F.lit(None).alias("source_rank"))
-    together = own.union(stretches)
-    align = partial(_align_document, seed_words=rules.seed_words, min_words=rules.min_words)
-    return stage(map_groups(together, KEY, ["source_rank"], align, PASSAGES_SCHEMA)).rows
-
-
-def _with_uncut(matches: DataFrame, passages: DataFrame) -> DataFrame:
-    """The seeds, with the ``uncut`` words since the last passage; negative within a passage."""
-    openings = passages.select(*KEY, F.col("first_word").alias("position"), "end_word")
-    seeds = matches.select(*KEY, "position", "seed")
-    events = seeds.unionByName(openings, allowMissingColumns=True)
-    reach = F.max("end_word").over(Window.partitionBy(*KEY).orderBy("position"))
-    return (
-        events.withColumn("uncut", F.col("position") - F.zeroifnull(reach))
-        .where(F.col("seed").isNotNull())
-        .drop("end_word")
-    )
+    stretch = F.col("words").substr(start + 1, end - start).alias("words")
+    hot = hot_keys_of(chains, ["source"])
+
+    def align(share: Staged) -> DataFrame:
+        involved = _words_of_involved(words.rows, share.rows)
+        sources = involved.where("is_source").selectExpr("number AS source", "rank", "words")
+        stretches = salted_join(share.rows, sources, ["source"], ["number"], hot).select(
+            "number", F.col("rank").alias("source_rank"), stretch, "sizes", "anchors"
+        )
+        own = involved.where("is_later").select("number", "words", *KEY, "layout")
+        together = stretches.unionByName(own, allowMissingColumns=True)
+        # A document's own words, which have no source, sort before its chains.
+        in_order = together.repartition("number").sortWithinPartitions("number", "source_rank")
+        return map_rows(in_order, passages, PASSAGES_SCHEMA)
+
+    # As many words again are allowed for the later documents.
+    return _in_turns(chains, F.xxhash64("number"), 2 * chains.measures["words"], words, align)
 
 
 def _merged(passages: DataFrame) -> Staged:
@@ -271,84 +293,130 @@ def _words_and_layout(text: bytes) -> tuple[bytes, bytes]:
     return _word_hashes(text).tobytes(), np.packbits(in_word).tobytes()
 
 
-@cache
-def _multipliers(length: int) -> np.ndarray:
-    return np.array([pow(GOLDEN_RATIO, power + 1, 2**64) for power in range(length)], np.uint64)
-
-
-def _run_hashes(runs: np.ndarray) -> np.ndarray:
-    return (runs @ _multipliers(runs.shape[1])).view(np.int64)
-
+def _split_runs(key: tuple, rows: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:
+    """Split a document's runs at the edges of regions, and of its passages, which lack a source."""
+    (number,), rows, margin = key, list(rows), rules.margin
+    cut = bytearray(max(start + length * repeats for start, _, _, length, repeats in rows))
+    for start, source, _, length, _ in rows:
+        if source is None:
+            cut[start : start + length] = b"\1" * length
+    tried_from = tried_to = -1
+    for start, source, there, length, repeats in rows:
+        end = start + length * repeats
+        while source is not None and start < end:
+            region, offset = divmod(there, REGION_SEEDS)
+            stop = end if repeats > 1 else min(end, start + REGION_SEEDS - offset)
+            if (change := cut.find(1 - cut[start], start, stop)) >= 0:
+                stop = change
+            uncut = source != number and not cut[start]
+            if repeats > 1:
+                # Two stutters agree best at an end; passages from the inner seeds cover the rest.
+                inner = range(start, stop, rules.min_words) if uncut else ()
+                for position in {start, *inner, stop - 1}:
+                    yield number, position, source, region, offset, 1, uncut, uncut
+            else:
+                # A match can outrun a context, so once per margin all holders are tried afresh.
+                fresh = uncut and (start > tried_to or stop - tried_from > margin)
+                if uncut:
+                    tried_from, tried_to = start if fresh else tried_from, stop
+                yield number, start, source, region, offset, stop - start, uncut, fresh
+                there += stop - start
+            start = stop
 
-def _seeds(
-    batch: pa.RecordBatch, rules: PassageRules, turn: int, turns: int
-) -> Iterator[list[np.ndarray]]:
-    """The runs of words whose hashes fall to this turn."""
-    for part in slices(batch, pc.binary_length(batch["words"])):
-        found = []
-        for *key, packed in zip(*part.to_pydict().values()):
-            words = np.frombuffer(packed, "<u4").astype(np.uint64)
-            # A text too short to hold a passage can still be the source of one with insertions.
-            if len(words) >= rules.min_words - rules.edits:
-                hashes = _run_hashes(sliding_window_view(words, rules.seed_words))
-                places = np.flatnonzero((hashes >> 32) % turns == turn).astype(np.int32)
-                found.append([*(np.full(len(places), one) for one in key), places, hashes[places]])
-        if found:
-            yield list(map(np.concatenate, zip(*found)))
 
+def _chain_pair(pair: tuple, runs: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:
+    """The chains of two documents, in a row for each stretch of the source that they need.
 
-def _rematch_seed(_: tuple, rows: Iterator[tuple], rules: PassageRules) -> Iterator[tuple]:
-    holders = Holders(rules.seed_words, rules.min_words)
-    for key, group in groupby(rows, itemgetter(0, 1)):
-        occurrences = [row[len(KEY) :] for row in group]
-        for position, uncut, context, at in occurrences:
-            if uncut >= 0:
-                # A match can outrun a context, so once per margin all holders are tried afresh.
-                continues = uncut > 0 and position % rules.margin > 0
-                for source in holders.sources_of(context, at, continues):
-                    yield *key, position, *source
-        for position, _, context, at in occurrences:
-            holders.add((*key, position), context, at)
+    ``sizes`` tells how many of the ``anchors``, counted from ``source_start``, each chain has.
+    """
+    step, margin, tiling = rules.seed_words, rules.margin, []
+    for here, there, length, repeats in runs:
+        tiling += [(here + again, there) for again in range(repeats)]
+        if length > 1:
+            # Of an unbroken run of anchors, its ends and those that tile it cover the same words.
+            inner = range(step - here % step, length - 1, step)
+            tiling += [(here + at, there + at) for at in (*inner, length - 1)]
+    stretches = defaultdict(lambda: (array("i"), array("i")))
+    for chain in collinear_chains(tiling, reward=2 * rules.min_words):
+        start = max(0, chain[0][1] - margin)
+        sizes, anchors = stretches[start, chain[-1][1] + step + margin]
+        sizes.append(len(chain))
+        for here, there in chain:
+            anchors.extend((here, there - start))
+    for stretch, (sizes, anchors) in stretches.items():
+        yield *pair, *stretch, sizes.tobytes(), anchors.tobytes()
 
 
-def _chain_pair(
-    pair: tuple, anchors: Iterator[tuple[int, int]], rules: PassageRules
+def _align_documents(
+    rows: Iterator[tuple], rules: PassageRules, skip_covered: bool
 ) -> Iterator[tuple]:
-    """All chains of two documents, with anchors counted from ``source_start``."""
-    matched = dict.fromkeys(anchors)
-    # Of an unbroken run of anchors, its ends and those that tile it cover the same words.
-    tiling = [
-        (here, there)
-        for here, there in matched
-        if here % rules.seed_words == 0
-        or (here - 1, there - 1) not in matched
-        or (here + 1, there + 1) not in matched
-    ]
-    for chain in collinear_chains(tiling, reward=2 * rules.min_words):
-        start = max(0, chain[0][1] - rules.margin)
-        end = chain[-1][1] + rules.seed_words + rules.margin
-        yield *pair, start, end, (np.array(chain) - [0, start]).astype("<i4").tobytes()
+    promising = (chain for some in _portions(rows) for chain in _promising(some, rules))
+    for (number, _, packed, _, _, *key, layout), group in groupby(promising, itemgetter(0)):
+        chains = (chain[1:] for chain in group)
+        for passage in _align_document(packed, layout, chains, rules, skip_covered):
+            yield number, *key, *passage
+
+
+def _portions(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Bounded lists of rows, in which every chain still follows its document's own words."""
+    portion, size = [], 0
+    for row in rows:
+        if row[1] is None:
+            own = row
+        portion.append(row)
+        size += len(row[2])
+        if size >= SCREENED_BYTES:
+            yield portion
+            portion, size = [own], 0
+    if portion:
+        yield portion
+
+
+def _promising(rows: list[tuple], rules: PassageRules) -> Iterator[tuple]:
+    """Extend the anchors of all short chains together, and keep the chains that get long enough."""
+    _, ranks, texts, sizes, anchors, *_ = zip(*rows)
+    words = np.frombuffer(b"".join(texts), "<u4")
+    edges = np.cumsum([0, *map(len, texts)]) // WORD_BYTES
+    owners = np.maximum.accumulate([at if rank is None else 0 for at, rank in enumerate(ranks)])
+    of_chain = np.repeat(np.arange(len(rows)), [len(one or b"") // WORD_BYTES for one in sizes])
+    sizes = np.frombuffer(b"".join(filter(None, sizes)), np.int32)
+    anchors = np.frombuffer(b"".join(filter(None, anchors)), np.int32).reshape(-1, 2)
+    firsts = np.cumsum(sizes) - sizes
+    starts, ends = anchors[:, 0].copy(), anchors[:, 0] + rules.seed_words
+
+    def lengths() -> np.ndarray:
+        return np.maximum.reduceat(ends, firsts) - np.minimum.reduceat(starts, firsts)
+
+    def bounds(at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.array([edges[at], edges[at] + places, edges[at + 1]])
+
+    short = np.repeat(lengths() < rules.min_words, sizes)
+    sources, (here, there) = np.repeat(of_chain, sizes)[short], anchors[short].T
+    own, source = bounds(owners[sources], here), bounds(sources, there)
+    furthest, alone = extend_anchors(words, own, words, source, rules.min_words)
+    back, on = np.where(np.repeat(sizes == 1, sizes)[short], alone, furthest)
+    starts[short], ends[short] = here - back, here + on
+    for at, first, size in np.array([of_chain, firsts, sizes]).T[lengths() >= rules.min_words]:
+        yield rows[owners[at]], texts[at], anchors[first : first + size].tobytes(), ranks[at]
 
 
 def _align_document(
-    key: tuple, rows: Iterator[tuple], seed_words: int, min_words: int
+    packed: bytes, layout: bytes, rows: Iterator[tuple], rules: PassageRules, skip_covered: bool
 ) -> Iterator[tuple]:
-    packed, layout, _ = next(rows)
-    words = edges = None
+    words = np.frombuffer(packed, "<u4").tolist()
+    in_word = np.unpackbits(np.frombuffer(b"\0" + layout + b"\0", np.uint8))[7:]
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     for source_rank, chains in groupby(rows, itemgetter(2)):
-        if words is None:
-            words = np.frombuffer(packed, "<u4").tolist()
-            in_word = np.unpackbits(np.frombuffer(layout, np.uint8))
-            edges = np.flatnonzero(np.diff(np.pad(in_word, 1)))
         covered = set()
         for stretch, anchors, _ in sorted(chains, key=lambda row: (-len(row[1]), row)):
-            chain = np.frombuffer(anchors, "<i4").reshape(-1, 2).tolist()
-            if covered.issuperset(range(chain[0][0], chain[-1][0] + seed_words)):
+            chain = np.frombuffer(anchors, np.int32).reshape(-1, 2).tolist()
+            seeded = range(chain[0][0], chain[-1][0] + rules.seed_words)
+            if skip_covered and covered.issuperset(seeded):
                 continue
             source = np.frombuffer(stretch, "<u4").tolist()
-            for found in align_chain(words, source, chain, seed_words, min_words):
+            for found in align_chain(words, source, chain, rules.seed_words, rules.min_words):
                 places = range(found.start, found.end)
-                if len(places) >= min_words and not covered.issuperset(places):
+                if len(places) >= rules.min_words and not covered.issuperset(places):
                     covered.update(places)
                     span = edges[[2 * found.start, 2 * found.end - 1]].tolist()
-                    yield *key, source_rank, found.start, found.end, found.edits, *span
+                    yield source_rank, found.start, found.end, found.edits, *span

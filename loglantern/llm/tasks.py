@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from loglantern.plans.skew import shuffle_width
 from loglantern.plans.staging import shared_folder
 from loglantern.storage import Folder, unique_name
 
@@ -23,6 +25,8 @@ from loglantern.storage import Folder, unique_name
 SLICE_BYTES = 1 << 20
 OUTPUT_ROWS = 1024
 
+PACKETS_SCHEMA = "bucket int, records binary"
+
 
 def ship_library() -> None:
     """Make this package importable on every executor of the active session, present or future."""
@@ -131,11 +135,55 @@ def map_groups(
     return map_rows(in_order, by_group, schema)
 
 
+def packets(records: np.ndarray, buckets: np.ndarray) -> list:
+    """The columns of ``PACKETS_SCHEMA``: a row for each bucket, with all the records dealt to it.
+
+    A shuffle costs much the same for a row of any size, so tiny records should share their rows.
+    """
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    sizes = np.bincount(buckets) * records.itemsize
+    used = np.flatnonzero(sizes).astype(np.int32)
+    offsets = np.append(0, np.cumsum(sizes[used]))
+    content = records.take(np.argsort(buckets, kind="stable")).view(np.uint8)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return [used, pa.Array.from_buffers(pa.large_binary(), len(used), buffers).cast(pa.binary())]
+
+
+def map_buckets(
+    rows: DataFrame,
+    buckets: int,
+    record: np.dtype,
+    compute: Callable[[np.ndarray], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Shuffle ``packets``, and turn the records of each bucket into sets of columns."""
+    ship_library()
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(_tuples(batches), itemgetter(0)):
+            for columns in compute(np.frombuffer(b"".join(map(itemgetter(1), group)), record)):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
+
+    dealt = rows.repartitionById(min(buckets, shuffle_width(rows.sparkSession)), "bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(apply, schema)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield from zip(*map(_values, batch.slice(start, step).columns))
+
+
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but by way of NumPy, which is much faster, where that loses nothing."""
+    if pa.types.is_integer(column.type) and column.null_count:
+        missing = column.is_null().to_numpy(zero_copy_only=False)
+        return np.where(missing, None, column.fill_null(0).to_numpy()).tolist()
+    if pa.types.is_integer(column.type) or column.type in (pa.binary(), pa.bool_()):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 class Memo(dict):

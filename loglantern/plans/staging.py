@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from loglantern.storage import unique_name
+from loglantern.storage import Folder, unique_name
 
 BROADCAST_BYTES_SETTING = "spark.loglantern.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -38,6 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that nothing reads after the block, at whose end it is removed."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.reserve("scratch")
+    try:
+        yield f"{shared.path}/{name}"
+    finally:
+        shared.discard(name)
+
+
 @dataclass(frozen=True)
 class Staged:
     """A table in the shared folder, with what was measured while it was written."""
@@ -67,7 +79,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return _measured(rows, lambda observed: observed.checkpoint(), measures)
 
 
-def stage_as_table(rows: DataFrame, **measures: Column) -> Staged:
+def stage_as_table(rows: DataFrame, folder: str | None = None, **measures: Column) -> Staged:
     """Like ``stage``, as Parquet: for large results, and loops that join a result with itself.
 
     A checkpoint inherits Spark's size estimate, which each such join squares, until planning
@@ -75,7 +87,7 @@ def stage_as_table(rows: DataFrame, **measures: Column) -> Staged:
     """
 
     def write_and_read(observed: DataFrame) -> DataFrame:
-        path = new_folder(rows.sparkSession, "staged")
+        path = f"{folder or shared_folder(rows.sparkSession)}/{unique_name('staged')}"
         observed.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loglantern.plans import staging
 from tests.llm.texts import corpus, prose
 
 
@@ -29,3 +30,17 @@ def odd_documents(spark):
 @pytest.fixture
 def no_documents(spark):
     return corpus(spark, [])
+
+
+@pytest.fixture
+def staged_counts(monkeypatch):
+    """The row counts of all intermediate results, as they are written."""
+    measured, counts = staging._measured, []
+
+    def counted(*arguments):
+        staged = measured(*arguments)
+        counts.append(staged.count)
+        return staged
+
+    monkeypatch.setattr(staging, "_measured", counted)
+    return counts

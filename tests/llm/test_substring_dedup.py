@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,6 +60,21 @@ def test_edit_distances_are_those_of_the_full_table(first, second, at_most):
     assert chaining.edit_distance(first, second, at_most) == expected
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.integers(0, 10**6), st.integers(1, 30))
+def test_anchors_extend_together_as_each_does_alone(seed, min_words):
+    draw = random.Random(seed)
+    back, on, *sides = (draw.choices([0, 0, 0, 0, 1], k=draw.randrange(60)) for _ in range(4))
+    text, source, anchor = back + [7] + on, sides[0] + [7] + sides[1], (len(back), len(sides[0]))
+    (found,) = chaining.align_chain(text, source, [anchor], 1, min_words)
+    expected = [anchor[0] - found.start, found.end - anchor[0]]
+    bounds = np.array([[0, anchor[0], len(text)], [0, anchor[1], len(source)]])[..., None]
+    _, chosen = chaining.extend_anchors(
+        np.array(text), bounds[0], np.array(source), bounds[1], min_words
+    )
+    assert chosen.ravel().tolist() == (expected if sum(expected) >= min_words else [0, 0])
+
+
 def test_fifty_words_are_cut_to_the_word_and_forty_nine_stay(spark, any_size):
     passage, own = words(50, 0), [words(30, seed) for seed in range(1, 7)]
     documents = [own[0] + passage + own[1], own[2] + passage + own[3]]
@@ -127,6 +143,21 @@ def test_copies_of_texts_that_repeat_themselves_are_cut(spark):
     assert remaining(spark, documents * 2) == [*documents, [], [], []]
 
 
+def test_stutters_are_cut_whole_without_a_row_for_each_word(spark, staged_counts):
+    documents = [words(40, size) + ["again"] * size for size in (9, 30, 60, 49, 137, 2000)]
+    assert remaining(spark, documents) == [*documents[:4], words(40, 137), words(40, 2000)]
+    assert max(staged_counts) < 200
+
+
+def test_turns_and_tiles_do_not_change_the_cuts(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "LEAST_BYTES_PER_TURN", 20_000)
+    monkeypatch.setattr(substring_dedup, "SEEKERS_PER_TASK", 12)
+    passage = words(80, 0)
+    halves = [words(15, seed) + passage[seed % 2 * 40 :][:40] for seed in range(1, 21)]
+    edited = [*passage[:40], "changed", *passage[41:]]
+    assert remaining(spark, [*halves, passage, *[edited] * 4]) == [*halves, passage, *[[]] * 4]
+
+
 def test_no_repeat_is_left_among_heavily_overlapping_texts(spark):
     draw, pool = random.Random(0), words(400, 0)
     texts = {
