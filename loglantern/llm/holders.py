@@ -24,6 +24,8 @@ from loglantern.llm.tasks import slices
 HOLDERS_AT_ONCE = 1 << 15
 SEEKERS_AT_ONCE = 1 << 11
 PAIRS_AT_ONCE = 1 << 18
+# With so many seekers in memory, they are searched before the next group is read.
+HELD_SEEKERS = 1 << 16
 
 # Up to so many holders are quicker to extend than to look up.
 FEW_HOLDERS = 24
@@ -31,6 +33,9 @@ FEW_HOLDERS = 24
 RARITY_STEP = 4
 NEVER = -(1 << 20)
 
+# The bits of a run's role. A guest is reported as a holder by another group, so not by this one.
+SEEKS, GUEST = 1, 2
+
 
 class Runs:
     """Runs of seeds as columns, with the words around them in one array.
@@ -41,7 +46,8 @@ class Runs:
 
     def __init__(self, rows: list[tuple], seed_words: int):
         *numbers, contexts = zip(*rows)
-        self.group, self.number, self.position, self.offset, self.length, at = np.array(numbers)
+        self.group, self.number, self.position, self.role = np.array(numbers[:4])
+        self.offset, self.length, at = np.array(numbers[4:])
         self.words = np.frombuffer(b"".join(contexts), "<u4")
         self.end = np.cumsum([len(context) // WORD_BYTES for context in contexts])
         self.start = np.append(0, self.end[:-1])
@@ -133,24 +139,32 @@ class HolderSearch:
     def matches(self, stream: Iterator[tuple]) -> Iterator[tuple]:
         """A run of one seed for each holder that adds words to the passages around that seed.
 
-        Rows are a group's three keys, ``seeks``, ``fresh``, and ``number``, ``position``,
+        Rows are a group's three keys, the role, ``fresh``, and ``number``, ``position``,
         ``offset``, ``length``, the seed's place in the context and that context. A group's seekers
         come first, and both kinds in the order of the corpus. Only the seekers are held whole.
+
+        Each run ends with how many words its passage reaches back and on from the seed.
         """
         seekers, holders, reached = [], [], {}
+        run_of = itemgetter(5, 6, 3, 7, 8, 9, 10)
         for group, (_, rows) in enumerate(groupby(stream, itemgetter(0, 1, 2))):
-            own, others, known = [], (), set()
+            if len(seekers) >= HELD_SEEKERS:
+                yield from self._search(seekers, holders, reached)
+                seekers, holders, reached = [], [], {}
+            own, holding, others, known = [], [], (), set()
             for row in rows:
-                if not row[3]:
-                    others = ((group, *other[5:]) for other in chain([row], rows))
+                if not row[3] & SEEKS:
+                    others = ((group, *run_of(other)) for other in chain([row], rows))
                     break
-                own.append(((group, *row[5:]), row[4]))
+                own.append(((group, *run_of(row)), row[4]))
+                if not row[3] & GUEST:
+                    holding.append(own[-1][0])
             seekers += own
-            for holder in heapq.merge(map(itemgetter(0), own), others):
+            for holder in heapq.merge(holding, others):
                 # A holder with the same context as an earlier one can add nothing to it.
-                if holder[3:] in known:
+                if holder[4:] in known:
                     continue
-                known.add(holder[3:])
+                known.add(holder[4:])
                 holders.append(holder)
                 if len(holders) == HOLDERS_AT_ONCE:
                     yield from self._search(seekers, holders, reached)
@@ -189,11 +203,12 @@ class HolderSearch:
         seekers = ours.group[one], ours.number[one], ours.position[one] + here - ours.seed[one]
         holders = theirs.number[other], theirs.position[other] + there - theirs.seed[other]
         columns = (np.transpose(some).tolist() for some in (seekers, holders, chosen[:, found]))
-        for seeker, holder, extent in zip(*columns):
+        for seeker, holder, extent, role in zip(*columns, theirs.role[other].tolist()):
             before = reached.get(tuple(seeker), (0, 0))
             if (after := tuple(map(max, before, extent))) != before:
                 reached[tuple(seeker)] = after
-                yield *seeker[1:], *holder, 1, 1
+                if not role & GUEST:
+                    yield *seeker[1:], *holder, 1, 1, *extent
 
     def _around(self, runs: Runs, rows: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         start = np.maximum(runs.start[rows], seeds - self._margin)

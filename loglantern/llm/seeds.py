@@ -76,9 +76,10 @@ def _hot_seeds(words: DataFrame, seed_words: int, least: int) -> np.ndarray:
     """
     step = max(1, least // SIGHTINGS)
 
-    def chosen(choose: Choice) -> DataFrame:
+    def chosen(choose: Choice, only_firsts: bool = False) -> DataFrame:
         def columns(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-            for seeds in _seeds(batch, seed_words, choose):
+            parts = _seeds(batch, seed_words, choose)
+            for seeds in map(_firsts, parts) if only_firsts else parts:
                 yield [seeds[name].copy() for name in SEED.names]
 
         return map_batches(words, columns, SEEDS_SCHEMA)
@@ -88,11 +89,17 @@ def _hot_seeds(words: DataFrame, seed_words: int, least: int) -> np.ndarray:
     hot = [seed for seed, _ in counts.collect()]
     if not hot:
         return np.empty(0, SEED)
-    crowd = chosen(lambda hashes: np.flatnonzero(np.isin(hashes, hot)))
+    crowd = chosen(lambda hashes: np.flatnonzero(np.isin(hashes, hot)), only_firsts=True)
     firsts = crowd.groupBy("seed").agg(F.min(F.struct("number", "position")))
     return np.array([(seed, *first) for seed, first in firsts.collect()], SEED)
 
 
+def _firsts(seeds: np.ndarray) -> np.ndarray:
+    """The earliest of these occurrences of each seed, as no other can be the corpus's first."""
+    in_order = seeds.take(np.lexsort((seeds["position"], seeds["number"])))
+    return in_order.take(np.unique(in_order["seed"], return_index=True)[1])
+
+
 def _seeds(batch: pa.RecordBatch, seed_words: int, choose: Choice) -> Iterator[np.ndarray]:
     """The seeds at the places that ``choose`` picks from an array of their hashes."""
     for part in slices(batch, pc.binary_length(batch["words"]), HASHED_BYTES):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.chaining import WORDS_PER_EDIT, align_chain, collinear_chains, extend_anchors
 from loglantern.llm.corpus import KEY, apply_cuts, document_key, id_of, join_to_texts, report_cuts
-from loglantern.llm.holders import HolderSearch
+from loglantern.llm.holders import GUEST, SEEKS, HolderSearch
 from loglantern.llm.seeds import RUNS_SCHEMA, WORD_BYTES, shared_runs
 from loglantern.llm.tasks import map_groups, map_rows, map_texts
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
@@ -49,8 +49,11 @@ SCREENED_BYTES = 1 << 22
 # The second pass gathers runs by where their seeds first occur, in regions of one bit per seed.
 REGION = ("source", "region")
 REGION_SEEDS = 64
-# The uncut runs of a crowded region are split over tasks, each of which is sent all its holders.
+# A crowded region's uncut runs are split into tiles and its holders into bands. Each tile meets
+# each band in a cell of its own. A band has several holders for each seeker that it must be sent.
 SEEKERS_PER_TASK = 1 << 16
+LEAST_HOLDERS_PER_TASK = 1 << 12
+HOLDERS_PER_SEEKER = 4
 
 CHAINS_SCHEMA = (
     "number bigint, source bigint, source_start int, source_end int, sizes binary, anchors binary"
@@ -59,6 +62,7 @@ PIECES_SCHEMA = (
     "number bigint, position int, source bigint, region int, offset int, length int, "
     "uncut boolean, fresh boolean"
 )
+REMATCHES_SCHEMA = f"{RUNS_SCHEMA}, back int, onward int"
 PASSAGES_SCHEMA = (
     "number bigint, rank bigint, variant bigint, source_rank bigint, "
     "first_word int, end_word int, edits int, start int, end int"
@@ -172,22 +176,31 @@ def _rematched(
     at = F.least("position", F.lit(rules.margin))
     size = at + F.col("length") - 1 + rules.seed_words + rules.margin
     context = F.col("words").substr((F.col("position") - at) * WORD_BYTES + 1, size * WORD_BYTES)
-    seeks = F.col("seeks") & (F.col("tile") == F.pmod(F.xxhash64("number", "position"), "tiles"))
-    group, piece = [*REGION, "tile"], ["fresh", "number", "position", "offset", "length"]
+    seeks = F.col("role").bitwiseAND(SEEKS)
+    group, piece = [*REGION, "cell"], ["role", "fresh", "number", "position", "offset", "length"]
 
     def rematch(share: Staged) -> DataFrame:
         holders = stage(share.rows.select("number").distinct())
         texts = join_to_texts(words.rows.select("number", "words"), holders, ["number"], "inner")
         in_order = (
             texts.join(share.rows.hint("merge"), "number")
-            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .select(*group, seeks.alias("seeks"), *piece, at.alias("at"), context.alias("context"))
+            .select(*group, *piece, at.alias("at"), context.alias("context"))
             .repartition(*group)
-            .sortWithinPartitions(*group, F.desc("seeks"), "number", "position")
+            .sortWithinPartitions(*group, seeks.desc(), "number", "position")
         )
-        return map_rows(in_order, search.matches, RUNS_SCHEMA)
+        return map_rows(in_order, search.matches, REMATCHES_SCHEMA)
 
-    return _in_turns(wanted, F.xxhash64(*REGION), wanted.measures["words"], words, rematch)
+    matches = _in_turns(wanted, F.xxhash64(*group), wanted.measures["words"], words, rematch)
+    return _adding_words(matches)
+
+
+def _adding_words(matches: DataFrame) -> DataFrame:
+    """The matches of a seed that reach further, back or on, than its earlier ones in any band."""
+    in_order = Window.partitionBy("number", "position").orderBy("source", "source_position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sides = "back", "onward"
+    back, on = (F.col(side) > F.zeroifnull(F.max(side).over(earlier)) for side in sides)
+    return matches.withColumn("adds", back | on).where("adds").drop("adds", *sides)
 
 
 def _wanted_pieces(runs: DataFrame, passages: DataFrame, rules: PassageRules) -> Staged:
@@ -207,15 +220,47 @@ def _wanted_pieces(runs: DataFrame, passages: DataFrame, rules: PassageRules) ->
         last_uncut=F.max(F.when(uncut, number)),
         uncut_seeds=F.bit_or(F.when(uncut, seeds)),
         seekers=F.count_if(uncut),
+        holders=F.count("*"),
+        first_cut=F.min(F.when(~uncut, F.struct("number", "position"))),
     )
-    wanted = (
-        totals.where((F.col("earliest") < F.col("last_uncut")) & (number <= F.col("last_uncut")))
-        .where(seeds.bitwiseAND(F.col("uncut_seeds")) != 0)
-        .select(*pieces.columns, F.ceil(F.col("seekers") / SEEKERS_PER_TASK).alias("tiles"))
-        .withColumnRenamed("uncut", "seeks")
+    in_time = (F.col("earliest") < F.col("last_uncut")) & (number <= F.col("last_uncut"))
+    wanted = totals.where(in_time & (seeds.bitwiseAND(F.col("uncut_seeds")) != 0))
+    dealt = _in_cells(wanted, rules).select(*pieces.columns, "cell", "role").drop("uncut")
+    moved = F.col("length") + 2 * rules.margin
+    return stage_as_table(dealt, words=F.zeroifnull(F.sum(moved)))
+
+
+def _in_cells(pieces: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each piece once for every ``cell`` in which it has a ``role``.
+
+    A piece holds in all cells of its band. If it is uncut, it also seeks in all those of its tile.
+    Among copies every band would find the same matches, so the first cut pieces are guests in all
+    bands, where later holders must outdo them.
+    """
+    uncut, tile, band = F.col("uncut"), F.col("tile"), F.col("band")
+    band_size = HOLDERS_PER_SEEKER * F.least("seekers", F.lit(SEEKERS_PER_TASK))
+    sizes = {
+        "tiles": F.ceil(F.col("seekers") / SEEKERS_PER_TASK),
+        "bands": F.ceil(F.col("holders") / F.greatest(band_size, F.lit(LEAST_HOLDERS_PER_TASK))),
+    }
+    own_tile = F.pmod(F.xxhash64("number", "position"), "tiles")
+    own_band = F.pmod(F.hash("number", "position"), "bands")
+    leads = ~uncut & (F.col("number") == F.col("first_cut.number"))
+    leads &= F.col("position") < F.col("first_cut.position") + 2 * rules.margin
+    seeks, guest = uncut & (tile == own_tile), band != own_band
+    role = F.when(seeks, SEEKS).otherwise(0) + F.when(guest, GUEST).otherwise(0)
+
+    def sent(to_all: Column, count: str, own: Column) -> Column:
+        return F.explode(
+            F.when(to_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array(own))
+        )
+
+    return (
+        pieces.withColumns(sizes)
+        .withColumn("band", sent(uncut | leads, "bands", own_band))
+        .withColumn("tile", sent(~guest | leads, "tiles", own_tile))
+        .withColumns({"cell": tile * F.col("bands") + band, "role": role})
     )
-    moved = F.col("tiles") * (F.col("length") + 2 * rules.margin)
-    return stage_as_table(wanted, words=F.zeroifnull(F.sum(moved)))
 
 
 def _words_of_involved(words: DataFrame, chains: DataFrame) -> DataFrame:
@@ -241,7 +286,9 @@ def _aligned(chains: Staged, words: Staged, rules: PassageRules, skip_covered: b
     passages = partial(_align_documents, rules=rules, skip_covered=skip_covered)
     start, end = (F.col(name) * WORD_BYTES for name in ("source_start", "source_end"))
     stretch = F.col("words").substr(start + 1, end - start).alias("words")
+    # The join has the same plan whether or not the sample finds a hot source.
     hot = hot_keys_of(chains, ["source"])
+    hot = F.lit(False) if hot is None else hot
 
     def align(share: Staged) -> DataFrame:
         involved = _words_of_involved(words.rows, share.rows)

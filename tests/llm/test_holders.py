@@ -49,6 +49,13 @@ def test_rare_words_find_the_same_holders_as_trying_them_all(monkeypatch, length
     assert found and matches(rows) == found
 
 
+def test_groups_give_the_same_matches_together_and_one_by_one(monkeypatch):
+    rows = [(length, *row[1:]) for length in (24, 45) for row in holders_of_a_phrase(100, length)]
+    found = matches(rows)
+    monkeypatch.setattr(holders, "HELD_SEEKERS", 1)
+    assert found and matches(rows) == found
+
+
 def test_the_holders_of_a_common_phrase_are_not_tried_in_pairs(monkeypatch):
     extend_anchors, tried = holders.extend_anchors, []
 

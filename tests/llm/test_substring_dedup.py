@@ -158,6 +158,37 @@ def test_turns_and_tiles_do_not_change_the_cuts(spark, monkeypatch):
     assert remaining(spark, [*halves, passage, *[edited] * 4]) == [*halves, passage, *[[]] * 4]
 
 
+def test_the_holders_of_a_common_passage_are_split_and_give_the_same_rows(spark, monkeypatch):
+    passage, map_rows, searches = words(80, 0), substring_dedup.map_rows, []
+    halves = [words(15, seed) + passage[seed % 2 * 40 :][:40] for seed in (1, 2)]
+    copies = [[*halves[number % 2], str(number)] for number in range(400)]
+    edited = [*passage[:40], "changed", *passage[41:]]
+    echoes = [words(30, size) + ["tick", "tock"] * size for size in (*range(150, 250, 9), 20)]
+    documents = [*halves, *copies, passage, *[edited] * 4, *echoes]
+    texts = corpus(spark, enumerate(map(" ".join, documents)))
+
+    def recorded(given_rows, *step):
+        found = map_rows(given_rows, *step)
+        if "context" in given_rows.columns:
+            searches.append((given_rows.groupBy(given_rows.columns[:3]).count(), found))
+        return found
+
+    def search() -> tuple[list[tuple], int, int]:
+        report = sorted(rows(substring_dedup.report(texts)))
+        groups, found = searches.pop()
+        return report, max(size for *_, size in groups.collect()), found.count()
+
+    monkeypatch.setattr(substring_dedup, "map_rows", recorded)
+    whole, largest_whole, matches_whole = search()
+    monkeypatch.setattr(substring_dedup, "LEAST_HOLDERS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(substring_dedup, "SEEKERS_PER_TASK", 12)
+    split, largest, matches = search()
+    assert [row[1] for row in split[402:407]] == [" ".join(passage), "", "", "", ""]
+    assert split == whole
+    assert 5 * largest < largest_whole
+    assert matches < 2 * matches_whole
+
+
 def test_no_repeat_is_left_among_heavily_overlapping_texts(spark):
     draw, pool = random.Random(0), words(400, 0)
     texts = {
