@@ -32,7 +32,7 @@ from loglantern.llm.holders import GUEST, SEEKS, HolderSearch
 from loglantern.llm.seeds import RUNS_SCHEMA, WORD_BYTES, shared_runs
 from loglantern.llm.tasks import map_groups, map_rows, map_texts
 from loglantern.plans.skew import hot_keys_of, salted_join, with_key_totals
-from loglantern.plans.staging import Staged, stage, stage_as_table
+from loglantern.plans.staging import Staged, scratch_folder, stage, stage_as_table, stage_by_key
 from loglantern.session import session_settings
 
 # Every step ends in the shared folder, so no later one can need its shuffle files.
@@ -133,9 +133,12 @@ def _search(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _numbered_words(documents: DataFrame) -> Staged:
-    """Each document once: its word hashes, where they lie, and a ``number`` in ``KEY`` order."""
+    """Each document once: its word hashes, where they lie, and a ``number`` in ``KEY`` order.
+
+    Every turn of both passes looks words up by that number, so they are kept partitioned by it.
+    """
     hashed = map_texts("text", _words_and_layout, "struct<words: binary, layout: binary>")
-    return stage_as_table(
+    numbered = (
         documents.select(*document_key(), "text")
         .repartitionByRange(*KEY)
         .dropDuplicates(list(KEY))
@@ -143,6 +146,10 @@ def _numbered_words(documents: DataFrame) -> Staged:
         .select(*KEY, hashed.alias("row"))
         .select(F.monotonically_increasing_id().alias("number"), *KEY, "row.*")
     )
+    with scratch_folder(documents.sparkSession) as folder:
+        ranges = stage_as_table(numbered, folder).rows
+        # Spark has fitted the count of ranges, which are a file each, to the size of the corpus.
+        return stage_by_key(ranges, "number", max(1, len(ranges.inputFiles())))
 
 
 def _in_turns(
@@ -286,20 +293,27 @@ def _aligned(chains: Staged, words: Staged, rules: PassageRules, skip_covered: b
     passages = partial(_align_documents, rules=rules, skip_covered=skip_covered)
     start, end = (F.col(name) * WORD_BYTES for name in ("source_start", "source_end"))
     stretch = F.col("words").substr(start + 1, end - start).alias("words")
-    # The join has the same plan whether or not the sample finds a hot source.
     hot = hot_keys_of(chains, ["source"])
     hot = F.lit(False) if hot is None else hot
+    partitions = words.rows.rdd.getNumPartitions()
 
     def align(share: Staged) -> DataFrame:
         involved = _words_of_involved(words.rows, share.rows)
         sources = involved.where("is_source").selectExpr("number AS source", "rank", "words")
-        stretches = salted_join(share.rows, sources, ["source"], ["number"], hot).select(
+        ordinary = sources.join(share.rows.where(~hot).hint("merge"), "source")
+        crowd = salted_join(share.rows.where(hot), sources.where(hot), ["source"], ["number"], hot)
+        stretches = ordinary.unionByName(crowd).select(
             "number", F.col("rank").alias("source_rank"), stretch, "sizes", "anchors"
         )
         own = involved.where("is_later").select("number", "words", *KEY, "layout")
-        together = stretches.unionByName(own, allowMissingColumns=True)
+        # Spark skips the second shuffle when both sides of the union are partitioned alike.
+        together = (
+            stretches.repartition(partitions, "number")
+            .unionByName(own, allowMissingColumns=True)
+            .repartition(partitions, "number")
+        )
         # A document's own words, which have no source, sort before its chains.
-        in_order = together.repartition("number").sortWithinPartitions("number", "source_rank")
+        in_order = together.sortWithinPartitions("number", "source_rank")
         return map_rows(in_order, passages, PASSAGES_SCHEMA)
 
     # As many words again are allowed for the later documents.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from loglantern.session import session_settings
 from loglantern.storage import Folder, unique_name
 
 BROADCAST_BYTES_SETTING = "spark.loglantern.broadcastBytes"
@@ -79,6 +80,13 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return _measured(rows, lambda observed: observed.checkpoint(), measures)
 
 
+def stage_by_key(rows: DataFrame, key: str, partitions: int) -> Staged:
+    """Like ``stage``, partitioned and sorted by ``key``: joins on it move only their other side."""
+    # A checkpoint of an adaptive plan forgets its partitioning and its order.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return stage(rows.repartition(partitions, key).sortWithinPartitions(key))
+
+
 def stage_as_table(rows: DataFrame, folder: str | None = None, **measures: Column) -> Staged:
     """Like ``stage``, as Parquet: for large results, and loops that join a result with itself.
 
